@@ -1,0 +1,56 @@
+"""How tags are used, alone and together."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.functions.ranking import has_period_tag
+from reelrank.functions.text import list_entries
+from reelrank.operators.joins import lookup_join
+from reelrank.operators.ordering import top_per_group
+from reelrank.sources.scratch import checkpointed
+
+MIN_SHARED_VIDEOS = 2
+_TILE = 64
+
+
+def tag_popularity(ranked: DataFrame) -> DataFrame:
+    """Per tag: its videos, their channels, the fresh ones among them and their mean score."""
+    described = ranked.select(
+        "video_tags", "channel_id", "score", has_period_tag("period_tags", "up1month").alias("fresh")
+    )
+    per_channel = (
+        described.withColumn("tag", F.explode(list_entries("video_tags")))
+        .groupBy("tag", "channel_id")
+        .agg(F.count("*").alias("videos"), F.count_if("fresh").alias("fresh"), F.sum("score").alias("scores"))
+    )
+    return per_channel.groupBy("tag").agg(
+        F.sum("videos").alias("videos"),
+        F.count("channel_id").alias("channels"),
+        F.sum("fresh").alias("fresh_videos"),
+        (F.sum("scores") / F.sum("videos")).alias("mean_score"),
+    )
+
+
+def related_tags(videos: DataFrame, k: int = 5) -> DataFrame:
+    """Each tag's ``k`` most similar partners by the Jaccard similarity of their videos; exact."""
+    uses = checkpointed(videos.select("video_id", F.explode(list_entries("video_tags")).alias("tag")))
+    counts = uses.groupBy("tag").agg(F.count("*").alias("videos")).where(F.col("videos") >= MIN_SHARED_VIDEOS)
+    lists = (
+        lookup_join(uses, counts, "tag", "video_id")
+        .groupBy("video_id")
+        .agg(F.sort_array(F.collect_list(F.struct("videos", "tag"))).alias("tags"))
+        .groupBy("tags")
+        .agg(F.count("*").alias("copies"))
+    )
+    first = lists.select("copies", "tags", F.posexplode("tags").alias("position", "a"))
+    pairs = first.select("copies", "a", F.explode(F.slice("tags", 1, F.col("position"))).alias("b"))
+    shared = pairs.groupBy("a", "b").agg(F.sum("copies").alias("shared_videos")).where("shared_videos >= 2")
+    both = shared.select(
+        "shared_videos",
+        (F.col("shared_videos") / (F.col("a.videos") + F.col("b.videos") - F.col("shared_videos"))).alias("similarity"),
+        F.inline(F.array(F.struct(F.col("a.tag").alias("tag"), F.col("b.tag").alias("partner")), F.struct(F.col("b.tag").alias("tag"), F.col("a.tag").alias("partner")))),
+    )
+    best = top_per_group(both, ["tag"], [F.desc("similarity"), "partner"], k)
+    return best.select("tag", "place", "partner", "shared_videos", "similarity")
