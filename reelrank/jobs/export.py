@@ -52,6 +52,8 @@ def export_data(
     videos = conform(videos)
     if instalments < 1:
         raise ValueError(f"instalments must be at least 1, got {instalments}")
+    if stop_after is not None and not run_id:
+        raise ValueError("a run needs a run id to be resumed after a pause")
     folder = VersionedFolder(videos.sparkSession, path)
     write_id = WriteId(f"export:{run_id}") if run_id else None
     if folder.has_written(write_id):

@@ -1,4 +1,4 @@
-"""The stored inverted index: ``postings`` by rank shard, and the term ``dictionary``."""
+"""The stored inverted index: ``postings`` by rank shard, the term ``dictionary`` and a ``summary``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.operators.profiling import count_all
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.search import build_postings, term_dictionary
 from reelrank.sources.schemas import conform
@@ -21,6 +22,7 @@ def build_index(videos: DataFrame, path: str, as_of: date | None = None, seed: i
     by_shard = rank_videos(conform(videos), as_of, seed).hint("rebalance", "bucket")
     write_table(build_postings(by_shard), f"{path}/postings", "replace", partition_by="bucket", arranged=True)
     write_table(term_dictionary(read_postings(videos.sparkSession, path)), f"{path}/dictionary", "replace")
+    write_table(count_all(videos), f"{path}/summary", "replace")
 
 
 def read_postings(spark: SparkSession, path: str, buckets: Iterable[int] | None = None) -> DataFrame:
@@ -30,3 +32,8 @@ def read_postings(spark: SparkSession, path: str, buckets: Iterable[int] | None
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, f"{path}/dictionary")
+
+
+def indexed_videos(spark: SparkSession, path: str) -> int:
+    """How many videos were indexed, those without any term included."""
+    return read_table(spark, f"{path}/summary").first().total_rows

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -10,90 +13,92 @@ from reelrank.operators.ordering import number_rows
 from reelrank.operators.regression import has_all_counters
 from reelrank.sources.schemas import RANKED_COUNTERS
 
-Point = tuple[float, ...]
+log = logging.getLogger(__name__)
+
+Point = Sequence[float]
 
 _AXES = ("views", "likes", "dislikes")
 _MAX_ITERATIONS = 100
 
 
-def engagement_clusters(videos: DataFrame, segments: int = 8, tolerance: float = 0.015) -> DataFrame:
+def engagement_clusters(videos: DataFrame, segments: int = 8, tolerance: float = 0.02) -> DataFrame:
     """Each video's ``segment``, numbered by rising views, and its ``distance`` from that segment's mean.
 
     Lloyd's iterations start from equally large groups in order of views and can only improve on
-    them, so the result is repeatable and never worse than that plain split. They end when at most
-    ``tolerance`` of the videos have a nearer centre than their own. Each is one pass without a shuffle
-    of videos.
+    them. Unlike a random start, this is repeatable and never worse than that plain split. They end
+    when at most ``tolerance`` of the videos have a nearer centre than their own.
     """
-    counted = videos.where(has_all_counters()).select("video_id", *RANKED_COUNTERS)
-    points = number_rows(counted, ["stats_views", "video_id"]).select(
+    counted = videos.where(has_all_counters()).select(
         "video_id",
+        "stats_views",
         *(F.log1p(counter).alias(axis) for counter, axis in zip(RANKED_COUNTERS, _AXES, strict=True)),
-        quotient((F.col("place") - 1) * segments, F.col("total")).alias("plain_split"),
     )
-    plain_split = F.col("plain_split")
-    centres = [tuple(group.mean) for group in _summarize(points, plain_split, plain_split)] or [(0.0,) * len(_AXES)]
-    assignment = _nearest(centres)
-    groups = _summarize(points, assignment, assignment)
-
-    for _ in range(_MAX_ITERATIONS):
-        centres = _next_centres(groups, segments)
-        if not centres:
+    points = number_rows(counted, ["stats_views", "video_id"])
+    plain_split = quotient((F.col("place") - 1) * segments, F.col("total"))
+    start = [group.mean for group in _summarize(points, plain_split)]
+    origin = [[0.0] * len(_AXES)]
+    centres, means = _settle(points, start, segments, tolerance) if start else (origin, origin)
+
+    by_views = sorted(range(len(means)), key=means.__getitem__)
+    numbers = F.lit([by_views.index(label) for label in range(len(means))])
+    return points.withColumn("label", _nearest(centres)).select(
+        "video_id",
+        F.get(numbers, "label").alias("segment"),
+        F.sqrt(F.get(_squared_distances(means), "label")).alias("distance"),
+    )
+
+
+def _settle(
+    points: DataFrame, centres: list[Point], segments: int, tolerance: float
+) -> tuple[list[Point], list[Point]]:
+    """The centres whose nearest points form the final segments, and the means of those points."""
+    groups = _summarize(points, _nearest(centres))
+    allowed_moves = tolerance * sum(group.size for group in groups)
+    for iteration in range(_MAX_ITERATIONS + 1):
+        centres, means = [centres[group.label] for group in groups], [group.mean for group in groups]
+        if iteration == _MAX_ITERATIONS:
+            log.warning("the segments had not settled after %d iterations", iteration)
             break
-        next_assignment = _nearest(centres)
-        renumbered = F.array_position(F.lit([group.label for group in groups]), assignment) - 1
-        next_groups = _summarize(points, next_assignment, renumbered)
-        moved, total = (sum(group[name] for group in next_groups) for name in ("moved", "size"))
-        if len(centres) == len(groups) and moved <= tolerance * total:
+        spares = _spare_centres(points, centres, segments - len(centres))
+        groups = _summarize(points, _nearest(means + spares), _nearest(centres))
+        if not spares and sum(group.moved for group in groups) <= allowed_moves:
             break
-        assignment, groups = next_assignment, next_groups
+        centres = means + spares
+    return centres, means
 
-    ordered = sorted(groups, key=lambda group: group.mean)
-    labels = F.lit([group.label for group in ordered]).cast("array<int>")
-    means = F.lit([group.mean for group in ordered]).cast("array<array<double>>")
-    segmented = points.withColumn("segment", (F.array_position(labels, assignment) - 1).cast("int"))
-    mean = F.get(means, "segment")
-    distance = F.sqrt(_squared_distance([mean[axis] for axis in range(len(_AXES))]))
-    return segmented.select("video_id", "segment", distance.alias("distance"))
 
-
-def _squared_distance(centre: Point | list[Column]) -> Column:
-    gaps = [F.col(axis) - coordinate for axis, coordinate in zip(_AXES, centre, strict=True)]
-    return sum(gap * gap for gap in gaps)
+def _squared_distances(centres: list[Point]) -> Column:
+    sums = (
+        " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(_AXES, centre, strict=True))
+        for centre in centres
+    )
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def _nearest(centres: list[Point]) -> Column:
-    distances = F.array(*map(_squared_distance, centres))
+    distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _summarize(points: DataFrame, assignment: Column, previous: Column) -> list[Row]:
-    """One row per non-empty group, in order of its ``label``."""
-    labelled = points.withColumns({"label": assignment, "previous": previous})
-    summary = labelled.groupBy("label").agg(
-        F.count("*").alias("size"),
-        F.count_if(F.col("label") != F.col("previous")).alias("moved"),
-        F.array(*map(F.avg, _AXES)).alias("mean"),
-        F.array(*map(F.min, _AXES)).alias("low"),
-        F.array(*map(F.max, _AXES)).alias("high"),
+def _summarize(points: DataFrame, label: Column, previous_label: Column | None = None) -> list[Row]:
+    """One row per non-empty group, in order of its ``label``. Only these sums are shuffled."""
+    summary = (
+        points.withColumn("label", label)
+        .groupBy("label")
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(F.col("label") != F.lit(previous_label)).alias("moved"),
+            F.array(*map(F.avg, _AXES)).alias("mean"),
+        )
     )
     return sorted(summary.collect())
 
 
-def _next_centres(groups: list[Row], segments: int) -> list[Point]:
-    """The groups' means. While segments are unused, the widest groups are each cut in two."""
-    centres = [tuple(group.mean) for group in groups]
-    widths = [
-        max((high - low, axis, position) for axis, (low, high) in enumerate(zip(group.low, group.high, strict=True)))
-        for position, group in enumerate(groups)
-    ]
-    for width, axis, position in sorted(widths, reverse=True)[: segments - len(groups)]:
-        if width > 0:
-            group = groups[position]
-            # Two centres close to either side of the mean divide the group's points between them.
-            step = min(group.mean[axis] - group.low[axis], group.high[axis] - group.mean[axis]) / 2
-            below, above = list(group.mean), list(group.mean)
-            below[axis] -= step
-            above[axis] += step
-            centres[position] = tuple(below)
-            centres.append(tuple(above))
-    return centres
+def _spare_centres(points: DataFrame, centres: list[Point], wanted: int) -> list[Point]:
+    """Seeds for unused segments: an outermost point of each of the largest groups that can be divided."""
+    if not wanted:
+        return []
+    point = F.array(*_AXES)
+    extremes = points.groupBy(_nearest(centres)).agg(F.count("*"), F.min(point), F.max(point)).collect()
+    divisible = sorted(((size, high) for _, size, low, high in extremes if low != high), reverse=True)
+    return [high for _, high in divisible[:wanted]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import records as layout
 from reelrank.functions.dates import publish_date
-from reelrank.functions.parsing import exact_day, whole_number
+from reelrank.functions.parsing import computed_once, exact_day, whole_number
 from reelrank.functions.ranking import LAST_SHARD
 from reelrank.functions.text import clean_tags, clean_text, strip_padding
 from reelrank.operators.ranking import rank_videos
@@ -63,8 +63,8 @@ def parse_records(records: DataFrame, text: str = "record_text") -> DataFrame:
     Padding and CRLF line ends are tolerated. All fields of a malformed record are null; in a
     well-formed one, only a number or day that cannot be read is.
     """
-    split = records.withColumn("_lines", F.split(strip_padding(text), r"\r?\n"))
-    checked = split.withColumn("well_formed", layout.is_well_formed("_lines"))
+    split = records.withColumn("_lines", computed_once(F.split(strip_padding(text), r"\r?\n")))
+    checked = split.withColumn("well_formed", computed_once(layout.is_well_formed("_lines")))
 
     def typed(name: str) -> Column:
         value = layout.field_value("_lines", name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import has_period_tag
@@ -12,7 +12,7 @@ from reelrank.operators.ordering import top_per_group
 from reelrank.sources.scratch import checkpointed
 
 MIN_SHARED_VIDEOS = 2
-_TILE = 64
+_TILE_SIZE = 64
 
 
 def tag_popularity(ranked: DataFrame) -> DataFrame:
@@ -33,24 +33,64 @@ def tag_popularity(ranked: DataFrame) -> DataFrame:
     )
 
 
-def related_tags(videos: DataFrame, k: int = 5) -> DataFrame:
-    """Each tag's ``k`` most similar partners by the Jaccard similarity of their videos; exact."""
+def related_tags(videos: DataFrame, k: int = 5, tile_size: int = _TILE_SIZE) -> DataFrame:
+    """Each tag's ``k`` most similar partners, by the exact Jaccard similarity of their sets of videos.
+
+    Tags meet only inside one video's list, so the videos of a popular tag are never paired or gathered.
+    Each tag brings its number of videos along, which spares the far larger table of partners any join.
+    """
+    shared, union = F.col("shared_videos"), F.col("tag_videos") + F.col("partner_videos") - F.col("shared_videos")
+    directions = (
+        F.struct(F.col(one).alias("tag"), F.col(other).alias("partner"))
+        for one, other in (("tag", "partner"), ("partner", "tag"))
+    )
+    partners = (
+        _shared_videos(_tiles(_pairable_lists(videos), tile_size))
+        .where(shared >= MIN_SHARED_VIDEOS)
+        .select(F.inline(F.array(*directions)), shared, (shared / union).alias("similarity"))
+    )
+    best = top_per_group(partners, ["tag"], [F.desc("similarity"), "partner"], k)
+    return best.select("tag", "place", "partner", "shared_videos", "similarity")
+
+
+def _pairable_lists(videos: DataFrame) -> DataFrame:
+    """Each video's sorted ``tags``, less the long tail that is too rare to have any partner."""
     uses = checkpointed(videos.select("video_id", F.explode(list_entries("video_tags")).alias("tag")))
     counts = uses.groupBy("tag").agg(F.count("*").alias("videos")).where(F.col("videos") >= MIN_SHARED_VIDEOS)
-    lists = (
-        lookup_join(uses, counts, "tag", "video_id")
-        .groupBy("video_id")
-        .agg(F.sort_array(F.collect_list(F.struct("videos", "tag"))).alias("tags"))
-        .groupBy("tags")
+    counted = lookup_join(uses, counts, "tag", "video_id")
+    return counted.groupBy("video_id").agg(F.sort_array(F.collect_list(F.struct("videos", "tag"))).alias("tags"))
+
+
+def _tiles(lists: DataFrame, size: int) -> DataFrame:
+    """Cut lists into blocks and yield each ``block`` alone and with each ``earlier`` block of its list.
+
+    No tile costs more than ``size`` squared, so a very long list is shared out over many tasks. Equal
+    tiles, as from tags pasted under many videos, are handled once with their number of ``copies``.
+    """
+
+    def block(number: Column) -> Column:
+        return F.when(number >= 0, F.slice("tags", number * size + 1, size))
+
+    row, column = F.col("row"), F.col("column")
+    return (
+        lists.withColumn("row", F.explode(F.sequence(F.lit(0), F.floor((F.array_size("tags") - 1) / size))))
+        .withColumn("column", F.explode(F.sequence(F.lit(-1), row - 1)))
+        .groupBy(block(row).alias("block"), block(column).alias("earlier"))
         .agg(F.count("*").alias("copies"))
     )
-    first = lists.select("copies", "tags", F.posexplode("tags").alias("position", "a"))
-    pairs = first.select("copies", "a", F.explode(F.slice("tags", 1, F.col("position"))).alias("b"))
-    shared = pairs.groupBy("a", "b").agg(F.sum("copies").alias("shared_videos")).where("shared_videos >= 2")
-    both = shared.select(
-        "shared_videos",
-        (F.col("shared_videos") / (F.col("a.videos") + F.col("b.videos") - F.col("shared_videos"))).alias("similarity"),
-        F.inline(F.array(F.struct(F.col("a.tag").alias("tag"), F.col("b.tag").alias("partner")), F.struct(F.col("b.tag").alias("tag"), F.col("a.tag").alias("partner")))),
+
+
+def _shared_videos(tiles: DataFrame) -> DataFrame:
+    """How many videos have both ``tag`` and ``partner``, in one direction only."""
+    others = F.coalesce("earlier", F.slice("block", 1, F.col("position")))
+    return (
+        tiles.select("*", F.posexplode("block").alias("position", "one"))
+        .select("copies", "one", F.explode(others).alias("other"))
+        .groupBy(
+            F.col("one.tag").alias("tag"),
+            F.col("one.videos").alias("tag_videos"),
+            F.col("other.tag").alias("partner"),
+            F.col("other.videos").alias("partner_videos"),
+        )
+        .agg(F.sum("copies").alias("shared_videos"))
     )
-    best = top_per_group(both, ["tag"], [F.desc("similarity"), "partner"], k)
-    return best.select("tag", "place", "partner", "shared_videos", "similarity")

@@ -16,6 +16,7 @@ from reelrank.plans.inputs import RUN_DAY
 from reelrank.sources.files import Location
 from reelrank.sources.schemas import VIDEO_STATS, VIDEO_UPDATES
 from reelrank.sources.scratch import scratch_folder
+from reelrank.sources.tables import read_table
 from reelrank.streaming import readings, rescoring, updates
 from reelrank.streaming.feeds import read_feed, replay
 
@@ -71,7 +72,7 @@ def stream_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Rehearsal(spark, data_dir)
     feed = run.updates()
     replay(run.feeds, lambda: updates.count_feed(feed, run.output, run.checkpoint))
-    return updates.read_feed_counts(spark, run.output)
+    return read_table(spark, run.output)
 
 
 def stream_live_scores(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -79,7 +80,7 @@ def stream_live_scores(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     run = _Rehearsal(spark, data_dir)
     videos, feed = inputs.videos(spark, data_dir), run.readings()
     replay(run.feeds, lambda: readings.track_scores(videos, feed, run.output, run.checkpoint, run_day))
-    return readings.read_live_scores(spark, run.output)
+    return read_table(spark, run.output)
 
 
 def stream_daily_trending(spark: SparkSession, data_dir: str) -> DataFrame:

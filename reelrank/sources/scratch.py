@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.session import runs_on_one_machine
 from reelrank.sources.files import Location
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-machine session may leave it unset."""
@@ -31,15 +37,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.uri
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, keeping their partitions as they are."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that a stream does not pile them up."""
+    folder = Location(spark, _shared_folder(spark)).new_folder("reelrank-batch-")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove_if_own()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute rows once into Parquet, so that later plans prune their columns and know their size."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    spark = reader or rows.sparkSession
+    scope = _scope.get()
+    path = f"{scope.uri if scope else scratch_folder(spark, 'stage')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage. Quicker than :func:`staged` for narrow rows."""
+    if _scope.get():
+        return staged(rows)
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -22,7 +22,14 @@ _PLAIN, _RAGGED, _ESCAPED = "plain", "ragged", "escaped"
 _LAYOUT = ("framing", "bucket")
 _TEXT_SCHEMA = StructType().add("record", "string").add("bucket", "integer")
 _RECORD_SCHEMA = StructType().add("video_id", "string").add("bucket", "integer").add("record", "string")
-_FILE_SCHEMA = StructType().add("path", "string").add("length", "long").add("bucket", "integer")
+_FILE_SCHEMA = (
+    StructType()
+    .add("path", "string")
+    .add("modificationTime", "timestamp")
+    .add("length", "long")
+    .add("content", "binary")
+    .add("bucket", "integer")
+)
 
 
 def write_segment(folder: VersionedFolder, records: DataFrame) -> list[str]:
@@ -103,4 +110,5 @@ def read_shards(spark: SparkSession, path: str, buckets: Iterable[int] | None =
 def shard_files(folder: VersionedFolder) -> DataFrame:
     """The ``path``, ``length`` and ``bucket`` of every file of the shards, without opening any."""
     reader = folder.spark.read.format("binaryFile")
-    return folder.load(reader, _FILE_SCHEMA, _framed(folder.parts, _PLAIN, _RAGGED))
+    files = folder.load(reader, _FILE_SCHEMA, _framed(folder.parts, _PLAIN, _RAGGED))
+    return files.select("path", "length", "bucket")

@@ -47,6 +47,8 @@ def write_table(
     folder = VersionedFolder(rows.sparkSession, path)
     if folder.has_written(write_id):
         return
+    if folder.upsert_key and (mode == "append" or partition_by):
+        raise ValueError(f"{path} is kept by upserts; it takes no appends and no partitions")
     if partition_by and not arranged:
         rows = rows.hint("rebalance", partition_by)
     _commit_rows(folder, folder.parts_kept_by(mode), rows, partition_by, write_id)
@@ -71,25 +73,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def read_table(spark: SparkSession, path: str, partitions: Iterable[object] | None = None) -> DataFrame:
     """Read a table with the schema it was written in; with ``partitions``, list only those."""
     folder = VersionedFolder.committed(spark, path)
-    parts = folder.parts if partitions is None else folder.parts_in(partitions)
-    return folder.load(spark.read.format("parquet"), folder.schema, parts)
+    key = folder.upsert_key
+    if key is None or len(folder.parts) == 1:
+        return _load(folder, folder.parts if partitions is None else folder.parts_in(partitions))
+    # Only the upserted rows are grouped by key, never the base.
+    changes = _last_written(folder, folder.parts[1:], key)
+    return changes.unionByName(_load(folder, folder.parts[:1]).join(changes.select(key), key, "left_anti"))
 
 
 def read_last_write(spark: SparkSession, path: str) -> DataFrame:
     """The rows that the newest write added to a table without partitions."""
     folder = VersionedFolder.committed(spark, path)
-    return folder.load(spark.read.format("parquet"), folder.schema, folder.parts[-1:])
+    return _load(folder, folder.parts[-1:])
 
 
 def upsert_rows(rows: DataFrame, path: str, key: str, write_id: WriteId | None = None) -> None:
     """Add or replace rows by ``key``, at a cost that follows the rows and not the table.
 
-    ``rows`` hold each key once. The first write is the table's base and is never rewritten; later
-    ones lie beside it, and :func:`read_upserted` lays them over it.
+    ``rows`` hold each key once and none that is null. The first write is the table's base and is
+    never rewritten; later ones lie beside it, and :func:`read_table` lays them over it.
     """
     folder = VersionedFolder(rows.sparkSession, path)
     if folder.has_written(write_id):
         return
+    if folder.version and folder.upsert_key != key:
+        raise ValueError(f"{path} was not created by upserts on {key}")
+    folder.upsert_key = key
     _commit_rows(folder, folder.parts, rows, write_id=write_id)
     base, changes = folder.parts[:1], folder.parts[1:]
     if len(changes) >= MAX_UPSERT_SEGMENTS:
@@ -98,17 +107,12 @@ def upsert_rows(rows: DataFrame, path: str, key: str, write_id: WriteId | None =
         _commit_rows(folder, base, _last_written(folder, changes, key))
 
 
-def read_upserted(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The last row written for each key. Only the changes are grouped, never the base."""
-    folder = VersionedFolder.committed(spark, path)
-    base = folder.load(spark.read.format("parquet"), folder.schema, folder.parts[:1])
-    changes = _last_written(folder, folder.parts[1:], key)
-    return changes.unionByName(base.join(changes.select(key), key, "left_anti"))
+def _load(folder: VersionedFolder, parts: Sequence[str], *extra: StructField) -> DataFrame:
+    return folder.load(folder.spark.read.format("parquet"), StructType([*folder.schema, *extra]), parts)
 
 
 def _last_written(folder: VersionedFolder, parts: Sequence[str], key: str) -> DataFrame:
-    schema = StructType([*folder.schema, StructField(SEGMENT, StringType())])
-    rows = folder.load(folder.spark.read.format("parquet"), schema, parts)
+    rows = _load(folder, parts, StructField(SEGMENT, StringType()))
     # One aggregate per column, so that a reader of few columns scans only those.
     newest = (F.max_by(name, SEGMENT).alias(name) for name in folder.schema.names if name != key)
     return rows.groupBy(key).agg(*newest).select(*folder.schema.names)

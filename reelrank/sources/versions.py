@@ -50,6 +50,7 @@ class VersionedFolder:
         newest = (self._commits / _commit_name(self.version)).read_json() if self.version else {}
         self.parts: list[str] = newest.get("parts", [])
         self.schema = StructType.fromJson(newest["schema"]) if newest.get("schema") else None
+        self.upsert_key: str | None = newest.get("upsert_key")
         self._writes: dict[str, int] = newest.get("writes", {})
 
     def _newest_version(self) -> int:
@@ -105,7 +106,8 @@ class VersionedFolder:
         version = self.version + 1
         writes = self._writes | dict([write_id] if write_id else [])
         schema = self.schema.jsonValue() if self.schema else None
-        self._commits.add_json(_commit_name(version), {"parts": parts, "schema": schema, "writes": writes})
+        content = {"parts": parts, "schema": schema, "upsert_key": self.upsert_key, "writes": writes}
+        self._commits.add_json(_commit_name(version), content)
         self.version, self.parts, self._writes = version, parts, writes
 
     def load(self, reader: DataFrameReader, schema: StructType, parts: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelrank.sources.files import Location
+from reelrank.sources.scratch import scratch_scope, staged
 from reelrank.sources.versions import WriteId
 
 _DEDUPLICATION_LANES = 64
@@ -63,13 +64,10 @@ def start_job(
 
     def run_batch(batch: DataFrame, number: int) -> None:
         query_id = (Location(spark, checkpoint) / "metadata").read_json()["id"]
-        # Spark saves a batch's state while computing it. That has to happen once and in full, whether
-        # ``write`` reads the batch several times or finds it already written.
-        batch.persist().count()
-        try:
-            write(batch, WriteId(query_id, number))
-        finally:
-            batch.unpersist()
+        # Staging computes the batch, and so saves its state, exactly once however often ``write`` reads
+        # it. It also returns to the caller's session: Spark turns adaptive execution off in a stream's.
+        with scratch_scope(spark):
+            write(staged(batch, spark), WriteId(query_id, number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

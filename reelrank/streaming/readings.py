@@ -14,14 +14,7 @@ from reelrank.operators.ordering import top_per_group
 from reelrank.operators.ranking import counters, rankable_age, video_period_tags, video_score
 from reelrank.operators.readings import READING_ORDER, is_view_reading
 from reelrank.sources.schemas import RANKED_COUNTERS
-from reelrank.sources.tables import (
-    read_table,
-    read_upserted,
-    replace_partitions,
-    table_exists,
-    upsert_rows,
-    write_table,
-)
+from reelrank.sources.tables import read_table, replace_partitions, table_exists, upsert_rows, write_table
 from reelrank.sources.versions import WriteId
 from reelrank.streaming.feeds import start_job
 
@@ -29,7 +22,7 @@ from reelrank.streaming.feeds import start_job
 def track_scores(
     videos: DataFrame, readings: DataFrame, path: str, checkpoint: str, as_of: date, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each polled video's current and peak score in ``path``; read them with :func:`read_live_scores`.
+    """Keep each polled video's current and peak score in the table ``path``.
 
     The counters' part of a score does not depend on the video. The state is therefore one row per
     video, combined before the shuffle, and only changed rows of it meet the video table.
@@ -57,10 +50,6 @@ def track_scores(
     return start_job(state, write, checkpoint, every)
 
 
-def read_live_scores(spark: SparkSession, path: str) -> DataFrame:
-    return read_upserted(spark, path, "video_id")
-
-
 def track_trending(
     readings: DataFrame, path: str, checkpoint: str, k: int = 10, every: str | None = None
 ) -> StreamingQuery:

@@ -22,7 +22,7 @@ from reelrank.operators.ranking import rankable_age, video_score
 from reelrank.operators.readings import READING_ORDER, first_reading_after
 from reelrank.sources.schemas import RANKED_COUNTERS
 from reelrank.sources.scratch import checkpointed
-from reelrank.sources.tables import read_table, read_upserted, upsert_rows, write_table
+from reelrank.sources.tables import read_table, upsert_rows, write_table
 from reelrank.sources.versions import WriteId
 from reelrank.streaming.feeds import start_job
 
@@ -75,4 +75,4 @@ def _widened(days: Iterable[int], step: int) -> set[int]:
 
 
 def read_rescored(spark: SparkSession, path: str) -> DataFrame:
-    return read_upserted(spark, f"{path}/scores", "update_id")
+    return read_table(spark, f"{path}/scores")

@@ -15,7 +15,7 @@ from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
 from reelrank.sources.schemas import EXPORT_COLUMNS, VIDEO_COLUMNS, conform
 from reelrank.sources.shards import append_shards, read_shards
-from reelrank.sources.tables import read_last_write, read_table, read_upserted, table_exists, upsert_rows, write_table
+from reelrank.sources.tables import read_last_write, read_table, table_exists, upsert_rows, write_table
 from reelrank.sources.versions import WriteId
 from reelrank.streaming.feeds import first_deliveries, start_job
 
@@ -71,18 +71,18 @@ def upsert_videos(
         upsert_rows(ranked(conform(videos, VIDEO_COLUMNS).withColumns(origin)), path, "video_id")
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        changes = effective_changes(read_upserted(spark, path, "video_id"), batch)
+        changes = effective_changes(read_table(spark, path), batch)
         upsert_rows(ranked(changes), path, "video_id", write_id)
 
     return start_job(updates, write, checkpoint, every)
 
 
 def read_live_videos(spark: SparkSession, path: str) -> DataFrame:
-    return read_upserted(spark, path, "video_id").where(~is_deletion()).drop("is_deleted")
+    return read_table(spark, path).where(~is_deletion()).drop("is_deleted")
 
 
 def count_feed(updates: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Keep hourly counts of the feed in ``path``; read them with :func:`read_feed_counts`.
+    """Keep hourly counts of the feed in the table ``path``.
 
     ``deliveries`` counts every row. The other columns count each message once.
     """
@@ -106,7 +106,3 @@ def count_feed(updates: DataFrame, path: str, checkpoint: str, every: str | None
         upsert_rows(batch, path, "hour_start", write_id)
 
     return start_job(hourly, write, checkpoint, every)
-
-
-def read_feed_counts(spark: SparkSession, path: str) -> DataFrame:
-    return read_upserted(spark, path, "hour_start")
