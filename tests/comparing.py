@@ -16,7 +16,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def as_tuples(table: pa.Table | DataFrame) -> list[tuple]:
@@ -44,3 +44,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(as_tuples(actual), as_tuples(expected), strict=True):
         assert all(map(_agree, got, wanted)), f"{got} != {wanted}"
+
+
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    """Two columns as a dictionary; fails if a key occurs twice."""
+    pairs = as_tuples(rows.select(key, value))
+    assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
+    return dict(pairs)
