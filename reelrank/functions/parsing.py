@@ -17,15 +17,6 @@ _DURATION = r"P(?=[0-9T])([0-9]{1,9}D)?(T(?=[0-9])([0-9]{1,9}H)?([0-9]{1,9}M)?([
 _SECONDS_PER_UNIT = {"D": SECONDS_PER_DAY, "H": SECONDS_PER_HOUR, "M": 60, "S": 1}
 
 
-def computed_once(value: Column) -> Column:
-    """``value`` as the output of a one-row generator, which later filters cannot be pushed beneath.
-
-    A filter pushed beneath a plain projection gets its own copy of the expression for each mention of
-    the column, and would parse the same text that many times.
-    """
-    return F.explode(F.array(value))
-
-
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
@@ -55,7 +46,7 @@ def clamped_day(text: Column) -> Column:
 def duration_seconds(text: Column) -> Column:
     """The seconds of an ISO 8601 duration in whole days, hours, minutes and seconds."""
     amounts = (
-        F.zeroifnull(F.regexp_extract(text, f"([0-9]{{1,9}}){unit}", 1).try_cast("bigint")) * seconds
+        F.concat(F.lit("0"), F.regexp_extract(text, f"([0-9]{{1,9}}){unit}", 1)).cast("bigint") * seconds
         for unit, seconds in _SECONDS_PER_UNIT.items()
     )
     return F.when(_matches(text, _DURATION), sum(amounts))

@@ -126,7 +126,8 @@ def rank_bucket(score: Column, key: Column | str, seed: int = 0) -> Column:
     gives a video the same shard in a retried task, under any partitioning and in the next export.
     """
     digest = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(key, F.lit(""))))
-    scatter = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % SCATTER_WIDTH
+    # Marked as never null, or a join on the shard would repeat the whole ranking in a null check.
+    scatter = F.zeroifnull(F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % SCATTER_WIDTH)
     return (
         F.when(score < LOWEST_DIRECT_SCORE, BOTTOM_TIER + scatter)
         .when(score > HIGHEST_DIRECT_SCORE, TOP_TIER + scatter)

@@ -69,9 +69,10 @@ def last_line(record: Column | str) -> Column:
     return F.substring_index(record, "\n", -1)
 
 
-def record_body(record: Column | str) -> Column:
+def record_body(record: str) -> Column:
     """A record without its tag line: the part that does not depend on the run day."""
-    return F.left(record, F.length(record) - F.length(last_line(record)) - 1)
+    size = F.octet_length(record) - F.octet_length(last_line(record)) - 1
+    return F.substring(F.col(record).cast("binary"), 1, size).cast("string")
 
 
 def rank_tags(record: Column | str) -> Column:

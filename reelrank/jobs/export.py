@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import today
+from reelrank.operators.joins import fits_broadcast
 from reelrank.operators.merging import effective_changes, is_deletion
 from reelrank.operators.ranking import rank_videos
-from reelrank.operators.records import render_records, video_records
+from reelrank.operators.records import render_records
 from reelrank.operators.selection import EXPORTED, family_safe, with_export_status
 from reelrank.sources import run_log
 from reelrank.sources.run_log import RunLog
 from reelrank.sources.schemas import EXPORT_COLUMNS, conform
 from reelrank.sources.scratch import staged
-from reelrank.sources.shards import load_records, write_segment
+from reelrank.sources.shards import by_shard, load_records, write_segment
 from reelrank.sources.tables import write_table
 from reelrank.sources.versions import SaveMode, VersionedFolder, WriteId
 
@@ -68,8 +69,9 @@ def export_data(
     entries.note(run_log.STARTED, mode=mode, settings=settings)
     try:
         for number in [number for number in range(instalments) if number not in done][:stop_after]:
-            records = video_records(_instalment(videos, number, instalments), as_of, seed)
-            done[number] = write_segment(folder, records)
+            # Rendering after the shuffle spreads the text work even if the source has few splits.
+            ranked = rank_videos(_instalment(videos, number, instalments), as_of, seed)
+            done[number] = write_segment(folder, render_records(by_shard(ranked)))
             entries.note(run_log.PROGRESSED, settings=settings, instalment=number, parts=done[number])
         if len(done) < instalments:
             entries.note(run_log.STOPPED)
@@ -125,25 +127,32 @@ def update_export(videos: DataFrame, updates: DataFrame, path: str, as_of: date,
     """
     folder = VersionedFolder.committed(videos.sparkSession, path)
     rendered = render_records(rank_videos(effective_changes(videos, updates), as_of, seed), "is_deleted")
-    wanted = staged(rendered.select("video_id", "bucket", F.when(~is_deletion(), F.col("record")).alias("record")))
-
-    held = (
-        load_records(folder)
-        .join(wanted.select("video_id"), "video_id", "left_semi")
-        .groupBy("video_id")
-        .agg(
-            F.collect_set("bucket").alias("held_in"),
-            F.when(F.count("*") == 1, F.first(F.md5("record"))).otherwise("several").alias("digest"),
-        )
-    )
-    compared = wanted.join(held, "video_id", "left")
-    outdated = staged(compared.where(~F.md5("record").eqNullSafe(F.col("digest"))))
-    if outdated.isEmpty():
+    wanted = rendered.select("video_id", "bucket", F.when(~is_deletion(), F.col("record")).alias("record"))
+    outdated = staged(_outdated(load_records(folder), staged(wanted)))
+    changes, buckets = outdated.select(F.explode_outer("held_in")).agg(F.count("*"), F.collect_set("col")).first()
+    if not changes:
         return []
 
-    buckets = sorted(row[0] for row in outdated.select(F.explode("held_in")).distinct().collect())
-    kept = load_records(folder, buckets).join(outdated.select("video_id"), "video_id", "left_anti")
-    fresh = outdated.where(F.isnotnull("record")).select(*kept.columns)
-    folder.commit(folder.parts_outside(buckets) + write_segment(folder, kept.unionByName(fresh)))
+    held, changed = load_records(folder, buckets), outdated.select("video_id")
+    fresh = outdated.where(F.isnotnull("record")).select(*held.columns)
+    if fits_broadcast(changed):
+        # The other records are read shard by shard, so they go from file to file without a shuffle.
+        records = held.join(F.broadcast(changed), "video_id", "left_anti").unionByName(by_shard(fresh))
+    else:
+        records = by_shard(held.join(changed, "video_id", "left_anti").unionByName(fresh))
+    folder.commit(folder.parts_outside(buckets) + write_segment(folder, records))
     folder.remove_own_retired()
-    return buckets
+    return sorted(buckets)
+
+
+def _outdated(held: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` rows that the export does not yet agree with, and the shards they are ``held_in``."""
+    digest = F.xxhash64("record")
+    found = (
+        held.select("video_id", "bucket", digest.alias("digest"))
+        .join(wanted.select("video_id"), "video_id")
+        .groupBy("video_id")
+        .agg(F.collect_set("bucket").alias("held_in"), F.when(F.count("*") == 1, F.min("digest")).alias("only"))
+    )
+    agrees = F.when(F.isnull("record"), F.isnull("held_in")).otherwise(digest.eqNullSafe(F.col("only")))
+    return wanted.join(found, "video_id", "left").where(~agrees).drop("only")

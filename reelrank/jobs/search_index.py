@@ -11,6 +11,7 @@ from reelrank.operators.profiling import count_all
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.search import build_postings, term_dictionary
 from reelrank.sources.schemas import conform
+from reelrank.sources.shards import by_shard
 from reelrank.sources.tables import read_table, write_table
 
 
@@ -18,9 +19,11 @@ def build_index(videos: DataFrame, path: str, as_of: date | None = None, seed: i
     """Index the whole table in place of any earlier index.
 
     Videos are moved to their shards while they are still text, which is far smaller than their postings.
+    Each file is sorted by term, so that looking up a term skips most of it.
     """
-    by_shard = rank_videos(conform(videos), as_of, seed).hint("rebalance", "bucket")
-    write_table(build_postings(by_shard), f"{path}/postings", "replace", partition_by="bucket", arranged=True)
+    postings = build_postings(by_shard(rank_videos(conform(videos), as_of, seed)))
+    by_term = postings.sortWithinPartitions("bucket", "term")
+    write_table(by_term, f"{path}/postings", "replace", partition_by="bucket", arranged=True)
     write_table(term_dictionary(read_postings(videos.sparkSession, path)), f"{path}/dictionary", "replace")
     write_table(count_all(videos), f"{path}/summary", "replace")
 

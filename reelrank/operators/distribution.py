@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.evaluation import computed_once
 from reelrank.functions.ranking import (
-    BOTTOM_TIER,
     HIGHEST_DIRECT_SCORE,
     LOWEST_DIRECT_SCORE,
     SCATTER_WIDTH,
@@ -28,17 +28,16 @@ from reelrank.operators.records import render_records
 CANDIDATE_PACES = ("1.825", "3", "3.65", "5.475", "9.125", "18.25")
 
 
-def _all_shards(spark: SparkSession) -> DataFrame:
-    bucket = F.col("id").cast("int")
-    shards = spark.range(SHARD_COUNT, numPartitions=1)
-    return shards.select(bucket.alias("bucket"), rank_tier(bucket).alias("tier"))
+def _shards(spark: SparkSession, buckets: Iterable[int] = range(SHARD_COUNT)) -> DataFrame:
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(buckets))).alias("bucket"))
+    return listed.withColumn("tier", rank_tier(F.col("bucket")))
 
 
 def scatter_load(ranked: DataFrame) -> DataFrame:
     """How many scattered videos each of the twenty end shards got, beside the total of its side."""
     extreme = ~F.col("score").between(LOWEST_DIRECT_SCORE, HIGHEST_DIRECT_SCORE)
-    scattered = ranked.where(extreme & ~is_untitled("video_title")).groupBy("bucket").count()
-    ends = _all_shards(ranked.sparkSession).where(F.col("tier").isin(BOTTOM_TIER, TOP_TIER))
+    scattered = ranked.groupBy("bucket").agg(F.count_if(extreme & ~is_untitled("video_title")).alias("count"))
+    ends = _shards(ranked.sparkSession, [*range(SCATTER_WIDTH), *range(TOP_TIER, SHARD_COUNT)])
     videos = F.zeroifnull("count")
     return ends.join(scattered, "bucket", "left").select(
         "bucket",
@@ -60,7 +59,7 @@ def shard_load(ranked: DataFrame) -> DataFrame:
         F.sum(F.col("size") + len(RECORD_END)).alias("bytes"),
         F.max("size").alias("longest_record"),
     )
-    tiers = _all_shards(ranked.sparkSession).groupBy("tier").agg(F.count("*").cast("int").alias("shards"))
+    tiers = _shards(ranked.sparkSession).groupBy("tier").agg(F.count("*").cast("int").alias("shards"))
     even_share = ranked.agg(F.count("*") / SHARD_COUNT).scalar()
     load_factor = F.zeroifnull(F.try_divide(F.col("videos") / F.col("shards"), even_share))
     return tiers.join(load, "tier", "left").fillna(0).withColumn("load_factor", load_factor)
@@ -105,17 +104,18 @@ def pace_sweep(videos: DataFrame, as_of: date, paces: Sequence[str] = CANDIDATE_
 
 def aging_changes(videos: DataFrame, as_of: date, days: int = 1) -> DataFrame:
     """The videos whose tier or age filters change in ``days`` days although their data does not."""
-    old_age, new_age = F.col("_old_age"), F.col("_new_age")
-    aged = videos.withColumns(
-        {"_old_age": rankable_age(as_of), "_new_age": rankable_age(as_of + timedelta(days))}
-    )
-    scored = aged.withColumns({"_old_score": video_score(old_age), "_new_score": video_score(new_age)})
-    compared = scored.select(
+    age = F.col("_age")
+
+    def rank_at(age_then: Column) -> Column:
+        return computed_once(F.struct(video_score(age_then).alias("score"), video_period_tags(age_then).alias("tags")))
+
+    aged = videos.withColumn("_age", rankable_age(as_of))
+    compared = aged.select("video_id", rank_at(age).alias("old"), rank_at(age + days).alias("new")).select(
         "video_id",
-        rank_tier(F.col("_old_score")).alias("old_tier"),
-        rank_tier(F.col("_new_score")).alias("new_tier"),
-        video_period_tags(old_age).alias("old_period_tags"),
-        video_period_tags(new_age).alias("new_period_tags"),
+        rank_tier(F.col("old.score")).alias("old_tier"),
+        rank_tier(F.col("new.score")).alias("new_tier"),
+        F.col("old.tags").alias("old_period_tags"),
+        F.col("new.tags").alias("new_period_tags"),
     )
     moved = F.col("old_tier") != F.col("new_tier")
     return compared.where(moved | (F.col("old_period_tags") != F.col("new_period_tags")))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.evaluation import computed_once
 from reelrank.functions.parsing import leading_day, whole_number
 from reelrank.functions.records import NUMBER_FIELDS
 from reelrank.sources.schemas import VIDEOS
@@ -37,7 +38,7 @@ def validate_dump(lines: DataFrame) -> DataFrame:
         .when(is_unreadable("ts_video_published", "published_day"), "bad_date")
         .when(reduce(operator.or_, (is_unreadable(name, name) for name in NUMBER_FIELDS)), "bad_number")
     )
-    checked = lines.withColumn("typed", typed).withColumn("_fault", fault)
+    checked = lines.withColumn("typed", computed_once(typed)).withColumn("_fault", fault)
     valid = checked.where(F.isnull("_fault"))
     winners = valid.groupBy("video_id").agg(F.max("line_id").alias("line_id"))
     # Winners are matched by line, which is unique, and not by video, which may be hot.

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.sketches import frequent_items, ready_to_sketch
+from reelrank.sources.scratch import checkpointed
+
 MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 48
+_MAX_HOT_KEYS = 2_000
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Join ``facts``, where one key may own any share of the rows, to ``lookup``, where none does.
 
     The lookup is measured, and broadcast if it is small. Otherwise each hot key's facts are dealt over
     several lanes by the column ``spread_by``, and only that key's lookup rows are copied to each lane.
     ``how`` may be any join type that does not keep unmatched lookup rows.
     """
-    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
     hot_keys = F.broadcast(_hot_keys(facts, key))
@@ -26,17 +30,20 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, h
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure the rows, rather than trust an estimate, and tell whether every executor can hold them."""
     size = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    return rows.agg(F.zeroifnull(F.sum(size))).first()[0]
+    return rows.agg(F.zeroifnull(F.sum(size))).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """The keys that would overfill a shuffle partition, and how many they would fill.
 
-    Each owns more than one partition's share, so there are fewer of them than partitions.
+    A sketch finds them in one pass without shuffling the keys. Its errors affect only the balance.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(key).count()
-    lanes = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * partitions)
-    return counts.select(key, lanes.alias("_lanes")).where(F.col("_lanes") > 1)
+    keys = ready_to_sketch(facts.select(key))
+    summary = keys.agg(frequent_items(key, _MAX_HOT_KEYS, 4 * _MAX_HOT_KEYS).alias("top"), F.count("*").alias("rows"))
+    lanes = F.ceil(F.col("count") / F.col("rows") * partitions)
+    shares = summary.select("rows", F.inline("top")).select(F.col("item").alias(key), lanes.alias("_lanes"))
+    return checkpointed(shares.where(F.col("_lanes") > 1))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import records as layout
 from reelrank.functions.dates import publish_date
-from reelrank.functions.parsing import computed_once, exact_day, whole_number
+from reelrank.functions.evaluation import computed_once
+from reelrank.functions.parsing import exact_day, whole_number
 from reelrank.functions.ranking import LAST_SHARD
 from reelrank.functions.text import clean_tags, clean_text, strip_padding
 from reelrank.operators.ranking import rank_videos

@@ -23,45 +23,43 @@ from pyspark.sql import functions as F
 from reelrank.functions.ranking import TOP_TIER, is_untitled, rank_tier
 from reelrank.functions.text import list_entries, video_terms
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.ordering import top_per_group
+from reelrank.operators.ordering import latest_per_key, top_per_group
 from reelrank.sources.scratch import checkpointed, staged
 
-NO_THEME = -1
 # Every video has this feature. Its rarity is 0, so it only fills the lists of very small themes.
 CATALOGUE = "catalogue:"
 
 _HASHED_FEATURES = 1 << 15
 _MIN_VIDEOS_PER_THEME = 50
+_THEME_ITERATIONS = 8
 # Added to the number of features, so that saying almost nothing is no advantage.
 _LENGTH_OFFSET = 10
 
 
 def video_features() -> Column:
-    """A video's distinct terms, whole tags and topics; never null."""
+    """A video's distinct terms, whole tags and topics, and the feature that all videos have."""
 
     def marked(mark: str, *lists: str) -> Column:
         return F.transform(list_entries(F.concat_ws(",", *lists)), lambda entry: F.concat(F.lit(mark), entry))
 
-    words = F.array_distinct(video_terms())
-    return F.concat(words, marked("tag:", "video_tags"), marked("topic:", "topics", "topics_relevant"))
+    tags, topics = marked("tag:", "video_tags"), marked("topic:", "topics", "topics_relevant")
+    return F.concat(F.array_distinct(video_terms()), tags, topics, F.lit([CATALOGUE]))
 
 
 def learn_themes(described: DataFrame, max_themes: int = 32, seed: int = 0) -> DataFrame:
     """Add a ``theme`` to rows with ``features``. The model's size is fixed, whatever the vocabulary."""
-    has_features = F.array_size("features") > 0
-    themes = min(max_themes, described.where(has_features).count() // _MIN_VIDEOS_PER_THEME)
+    hashing = HashingTF(inputCol="features", outputCol="_present", numFeatures=_HASHED_FEATURES, binary=True)
+    hashed = checkpointed(hashing.transform(described))
+    themes = min(max_themes, hashed.count() // _MIN_VIDEOS_PER_THEME)
     if themes < 2:
-        return described.withColumn("theme", F.when(has_features, 0).otherwise(NO_THEME))
+        return hashed.select(*described.columns, F.lit(0).alias("theme"))
 
-    hashing = HashingTF(inputCol="features", outputCol="_present", numFeatures=_HASHED_FEATURES, binary=True)
-    hashed = hashing.transform(described.where(has_features))
-    # Cosine distance is undefined for a zero vector, so even a feature of every video keeps a little weight.
-    rarities = IDF(inputCol="_present").fit(hashed).idf + 1e-6
-    vectors = ElementwiseProduct(scalingVec=rarities, inputCol="_present", outputCol="_vector").transform(hashed)
+    # Cosine distance is undefined for a zero vector, so even the feature of all videos keeps some weight.
+    weights = IDF(inputCol="_present").fit(hashed).idf + 1e-6
+    vectors = ElementwiseProduct(scalingVec=weights, inputCol="_present", outputCol="_vector").transform(hashed)
     kmeans = KMeans(featuresCol="_vector", predictionCol="theme", distanceMeasure="cosine", initMode="random")
-    model = kmeans.setK(themes).setMaxIter(8).setSeed(seed).fit(vectors)
-    blank = described.where(~has_features).withColumn("theme", F.lit(NO_THEME))
-    return model.transform(vectors).drop("_present", "_vector").unionByName(blank)
+    model = kmeans.setK(themes).setMaxIter(_THEME_ITERATIONS).setSeed(seed).fit(vectors)
+    return checkpointed(model.transform(vectors).select(*described.columns, "theme"))
 
 
 def related_videos(scored: DataFrame, k: int = 10, max_themes: int = 32, seed: int = 0) -> DataFrame:
@@ -69,7 +67,7 @@ def related_videos(scored: DataFrame, k: int = 10, max_themes: int = 32, seed: i
     described = scored.select(
         "video_id", "score", (~is_untitled("video_title")).alias("titled"), video_features().alias("features")
     )
-    return best_matches(checkpointed(learn_themes(checkpointed(described), max_themes, seed)), k)
+    return best_matches(learn_themes(described, max_themes, seed), k)
 
 
 def best_matches(themed: DataFrame, k: int = 10) -> DataFrame:
@@ -82,30 +80,27 @@ def best_matches(themed: DataFrame, k: int = 10) -> DataFrame:
     own_rows = Window.partitionBy("video_id")
     bounded = lookup_join(holdings.select("video_id", "key"), leaders.select("key", "best", "floor"), "key", "video_id")
     guaranteed = bounded.withColumn("needed", F.zeroifnull(F.max("floor").over(own_rows)))
-    promising = guaranteed.where(F.col("best") >= F.col("needed")).select("video_id", "key", "needed")
-    candidates = (
+    promising = checkpointed(guaranteed.where(F.col("best") >= F.col("needed")).select("video_id", "key", "needed"))
+
+    offers = (
         lookup_join(promising, leaders.select("key", "feature", "leaders"), "key", "video_id")
-        .select("video_id", "feature", "needed", F.inline("leaders"))
+        .select("video_id", F.col("feature").alias("shared"), "needed", F.inline("leaders"))
         .where((F.col("affinity") >= F.col("needed")) & (F.col("related_video_id") != F.col("video_id")))
-        .groupBy("video_id", "related_video_id", "score", "appeal")
-        .agg(
-            F.max("affinity").alias("affinity"),
-            F.max(F.struct("affinity", "feature"))["feature"].alias("shared"),
-        )
+        .repartition("video_id")
     )
+    candidates = latest_per_key(offers, ["video_id", "related_video_id"], ["affinity", "shared"])
     place = F.row_number().over(own_rows.orderBy(F.desc("affinity"), F.desc("appeal"), "related_video_id"))
     placed = candidates.select("video_id", place.alias("place"), "related_video_id", "score", "shared", "affinity")
     return placed.where(F.col("place") <= k)
 
 
 def _holdings(themed: DataFrame) -> DataFrame:
-    """One row per video and ``feature``, with a ``key`` that is the same only within a theme."""
-    implied = F.array(F.concat(F.lit("theme:"), "theme"), F.lit(CATALOGUE))
+    """One row per video and ``feature``, with a ``key`` that stands for the feature within the theme."""
     appeal = (1 + rank_tier(F.col("score")) / TOP_TIER) / F.sqrt(F.array_size("features") + _LENGTH_OFFSET)
+    features = F.array_append("features", F.concat(F.lit("theme:"), "theme"))
     appealing = themed.withColumn("appeal", F.when(F.col("titled"), appeal))
-    held = appealing.select("video_id", "score", "appeal", "theme", F.explode(F.concat("features", implied)).alias("feature"))
-    scope = F.when(F.col("feature") != CATALOGUE, F.col("theme"))
-    return held.withColumn("key", F.concat_ws(" ", scope, "feature")).drop("theme")
+    held = appealing.select("video_id", "score", "appeal", "theme", F.explode(features).alias("feature"))
+    return held.withColumn("key", F.xxhash64("feature", F.when(F.col("feature") != CATALOGUE, F.col("theme"))))
 
 
 def _leaders(holdings: DataFrame, video_count: int, k: int) -> DataFrame:

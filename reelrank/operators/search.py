@@ -26,16 +26,12 @@ def count_in_row(rows: DataFrame, items: Column, *keep: Column | str) -> DataFra
     kept = sorted_rows.columns[:-1]
     positions = F.sequence(F.lit(1), F.array_size(ordered))
     run_ends = F.filter(positions, lambda end: ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end)))
-    runs = F.transform(
-        ends,
-        lambda end, run: F.struct(
-            run.alias("ordinal"),
-            F.get(ordered, end - 1).alias("term"),
-            (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).alias("occurrences"),
-        ),
-    )
     measured = sorted_rows.withColumns({"length": F.array_size(ordered), "_ends": run_ends})
-    return measured.select(*kept, "length", F.inline(runs))
+    ordinal, end = F.col("ordinal"), F.col("end")
+    # Exploding a bare column would make Spark add a filter that computes the whole array a second time.
+    runs = measured.select("*", F.posexplode(F.slice(ends, 1, "length")).alias("ordinal", "end"))
+    occurrences = end - F.zeroifnull(F.get(ends, ordinal - 1))
+    return runs.select(*kept, "length", ordinal, F.get(ordered, end - 1).alias("term"), occurrences.alias("occurrences"))
 
 
 def build_postings(ranked: DataFrame) -> DataFrame:

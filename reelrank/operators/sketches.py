@@ -18,6 +18,7 @@ _DISTINCT_SKETCH_BITS = 15
 _QUANTILE_ACCURACY = 10_000
 # A frequent-items sketch this large errs by less than 0.00011 of all occurrences.
 _TRACKED_TAGS = 24_000
+_MAX_PARTIAL_SKETCHES = 8_192
 _DAYS_PER_WEEK = 7
 
 
@@ -33,10 +34,20 @@ def sketch_size(sketch: Column | str) -> Column:
     return F.zeroifnull(F.hll_sketch_estimate(sketch))
 
 
+def frequent_items(column: str, k: int, tracked: int) -> Column:
+    """Aggregate: up to ``k`` structs of a frequent ``item`` and its estimated ``count``."""
+    return F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked))
+
+
+def ready_to_sketch(rows: DataFrame) -> DataFrame:
+    """Bound the number of partial sketches, since a single task merges all those of a group."""
+    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+
+
 def score_cutpoints(scored: DataFrame, shards: int = SHARD_COUNT) -> DataFrame:
     """The ``cut_score`` at each ``cut`` that would split the videos into equally large shards."""
     shares = F.lit([cut / shards for cut in range(1, shards)])
-    cuts = scored.agg(F.percentile_approx("score", shares, _QUANTILE_ACCURACY).alias("cuts"))
+    cuts = ready_to_sketch(scored).agg(F.percentile_approx("score", shares, _QUANTILE_ACCURACY).alias("cuts"))
     listed = cuts.select(F.posexplode("cuts").alias("position", "cut_score"))
     return listed.select((F.col("position") + 1).alias("cut"), "cut_score")
 
@@ -50,7 +61,7 @@ def terms_per_tier(scored: DataFrame) -> DataFrame:
         rank_tier(F.col("score")).alias("tier"), "video_title", "video_text", "video_tags"
     ).select("tier", F.posexplode_outer(video_terms()).alias("position", "term"))
     tiers = checkpointed(
-        occurrences.groupBy("tier").agg(
+        ready_to_sketch(occurrences).groupBy("tier").agg(
             F.count_if(F.zeroifnull("position") == 0).alias("videos"),
             F.count("term").alias("occurrences"),
             distinct_sketch("term").alias("sketch"),
@@ -72,8 +83,7 @@ def top_tags(videos: DataFrame, k: int = 100, tracked: int = _TRACKED_TAGS) -> D
     counted exactly instead, so the list is never short.
     """
     tags = videos.select(F.explode(list_entries("video_tags")).alias("item"))
-    sketched = F.call_function("approx_top_k", F.col("item"), F.lit(k), F.lit(tracked))
-    top = checkpointed(tags.agg(sketched.alias("top")))
+    top = checkpointed(ready_to_sketch(tags).agg(frequent_items("item", k, tracked).alias("top")))
     if top.select(F.array_size("top")).first()[0] < k:
         counted = tags.groupBy("item").count().orderBy(F.desc("count"), "item").limit(k)
         top = counted.agg(F.collect_list(F.struct("item", "count")).alias("top"))
@@ -87,7 +97,7 @@ def top_tags(videos: DataFrame, k: int = 100, tracked: int = _TRACKED_TAGS) -> D
 
 def polling_coverage(readings: DataFrame) -> DataFrame:
     """The estimated number of videos read on each day and in the week that ends with it."""
-    usable = readings.dropna(subset=["video_id", "ts_stats_update"])
+    usable = ready_to_sketch(readings.dropna(subset=["video_id", "ts_stats_update"]))
     daily = usable.groupBy(utc_day("ts_stats_update").alias("day")).agg(
         distinct_sketch("video_id").alias("sketch")
     )

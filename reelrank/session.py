@@ -5,7 +5,8 @@ No result depends on these settings, so any other session works as well.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,8 +27,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("reelrank").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if runs_on_one_machine(spark):
-        _size_for_one_machine(spark)
+    if runs_on_one_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -35,8 +36,14 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _size_for_one_machine(spark: SparkSession) -> None:
-    """Replace defaults that are meant for clusters, unless the user has chosen a value."""
-    for name in ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism"):
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, spark.sparkContext.defaultParallelism)
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply performance settings for the length of a block, except those that the user has chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

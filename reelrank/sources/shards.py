@@ -32,11 +32,15 @@ _FILE_SCHEMA = (
 )
 
 
+def by_shard(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each ``bucket`` together, and split a hot one over as many tasks as its size needs."""
+    return rows.hint("rebalance", "bucket")
+
+
 def write_segment(folder: VersionedFolder, records: DataFrame) -> list[str]:
     """Write ``bucket`` and ``record`` rows as shard files and return the parts, without committing.
 
-    This is one pass and one shuffle. Rebalancing by bucket splits a hot shard over as many tasks and
-    files as its size calls for.
+    The rows should have passed :func:`by_shard`, or every task writes a file to every shard.
     """
     record, bucket = F.col("record"), F.col("bucket")
     if "video_id" not in records.columns:
@@ -52,17 +56,9 @@ def write_segment(folder: VersionedFolder, records: DataFrame) -> list[str]:
     )
     framings = F.when(splits_cleanly, F.lit([_PLAIN])).otherwise(F.lit([_RAGGED, _ESCAPED]))
     text = F.when(F.col("framing") == _ESCAPED, F.to_json(F.struct("video_id", record))).otherwise(record)
-
-    segment = folder.new_segment()
-    (
-        records.select("video_id", checked.alias("bucket"), record)
-        .hint("rebalance", "bucket")
-        .withColumn("framing", F.explode(framings))
-        .select(*_LAYOUT, text.alias("text"))
-        .write.partitionBy(*_LAYOUT)
-        .text(segment, lineSep=RECORD_END, compression="none")
-    )
-    return folder.parts_of(segment, _LAYOUT)
+    framed = records.select("video_id", checked.alias("bucket"), record, F.explode(framings).alias("framing"))
+    writer = framed.select(*_LAYOUT, text.alias("text")).write.format("text")
+    return folder.save(writer.options(lineSep=RECORD_END, compression="none"), _LAYOUT)
 
 
 def write_shards(
@@ -72,7 +68,7 @@ def write_shards(
     folder = VersionedFolder(records.sparkSession, path)
     if folder.has_written(write_id):
         return
-    folder.commit(folder.parts_kept_by(mode) + write_segment(folder, records), write_id)
+    folder.commit(folder.parts_kept_by(mode) + write_segment(folder, by_shard(records)), write_id)
     if mode == "replace":
         folder.remove_own_retired()
 

@@ -23,11 +23,9 @@ def _commit_rows(
 ) -> None:
     if kept and rows.schema.simpleString() != folder.schema.simpleString():
         raise ValueError(f"{rows.schema.simpleString()} does not fit {folder.schema.simpleString()}")
-    columns = [partition_by] if partition_by else []
-    segment = folder.new_segment()
-    rows.write.partitionBy(*columns).parquet(segment)
+    written = folder.save(rows.write.format("parquet"), [partition_by] if partition_by else [])
     folder.schema = rows.schema
-    folder.commit(kept + folder.parts_of(segment, columns), write_id)
+    folder.commit(kept + written, write_id)
 
 
 def write_table(

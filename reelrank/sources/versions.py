@@ -14,15 +14,20 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelrank.session import tuned
 from reelrank.sources.files import Location
 
 SaveMode = Literal["errorifexists", "append", "replace"]
 SEGMENT = "segment"
 
+# A small partitioned write spends its time creating files, so it is worth spreading over all cores.
+_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class NotCommittedError(FileNotFoundError):
     """No job has finished writing to the folder."""
@@ -96,11 +101,18 @@ class VersionedFolder:
         """The path for the next write. Segment names sort in the order of their commits."""
         return self.root.new_folder(f"{SEGMENT}=v{self.version + 1:010d}-").uri
 
-    def parts_of(self, segment: str, partition_columns: Sequence[str]) -> list[str]:
+    def parts_of(self, segment: str, partition_columns: Sequence[str] = ()) -> list[str]:
         """The parts that a finished write has left in a segment."""
         name = segment.rpartition("/")[2]
         return self.root.find("/".join([name, *(f"{column}=*" for column in partition_columns)]))
 
+    def save(self, writer: DataFrameWriter, partition_columns: Sequence[str] = ()) -> list[str]:
+        """Write a new segment and return its parts, which stay invisible until they are committed."""
+        segment = self.new_segment()
+        with tuned(self.spark, _MANY_WRITERS if partition_columns else {}):
+            writer.partitionBy(*partition_columns).save(segment)
+        return self.parts_of(segment, partition_columns)
+
     def commit(self, parts: list[str], write_id: WriteId | None = None) -> None:
         """Make ``parts`` the folder's content. Fails if another job has committed in the meantime."""
         version = self.version + 1
@@ -116,7 +128,8 @@ class VersionedFolder:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).limit(0)
         paths = [f"{self.root.uri}/{part}" for part in parts]
-        return reader.schema(schema).option("basePath", self.root.uri).load(paths).select(*schema.names)
+        with tuned(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            return reader.schema(schema).option("basePath", self.root.uri).load(paths).select(*schema.names)
 
     def retired_segments(self) -> list[str]:
         """Segments that are no longer content: replaced ones and those of abandoned jobs.

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reelrank.session import tuned
 from reelrank.sources.files import Location
 from reelrank.sources.scratch import scratch_scope, staged
 from reelrank.sources.versions import WriteId
@@ -40,18 +40,6 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start_job(
     stream: DataFrame, write: Callable[[DataFrame, WriteId], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -71,7 +59,7 @@ def start_job(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _default_settings(spark, _STATE_ON_DISK):
+    with tuned(spark, _STATE_ON_DISK):
         return timed.foreachBatch(run_batch).start()
 
 

@@ -21,7 +21,6 @@ from reelrank.operators.merging import is_deletion, is_usable_update
 from reelrank.operators.ranking import rankable_age, video_score
 from reelrank.operators.readings import READING_ORDER, first_reading_after
 from reelrank.sources.schemas import RANKED_COUNTERS
-from reelrank.sources.scratch import checkpointed
 from reelrank.sources.tables import read_table, upsert_rows, write_table
 from reelrank.sources.versions import WriteId
 from reelrank.streaming.feeds import start_job
@@ -38,19 +37,19 @@ def rescore_updates(
     """
     spark = updates.sparkSession
     events_path = f"{path}/events"
+    message = F.coalesce("update_id", "reading_id")
     new_score = F.when(F.isnotnull("reading_id"), video_score(F.col("age"))).alias("new_score")
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        write_table(batch, events_path, "append", partition_by="epoch_day", write_id=write_id)
+        write_table(batch.distinct(), events_path, "append", partition_by="epoch_day", write_id=write_id)
         days = {row[0] for row in batch.select("epoch_day").distinct().collect()}
         # A reading can serve updates of the day before, and an update can take a reading of the next.
         update_days = _widened(days, -1)
         nearby = read_table(spark, events_path, _widened(update_days, +1))
-        touched = lookup_join(nearby, batch.select("video_id").distinct(), "video_id", "reading_id", "left_semi")
-        events = checkpointed(touched.distinct())
-
+        events = lookup_join(nearby, batch.select("video_id").distinct(), "video_id", message, "left_semi")
         pending = events.where(F.isnotnull("update_id") & F.col("epoch_day").isin(update_days))
-        matched = first_reading_after(pending.select(*_UPDATE_COLUMNS), events.where(F.isnotnull("reading_id")))
+        polled = events.where(F.isnotnull("reading_id"))
+        matched = first_reading_after(pending.select(*_UPDATE_COLUMNS).distinct(), polled)
         scores = matched.select("*", "reading.*").select("update_id", "video_id", "reading_id", "score", new_score)
         upsert_rows(scores, f"{path}/scores", "update_id", write_id)
 

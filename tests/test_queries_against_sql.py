@@ -15,6 +15,7 @@ STATEMENTS = {
 SKEW_SENSITIVE = [
     "balanced_rank_shards",
     "daily_view_gains",
+    "export_incremental",
     "linked_video_groups",
     "rank_within_channel",
     "related_tags",
