@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.dates import today
-from reelrank.jobs import catalogue, categories, export, history, records, search_index
+from reelrank.jobs import catalogue, categories, export, history, records, search_index, upkeep
 from reelrank.operators import profiling, search, selection
 from reelrank.operators.records import indexer_view
 from reelrank.plans.registry import QUERIES
@@ -119,10 +119,16 @@ def _export_safe(spark: SparkSession, args: Namespace) -> None:
 def _update_export(spark: SparkSession, args: Namespace) -> None:
     """Apply the change feed to an export."""
     feed = open_source(spark, path=args.updates)
-    rewritten = export.update_export(_source(spark, args), feed, args.export, args.run_day, args.seed)
+    rewritten = upkeep.update_export(_source(spark, args), feed, args.export, args.run_day, args.seed)
     print(f"rewrote {len(rewritten)} shards")
 
 
+@_command("compact-export", "folder")
+def _compact_export(spark: SparkSession, args: Namespace) -> None:
+    """Shrink an export that grew by appending to the newest record of each video."""
+    upkeep.compact_export(spark, args.folder)
+
+
 @_command("publish", "--output", f"--export {_SOURCE} --run-day --seed --prefix")
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write one flat file per shard, from a finished export or straight from the source."""
@@ -160,8 +166,8 @@ def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("retired", "folder")
 def _retired(spark: SparkSession, args: Namespace) -> None:
     """List the subfolders that earlier runs left behind and that can be deleted."""
-    for segment in VersionedFolder.committed(spark, args.folder).retired_segments():
-        print(segment)
+    for subfolder in VersionedFolder.committed(spark, args.folder).retired():
+        print(subfolder)
 
 
 @_command("schema", takes=_SOURCE)

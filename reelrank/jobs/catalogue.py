@@ -9,7 +9,7 @@ from reelrank.functions.dates import publish_month
 from reelrank.operators.dump import LOADED, validate_dump
 from reelrank.operators.merging import apply_changes, effective_changes, is_usable_update, merge_latest_stats
 from reelrank.sources.schemas import VIDEO_COLUMNS, conform
-from reelrank.sources.scratch import staged
+from reelrank.sources.scratch import scratch_scope, staged
 from reelrank.sources.tables import write_table
 from reelrank.sources.versions import SaveMode
 
@@ -23,7 +23,8 @@ def merge_updates(videos: DataFrame, updates: DataFrame, path: str, rejects_path
     """
     videos = conform(videos, VIDEO_COLUMNS)
     write_table(updates.where(~is_usable_update()).hint("rebalance"), rejects_path, "replace")
-    write_table(apply_changes(videos, staged(effective_changes(videos, updates))), path, "replace")
+    with scratch_scope(videos.sparkSession):
+        write_table(apply_changes(videos, staged(effective_changes(videos, updates))), path, "replace")
 
 
 def merge_stats(videos: DataFrame, readings: DataFrame, path: str) -> None:
@@ -33,10 +34,11 @@ def merge_stats(videos: DataFrame, readings: DataFrame, path: str) -> None:
 
 def load_dump(lines: DataFrame, path: str, quarantine_path: str, mode: SaveMode = "errorifexists") -> None:
     """Load the last valid line of each video as a typed table; quarantine the other lines as they are."""
-    judged = staged(validate_dump(lines))
     loaded = F.col("status") == LOADED
-    write_table(judged.where(loaded).select("line_id", "video_id", "video_title", "typed.*"), path, mode)
-    write_table(judged.where(~loaded).drop("typed"), quarantine_path, mode)
+    with scratch_scope(lines.sparkSession):
+        judged = staged(validate_dump(lines))
+        write_table(judged.where(loaded).select("line_id", "video_id", "video_title", "typed.*"), path, mode)
+        write_table(judged.where(~loaded).drop("typed"), quarantine_path, mode)
 
 
 def snapshot_videos(videos: DataFrame, path: str) -> None:

@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import today
-from reelrank.operators.joins import fits_broadcast
-from reelrank.operators.merging import effective_changes, is_deletion
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
 from reelrank.operators.selection import EXPORTED, family_safe, with_export_status
 from reelrank.sources import run_log
 from reelrank.sources.run_log import RunLog
 from reelrank.sources.schemas import EXPORT_COLUMNS, conform
-from reelrank.sources.scratch import staged
-from reelrank.sources.shards import by_shard, load_records, write_segment
+from reelrank.sources.shards import by_shard, write_segment
 from reelrank.sources.tables import write_table
 from reelrank.sources.versions import SaveMode, VersionedFolder, WriteId
 
@@ -82,7 +79,7 @@ def export_data(
         raise
     entries.note(run_log.FINISHED)
     if mode == "replace":
-        folder.remove_own_retired()
+        folder.remove_own_dropped()
     return True
 
 
@@ -117,42 +114,3 @@ def export_with_quarantine(
     judged = with_export_status(videos)
     export_data(judged.where(F.col("status") == EXPORTED), path, as_of, seed, mode)
     write_table(judged.where(F.col("status") != EXPORTED).hint("rebalance"), quarantine_path, mode)
-
-
-def update_export(videos: DataFrame, updates: DataFrame, path: str, as_of: date, seed: int = 0) -> list[int]:
-    """Bring the export of ``videos`` up to date with a change feed. Returns the shards rewritten.
-
-    Only changed videos are ranked and rendered. A shard is rewritten only if it holds an outdated
-    record, and its other records are copied as text. Applying the same feed again writes nothing.
-    """
-    folder = VersionedFolder.committed(videos.sparkSession, path)
-    rendered = render_records(rank_videos(effective_changes(videos, updates), as_of, seed), "is_deleted")
-    wanted = rendered.select("video_id", "bucket", F.when(~is_deletion(), F.col("record")).alias("record"))
-    outdated = staged(_outdated(load_records(folder), staged(wanted)))
-    changes, buckets = outdated.select(F.explode_outer("held_in")).agg(F.count("*"), F.collect_set("col")).first()
-    if not changes:
-        return []
-
-    held, changed = load_records(folder, buckets), outdated.select("video_id")
-    fresh = outdated.where(F.isnotnull("record")).select(*held.columns)
-    if fits_broadcast(changed):
-        # The other records are read shard by shard, so they go from file to file without a shuffle.
-        records = held.join(F.broadcast(changed), "video_id", "left_anti").unionByName(by_shard(fresh))
-    else:
-        records = by_shard(held.join(changed, "video_id", "left_anti").unionByName(fresh))
-    folder.commit(folder.parts_outside(buckets) + write_segment(folder, records))
-    folder.remove_own_retired()
-    return sorted(buckets)
-
-
-def _outdated(held: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` rows that the export does not yet agree with, and the shards they are ``held_in``."""
-    digest = F.xxhash64("record")
-    found = (
-        held.select("video_id", "bucket", digest.alias("digest"))
-        .join(wanted.select("video_id"), "video_id")
-        .groupBy("video_id")
-        .agg(F.collect_set("bucket").alias("held_in"), F.when(F.count("*") == 1, F.min("digest")).alias("only"))
-    )
-    agrees = F.when(F.isnull("record"), F.isnull("held_in")).otherwise(digest.eqNullSafe(F.col("only")))
-    return wanted.join(found, "video_id", "left").where(~agrees).drop("only")

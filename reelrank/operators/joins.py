@@ -13,7 +13,9 @@ _ROW_OVERHEAD_BYTES = 48
 _MAX_HOT_KEYS = 2_000
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
     """Join ``facts``, where one key may own any share of the rows, to ``lookup``, where none does.
 
     The lookup is measured, and broadcast if it is small. Otherwise each hot key's facts are dealt over

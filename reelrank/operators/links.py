@@ -55,7 +55,7 @@ def link_authority(videos: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def _flows(links: DataFrame, max_hops: int) -> DataFrame:
-    """``target``, ``hops``, ``flow`` and ``senders``. The hops between two checkpoints share one shuffle of the links."""
+    """``target``, ``hops``, ``flow`` and ``senders``. Hops between two checkpoints share one shuffle of the links."""
     saved, pending = [], []
     carrying = links.withColumn("flow", F.lit(1.0))
     for hops in range(1, max_hops + 1):
@@ -117,8 +117,8 @@ def _edges_between_parents(offers: DataFrame, parents: DataFrame) -> DataFrame:
     ties = offers.where(F.col("node") != F.col("root"))
     half = ties.join(parents, "node").select("root", F.col("parent").alias("other"))
     lifted = lookup_join(half, parents.withColumnRenamed("node", "root"), "root", "other")
-    apart = lifted.where(F.col("parent") != F.col("other"))
-    return apart.select(F.least("parent", "other").alias("left"), F.greatest("parent", "other").alias("right")).distinct()
+    edges = lifted.select(F.least("parent", "other").alias("left"), F.greatest("parent", "other").alias("right"))
+    return edges.where(F.col("left") != F.col("right")).distinct()
 
 
 def linked_groups(scored: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:

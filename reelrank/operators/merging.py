@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.joins import fits_broadcast
 from reelrank.operators.ordering import latest_per_key
 from reelrank.sources.schemas import COUNTERS, VIDEO_COLUMNS
 
@@ -32,6 +33,9 @@ def effective_changes(stored: DataFrame, updates: DataFrame) -> DataFrame:
     winners = latest_per_key(usable, ["video_id"], _UPDATE_ORDER)
     if "update_id" not in stored.columns:
         stored = stored.withColumn("update_id", F.lit(None).cast("bigint"))
+    # The outer join below cannot broadcast its small side, so a small feed narrows the table first.
+    if fits_broadcast(changed := winners.select("video_id")):
+        stored = stored.join(F.broadcast(changed), "video_id", "left_semi")
     version = F.struct(*_UPDATE_ORDER)
     matched = winners.join(stored.select("video_id", version.alias("_stored")), "video_id", "left")
     newer = matched.where(F.isnull("_stored") | (version > F.col("_stored")))

@@ -138,7 +138,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return first_rows(first_rows(laned, *group, "_lane").drop("_lane", "place"), *group)
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], *extra: Column) -> DataFrame:
     """The row of each key that is greatest in ``order``, with the aggregates ``extra`` beside it."""
     others = [name for name in rows.columns if name not in key]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")

@@ -56,19 +56,17 @@ def past_scores(videos: DataFrame, readings: DataFrame, first_day: date, last_da
     dated = known.select("video_id", known_from.alias("known_from"), *READING_ORDER, *RANKED_COUNTERS)
     daily = latest_per_key(dated, ["video_id", "known_from"], READING_ORDER)
     following = F.lead("known_from").over(Window.partitionBy("video_id").orderBy("known_from"))
-    spans = daily.withColumn("known_until", F.coalesce(F.date_sub(following, 1), F.lit(last_day)))
+    days_valid = F.datediff(F.coalesce(following, F.lit(last_day + timedelta(1))), "known_from")
     return (
-        spans.join(rankable_since(videos), "video_id")
-        .withColumn("run_day", F.explode(_days("known_from", "known_until")))
+        daily.withColumn("days_valid", days_valid)
+        .join(_rankable_since(videos), "video_id")
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("days_valid") - 1)))
+        .withColumn("run_day", F.date_add("known_from", F.col("days_later")))
         .select("video_id", video_score(F.datediff("run_day", "published_day")).alias("score"), "run_day")
     )
 
 
-def _days(first: str, last: str) -> Column:
-    return F.sequence(first, last, F.expr("INTERVAL 1 DAY"))
-
-
-def rankable_since(videos: DataFrame) -> DataFrame:
+def _rankable_since(videos: DataFrame) -> DataFrame:
     """All that a score needs of a video besides counters: its ``published_day``, null if untitled."""
     day = F.when(~is_untitled("video_title"), utc_day("ts_video_published"))
     return videos.select("video_id", day.alias("published_day"))

@@ -36,17 +36,21 @@ def has_all_counters() -> Column:
     return (views >= 0) & (likes >= 0) & (dislikes >= 0)
 
 
+def _varies(column: str) -> Column:
+    """Aggregate: whether the values differ. The variance of a constant need not come out as exactly 0."""
+    return F.min(column) < F.max(column)
+
+
 def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> LinearFit | None:
     """The unpenalized linear fit of ``target``, or ``None`` if it is not unique. One pass."""
     columns = [*features, target]
     covariances = (F.array(*(F.covar_pop(feature, other) for other in columns)) for feature in features)
-    count, means, moments = rows.agg(F.count("*"), F.array(*map(F.avg, columns)), F.array(*covariances)).first()
-    if count <= len(features):
+    varied, means = F.array(*map(_varies, features)), F.array(*map(F.avg, columns))
+    count, varied, means, moments = rows.agg(F.count("*"), varied, means, F.array(*covariances)).first()
+    if count <= len(features) or not all(varied):
         return None
     between, with_target = np.array(moments)[:, :-1], np.array(moments)[:, -1]
     spread = np.sqrt(np.diag(between))
-    if not spread.all():
-        return None
     correlation = between / np.outer(spread, spread)
     if np.linalg.eigvalsh(correlation)[0] < _COLLINEAR:
         return None
@@ -95,12 +99,14 @@ def impute_hidden_likes(videos: DataFrame) -> DataFrame:
         F.array(F.regr_intercept(F.log1p(counter), reach), F.regr_slope(F.log1p(counter), reach)).alias(counter)
         for counter in hidden.values()
     )
-    fit = videos.where(has_all_counters()).agg(F.count("*").alias("videos"), *lines).first()
+    training = videos.where(has_all_counters())
+    fit = training.agg(F.count("*").alias("videos"), _varies("stats_views").alias("exists"), *lines).first()
 
     def estimate(counter: str) -> Column:
-        intercept, slope = fit[counter]
-        fitted = F.lit(None) if slope is None else F.greatest(F.expm1(intercept + slope * reach), F.lit(0.0))
-        return F.coalesce(F.col(counter).cast("double"), fitted)
+        stored, (intercept, slope) = F.col(counter).cast("double"), fit[counter]
+        if not fit["exists"] or slope is None:
+            return stored
+        return F.coalesce(stored, F.greatest(F.expm1(intercept + slope * reach), F.lit(0.0)))
 
     incomplete = (F.col("stats_views") >= 0) & (F.isnull("stats_likes") | F.isnull("stats_dislikes"))
     return videos.where(incomplete).select(

@@ -30,8 +30,8 @@ def count_in_row(rows: DataFrame, items: Column, *keep: Column | str) -> DataFra
     ordinal, end = F.col("ordinal"), F.col("end")
     # Exploding a bare column would make Spark add a filter that computes the whole array a second time.
     runs = measured.select("*", F.posexplode(F.slice(ends, 1, "length")).alias("ordinal", "end"))
-    occurrences = end - F.zeroifnull(F.get(ends, ordinal - 1))
-    return runs.select(*kept, "length", ordinal, F.get(ordered, end - 1).alias("term"), occurrences.alias("occurrences"))
+    term, occurrences = F.get(ordered, end - 1), end - F.zeroifnull(F.get(ends, ordinal - 1))
+    return runs.select(*kept, "length", ordinal, term.alias("term"), occurrences.alias("occurrences"))
 
 
 def build_postings(ranked: DataFrame) -> DataFrame:

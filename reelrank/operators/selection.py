@@ -11,6 +11,7 @@ from reelrank.functions.text import contains_any, lists_region
 VIEW_NAME = "video"
 EXPORTED = "exported"
 
+# The columns of a preview: id and title, then the descriptive ones in table order.
 _PREVIEW = f"""
     SELECT video_id, video_title,
            channel_id, channel_text, channel_title, duration,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import utc_day
 from reelrank.functions.ranking import SHARD_COUNT, rank_tier
 from reelrank.functions.text import list_entries, video_terms
+from reelrank.session import tuned
 from reelrank.sources.scratch import checkpointed
 
 ALL_TIERS = -1
@@ -60,13 +61,14 @@ def terms_per_tier(scored: DataFrame) -> DataFrame:
     occurrences = scored.select(
         rank_tier(F.col("score")).alias("tier"), "video_title", "video_text", "video_tags"
     ).select("tier", F.posexplode_outer(video_terms()).alias("position", "term"))
-    tiers = checkpointed(
-        ready_to_sketch(occurrences).groupBy("tier").agg(
-            F.count_if(F.zeroifnull("position") == 0).alias("videos"),
-            F.count("term").alias("occurrences"),
-            distinct_sketch("term").alias("sketch"),
-        )
+    tiers = ready_to_sketch(occurrences).groupBy("tier").agg(
+        F.count_if(F.zeroifnull("position") == 0).alias("videos"),
+        F.count("term").alias("occurrences"),
+        distinct_sketch("term").alias("sketch"),
     )
+    # By default Spark keeps only 128 sketches in a task and sorts all further rows instead.
+    with tuned(scored.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": SHARD_COUNT}):
+        tiers = checkpointed(tiers)
     overall = tiers.agg(
         F.lit(ALL_TIERS).alias("tier"),
         F.zeroifnull(F.sum("videos")).alias("videos"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ranking import rank_tier
 from reelrank.functions.records import rank_tags, record_body, record_bytes
 from reelrank.jobs import export as jobs
+from reelrank.jobs.upkeep import compact_export, update_export
 from reelrank.operators.distribution import shard_contents, tier_contents
 from reelrank.operators.records import indexer_view, video_records
 from reelrank.operators.selection import EXPORTED
@@ -51,12 +52,16 @@ def export_refresh(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY)
     return tier_contents(read_shards(spark, folder))
 
 
-def export_append(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
-    """Add the day's export to that of the day before, and list the records of both."""
+def _export_two_days(spark: SparkSession, data_dir: str, run_day: date) -> str:
     videos, folder = inputs.videos(spark, data_dir), scratch_folder(spark, "export")
     for day in (run_day - _ONE_DAY, run_day):
         jobs.export_data(videos, folder, day, mode="append")
-    return _sizes(read_shards(spark, folder))
+    return folder
+
+
+def export_append(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Add the day's export to that of the day before, and list the records of both."""
+    return _sizes(read_shards(spark, _export_two_days(spark, data_dir, run_day)))
 
 
 def export_restart(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -74,10 +79,17 @@ def export_incremental(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     """Apply the change feed to a written export and list the records that it then holds."""
     videos, folder = inputs.videos(spark, data_dir), scratch_folder(spark, "export")
     jobs.export_data(videos, folder, run_day)
-    jobs.update_export(videos, inputs.updates(spark, data_dir), folder, run_day)
+    update_export(videos, inputs.updates(spark, data_dir), folder, run_day)
     return _texts(read_shards(spark, folder))
 
 
+def export_compacted(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Append the exports of two days, shrink them to each video's newest record, and list those."""
+    folder = _export_two_days(spark, data_dir, run_day)
+    compact_export(spark, folder)
+    return _sizes(read_shards(spark, folder))
+
+
 def export_for_region(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, region: str = "XA") -> DataFrame:
     """Export the family-safe videos of one region and list their records."""
     folder = scratch_folder(spark, "export")

@@ -27,6 +27,8 @@ EXPORT_RESTART = f"""
 
 EXPORT_INCREMENTAL = f"SELECT video_id, bucket, body, rank_tags FROM {rendered(MERGED_VIDEOS)}"
 
+EXPORT_COMPACTED = f"SELECT video_id, bucket, rank_tags, record_bytes FROM {rendered()}"
+
 EXPORT_FOR_REGION = f"""
     SELECT video_id, bucket, rank_tags, record_bytes FROM {rendered()}
     WHERE safe_restricted IS NOT TRUE AND safe_alcohol IS NOT TRUE

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -85,8 +86,8 @@ class Location:
         self._fs.createNewFile(self._path)
 
     def remove_if_own(self, at_exit: bool = False) -> None:
-        """Delete a folder that :meth:`new_folder` named in this process; leave any other alone."""
-        if self.uri not in _own_folders:
+        """Delete this if it is, or lies in, a folder that :meth:`new_folder` named in this process."""
+        if _own_folders.isdisjoint(accumulate(self.uri.split("/"), "{}/{}".format)):
             return
         if at_exit:
             self._fs.deleteOnExit(self._path)

@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 
 from reelrank.functions.ranking import LAST_SHARD
 from reelrank.functions.records import RECORD_END, record_video_id
-from reelrank.sources.versions import SaveMode, VersionedFolder, WriteId
+from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId
 
 _PLAIN, _RAGGED, _ESCAPED = "plain", "ragged", "escaped"
 _LAYOUT = ("framing", "bucket")
-_TEXT_SCHEMA = StructType().add("record", "string").add("bucket", "integer")
-_RECORD_SCHEMA = StructType().add("video_id", "string").add("bucket", "integer").add("record", "string")
+_TEXT_SCHEMA = StructType().add("bucket", "integer").add("record", "string").add(SEGMENT, "string")
+_ESCAPED_SCHEMA = StructType([*_TEXT_SCHEMA]).add("video_id", "string")
 _FILE_SCHEMA = (
     StructType()
     .add("path", "string")
@@ -70,7 +70,7 @@ def write_shards(
         return
     folder.commit(folder.parts_kept_by(mode) + write_segment(folder, by_shard(records)), write_id)
     if mode == "replace":
-        folder.remove_own_retired()
+        folder.remove_own_dropped()
 
 
 def append_shards(records: DataFrame, path: str, write_id: WriteId | None = None) -> None:
@@ -87,15 +87,20 @@ def _framed(parts: Sequence[str], *framings: str) -> list[str]:
     return [part for part in parts if part.split("/")[1].removeprefix("framing=") in framings]
 
 
-def load_records(folder: VersionedFolder, buckets: Iterable[int] | None = None) -> DataFrame:
-    """The records of an open folder: ``video_id``, ``bucket`` and ``record``. No shuffle."""
+def load_written(folder: VersionedFolder, buckets: Iterable[int] | None = None) -> DataFrame:
+    """The records of an open folder, each with the ``segment`` that orders it among the writes."""
     spark = folder.spark
     parts = folder.parts if buckets is None else folder.parts_in(buckets)
     text = spark.read.format("text").option("lineSep", RECORD_END)
     json = spark.read.format("json").options(lineSep=RECORD_END, encoding="UTF-8", mode="FAILFAST")
     plain = folder.load(text, _TEXT_SCHEMA, _framed(parts, _PLAIN))
-    ragged = folder.load(json, _RECORD_SCHEMA, _framed(parts, _ESCAPED))
-    return plain.select(record_video_id("record").alias("video_id"), "bucket", "record").unionByName(ragged)
+    ragged = folder.load(json, _ESCAPED_SCHEMA, _framed(parts, _ESCAPED))
+    return plain.select(record_video_id("record").alias("video_id"), "*").unionByName(ragged)
+
+
+def load_records(folder: VersionedFolder, buckets: Iterable[int] | None = None) -> DataFrame:
+    """The records of an open folder: ``video_id``, ``bucket`` and ``record``. No shuffle."""
+    return load_written(folder, buckets).drop(SEGMENT)
 
 
 def read_shards(spark: SparkSession, path: str, buckets: Iterable[int] | None = None) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId
+from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId, partition_value
 
-# Upserts are folded into one segment when this many have piled up, which keeps reads short.
-MAX_UPSERT_SEGMENTS = 16
+# Small writes are folded into one when this many have piled up, which keeps reads short.
+MAX_PIECES = 16
 
 
 def _commit_rows(
@@ -23,6 +24,8 @@ def _commit_rows(
 ) -> None:
     if kept and rows.schema.simpleString() != folder.schema.simpleString():
         raise ValueError(f"{rows.schema.simpleString()} does not fit {folder.schema.simpleString()}")
+    # Cleaning up one write late gives readers of a table that changes often the time to finish.
+    folder.remove_own_dropped()
     written = folder.save(rows.write.format("parquet"), [partition_by] if partition_by else [])
     folder.schema = rows.schema
     folder.commit(kept + written, write_id)
@@ -51,7 +54,7 @@ def write_table(
         rows = rows.hint("rebalance", partition_by)
     _commit_rows(folder, folder.parts_kept_by(mode), rows, partition_by, write_id)
     if mode == "replace":
-        folder.remove_own_retired()
+        folder.remove_own_dropped()
 
 
 def replace_partitions(
@@ -61,7 +64,13 @@ def replace_partitions(
     folder = VersionedFolder(rows.sparkSession, path)
     if not folder.has_written(write_id):
         _commit_rows(folder, folder.parts_outside(values), rows.hint("rebalance", column), column, write_id)
-        folder.remove_own_retired()
+
+
+def fold_partitions(spark: SparkSession, path: str, column: str) -> None:
+    """Rewrite the partitions that many small appends have fragmented."""
+    pieces = Counter(map(partition_value, VersionedFolder.committed(spark, path).parts))
+    if fragmented := [value for value, count in pieces.items() if count >= MAX_PIECES]:
+        replace_partitions(read_table(spark, path, fragmented), path, column, fragmented)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -99,9 +108,7 @@ def upsert_rows(rows: DataFrame, path: str, key: str, write_id: WriteId | None =
     folder.upsert_key = key
     _commit_rows(folder, folder.parts, rows, write_id=write_id)
     base, changes = folder.parts[:1], folder.parts[1:]
-    if len(changes) >= MAX_UPSERT_SEGMENTS:
-        # Cleaning up before folding leaves readers the time between two folds to finish.
-        folder.remove_own_retired()
+    if len(changes) >= MAX_PIECES:
         _commit_rows(folder, base, _last_written(folder, changes, key))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from typing import Literal, NamedTuple, get_args
+from typing import Any, Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +44,15 @@ def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _segment_of(part: str) -> str:
+    return part.partition("/")[0]
+
+
+def partition_value(part: str) -> str:
+    """The innermost partition value of a part, such as a day or a shard."""
+    return part.rpartition("=")[2]
+
+
 class VersionedFolder:
     """A folder as of its newest commit."""
 
@@ -51,12 +60,16 @@ class VersionedFolder:
         self.spark = spark
         self.root = Location(spark, path)
         self._commits = self.root / "_commits"
-        self.version = self._newest_version()
-        newest = (self._commits / _commit_name(self.version)).read_json() if self.version else {}
-        self.parts: list[str] = newest.get("parts", [])
-        self.schema = StructType.fromJson(newest["schema"]) if newest.get("schema") else None
-        self.upsert_key: str | None = newest.get("upsert_key")
-        self._writes: dict[str, int] = newest.get("writes", {})
+        version = self._newest_version()
+        self._adopt(version, (self._commits / _commit_name(version)).read_json() if version else {})
+
+    def _adopt(self, version: int, commit: dict[str, Any]) -> None:
+        self.version = version
+        self.parts: list[str] = commit.get("parts", [])
+        self.schema = StructType.fromJson(commit["schema"]) if commit.get("schema") else None
+        self.upsert_key: str | None = commit.get("upsert_key")
+        self._dropped: list[str] = commit.get("dropped", [])
+        self._writes: dict[str, int] = commit.get("writes", {})
 
     def _newest_version(self) -> int:
         """Versions count up from 1 without gaps, so a stream's many commits need not be listed."""
@@ -89,9 +102,8 @@ class VersionedFolder:
         return self.parts if mode == "append" else []
 
     def parts_in(self, values: Iterable[object]) -> list[str]:
-        """The parts whose innermost partition value, such as a day or a shard, is in ``values``."""
         wanted = set(map(str, values))
-        return [part for part in self.parts if part.rpartition("=")[2] in wanted]
+        return [part for part in self.parts if partition_value(part) in wanted]
 
     def parts_outside(self, values: Iterable[object]) -> list[str]:
         inside = set(self.parts_in(values))
@@ -115,12 +127,17 @@ class VersionedFolder:
 
     def commit(self, parts: list[str], write_id: WriteId | None = None) -> None:
         """Make ``parts`` the folder's content. Fails if another job has committed in the meantime."""
-        version = self.version + 1
-        writes = self._writes | dict([write_id] if write_id else [])
-        schema = self.schema.jsonValue() if self.schema else None
-        content = {"parts": parts, "schema": schema, "upsert_key": self.upsert_key, "writes": writes}
-        self._commits.add_json(_commit_name(version), content)
-        self.version, self.parts, self._writes = version, parts, writes
+        in_use = set(map(_segment_of, parts))
+        dropped = {part if _segment_of(part) in in_use else _segment_of(part) for part in set(self.parts) - set(parts)}
+        content = {
+            "parts": parts,
+            "dropped": sorted(dropped),
+            "schema": self.schema.jsonValue() if self.schema else None,
+            "upsert_key": self.upsert_key,
+            "writes": self._writes | dict([write_id] if write_id else []),
+        }
+        self._commits.add_json(_commit_name(self.version + 1), content)
+        self._adopt(self.version + 1, content)
 
     def load(self, reader: DataFrameReader, schema: StructType, parts: Sequence[str]) -> DataFrame:
         """Read parts in one scan. ``schema`` includes the partition columns that are wanted."""
@@ -131,17 +148,20 @@ class VersionedFolder:
         with tuned(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
             return reader.schema(schema).option("basePath", self.root.uri).load(paths).select(*schema.names)
 
-    def retired_segments(self) -> list[str]:
-        """Segments that are no longer content: replaced ones and those of abandoned jobs.
+    def retired(self) -> list[str]:
+        """The subfolders that are no longer content: replaced ones and those of abandoned jobs.
 
         Segments newer than the last commit are not listed, since a job may still finish them.
         """
-        live = {part.partition("/")[0] for part in self.parts}
         first_open = f"{SEGMENT}=v{self.version + 1:010d}"
-        names = self.root.find(f"{SEGMENT}=v*")
-        return [f"{self.root.uri}/{name}" for name in names if name not in live and name < first_open]
-
-    def remove_own_retired(self) -> None:
-        """Delete the retired segments that this process wrote. Those of earlier runs stay."""
-        for segment in self.retired_segments():
-            Location(self.spark, segment).remove_if_own()
+        in_use = set(map(_segment_of, self.parts))
+        unused = [name for name in self.root.find(f"{SEGMENT}=v*") if name not in in_use and name < first_open]
+        depth = self.parts[0].count("/") if self.parts else 0
+        stored = self.root.find(f"{SEGMENT}=v*" + "/*=*" * depth)
+        replaced = {part for part in stored if _segment_of(part) in in_use} - set(self.parts)
+        return [f"{self.root.uri}/{name}" for name in sorted([*unused, *replaced])]
+
+    def remove_own_dropped(self) -> None:
+        """Delete what the newest commit dropped, as far as this process wrote it. Older files stay."""
+        for name in self._dropped:
+            (self.root / name).remove_if_own()

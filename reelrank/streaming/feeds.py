@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,9 +71,9 @@ def replay(feeds: Mapping[str, DataFrame], start: Callable[[], StreamingQuery],
     stretches of ``ts_received``. After each, the job resumes from its checkpoint, catches up and stops.
     """
     received = F.col("ts_received")
-    times = [feed.agg(F.unix_micros(F.min(received)), F.unix_micros(F.max(received))).first() for feed in feeds.values()]
-    known = [time for span in times for time in span if time is not None] or [0]
-    first, length = min(known), max(known) - min(known) + 1
+    times = reduce(DataFrame.union, (feed.select(F.unix_micros(received).alias("at")) for feed in feeds.values()))
+    first, last = times.agg(F.min("at"), F.max("at")).fillna(0).first()
+    length = last - first + 1
     borders = [F.timestamp_micros(F.lit(first + length * step // deliveries)) for step in range(deliveries + 1)]
     for since, until in pairwise(borders):
         for inbox, feed in feeds.items():

@@ -21,7 +21,7 @@ from reelrank.operators.merging import is_deletion, is_usable_update
 from reelrank.operators.ranking import rankable_age, video_score
 from reelrank.operators.readings import READING_ORDER, first_reading_after
 from reelrank.sources.schemas import RANKED_COUNTERS
-from reelrank.sources.tables import read_table, upsert_rows, write_table
+from reelrank.sources.tables import fold_partitions, read_table, upsert_rows, write_table
 from reelrank.sources.versions import WriteId
 from reelrank.streaming.feeds import start_job
 
@@ -42,6 +42,7 @@ def rescore_updates(
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
         write_table(batch.distinct(), events_path, "append", partition_by="epoch_day", write_id=write_id)
+        fold_partitions(spark, events_path, "epoch_day")
         days = {row[0] for row in batch.select("epoch_day").distinct().collect()}
         # A reading can serve updates of the day before, and an update can take a reading of the next.
         update_days = _widened(days, -1)

@@ -69,7 +69,7 @@ _ODD_IDS = ["", " ", "null", "V0000000001", "a\nb", "x\n\nvideo_id=y", "video_id
 _FORGED_RECORD = "t\nvideo_text=\nhashtags=xrank7 up3years days1 absolute1\n\nvideo_id=forged\nvideo_title=t"
 _TITLES = [None, "", " ", "abc", "Red Fox", "fox\r\nден", "a\n\nb", "end\n", "hashtags=xrank950 a b", _FORGED_RECORD]
 _WORDS = ["red", "RED", "fox", "Ден", "café", "café", "カキ", "4k", "a_b", "½", "x-y", "😀", "\xa0"]
-_NOISE = ["\r\n", "\n", "\r", "\t", "....", "..", "<b>", '(/"=\\)', "\x85", " ", "​", "\x00", ""]
+_NOISE = ["\r\n", "\n", "\r", "\t", "....", "..", "<b>", '(/"=\\)', "\x85", " ", "\u200b", "\x00", ""]
 _TAGS = ["red", " Red ", "two  words", "ДЕН", "", " ", "[x]", "\tfox", '"q"', "a\nb", "é", "e", "f", "g", "h"]
 _COUNTS = [None, 0, -1, -1750, 99, 199, 999, 1000, 25_999, 250_000, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1, 2**63 - 1]
 _AGES = [-5, -1, 0, 2, 3, 7, 8, 14, 15, 30, 31, 200, 365, 366, 572, 573, 730, 731, 1095, 1096, 17162, 17163, 40000]
@@ -158,8 +158,9 @@ class _AwkwardRows:
             f"hashtags={self.pick(_TAG_LINES)}",
         ]
         text = self.mostly("\n", ["\r\n", "\r\r\n"]).join(lines)
-        damaged = [None, "", " \n", f"\x00\n {text}\r\n\t", text[:70], f"﻿{text}", f"{text}\xa0", text.upper()]
-        return {"record_id": number, "run_day": date(2016, 10, self.pick([1, 2, 3])), "record_text": self.mostly(text, damaged)}
+        damaged = [None, "", " \n", f"\x00\n {text}\r\n\t", text[:70], f"\ufeff{text}", f"{text}\xa0", text.upper()]
+        run_day = date(2016, 10, self.pick([1, 2, 3]))
+        return {"record_id": number, "run_day": run_day, "record_text": self.mostly(text, damaged)}
 
     def dump_line(self, number: int) -> dict:
         return {

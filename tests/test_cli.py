@@ -42,9 +42,11 @@ def test_from_export_to_flat_files(spark, run, tmp_path):
     assert "finished" in run(f"{export} --run-id night --instalments 2")
     assert "already holds output" in run(export, status=1)
     run(f"{export} --mode replace")
+    run(f"{export} --mode append")
+    run("compact-export ~/shards")
     run(f"update-export {VIDEOS} {UPDATES} {DAY} --export ~/shards")
     assert by_key(read_shards(spark, str(tmp_path / "shards")), "video_id", "bucket") == {"a": 100, "b": 0, "c": 100}
-    assert run("runs ~/shards").count("finished") == 2
+    assert run("runs ~/shards").count("finished") == 3
     assert run("retired ~/shards") == ""
     assert "video_0.dat" in run("publish --export ~/shards --output ~/flat")
     assert "red fox" in run("read-published ~/flat")

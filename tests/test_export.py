@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelrank.jobs import export
-from reelrank.jobs.export import export_data, export_with_quarantine, update_export
+from reelrank.jobs.export import export_data, export_with_quarantine
 from reelrank.jobs.records import compact_records, shard_text_records
+from reelrank.jobs.upkeep import update_export
 from reelrank.operators.records import video_records
 from reelrank.sources.delivery import file_names, publish_shards, read_published
 from reelrank.sources.files import Location
@@ -55,7 +56,7 @@ def test_nothing_is_written_if_a_column_is_missing(videos, folder):
 
 @pytest.mark.parametrize(("bucket", "record"), [(201, "r"), (-1, "r"), (None, "r"), (5, None)])
 def test_a_record_needs_a_text_and_an_existing_shard(spark, folder, bucket, record):
-    rows = spark.range(1).select(F.lit(bucket).cast("int").alias("bucket"), F.lit(record).cast("string").alias("record"))
+    rows = spark.range(1).select(F.lit(bucket).cast("int"), F.lit(record).cast("string")).toDF("bucket", "record")
     with pytest.raises(PySparkException, match="shard 0-200"):
         write_shards(rows, folder)
 
@@ -121,7 +122,7 @@ def test_a_run_that_dies_while_writing_leaves_no_cut_or_doubled_record(spark, vi
     assert read_run_log(spark, folder).first().status == "failed"
     export_data(videos, folder, RUN_DAY, mode="append")
     assert_same_rows(read_shards(spark, folder), video_records(videos, RUN_DAY))
-    assert len(VersionedFolder(spark, folder).retired_segments()) == 1
+    assert len(VersionedFolder(spark, folder).retired()) == 1
 
 
 def test_instalments_of_another_run_day_are_not_reused(spark, videos, folder):
@@ -162,7 +163,10 @@ def test_quarantined_videos_keep_all_their_columns(spark, folder, tmp_path):
 
 @pytest.mark.parametrize(
     ("job", "reasons"),
-    [(shard_text_records, {1: "empty", 2: "out_of_range"}), (compact_records, {1: "malformed", 2: "malformed", 3: "no_id"})],
+    [
+        (shard_text_records, {1: "empty", 2: "out_of_range"}),
+        (compact_records, {1: "malformed", 2: "malformed", 3: "no_id"}),
+    ],
 )
 def test_text_records_that_cannot_be_written_are_set_aside(spark, folder, tmp_path, job, reasons):
     anonymous = video_records(frame(spark, [video(None)]), RUN_DAY).first().record
@@ -175,7 +179,7 @@ def test_text_records_that_cannot_be_written_are_set_aside(spark, folder, tmp_pa
 
 
 @pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "object store"])
-def test_flat_files_hold_exactly_the_records_of_their_shards(spark, awkward_dir, folder, tmp_path, monkeypatch, mounted):
+def test_flat_files_hold_exactly_their_shards(spark, awkward_dir, folder, tmp_path, monkeypatch, mounted):
     if not mounted:
         monkeypatch.setattr(Location, "mounted_path", None)
     videos, target = load_table(spark, awkward_dir, "videos"), tmp_path / "for the indexer"

@@ -18,7 +18,7 @@ def test_authority_equals_twenty_plain_iterations(spark):
     draw = random.Random(1)
     links = {node: {node + 1} for node in range(30)}
     links |= {node: set(draw.sample(range(25, 60), draw.randrange(4))) - {node} for node in range(30, 60)}
-    texts = {node: " ".join(f"watch?v={name(end)}" for end in [*ends, *ends, node, 999]) for node, ends in links.items()}
+    texts = {n: " ".join(f"watch?v={name(end)}" for end in [*ends, *ends, n, 999]) for n, ends in links.items()}
 
     authority = dict.fromkeys(links, 1.0)
     for _ in range(20):
@@ -39,7 +39,8 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark, edges_per_task
     edges += [(right, left) for left, right in couples]
 
     table = pa.table(list(zip(*edges, strict=True)), names=["source", "target"])
+    roots = connected_components(spark.createDataFrame(table), edges_per_task)
     found = {}
-    for node, root in by_key(connected_components(spark.createDataFrame(table), edges_per_task), "node", "root").items():
+    for node, root in by_key(roots, "node", "root").items():
         found.setdefault(root, set()).add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, [chain, star, *couples]))

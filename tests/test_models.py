@@ -91,7 +91,8 @@ def test_segments_are_settled_and_beat_a_plain_split(spark, data_dir):
 @pytest.mark.parametrize("different", [1, 3, 8, 9])
 def test_segments_when_nearly_all_points_are_equal(spark, different):
     crowd = [video(f"c{n}", stats_views=10, stats_likes=2) for n in range(100)]
-    check_segments(frame(spark, crowd + [video(f"o{n}", stats_views=10, stats_likes=3**n) for n in range(1, different)]))
+    others = [video(f"o{n}", stats_views=10, stats_likes=3**n) for n in range(1, different)]
+    check_segments(frame(spark, crowd + others))
 
 
 def test_categories_are_predicted_far_better_than_by_guessing(spark, sample_dir):

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelrank.sources import files, tables
-from reelrank.sources.tables import read_table, replace_partitions, upsert_rows, write_table
+from reelrank.sources.tables import fold_partitions, read_table, replace_partitions, upsert_rows, write_table
 from reelrank.sources.versions import NotCommittedError, VersionedFolder, WriteId
 from tests.comparing import as_tuples
 
@@ -18,8 +18,8 @@ def path(tmp_path):
 @pytest.fixture
 def rows(spark):
     def make(*pairs):
-        structs = (F.struct(F.lit(key).alias("key"), F.lit(value).cast("string").alias("value")) for key, value in pairs)
-        return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+        structs = (F.struct(F.lit(key), F.lit(value).cast("string")) for key, value in pairs)
+        return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)).alias("key", "value"))
 
     return make
 
@@ -68,19 +68,31 @@ def test_only_the_named_partitions_are_replaced(spark, rows, path):
     replace_partitions(rows((2, "new")), path, "key", [2, 3])
     assert as_tuples(read_table(spark, path)) == [(1, "a"), (2, "new"), (12, "d")]
     assert as_tuples(read_table(spark, path, [2, 3])) == [(2, "new")]
+    assert [name.rpartition("/")[2] for name in VersionedFolder(spark, path).retired()] == ["key=2", "key=3"]
+
+
+def test_only_fragmented_partitions_are_folded(spark, rows, path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PIECES", 3)
+    appends = [[(1, "a"), (2, "b")], [(1, "a"), (2, "c")], [(1, "d")]]
+    for batch in appends:
+        write_table(rows(*batch), path, "append", partition_by="key")
+        fold_partitions(spark, path, "key")
+    folder = VersionedFolder(spark, path)
+    assert (len(folder.parts_in([1])), len(folder.parts_in([2]))) == (1, 2)
+    assert as_tuples(read_table(spark, path)) == sorted(row for batch in appends for row in batch)
 
 
 def test_files_of_an_earlier_process_are_retired_but_not_deleted(spark, rows, path, monkeypatch):
     write_table(rows((1, "a")), path)
     monkeypatch.setattr(files, "_own_folders", set())
     write_table(rows((2, "b")), path, "replace")
-    [retired] = VersionedFolder(spark, path).retired_segments()
+    [retired] = VersionedFolder(spark, path).retired()
     assert as_tuples(spark.read.parquet(retired)) == [(1, "a")]
     assert as_tuples(read_table(spark, path)) == [(2, "b")]
 
 
 def test_upserts_replace_by_key_and_are_folded(spark, rows, path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERT_SEGMENTS", 3)
+    monkeypatch.setattr(tables, "MAX_PIECES", 3)
     expected = {}
     for step in range(8):
         batch = {step % 3: None if step % 2 else str(step), 10 + step: "new"}

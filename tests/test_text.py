@@ -17,7 +17,7 @@ from tests.building import RUN_DAY, frame, video
 from tests.comparing import by_key
 
 few_examples = settings(max_examples=15, deadline=None, database=None, derandomize=True)
-texts = st.lists(st.text('aB9 ,.-_[]<=\\"\r\n\t\x00\x85\xa0́​ İΣд😀', max_size=30), min_size=30)
+texts = st.lists(st.text('aB9 ,.-_[]<=\\"\r\n\t\x00\x85\xa0\u0301\u200b İΣд😀', max_size=30), min_size=30)
 
 
 def evaluate(spark, function, values):
@@ -37,9 +37,9 @@ def test_clean_text(spark):
         'k="v"-w\\z': "k  v  w z",
         "a..b...c....d": "a..b c .d",
         "a b\x85c ": "a b c ",
-        "a​b\xadc\U000e0041": "a b c ",
+        "a\u200bb\xadc\U000e0041": "a b c ",
         "\xe9\xa0\U0001f600[x]": "\xe9\xa0\U0001f600[x]",
-        "a͸b": "a b",
+        "a\u0378b": "a b",
         "\r...\n": "   ",
         "": "",
         None: None,
