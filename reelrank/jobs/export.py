@@ -80,6 +80,8 @@ def export_data(
     entries.note(run_log.FINISHED)
     if mode == "replace":
         folder.remove_own_dropped()
+        if retired := folder.retired():
+            log.warning("replaced, no longer read and safe to delete: %s", ", ".join(retired))
     return True
 
 

@@ -12,6 +12,7 @@ from reelrank.functions.ranking import quotient
 from reelrank.operators.ordering import number_rows
 from reelrank.operators.regression import has_all_counters
 from reelrank.sources.schemas import RANKED_COUNTERS
+from reelrank.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +36,11 @@ def engagement_clusters(videos: DataFrame, segments: int = 8, tolerance: float =
     )
     points = number_rows(counted, ["stats_views", "video_id"])
     plain_split = quotient((F.col("place") - 1) * segments, F.col("total"))
-    start = [group.mean for group in _summarize(points, plain_split)]
+    start = [group.mean for group in _summarize(points.withColumn("count", F.lit(1)), plain_split)]
+    # Most videos have small counters, so a large catalogue has far fewer points than videos.
+    weighted = checkpointed(points.groupBy(*_AXES).count())
     origin = [[0.0] * len(_AXES)]
-    centres, means = _settle(points, start, segments, tolerance) if start else (origin, origin)
+    centres, means = _settle(weighted, start, segments, tolerance) if start else (origin, origin)
 
     by_views = sorted(range(len(means)), key=means.__getitem__)
     numbers = F.lit([by_views.index(label) for label in range(len(means))])
@@ -82,13 +85,14 @@ def _nearest(centres: list[Point]) -> Column:
 
 def _summarize(points: DataFrame, label: Column, previous_label: Column | None = None) -> list[Row]:
     """One row per non-empty group, in order of its ``label``. Only these sums are shuffled."""
+    videos = F.col("count")
     summary = (
         points.withColumn("label", label)
         .groupBy("label")
         .agg(
-            F.count("*").alias("size"),
-            F.count_if(F.col("label") != F.lit(previous_label)).alias("moved"),
-            F.array(*map(F.avg, _AXES)).alias("mean"),
+            F.sum(videos).alias("size"),
+            F.sum(F.when(F.col("label") != F.lit(previous_label), videos).otherwise(0)).alias("moved"),
+            F.array(*(F.sum(videos * F.col(axis)) / F.sum(videos) for axis in _AXES)).alias("mean"),
         )
     )
     return sorted(summary.collect())
@@ -99,6 +103,6 @@ def _spare_centres(points: DataFrame, centres: list[Point], wanted: int) -> list
     if not wanted:
         return []
     point = F.array(*_AXES)
-    extremes = points.groupBy(_nearest(centres)).agg(F.count("*"), F.min(point), F.max(point)).collect()
+    extremes = points.groupBy(_nearest(centres)).agg(F.sum("count"), F.min(point), F.max(point)).collect()
     divisible = sorted(((size, high) for _, size, low, high in extremes if low != high), reverse=True)
     return [high for _, high in divisible[:wanted]]

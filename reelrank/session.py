@@ -27,8 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("reelrank").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if runs_on_one_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    _set_unless_chosen(spark, one_machine_settings(spark))
     return spark
 
 
@@ -36,12 +35,23 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-@contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply performance settings for the length of a block, except those that the user has chosen."""
+def one_machine_settings(spark: SparkSession) -> dict[str, int]:
+    """What to use instead of defaults that are meant for a cluster; nothing on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": cores} if runs_on_one_machine(spark) else {}
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply performance settings for the length of a block, except those that the user has chosen."""
+    unset = _set_unless_chosen(spark, settings)
     try:
         yield
     finally:

@@ -35,14 +35,14 @@ def publish_shards(spark: SparkSession, path: str, target: str, prefix: str = DE
     staging = folder.new_folder("_staging-")
     staging.make()
     try:
-        assemble = _assemble_in_parallel if staging.mounted_path else _assemble_per_shard
+        assemble = _assemble_in_place if staging.mounted_path else _assemble_in_store
         staging.move_files(dict(zip(assemble(export, staging), names, strict=True)), folder)
     finally:
         staging.remove_if_own()
     return _describe(export, folder, prefix)
 
 
-def _assemble_in_parallel(export: VersionedFolder, staging: Location) -> list[str]:
+def _assemble_in_place(export: VersionedFolder, staging: Location) -> list[str]:
     """Copy every part file to its own byte range of its shard's file.
 
     The ranges follow from the file sizes alone, so many tasks fill a hot shard at once, no record is
@@ -65,16 +65,23 @@ def _assemble_in_parallel(export: VersionedFolder, staging: Location) -> list[st
     return [str(bucket) for bucket in range(SHARD_COUNT)]
 
 
-def _assemble_per_shard(export: VersionedFolder, staging: Location) -> list[str]:
-    """Stream each shard through one writer, for stores that allow a file only one."""
-    records = load_records(export).select("bucket", "record").repartitionById(SHARD_COUNT, "bucket")
-    records.write.partitionBy("bucket").text(f"{staging.uri}/shards", lineSep=RECORD_END, compression="none")
-    written = {file.split("/")[1]: file for file in staging.find("shards/bucket=*/part-*")}
+def _assemble_in_store(export: VersionedFolder, staging: Location) -> list[str]:
+    """For stores that allow a file only one writer: write pieces in parallel and have the store join them.
+
+    Where it cannot, each shard has to stream through a single task.
+    """
+    records = load_records(export).select("bucket", "record")
+    if not staging.can_concatenate:
+        records = records.repartitionById(SHARD_COUNT, "bucket")
+    records.write.partitionBy("bucket").text(f"{staging.uri}/pieces", lineSep=RECORD_END, compression="none")
     files = []
     for bucket in range(SHARD_COUNT):
-        if f"bucket={bucket}" not in written:
-            (staging / str(bucket)).touch()
-        files.append(written.get(f"bucket={bucket}", str(bucket)))
+        pieces = staging.find(f"pieces/bucket={bucket}/part-*")
+        if len(pieces) == 1:
+            files.append(pieces[0])
+        else:
+            files.append(f"pieces/bucket={bucket}/whole")
+            staging.concatenate(files[-1], pieces)
     return files
 
 

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = frozenset("*?[]{}\\")
 _own_folders: set[str] = set()
 
 
@@ -73,8 +74,24 @@ class Location:
             if not self._fs.rename(self._child(old_name), destination):
                 raise OSError(f"could not rename {self.uri}/{old_name} to {target.uri}/{new_name}")
 
+    @property
+    def can_concatenate(self) -> bool:
+        """Whether the file system joins files itself, as HDFS does without copying them."""
+        return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
+
+    def concatenate(self, name: str, pieces: Sequence[str]) -> None:
+        """Make the new file ``name`` out of files that lie beside it; without any, make it empty."""
+        self._fs.createNewFile(self._child(name))
+        if pieces:
+            paths = self.spark.sparkContext._gateway.new_array(self._make_path, len(pieces))
+            for position, piece in enumerate(pieces):
+                paths[position] = self._child(piece)
+            self._fs.concat(self._child(name), paths)
+
     def new_folder(self, prefix: str) -> Location:
         """Choose a unique name in this folder for something that this process is about to write."""
+        if not _GLOB_CHARACTERS.isdisjoint(self.uri):
+            raise ValueError(f"cannot write to {self.uri}: Spark would read that name back as a pattern")
         folder = self / f"{prefix}{uuid.uuid4().hex[:16]}"
         _own_folders.add(folder.uri)
         return folder
@@ -82,9 +99,6 @@ class Location:
     def make(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def touch(self) -> None:
-        self._fs.createNewFile(self._path)
-
     def remove_if_own(self, at_exit: bool = False) -> None:
         """Delete this if it is, or lies in, a folder that :meth:`new_folder` named in this process."""
         if _own_folders.isdisjoint(accumulate(self.uri.split("/"), "{}/{}".format)):

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from reelrank.functions.ranking import LAST_SHARD
 from reelrank.functions.records import RECORD_END, record_video_id
-from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId
+from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId, arranged_by
 
 _PLAIN, _RAGGED, _ESCAPED = "plain", "ragged", "escaped"
 _LAYOUT = ("framing", "bucket")
@@ -34,7 +34,7 @@ _FILE_SCHEMA = (
 
 def by_shard(rows: DataFrame) -> DataFrame:
     """Bring the rows of each ``bucket`` together, and split a hot one over as many tasks as its size needs."""
-    return rows.hint("rebalance", "bucket")
+    return arranged_by(rows, "bucket")
 
 
 def write_segment(folder: VersionedFolder, records: DataFrame) -> list[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId, partition_value
+from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId, arranged_by, partition_value
 
 # Small writes are folded into one when this many have piled up, which keeps reads short.
 MAX_PIECES = 16
@@ -42,8 +42,7 @@ def write_table(
 ) -> None:
     """Write a table. ``rows`` may be computed from the very table that they replace.
 
-    Unless they are ``arranged`` so already, rows are rebalanced by ``partition_by``, which gives a
-    small partition one file and splits a hot one over many tasks.
+    Rows are shuffled by ``partition_by`` unless they are ``arranged`` so already.
     """
     folder = VersionedFolder(rows.sparkSession, path)
     if folder.has_written(write_id):
@@ -51,7 +50,7 @@ def write_table(
     if folder.upsert_key and (mode == "append" or partition_by):
         raise ValueError(f"{path} is kept by upserts; it takes no appends and no partitions")
     if partition_by and not arranged:
-        rows = rows.hint("rebalance", partition_by)
+        rows = arranged_by(rows, partition_by)
     _commit_rows(folder, folder.parts_kept_by(mode), rows, partition_by, write_id)
     if mode == "replace":
         folder.remove_own_dropped()
@@ -63,7 +62,7 @@ def replace_partitions(
     """Make ``rows`` the content of the partitions ``values``, also of those that they leave empty."""
     folder = VersionedFolder(rows.sparkSession, path)
     if not folder.has_written(write_id):
-        _commit_rows(folder, folder.parts_outside(values), rows.hint("rebalance", column), column, write_id)
+        _commit_rows(folder, folder.parts_outside(values), arranged_by(rows, column), column, write_id)
 
 
 def fold_partitions(spark: SparkSession, path: str, column: str) -> None:

@@ -26,6 +26,9 @@ SEGMENT = "segment"
 
 # A small partitioned write spends its time creating files, so it is worth spreading over all cores.
 _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# Adaptive execution splits these by size. Beyond 2,000, Spark records only average block sizes and
+# would no longer see which partitions are hot.
+_INITIAL_WRITERS = 256
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -53,6 +56,11 @@ def partition_value(part: str) -> str:
     return part.rpartition("=")[2]
 
 
+def arranged_by(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows for a partitioned write: a small partition gets one task, a hot one as many as it needs."""
+    return rows.hint("rebalance", _INITIAL_WRITERS, column)
+
+
 class VersionedFolder:
     """A folder as of its newest commit."""
 

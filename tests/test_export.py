@@ -178,10 +178,23 @@ def test_text_records_that_cannot_be_written_are_set_aside(spark, folder, tmp_pa
     assert by_key(rejects, "record_id", "record_text").items() <= texts.items()
 
 
-@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "object store"])
-def test_flat_files_hold_exactly_their_shards(spark, awkward_dir, folder, tmp_path, monkeypatch, mounted):
-    if not mounted:
+@pytest.fixture(params=["mounted", "concatenating", "one writer per file"])
+def any_store(request, spark, monkeypatch):
+    """Let the local file system stand in for each kind of store."""
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    raw = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    settings = raw if request.param == "concatenating" else {}
+    if request.param != "mounted":
         monkeypatch.setattr(Location, "mounted_path", None)
+    for name, value in settings.items():
+        hadoop.set(name, value)
+    assert Location(spark, ".").can_concatenate == bool(settings)
+    yield
+    for name in settings:
+        hadoop.unset(name)
+
+
+def test_flat_files_hold_exactly_their_shards(spark, awkward_dir, folder, tmp_path, any_store):
     videos, target = load_table(spark, awkward_dir, "videos"), tmp_path / "for the indexer"
     for _ in range(2):
         export_data(videos, folder, RUN_DAY, mode="append")

@@ -40,6 +40,11 @@ def test_save_modes(spark, rows, path):
     assert as_tuples(read_table(spark, path)) == [(2, "b")]
 
 
+def test_a_folder_that_could_not_be_read_back_is_refused(rows, path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        write_table(rows((1, "a")), f"{path}[1]")
+
+
 def test_a_failed_replacement_leaves_the_table_readable(spark, rows, path):
     write_table(rows((1, "a")), path)
     with pytest.raises(PySparkException, match="lost"):
