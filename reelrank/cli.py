@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.dates import today
 from reelrank.jobs import catalogue, categories, export, history, records, search_index, upkeep
-from reelrank.operators import profiling, search, selection
-from reelrank.operators.records import indexer_view
+from reelrank.operators import audit, profiling, search, selection
+from reelrank.operators.records import indexer_view, video_records
 from reelrank.plans.registry import QUERIES
 from reelrank.session import build_session
 from reelrank.sources import delivery
 from reelrank.sources.run_log import read_run_log
 from reelrank.sources.scan import open_source
-from reelrank.sources.schemas import VIDEO_STATS, VIDEO_UPDATES, conform
+from reelrank.sources.schemas import VIDEO_STATS, VIDEO_UPDATES, VIDEOS, conform
 from reelrank.sources.scratch import scratch_folder
+from reelrank.sources.shards import read_shards
 from reelrank.sources.tables import read_table
 from reelrank.sources.versions import SaveMode, VersionedFolder
 from reelrank.streaming import readings, rescoring, updates
@@ -45,6 +46,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--source": {"help": "path or name of the input table; a connector may need only options"},
     "--format": {"default": "parquet", "help": "Spark data source of the input, or 'table' (default: parquet)"},
     "--option": {"type": _pair, "action": "append", "default": [], "help": "reader option, NAME=VALUE"},
+    "--schema": {"help": "for CSV or JSON: column definitions, or 'videos' for those of the video table"},
     "--updates": {"help": "Parquet path of the change feed"},
     "--readings": {"help": "Parquet path of the counter readings"},
     "--searches": {"help": "Parquet path of the saved searches"},
@@ -76,7 +78,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "tables": {"type": _pair, "nargs": "+", "metavar": "NAME=PATH"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "see the command 'queries'"},
 }
-_SOURCE = "--source --format --option"
+_SOURCE = "--source --format --option --schema"
 _STREAM = "--every --batch-bytes"
 _COMMANDS: dict[str, tuple[Handler, list[str], list[str]]] = {}
 
@@ -91,7 +93,8 @@ def _command(name: str, needs: str = "", takes: str = "") -> Callable[[Handler],
 
 def _source(spark: SparkSession, args: Namespace, path: str | None = None) -> DataFrame:
     path = path or args.source
-    return open_source(spark, args.format, **dict(args.option) | ({"path": path} if path else {}))
+    schema = VIDEOS if args.schema == "videos" else args.schema
+    return open_source(spark, args.format, schema, **dict(args.option) | ({"path": path} if path else {}))
 
 
 @_command("export", "--output", f"{_SOURCE} --run-day --seed --mode --run-id --instalments --stop-after")
@@ -129,6 +132,16 @@ def _compact_export(spark: SparkSession, args: Namespace) -> None:
     upkeep.compact_export(spark, args.folder)
 
 
+@_command("verify-export", "--export --run-day", f"{_SOURCE} --seed")
+def _verify_export(spark: SparkSession, args: Namespace) -> None:
+    """Fail unless an export holds exactly the records of the source."""
+    expected = video_records(conform(_source(spark, args)), args.run_day, args.seed)
+    compared = audit.compare_shards(expected, read_shards(spark, args.export))
+    if damaged := sorted(row.bucket for row in compared.where("NOT intact").collect()):
+        raise ValueError(f"these shards differ from the source: {damaged}")
+    print("all shards are intact")
+
+
 @_command("publish", "--output", f"--export {_SOURCE} --run-day --seed --prefix")
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write one flat file per shard, from a finished export or straight from the source."""
@@ -190,14 +203,14 @@ def _count_null(spark: SparkSession, args: Namespace) -> DataFrame:
     return profiling.count_null(_source(spark, args), args.columns)
 
 
-@_command("table-sizes", "tables", "--format --option")
+@_command("table-sizes", "tables", "--format --option --schema")
 def _table_sizes(spark: SparkSession, args: Namespace) -> None:
     """Print the exact size of each table."""
     counts = profiling.table_row_counts({name: _source(spark, args, path) for name, path in args.tables})
     print("\n".join(row.report_line for row in counts.collect()))
 
 
-@_command("table-keys", "tables", "--format --option --key")
+@_command("table-keys", "tables", "--format --option --schema --key")
 def _table_keys(spark: SparkSession, args: Namespace) -> DataFrame:
     """Estimate the number of distinct keys of each table."""
     tables = {name: _source(spark, args, path) for name, path in args.tables}

@@ -1,4 +1,4 @@
-"""Checking the records of earlier exports, given as ``record_id``, ``run_day`` and ``record_text``."""
+"""Checking exported records. Those of earlier exports come as ``record_id``, ``run_day`` and ``record_text``."""
 
 from __future__ import annotations
 
@@ -88,3 +88,19 @@ def reconcile(videos: DataFrame, records: DataFrame) -> DataFrame:
     )
     both = videos.select("video_id", wanted.alias("wanted")).join(last, "video_id", "full")
     return both.select("video_id", "record_id", action.alias("action"))
+
+
+def compare_shards(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """Per ``bucket``: the ``expected`` and ``found`` numbers of records, and whether it is ``intact``.
+
+    Each side is reduced to a count and a sum of record hashes, which does not depend on their order.
+    No record is shuffled or joined, so the check costs one scan of each side.
+    """
+
+    def summed(records: DataFrame, side: str) -> DataFrame:
+        checksum = F.sum(F.xxhash64("record").cast("decimal(28,0)"))
+        return records.groupBy("bucket").agg(F.count("*").alias(side), checksum.alias(f"{side}_sum"))
+
+    both = summed(expected, "expected").join(summed(found, "found"), "bucket", "full").fillna(0)
+    intact = (F.col("expected") == F.col("found")) & (F.col("expected_sum") == F.col("found_sum"))
+    return both.select("bucket", "expected", "found", intact.alias("intact"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.sketches import frequent_items, ready_to_sketch
+from reelrank.session import shuffle_width
 from reelrank.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -43,9 +44,8 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
 
     A sketch finds them in one pass without shuffling the keys. Its errors affect only the balance.
     """
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ready_to_sketch(facts.select(key))
     summary = keys.agg(frequent_items(key, _MAX_HOT_KEYS, 4 * _MAX_HOT_KEYS).alias("top"), F.count("*").alias("rows"))
-    lanes = F.ceil(F.col("count") / F.col("rows") * partitions)
+    lanes = F.ceil(F.col("count") / F.col("rows") * shuffle_width(facts.sparkSession))
     shares = summary.select("rows", F.inline("top")).select(F.col("item").alias(key), lanes.alias("_lanes"))
     return checkpointed(shares.where(F.col("_lanes") > 1))

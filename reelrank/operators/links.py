@@ -43,30 +43,34 @@ def link_authority(videos: DataFrame, iterations: int = 20) -> DataFrame:
     bases = _base_amounts(totals, videos.count(), iterations)
     weights = F.lit([DAMPING**hops * bases[iterations - hops] for hops in range(iterations + 1)])
 
-    received = flows.groupBy(F.col("target").alias("video_id")).agg(
-        F.max(F.when(F.col("hops") == 1, F.col("senders"))).alias("links_in"),
-        F.sum(F.col("flow") * F.get(weights, "hops")).alias("received"),
+    source, target = F.col("source").alias("video_id"), F.col("target").alias("video_id")
+    entries = (
+        videos.select("video_id", F.lit(bases[iterations]).alias("amount")),
+        flows.select(target, (F.col("flow") * F.get(weights, "hops")).alias("amount")),
+        links.select(target, F.lit(True).alias("inward")),
+        links.select(source, F.lit(True).alias("outward")),
     )
-    sent = links.select(F.col("source").alias("video_id"), "links_out").distinct()
-    everyone = videos.select("video_id").join(received, "video_id", "left").join(sent, "video_id", "left")
-    return everyone.fillna(0).select(
-        "video_id", "links_in", "links_out", (bases[iterations] + F.col("received")).alias("authority")
+    ledger = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), entries)
+    return ledger.groupBy("video_id").agg(
+        F.count("inward").alias("links_in"), F.count("outward").alias("links_out"), F.sum("amount").alias("authority")
     )
 
 
 def _flows(links: DataFrame, max_hops: int) -> DataFrame:
-    """``target``, ``hops``, ``flow`` and ``senders``. Hops between two checkpoints share one shuffle of the links."""
+    """The ``flow`` that reaches each ``target`` in so many ``hops``."""
+    # Only a video that is linked to has anything to pass on, which rules out most links.
+    linked = links.select(F.col("target").alias("source")).distinct()
+    onward = checkpointed(links.join(linked, "source", "left_semi"))
     saved, pending = [], []
     carrying = links.withColumn("flow", F.lit(1.0))
     for hops in range(1, max_hops + 1):
-        arrived = carrying.groupBy("target").agg(
-            F.sum(F.col("flow") / F.col("links_out")).alias("flow"), F.count("*").alias("senders")
-        )
+        arrived = carrying.groupBy("target").agg(F.sum(F.col("flow") / F.col("links_out")).alias("flow"))
         pending.append(arrived.withColumn("hops", F.lit(hops)))
+        # The hops between two checkpoints are one query, and so share one shuffle of the links.
         if len(pending) == _HOPS_PER_CHECKPOINT or hops == max_hops:
             saved.append(checkpointed(reduce(DataFrame.unionByName, pending)))
             arrived, pending = saved[-1].where(F.col("hops") == hops), []
-        carrying = links.join(arrived.select(F.col("target").alias("source"), "flow"), "source")
+        carrying = onward.join(arrived.select(F.col("target").alias("source"), "flow"), "source")
     return reduce(DataFrame.unionByName, saved)
 
 

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.session import shuffle_width
 from reelrank.sources.scratch import checkpointed
 
 _SLICE, _SEQUENCE = "_slice", "_sequence"
@@ -25,11 +26,19 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
     Slice borders come from a sample, so the result is checkpointed: every reader sees the same ones.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Ties are broken by where a row came from, so that even copies of one row can span slices. Their
+    # number is fixed because copies compress so well that adaptive execution would merge them again.
+    traced = rows.withColumn(_SLICE, F.spark_partition_id())
+    ranged = traced.repartitionByRange(shuffle_width(rows.sparkSession), *order, _SLICE).sortWithinPartitions(*order)
     marks = {_SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()}
     return checkpointed(ranged.withColumns(marks))
 
 
+def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Ready slices for a window. Hashing them instead would hand some tasks several slices of a hot group."""
+    return sliced.repartitionById(shuffle_width(sliced.sparkSession), _SLICE)
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``, the position in a total ``order`` from 1, and ``total``, the number of rows."""
     sliced = _sorted_slices(rows, order)
@@ -53,7 +62,7 @@ def place_in_group(
     sliced = _sorted_slices(rows, [group, F.desc(rank), *tie_break])
     in_slice = Window.partitionBy(_SLICE, group)
     sequence = F.col(_SEQUENCE)
-    local = sliced.withColumns(
+    local = _one_slice_per_task(sliced).withColumns(
         {
             "_first": F.min(sequence).over(in_slice),
             "_last": F.max(sequence).over(in_slice),
@@ -117,7 +126,8 @@ def carry_forward(rows: DataFrame, group: str, order: Sequence[Column | str], va
     )
     within = Window.partitionBy(_SLICE, group).orderBy(_SEQUENCE).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sliced.withColumn("_local", F.last(value, ignorenulls=True).over(within))
+        _one_slice_per_task(sliced)
+        .withColumn("_local", F.last(value, ignorenulls=True).over(within))
         .join(F.broadcast(inherited), [_SLICE, group], "left")
         .select(*rows.columns, F.coalesce("_local", "_inherited").alias("carried"))
     )

@@ -23,21 +23,18 @@ def is_view_reading() -> Column:
 
 def daily_view_gains(readings: DataFrame) -> DataFrame:
     """Per video and day: the closing total, its gain over the previous polled day, and the ``drops``."""
-    once = readings.where(is_view_reading()).select("video_id", *READING_ORDER, "stats_views").distinct()
-    # Each reading gets the one before it. A day then needs nothing but its own readings: the first
-    # of them carries the close of the previous polled day.
-    paired = carry_forward(
-        once.select("video_id", F.struct(*READING_ORDER, "stats_views").alias("reading")),
-        "video_id",
-        ["reading"],
-        "reading",
+    usable = readings.where(is_view_reading()).select(
+        "video_id", F.struct(*READING_ORDER, "stats_views").alias("reading")
     )
+    # Each reading gets the one before it. A repeated row is then one that follows itself, and a day
+    # needs nothing but its own readings: the first carries the close of the previous polled day.
+    paired = carry_forward(usable, "video_id", ["reading"], "reading")
     day, previous_day = utc_day("reading.ts_stats_update"), utc_day("carried.ts_stats_update")
     views, previous_views = F.col("reading.stats_views"), F.col("carried.stats_views")
     opens_day = previous_day < day
     closing = F.max("reading")["stats_views"]
     return paired.groupBy("video_id", day.alias("stats_day")).agg(
-        F.count("*").alias("readings"),
+        F.count_if(~F.col("reading").eqNullSafe(F.col("carried"))).alias("readings"),
         closing.alias("closing_views"),
         (closing - F.max(F.when(opens_day, previous_views))).alias("gain"),
         F.max(F.when(opens_day, F.datediff(day, previous_day))).alias("gap_days"),

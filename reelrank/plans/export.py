@@ -11,6 +11,7 @@ from reelrank.functions.ranking import rank_tier
 from reelrank.functions.records import rank_tags, record_body, record_bytes
 from reelrank.jobs import export as jobs
 from reelrank.jobs.upkeep import compact_export, update_export
+from reelrank.operators.audit import compare_shards
 from reelrank.operators.distribution import shard_contents, tier_contents
 from reelrank.operators.records import indexer_view, video_records
 from reelrank.operators.selection import EXPORTED
@@ -90,6 +91,13 @@ def export_compacted(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY
     return _sizes(read_shards(spark, folder))
 
 
+def verify_export(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Export the video table, then check shard by shard that the files hold exactly its records."""
+    videos, folder = inputs.videos(spark, data_dir), scratch_folder(spark, "export")
+    jobs.export_data(videos, folder, run_day)
+    return compare_shards(video_records(videos, run_day), read_shards(spark, folder))
+
+
 def export_for_region(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY, region: str = "XA") -> DataFrame:
     """Export the family-safe videos of one region and list their records."""
     folder = scratch_folder(spark, "export")

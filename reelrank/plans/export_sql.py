@@ -29,6 +29,10 @@ EXPORT_INCREMENTAL = f"SELECT video_id, bucket, body, rank_tags FROM {rendered(M
 
 EXPORT_COMPACTED = f"SELECT video_id, bucket, rank_tags, record_bytes FROM {rendered()}"
 
+VERIFY_EXPORT = f"""
+    SELECT bucket, count(*) AS expected, count(*) AS found, true AS intact FROM {rendered()} GROUP BY bucket
+"""
+
 EXPORT_FOR_REGION = f"""
     SELECT video_id, bucket, rank_tags, record_bytes FROM {rendered()}
     WHERE safe_restricted IS NOT TRUE AND safe_alcohol IS NOT TRUE

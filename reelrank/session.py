@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,7 +29,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("reelrank").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_unless_chosen(spark, one_machine_settings(spark))
+    spark.conf.set(SHUFFLE_PARTITIONS, shuffle_width(spark))
     return spark
 
 
@@ -35,23 +37,19 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def one_machine_settings(spark: SparkSession) -> dict[str, int]:
-    """What to use instead of defaults that are meant for a cluster; nothing on a cluster."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": cores} if runs_on_one_machine(spark) else {}
-
-
-def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str | int]) -> list[str]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions. On one machine it defaults to the number of cores."""
+    if runs_on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply performance settings for the length of a block, except those that the user has chosen."""
-    unset = _set_unless_chosen(spark, settings)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

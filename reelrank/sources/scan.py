@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelrank.sources.schemas import conform
 from reelrank.sources.tables import read_table, table_exists
@@ -12,23 +13,28 @@ from reelrank.sources.tables import read_table, table_exists
 log = logging.getLogger(__name__)
 
 
-def open_source(spark: SparkSession, format: str = "parquet", **options: str) -> DataFrame:
+def open_source(
+    spark: SparkSession, format: str = "parquet", schema: StructType | str | None = None, **options: str
+) -> DataFrame:
     """Read a table through any Spark data source or connector.
 
-    A Parquet ``path`` that one of this library's jobs wrote is read as of its newest commit. The
-    format ``table`` reads the catalog table named by ``path``.
+    Formats that store no types, such as CSV and JSON, need a ``schema``. The format ``table`` reads
+    the catalog table named by ``path``. A Parquet ``path`` that one of this library's jobs wrote is
+    read as of its newest commit.
     """
     path = options.get("path")
     if format == "table":
         return spark.read.table(path)
     if format == "parquet" and path and table_exists(spark, path):
         return read_table(spark, path)
-    return spark.read.format(format).options(**options).load()
+    return spark.read.load(format=format, schema=schema, **options)
 
 
-def scan_videos(spark: SparkSession, format: str = "parquet", **options: str) -> DataFrame:
+def scan_videos(
+    spark: SparkSession, format: str = "parquet", schema: StructType | str | None = None, **options: str
+) -> DataFrame:
     """Read the video table, log the schema found and deliver the nine columns of the export."""
-    videos = open_source(spark, format, **options)
+    videos = open_source(spark, format, schema, **options)
     log.info("video source has the schema\n%s", videos.schema.treeString())
     return conform(videos)
 

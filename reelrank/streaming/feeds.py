@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelrank.session import one_machine_settings, tuned
+from reelrank.session import SHUFFLE_PARTITIONS, shuffle_width, tuned
 from reelrank.sources.files import Location
 from reelrank.sources.scratch import scratch_scope, staged
 from reelrank.sources.versions import WriteId
@@ -60,7 +60,7 @@ def start_job(
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with tuned(spark, _STATE_ON_DISK | one_machine_settings(spark)):
+    with tuned(spark, _STATE_ON_DISK | {SHUFFLE_PARTITIONS: shuffle_width(spark)}):
         return timed.foreachBatch(run_batch).start()
 
 

@@ -44,7 +44,10 @@ def test_from_export_to_flat_files(spark, run, tmp_path):
     run(f"{export} --mode replace")
     run(f"{export} --mode append")
     run("compact-export ~/shards")
+    verify = f"verify-export {VIDEOS} {DAY} --export ~/shards"
+    assert "intact" in run(verify)
     run(f"update-export {VIDEOS} {UPDATES} {DAY} --export ~/shards")
+    assert "[100]" in run(verify, status=1)
     assert by_key(read_shards(spark, str(tmp_path / "shards")), "video_id", "bucket") == {"a": 100, "b": 0, "c": 100}
     assert run("runs ~/shards").count("finished") == 3
     assert run("retired ~/shards") == ""

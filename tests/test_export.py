@@ -12,6 +12,7 @@ from reelrank.jobs import export
 from reelrank.jobs.export import export_data, export_with_quarantine
 from reelrank.jobs.records import compact_records, shard_text_records
 from reelrank.jobs.upkeep import update_export
+from reelrank.operators.audit import compare_shards
 from reelrank.operators.records import video_records
 from reelrank.sources.delivery import file_names, publish_shards, read_published
 from reelrank.sources.files import Location
@@ -153,6 +154,14 @@ def test_an_update_rewrites_only_shards_with_outdated_records(spark, folder):
     assert text_files(folder) == files
 
 
+def test_lost_doubled_changed_and_stray_records_are_noticed(spark):
+    same, lost, doubled, changed, stray = (video("a", age) for age in (30, 60, 90, 120, 150))
+    sides = [same, lost, doubled, changed], [stray, doubled, changed | {"video_text": ""}, doubled, same]
+    compared = compare_shards(*(video_records(frame(spark, rows), RUN_DAY) for rows in sides))
+    damaged = [(150, 0, 1, False), (160, 1, 1, False), (170, 1, 2, False), (180, 1, 0, False)]
+    assert as_tuples(compared) == [*damaged, (190, 1, 1, True)]
+
+
 def test_quarantined_videos_keep_all_their_columns(spark, folder, tmp_path):
     videos = frame(spark, [video("ok"), video("cr", video_tags="a\r"), video("tag", video_title="hashtags=")])
     export_with_quarantine(videos, folder, str(tmp_path / "held"), RUN_DAY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.sources.files import Location
 from reelrank.sources.scan import scan_videos, spread_if_small
-from reelrank.sources.schemas import EXPORT_COLUMNS, SchemaError, conform
+from reelrank.sources.schemas import EXPORT_COLUMNS, VIDEOS, SchemaError, conform
 from reelrank.sources.scratch import checkpointed, scratch_folder, scratch_scope
 from reelrank.sources.tables import write_table
 from tests.building import frame, video
@@ -31,6 +31,13 @@ def test_columns_are_found_by_name_in_any_format(spark, videos, tmp_path, caplog
     assert "extra: integer" in caplog.text
 
 
+@pytest.mark.parametrize(("file_format", "options"), [("json", {}), ("csv", {"multiLine": True, "nullValue": "NULL"})])
+def test_untyped_formats_are_read_with_the_declared_schema(spark, videos, tmp_path, file_format, options):
+    path = str(tmp_path / "videos")
+    videos.write.save(path, file_format, ignoreTrailingWhiteSpace=False, **options)
+    assert_same_rows(scan_videos(spark, file_format, VIDEOS, path=path, **options), videos.select(*EXPORT_COLUMNS))
+
+
 def test_a_catalog_table_is_a_source(spark, videos):
     videos.createOrReplaceTempView("catalogued")
     assert scan_videos(spark, "table", path="catalogued").count() == 2
