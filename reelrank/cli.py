@@ -27,7 +27,7 @@ from reelrank.sources.schemas import VIDEO_STATS, VIDEO_UPDATES, VIDEOS, conform
 from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.shards import read_shards
 from reelrank.sources.tables import read_table
-from reelrank.sources.versions import SaveMode, VersionedFolder
+from reelrank.sources.versions import NotCommittedError, SaveMode, VersionedFolder
 from reelrank.streaming import readings, rescoring, updates
 from reelrank.streaming.feeds import read_feed
 
@@ -93,10 +93,21 @@ def _command(name: str, needs: str = "", takes: str = "") -> Callable[[Handler],
 
 def _source(spark: SparkSession, args: Namespace, path: str | None = None) -> DataFrame:
     path = path or args.source
+    if not path and not args.option:
+        raise ValueError("name the input with --source, or with --option for a connector")
     schema = VIDEOS if args.schema == "videos" else args.schema
     return open_source(spark, args.format, schema, **dict(args.option) | ({"path": path} if path else {}))
 
 
+def _once_written(read: Callable[[SparkSession, str], DataFrame], spark: SparkSession, path: str) -> DataFrame | None:
+    """A stream's result. Before its first batch there is none, which is no error."""
+    try:
+        return read(spark, path)
+    except NotCommittedError:
+        print("the feed has delivered nothing yet")
+        return None
+
+
 @_command("export", "--output", f"{_SOURCE} --run-day --seed --mode --run-id --instalments --stop-after")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Rank, clean and render the video table into rank shards."""
@@ -293,38 +304,38 @@ def _stream_upsert(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("stream-counts", "--updates --output --checkpoint", _STREAM)
-def _stream_counts(spark: SparkSession, args: Namespace) -> DataFrame:
+def _stream_counts(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Keep hourly counts of the change feed."""
     feed = read_feed(spark, args.updates, VIDEO_UPDATES, args.batch_bytes)
     updates.count_feed(feed, args.output, args.checkpoint, args.every).awaitTermination()
-    return read_table(spark, args.output)
+    return _once_written(read_table, spark, args.output)
 
 
 @_command("stream-scores", "--readings --output --checkpoint --run-day", f"{_SOURCE} {_STREAM}")
-def _stream_scores(spark: SparkSession, args: Namespace) -> DataFrame:
+def _stream_scores(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Keep each polled video's current and peak score."""
     videos, feed = _source(spark, args), read_feed(spark, args.readings, VIDEO_STATS, args.batch_bytes)
     readings.track_scores(videos, feed, args.output, args.checkpoint, args.run_day, args.every).awaitTermination()
-    return read_table(spark, args.output)
+    return _once_written(read_table, spark, args.output)
 
 
 @_command("stream-trending", "--readings --output --checkpoint", _STREAM)
-def _stream_trending(spark: SparkSession, args: Namespace) -> DataFrame:
+def _stream_trending(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Keep each day's fastest-growing videos."""
     feed = read_feed(spark, args.readings, VIDEO_STATS, args.batch_bytes)
     readings.track_trending(feed, args.output, args.checkpoint, every=args.every).awaitTermination()
-    return readings.read_trending(spark, args.output)
+    return _once_written(readings.read_trending, spark, args.output)
 
 
 @_command("stream-rescore", "--updates --readings --output --checkpoint --run-day", _STREAM)
-def _stream_rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+def _stream_rescore(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Rescore each change with the first reading that follows it."""
     feeds = (
         read_feed(spark, args.updates, VIDEO_UPDATES, args.batch_bytes),
         read_feed(spark, args.readings, VIDEO_STATS, args.batch_bytes),
     )
     rescoring.rescore_updates(*feeds, args.output, args.checkpoint, args.run_day, args.every).awaitTermination()
-    return rescoring.read_rescored(spark, args.output)
+    return _once_written(rescoring.read_rescored, spark, args.output)
 
 
 @_command("query", "name --data", "--run-day")
@@ -344,7 +355,7 @@ def _parser() -> argparse.ArgumentParser:
         for flag in needed + optional:
             required = {"required": True} if flag in needed and flag.startswith("--") else {}
             command.add_argument(flag, **_ARGUMENTS[flag], **required)
-        if inspect.signature(handler, eval_str=True).return_annotation is DataFrame:
+        if inspect.signature(handler, eval_str=True).return_annotation is not None:
             command.add_argument("--rows", type=int, default=50, help="rows to print (default: 50)")
             command.add_argument("--save", help="write the whole result to this new Parquet folder instead")
     commands.add_parser("queries", help="List the ready-made queries.")

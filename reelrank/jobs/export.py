@@ -46,7 +46,8 @@ def export_data(
     the source for its own share of the videos, so more of them trade reading for less lost work.
     ``stop_after`` pauses the run after that many instalments, say to fit a maintenance window.
     """
-    log.info("exporting a table with the schema\n%s", videos.schema.treeString())
+    source_schema = videos.schema
+    log.info("exporting a table with the schema\n%s", source_schema.treeString())
     videos = conform(videos)
     if instalments < 1:
         raise ValueError(f"instalments must be at least 1, got {instalments}")
@@ -63,7 +64,7 @@ def export_data(
     entries = RunLog(folder.root, run_id or f"{as_of}-{uuid.uuid4().hex[:8]}")
     earlier = entries.entries(run_log.PROGRESSED)
     done = {entry["instalment"]: entry["parts"] for entry in earlier if entry["settings"] == settings}
-    entries.note(run_log.STARTED, mode=mode, settings=settings)
+    entries.note(run_log.STARTED, mode=mode, settings=settings, source_schema=source_schema.simpleString())
     try:
         for number in [number for number in range(instalments) if number not in done][:stop_after]:
             # Rendering after the shuffle spreads the text work even if the source has few splits.

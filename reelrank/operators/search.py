@@ -13,6 +13,7 @@ from reelrank.sources.scratch import checkpointed
 
 # BM25: how fast repeats of a term saturate, and how much a long text is discounted.
 _K1, _B = 1.2, 0.75
+_LEVEL = "struct<facet: string, category: string, lang: string>"
 
 
 def count_in_row(rows: DataFrame, items: Column, *keep: Column | str) -> DataFrame:
@@ -127,30 +128,36 @@ def top_videos_per_period(ranked: DataFrame, k: int = 100) -> DataFrame:
 def facet_counts(ranked: DataFrame) -> DataFrame:
     """Videos, channels and mean score per age filter, alone and by category and language.
 
-    Videos are summed per channel before they are copied to their filters and the four levels.
+    Videos are first summed into one row per channel and combination of values. Those few rows are
+    gathered by channel before they are copied to their filters and levels, so the exact count of
+    channels needs no shuffle of the copies.
     """
-    category = F.coalesce("video_category_id", F.lit(""))
-    lang = F.coalesce(F.lower(F.substring_index("video_language", "-", 1)), F.lit(""))
-    per_channel = ranked.groupBy("period_tags", category.alias("category"), lang.alias("lang"), "channel_id").agg(
-        F.count("*").alias("videos"), F.sum("score").alias("score_sum")
-    )
-    levels = [[], ["category"], ["lang"], ["category", "lang"]]
-    facet = F.concat(
-        F.lit("period"),
-        F.when(F.isnull("category"), "").otherwise("_category"),
-        F.when(F.isnull("lang"), "").otherwise("_language"),
-    )
+    blank = F.lit("")
+    per_channel = ranked.groupBy(
+        "channel_id",
+        "period_tags",
+        F.coalesce("video_category_id", blank).alias("own_category"),
+        F.coalesce(F.lower(F.substring_index("video_language", "-", 1)), blank).alias("own_lang"),
+    ).agg(F.count("*").alias("videos"), F.sum("score").alias("scores"))
+
+    category, lang = F.col("own_category"), F.col("own_lang")
+    levels = {
+        "period": (blank, blank),
+        "period_category": (category, blank),
+        "period_language": (blank, lang),
+        "period_category_language": (category, lang),
+    }
+    each_level = F.inline(F.array(*(F.struct(F.lit(facet), *values).cast(_LEVEL) for facet, values in levels.items())))
+    cell = ("facet", "period_tag", "category", "lang")
     return (
-        per_channel.select("*", _each_period_tag())
-        .groupingSets(
-            [["period_tag", "channel_id", *level] for level in levels], "period_tag", "channel_id", "category", "lang"
-        )
-        .agg(F.sum("videos").alias("videos"), F.sum("score_sum").alias("score_sum"))
-        .groupBy(facet.alias("facet"), "period_tag", "category", "lang")
+        per_channel.repartition("channel_id")
+        .select("*", _each_period_tag(), each_level)
+        .groupBy(*cell, "channel_id")
+        .agg(F.sum("videos").alias("videos"), F.sum("scores").alias("scores"))
+        .groupBy(*cell)
         .agg(
             F.sum("videos").alias("videos"),
             F.count("channel_id").alias("channels"),
-            (F.sum("score_sum") / F.sum("videos")).alias("mean_score"),
+            (F.sum("scores") / F.sum("videos")).alias("mean_score"),
         )
-        .fillna("", ["category", "lang"])
     )

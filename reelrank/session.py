@@ -19,6 +19,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same queries in every batch; by default their compiled code would not stay cached.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default encoding, this one carries statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

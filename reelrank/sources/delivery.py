@@ -108,7 +108,7 @@ def read_published(spark: SparkSession, path: str, prefix: str = DEFAULT_PREFIX)
     folder = Location(spark, path)
     present = set(folder.find("*"))
     if missing := [name for name in file_names(prefix) if name not in present]:
-        raise FileNotFoundError(f"{path} lacks {len(missing)} of its shard files: {', '.join(missing)}")
+        raise FileNotFoundError(f"{path} lacks {len(missing)} of its shard files, first {missing[0]}")
     text = spark.read.schema("record string").text(folder.uri, lineSep=RECORD_END)
     records = text.select("record", "_metadata.file_name")
     return records.join(F.broadcast(_named_shards(spark, prefix)), "file_name").select("bucket", "record")

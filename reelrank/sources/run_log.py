@@ -37,7 +37,11 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
 
     ``ended_at`` is null until the run has finished, also if it was killed without a last word.
     """
-    entries = spark.read.schema("run_id string, event string, at timestamp").json(f"{path}/_runs/*")
+    folder = Location(spark, path)
+    runs = [f"{folder.uri}/{run}" for run in folder.find("_runs/*")]
+    if not runs:
+        raise FileNotFoundError(f"no export has been started in {path}")
+    entries = spark.read.schema("run_id string, event string, at timestamp").json(runs)
     event = F.col("event")
     return entries.groupBy("run_id").agg(
         F.min("at").alias("started_at"),

@@ -77,6 +77,13 @@ def test_queries_are_listed_and_their_results_saved(spark, run, tmp_path):
 def test_a_wrong_source_is_reported(run):
     assert "video_title is missing" in run("schema --source ~/video_stats.parquet", status=1)
     assert "does not exist" in run("count-all --source ~/nothing", status=1)
+    assert "name the input" in run("count-all", status=1)
+    assert "no export has been started" in run("runs ~/nothing", status=1)
+
+
+def test_a_stream_with_nothing_to_read_succeeds(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    assert "nothing yet" in run("stream-counts --updates ~/inbox --output ~/out --checkpoint ~/progress")
 
 
 @pytest.mark.parametrize(
