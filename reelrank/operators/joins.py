@@ -30,7 +30,8 @@ def lookup_join(
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = facts.join(hot_keys, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
     copied = lookup.join(hot_keys, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [key, "_lane"], how).drop("_lane")
+    # Spark's size estimates ignore how many rows an explode makes, so left alone it might broadcast those.
+    return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [key, "_lane"], how).drop("_lane")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

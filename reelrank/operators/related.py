@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.ranking import TOP_TIER, is_untitled, rank_tier
 from reelrank.functions.text import list_entries, video_terms
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.ordering import latest_per_key, top_per_group
+from reelrank.operators.ordering import top_per_group
 from reelrank.sources.scratch import checkpointed, staged
 
 # Every video has this feature. Its rarity is 0, so it only fills the lists of very small themes.
@@ -77,21 +77,29 @@ def best_matches(themed: DataFrame, k: int = 10) -> DataFrame:
 
     # A feature with a full set of leaders guarantees its holders an affinity. Features that cannot
     # reach a video's best guarantee are dropped before their leaders are fetched.
-    own_rows = Window.partitionBy("video_id")
-    bounded = lookup_join(holdings.select("video_id", "key"), leaders.select("key", "best", "floor"), "key", "video_id")
-    guaranteed = bounded.withColumn("needed", F.zeroifnull(F.max("floor").over(own_rows)))
-    promising = checkpointed(guaranteed.where(F.col("best") >= F.col("needed")).select("video_id", "key", "needed"))
-
-    offers = (
-        lookup_join(promising, leaders.select("key", "feature", "leaders"), "key", "video_id")
-        .select("video_id", F.col("feature").alias("shared"), "needed", F.inline("leaders"))
-        .where((F.col("affinity") >= F.col("needed")) & (F.col("related_video_id") != F.col("video_id")))
-        .repartition("video_id")
+    bounds = leaders.select("key", "best", "floor")
+    bounded = lookup_join(holdings.select("video_id", "key"), bounds, "key", "video_id")
+    guaranteed = bounded.withColumn("needed", F.zeroifnull(F.max("floor").over(Window.partitionBy("video_id"))))
+    promising = checkpointed(guaranteed.where(F.col("best") >= F.col("needed")).select("video_id", "key"))
+
+    offered = F.col("offers.related_video_id")
+    best_others = F.slice(F.array_remove(F.array_distinct(offered), F.col("video_id")), 1, k)
+    first_offer = F.get("offers", F.array_position(offered, F.col("chosen")).cast("int") - 1)
+    return (
+        lookup_join(promising, leaders.select("key", "offers"), "key", "video_id")
+        .groupBy("video_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers"))
+        .select("*", F.posexplode(best_others).alias("position", "chosen"))
+        .select("video_id", (F.col("position") + 1).alias("place"), first_offer.alias("offer"))
+        .select(
+            "video_id",
+            "place",
+            "offer.related_video_id",
+            "offer.score",
+            "offer.shared",
+            F.abs("offer.minus_affinity").alias("affinity"),
+        )
     )
-    candidates = latest_per_key(offers, ["video_id", "related_video_id"], ["affinity", "shared"])
-    place = F.row_number().over(own_rows.orderBy(F.desc("affinity"), F.desc("appeal"), "related_video_id"))
-    placed = candidates.select("video_id", place.alias("place"), "related_video_id", "score", "shared", "affinity")
-    return placed.where(F.col("place") <= k)
 
 
 def _holdings(themed: DataFrame) -> DataFrame:
@@ -104,15 +112,24 @@ def _holdings(themed: DataFrame) -> DataFrame:
 
 
 def _leaders(holdings: DataFrame, video_count: int, k: int) -> DataFrame:
-    """Per key: its ``leaders``, the ``best`` affinity among them and, if they are ``k + 1``, the ``floor``."""
+    """Per key: its leaders as ``offers``, their ``best`` affinity and, if they are ``k + 1``, the ``floor``."""
     shared = holdings.groupBy("feature").count().where(F.col("count") > 1)
     rarities = shared.select("feature", F.pow(F.log(video_count / F.col("count")), 2).alias("rarity"))
-    titled = holdings.where(F.isnotnull("appeal"))
-    leading = top_per_group(titled, ["key"], [F.desc("appeal"), "video_id"], k + 1).join(rarities, "feature")
+    leading = top_per_group(holdings.where(F.isnotnull("appeal")), ["key"], [F.desc("appeal"), "video_id"], k + 1)
     affinity = F.col("rarity") * F.col("appeal")
-    leader = F.struct(F.col("video_id").alias("related_video_id"), "score", "appeal", affinity.alias("affinity"))
-    return leading.groupBy("key", "feature").agg(
-        F.collect_list(leader).alias("leaders"),
-        F.max(affinity).alias("best"),
-        F.when(F.count("*") > k, F.min(affinity)).alias("floor"),
+    best_first = F.struct(
+        (-affinity).alias("minus_affinity"),
+        (-F.col("appeal")).alias("minus_appeal"),
+        F.col("video_id").alias("related_video_id"),
+        "score",
+        F.col("feature").alias("shared"),
+    )
+    return (
+        leading.join(rarities.hint("merge"), "feature")
+        .groupBy("key", "feature")
+        .agg(
+            F.collect_list(best_first).alias("offers"),
+            F.max(affinity).alias("best"),
+            F.when(F.count("*") > k, F.min(affinity)).alias("floor"),
+        )
     )

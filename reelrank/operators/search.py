@@ -105,7 +105,8 @@ def search_by_relevance(postings: DataFrame, searches: DataFrame, video_count: i
         .agg(F.sum(F.col("rarity") * saturation).alias("relevance"))
     )
     # Rounding keeps the order of equal sums independent of the order of addition.
-    best = top_per_group(candidates, ["search_id"], [F.round("relevance", 6).desc(), "video_id"], k)
+    rounded = candidates.withColumn("millionths", F.floor(F.col("relevance") * 1e6 + 0.5))
+    best = top_per_group(rounded, ["search_id"], [F.desc("millionths"), "video_id"], k)
     return best.select("search_id", "place", "video_id", "relevance")
 
 

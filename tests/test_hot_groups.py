@@ -70,3 +70,10 @@ def test_lookup_join_spreads_a_hot_key(spark, rows, configure):
     lookup = spark.range(40).toDF("key")
     assert largest_partition(rows.join(lookup, "key")) > ROWS / 2
     assert largest_partition(lookup_join(rows, lookup, "key", "id")) < ROWS / 8
+
+
+def test_lookup_join_does_not_broadcast_facts_that_only_look_small(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    exploded = spark.range(10).withColumn("key", F.explode(F.sequence(F.lit(0), F.lit(9_999))))
+    lookup_join(exploded, spark.range(10_000).toDF("key"), "key", "id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
