@@ -8,4 +8,23 @@
 * ``plans``: ready-made queries over a folder of Parquet tables.
 """
 
-__version__ = "0.1.0"
+from reelrank.jobs.export import export_data
+from reelrank.operators.ranking import rank_videos
+from reelrank.operators.records import render_records
+from reelrank.session import build_session
+from reelrank.sources.delivery import publish_shards
+from reelrank.sources.scan import scan_videos
+from reelrank.sources.shards import read_shards, write_shards
+from reelrank.sources.tables import read_table
+
+__all__ = [
+    "build_session",
+    "export_data",
+    "publish_shards",
+    "rank_videos",
+    "read_shards",
+    "read_table",
+    "render_records",
+    "scan_videos",
+    "write_shards",
+]

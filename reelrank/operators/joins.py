@@ -10,7 +10,7 @@ from reelrank.session import shuffle_width
 from reelrank.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
-_ROW_OVERHEAD_BYTES = 48
+_ROW_OVERHEAD_BYTES = 100
 _MAX_HOT_KEYS = 2_000
 
 

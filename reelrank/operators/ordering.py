@@ -8,8 +8,8 @@ group can continue elsewhere, so the corrections have at most two rows per slice
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,19 +42,18 @@ def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``, the position in a total ``order`` from 1, and ``total``, the number of rows."""
     sliced = _sorted_slices(rows, order)
-    slices = sorted(sliced.groupBy(_SLICE).agg(F.count("*"), F.min(_SEQUENCE)).collect())
-    starts = list(accumulate((size for _, size, _ in slices), initial=0))
-    shifts = [0] * (slices[-1][_SLICE] + 1 if slices else 0)
-    for (number, _, first_sequence), start in zip(slices, starts, strict=False):
-        shifts[number] = start + 1 - first_sequence
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col(_SLICE))
-    numbers = {"place": F.col(_SEQUENCE) + shift, "total": F.lit(starts[-1]).cast("bigint")}
+    sizes = sliced.groupBy(_SLICE).agg(F.count("*"), F.min(_SEQUENCE))
+    total, shifts = 0, [0] * shuffle_width(rows.sparkSession)
+    for number, size, first_sequence in sorted(sizes.collect()):
+        shifts[number] = total + 1 - first_sequence
+        total += size
+    # Passed as one JSON text, since a list literal would take a call to the JVM for each slice.
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), F.col(_SLICE))
+    numbers = {"place": F.col(_SEQUENCE) + shift, "total": F.lit(total).cast("bigint")}
     return sliced.withColumns(numbers).drop(_SLICE, _SEQUENCE)
 
 
-def place_in_group(
-    rows: DataFrame, group: str, rank: str, tie_break: Sequence[Column | str]
-) -> DataFrame:
+def place_in_group(rows: DataFrame, group: str, rank: str, tie_break: Sequence[Column | str]) -> DataFrame:
     """Order each group by ``rank``, highest first. Neither ``group`` nor ``rank`` may be null.
 
     Adds ``place`` from 1, ``group_rows``, and ``rows_below``: the group's rows of strictly lower rank.
@@ -115,6 +114,7 @@ def carry_forward(rows: DataFrame, group: str, order: Sequence[Column | str], va
         F.min_by(group, _SEQUENCE).alias("_head"),
         F.max_by(F.struct(group, value), F.when(F.isnotnull(value), F.col(_SEQUENCE))).alias("_tail"),
     )
+    # Each slice asks on behalf of its first group and offers its last value to the slices after it.
     asks = F.struct(F.col("_head").alias(group), F.lit(None).alias("_offer"))
     offers = F.struct(F.col("_tail")[group].alias(group), F.col("_tail")[value].alias("_offer"))
     across = Window.partitionBy(group).orderBy(_SLICE).rangeBetween(Window.unboundedPreceding, -1)

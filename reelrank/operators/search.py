@@ -1,11 +1,11 @@
-"""The search side of the export: an inverted index, saved searches, facets and best-of lists."""
+"""The search side of the export: an inverted index, and saved searches against it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.ranking import has_period_tag, is_untitled
+from reelrank.functions.ranking import has_period_tag
 from reelrank.functions.text import terms, video_terms
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ordering import best_video_id, top_per_group
@@ -13,10 +13,9 @@ from reelrank.sources.scratch import checkpointed
 
 # BM25: how fast repeats of a term saturate, and how much a long text is discounted.
 _K1, _B = 1.2, 0.75
-_LEVEL = "struct<facet: string, category: string, lang: string>"
 
 
-def count_in_row(rows: DataFrame, items: Column, *keep: Column | str) -> DataFrame:
+def _count_in_row(rows: DataFrame, items: Column, *keep: Column | str) -> DataFrame:
     """One row per distinct ``term`` of each row's array ``items``, after the columns ``keep``.
 
     Adds the row's ``length``, and the term's ``ordinal`` from 0 and ``occurrences``. Equal items are
@@ -38,7 +37,7 @@ def count_in_row(rows: DataFrame, items: Column, *keep: Column | str) -> DataFra
 def build_postings(ranked: DataFrame) -> DataFrame:
     """One posting per video and term. It carries the video's ranks, so a search needs no other table."""
     ranks = ("video_id", "bucket", "score", "absolute_rank", "period_tags")
-    counted = count_in_row(ranked, video_terms(), *ranks, terms("video_title").alias("_title_terms"))
+    counted = _count_in_row(ranked, video_terms(), *ranks, terms("video_title").alias("_title_terms"))
     return counted.withColumn("in_title", F.array_contains("_title_terms", F.col("term"))).drop("_title_terms")
 
 
@@ -108,57 +107,3 @@ def search_by_relevance(postings: DataFrame, searches: DataFrame, video_count: i
     rounded = candidates.withColumn("millionths", F.floor(F.col("relevance") * 1e6 + 0.5))
     best = top_per_group(rounded, ["search_id"], [F.desc("millionths"), "video_id"], k)
     return best.select("search_id", "place", "video_id", "relevance")
-
-
-def _each_period_tag() -> Column:
-    return F.explode(F.split("period_tags", " ")).alias("period_tag")
-
-
-def top_videos_per_period(ranked: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` titled videos of highest absolute rank under each age filter."""
-    order = [F.desc("absolute_rank"), "video_id"]
-    titled = ranked.where(~is_untitled("video_title"))
-    listed = titled.select("period_tags", "video_id", "video_title", "absolute_rank")
-    # A filter's best are among the best of each combination of filters, so only those are copied.
-    finalists = top_per_group(listed, ["period_tags"], order, k).drop("place")
-    place = F.row_number().over(Window.partitionBy("period_tag").orderBy(*order))
-    placed = finalists.select("*", _each_period_tag()).withColumn("place", place)
-    return placed.where(F.col("place") <= k).select("period_tag", "place", *listed.columns[1:])
-
-
-def facet_counts(ranked: DataFrame) -> DataFrame:
-    """Videos, channels and mean score per age filter, alone and by category and language.
-
-    Videos are first summed into one row per channel and combination of values. Those few rows are
-    gathered by channel before they are copied to their filters and levels, so the exact count of
-    channels needs no shuffle of the copies.
-    """
-    blank = F.lit("")
-    per_channel = ranked.groupBy(
-        "channel_id",
-        "period_tags",
-        F.coalesce("video_category_id", blank).alias("own_category"),
-        F.coalesce(F.lower(F.substring_index("video_language", "-", 1)), blank).alias("own_lang"),
-    ).agg(F.count("*").alias("videos"), F.sum("score").alias("scores"))
-
-    category, lang = F.col("own_category"), F.col("own_lang")
-    levels = {
-        "period": (blank, blank),
-        "period_category": (category, blank),
-        "period_language": (blank, lang),
-        "period_category_language": (category, lang),
-    }
-    each_level = F.inline(F.array(*(F.struct(F.lit(facet), *values).cast(_LEVEL) for facet, values in levels.items())))
-    cell = ("facet", "period_tag", "category", "lang")
-    return (
-        per_channel.repartition("channel_id")
-        .select("*", _each_period_tag(), each_level)
-        .groupBy(*cell, "channel_id")
-        .agg(F.sum("videos").alias("videos"), F.sum("scores").alias("scores"))
-        .groupBy(*cell)
-        .agg(
-            F.sum("videos").alias("videos"),
-            F.count("channel_id").alias("channels"),
-            (F.sum("scores") / F.sum("videos")).alias("mean_score"),
-        )
-    )

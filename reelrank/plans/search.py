@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.jobs.search_index import build_index, read_dictionary
-from reelrank.operators import search, sketches, tags
+from reelrank.operators import browsing, search, sketches, tag_partners
 from reelrank.operators.ranking import rank_videos, with_score
 from reelrank.plans import inputs
 from reelrank.plans.inputs import RUN_DAY
@@ -38,22 +38,22 @@ def search_by_relevance(spark: SparkSession, data_dir: str, run_day: date = RUN_
 
 def top_videos_per_period(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The hundred best videos under each age filter."""
-    return search.top_videos_per_period(inputs.ranked_videos(spark, data_dir, run_day))
+    return browsing.top_videos_per_period(inputs.ranked_videos(spark, data_dir, run_day))
 
 
 def facet_counts(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The videos behind each age filter, alone and by category and language."""
-    return search.facet_counts(inputs.ranked_videos(spark, data_dir, run_day))
+    return browsing.facet_counts(inputs.ranked_videos(spark, data_dir, run_day))
 
 
 def tag_popularity(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """How widely each tag is used and how well its videos score."""
-    return tags.tag_popularity(rank_videos(inputs.videos_for_text_work(spark, data_dir), run_day))
+    return browsing.tag_popularity(rank_videos(inputs.videos_for_text_work(spark, data_dir), run_day))
 
 
 def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tags that go most closely with each tag, for widening a search."""
-    return tags.related_tags(inputs.videos_for_text_work(spark, data_dir))
+    return tag_partners.related_tags(inputs.videos_for_text_work(spark, data_dir))
 
 
 def approx_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:

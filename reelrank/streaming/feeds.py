@@ -67,15 +67,15 @@ def start_job(
 def replay(feeds: Mapping[str, DataFrame], start: Callable[[], StreamingQuery], deliveries: int = 3) -> None:
     """Run a job over stored feeds as if they were arriving, for a backfill or a rehearsal.
 
-    ``feeds`` maps each inbox that the job reads to its rows. These are delivered unchanged in equal
-    stretches of ``ts_received``. After each, the job resumes from its checkpoint, catches up and stops.
+    ``feeds`` maps each inbox that the job reads to its rows. These are delivered unchanged, in order of
+    ``ts_received`` and in about equal parts. After each part, the job resumes from its checkpoint,
+    catches up and stops.
     """
     received = F.col("ts_received")
-    times = reduce(DataFrame.union, (feed.select(F.unix_micros(received).alias("at")) for feed in feeds.values()))
-    first, last = times.agg(F.min("at"), F.max("at")).fillna(0).first()
-    length = last - first + 1
-    borders = [F.timestamp_micros(F.lit(first + length * step // deliveries)) for step in range(deliveries + 1)]
-    for since, until in pairwise(borders):
+    times = reduce(DataFrame.union, (feed.select(F.unix_seconds(received).alias("at")) for feed in feeds.values()))
+    quantiles = times.approxQuantile("at", [step / deliveries for step in range(1, deliveries)], 0.01)
+    is_before = [F.lit(False), *(received < F.timestamp_seconds(F.lit(int(at))) for at in quantiles), F.lit(True)]
+    for delivered, due in pairwise(is_before):
         for inbox, feed in feeds.items():
-            feed.where((received >= since) & (received < until)).write.mode("append").parquet(inbox)
+            feed.where(due & ~delivered).write.mode("append").parquet(inbox)
         start().awaitTermination()

@@ -112,6 +112,7 @@ def test_a_run_that_dies_while_writing_leaves_no_cut_or_doubled_record(spark, vi
     write_segment = export.write_segment
 
     def die_halfway(*arguments):
+        # A made-up crash: the files are cut short as a dying writer would leave them.
         write_segment(*arguments)
         for file, content in text_files(folder).items():
             file.write_bytes(content[: len(content) // 3])

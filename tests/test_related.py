@@ -7,12 +7,12 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import tag_partners
 from reelrank.operators.ranking import with_score
 from reelrank.operators.related import CATALOGUE, best_matches, video_features
-from reelrank.operators.tags import related_tags
-from reelrank.plans import search_sql, signals
+from reelrank.plans import search, search_sql, signals
 from reelrank.sources.scan import load_table
-from tests.building import RUN_DAY, video, write_tables
+from tests.building import RUN_DAY, frame, video, write_tables
 from tests.comparing import as_tuples, assert_same_rows, by_key, run_sql
 
 
@@ -66,10 +66,26 @@ def test_related_videos_are_well_ranked_and_share_a_category_that_the_model_neve
     assert mean(row.score < 10 for row in rows) < videos.where("score < 10").count() / videos.count() / 2
 
 
-@pytest.mark.parametrize("tile_size", [1, 7, 64])
-def test_long_tag_lists_count_in_full_however_they_are_tiled(spark, tmp_path, tile_size):
+@pytest.mark.parametrize(("tile_size", "longest_ordinary"), [(1, 512), (7, 512), (64, 512), (2, 100), (64, 0)])
+def test_long_tag_lists_count_in_full_however_they_are_cut(spark, tmp_path, monkeypatch, tile_size, longest_ordinary):
+    monkeypatch.setattr(tag_partners, "_TILE_SIZE", tile_size)
+    monkeypatch.setattr(tag_partners, "_LONGEST_ORDINARY_LIST", longest_ordinary)
     lists = [range(150), range(150), range(0, 300, 2), range(100, 300, 3), [1, 299], [1, 299], []]
     rows = [video(str(n), video_tags=str([f"t{tag}" for tag in tags])) for n, tags in enumerate(lists)]
     data_dir = write_tables(tmp_path, videos=rows)
-    found = related_tags(load_table(spark, data_dir, "videos"), tile_size=tile_size)
-    assert_same_rows(found, run_sql(data_dir, search_sql.RELATED_TAGS))
+    assert_same_rows(search.related_tags(spark, data_dir), run_sql(data_dir, search_sql.RELATED_TAGS))
+
+
+def test_reducing_lists_to_kinds_is_exact_on_a_real_catalogue(spark, sample_dir, monkeypatch, as_if_large):
+    monkeypatch.setattr(tag_partners, "_LONGEST_ORDINARY_LIST", 10)
+    assert_same_rows(search.related_tags(spark, sample_dir), run_sql(sample_dir, search_sql.RELATED_TAGS))
+
+
+def test_lists_far_too_long_for_pairing(spark):
+    tags = [f"t{number:06d}" for number in range(100_000)]
+    lists = {"a": tags, "b": tags, "c": tags[-2:]}
+    found = tag_partners.related_tags(frame(spark, [video(key, video_tags=",".join(lists[key])) for key in lists]))
+    assert as_tuples(found.where(F.col("tag") == tags[-1]).drop("tag")) == [
+        (1, tags[-2], 3, 1.0),
+        *((place, tag, 2, 2 / 3) for place, tag in enumerate(tags[:4], 2)),
+    ]
