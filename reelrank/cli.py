@@ -133,8 +133,8 @@ def _export_safe(spark: SparkSession, args: Namespace) -> None:
 def _update_export(spark: SparkSession, args: Namespace) -> None:
     """Apply the change feed to an export."""
     feed = open_source(spark, path=args.updates)
-    rewritten = upkeep.update_export(_source(spark, args), feed, args.export, args.run_day, args.seed)
-    print(f"rewrote {len(rewritten)} shards")
+    replaced = upkeep.update_export(_source(spark, args), feed, args.export, args.run_day, args.seed)
+    print(f"replaced {replaced} files")
 
 
 @_command("compact-export", "folder")
@@ -189,9 +189,9 @@ def _runs(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command("retired", "folder")
 def _retired(spark: SparkSession, args: Namespace) -> None:
-    """List the subfolders that earlier runs left behind and that can be deleted."""
-    for subfolder in VersionedFolder.committed(spark, args.folder).retired():
-        print(subfolder)
+    """List the paths that earlier runs left behind and that can be deleted."""
+    for path in VersionedFolder.committed(spark, args.folder).retired():
+        print(path)
 
 
 @_command("schema", takes=_SOURCE)

@@ -32,7 +32,7 @@ def learn_categories(videos: DataFrame, path: str, published_before: date) -> fl
         folder = VersionedFolder(spark, f"{path}/model")
         segment = folder.new_segment()
         model.save(segment)
-        folder.commit(folder.parts_of(segment, []))
+        folder.commit(folder.parts_of(segment))
     write_table(predict_categories(videos.where(~training), model), f"{path}/predictions", "replace")
     checked, accuracy = category_accuracy(read_predictions(spark, path)).first()
     log.info("category accuracy on %d held-out videos: %s", checked, accuracy)

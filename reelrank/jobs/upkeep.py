@@ -13,45 +13,50 @@ from reelrank.operators.ordering import latest_per_key
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
 from reelrank.sources.scratch import scratch_scope, staged
-from reelrank.sources.shards import by_shard, load_records, load_written, write_segment
-from reelrank.sources.versions import SEGMENT, VersionedFolder
+from reelrank.sources.shards import by_shard, files_without, load_files, write_segment
+from reelrank.sources.versions import FILE, VersionedFolder, version_of_file
 
 
 def compact_export(spark: SparkSession, path: str) -> None:
-    """Shrink an export that grew by appending to one record per video, from the latest write that has it."""
+    """Shrink an export that grew by appending to one record per video, from the latest write that has it.
+
+    Records carry no time, so among those of one write the choice is arbitrary, though repeatable.
+    """
     folder = VersionedFolder.committed(spark, path)
-    newest = latest_per_key(load_written(folder), ["video_id"], [SEGMENT, F.xxhash64("record")])
+    records = load_files(folder, folder.parts).withColumn("version", version_of_file()).drop(FILE)
+    newest = latest_per_key(records, ["video_id"], ["version", F.xxhash64("record")])
     folder.commit(write_segment(folder, by_shard(newest)))
     folder.remove_own_dropped()
 
 
-def update_export(videos: DataFrame, updates: DataFrame, path: str, as_of: date, seed: int = 0) -> list[int]:
-    """Bring the export of ``videos`` up to date with a change feed. Returns the shards rewritten.
+def update_export(videos: DataFrame, updates: DataFrame, path: str, as_of: date, seed: int = 0) -> int:
+    """Bring the export of ``videos`` up to date with a change feed. Returns the number of files replaced.
 
-    Only changed videos are ranked and rendered. A shard is rewritten only if it holds an outdated
+    Only changed videos are ranked and rendered. A file is replaced only if it holds an outdated
     record, and its other records are copied as text. Applying the same feed again writes nothing.
     """
     folder = VersionedFolder.committed(videos.sparkSession, path)
     rendered = render_records(rank_videos(effective_changes(videos, updates), as_of, seed), "is_deleted")
     wanted = rendered.select("video_id", "bucket", F.when(~is_deletion(), F.col("record")).alias("record"))
     with scratch_scope(folder.spark):
-        outdated = staged(_outdated(load_records(folder), staged(wanted)))
-        changes, buckets = outdated.select(F.explode_outer("held_in")).agg(F.count("*"), F.collect_set("col")).first()
-        if changes:
-            written = write_segment(folder, _brought_up_to_date(load_records(folder, buckets), outdated))
-            folder.commit(folder.parts_outside(buckets) + written)
+        outdated = staged(_outdated(load_files(folder, folder.parts), staged(wanted)))
+        holders = [row[0] for row in outdated.select(F.explode_outer("held_in")).distinct().collect()]
+        files = [file for file in holders if file is not None]
+        if holders:
+            written = write_segment(folder, _brought_up_to_date(load_files(folder, files).drop(FILE), outdated))
+            folder.commit(files_without(folder, files) + written)
             folder.remove_own_dropped()
-    return sorted(buckets)
+    return len(files)
 
 
 def _outdated(held: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``wanted`` rows that the export does not yet agree with, and the shards they are ``held_in``."""
+    """The ``wanted`` rows that the export does not yet agree with, and the files their videos are ``held_in``."""
     digest = F.xxhash64("record")
     found = (
-        held.select("video_id", "bucket", digest.alias("digest"))
+        held.select("video_id", FILE, digest.alias("digest"))
         .join(wanted.select("video_id"), "video_id")
         .groupBy("video_id")
-        .agg(F.collect_set("bucket").alias("held_in"), F.when(F.count("*") == 1, F.min("digest")).alias("only"))
+        .agg(F.collect_set(FILE).alias("held_in"), F.when(F.count("*") == 1, F.min("digest")).alias("only"))
     )
     agrees = F.when(F.isnull("record"), F.isnull("held_in")).otherwise(digest.eqNullSafe(F.col("only")))
     return wanted.join(found, "video_id", "left").where(~agrees).drop("only")

@@ -16,11 +16,11 @@ from pyspark.sql.types import StructType
 
 from reelrank.functions.ranking import LAST_SHARD
 from reelrank.functions.records import RECORD_END, record_video_id
-from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId, arranged_by
+from reelrank.sources.versions import FILE, SaveMode, VersionedFolder, WriteId, arranged_by
 
 _PLAIN, _RAGGED, _ESCAPED = "plain", "ragged", "escaped"
 _LAYOUT = ("framing", "bucket")
-_TEXT_SCHEMA = StructType().add("bucket", "integer").add("record", "string").add(SEGMENT, "string")
+_TEXT_SCHEMA = StructType().add("bucket", "integer").add("record", "string")
 _ESCAPED_SCHEMA = StructType([*_TEXT_SCHEMA]).add("video_id", "string")
 _FILE_SCHEMA = (
     StructType()
@@ -38,7 +38,7 @@ def by_shard(rows: DataFrame) -> DataFrame:
 
 
 def write_segment(folder: VersionedFolder, records: DataFrame) -> list[str]:
-    """Write ``bucket`` and ``record`` rows as shard files and return the parts, without committing.
+    """Write ``bucket`` and ``record`` rows as shard files and return their names, without committing.
 
     The rows should have passed :func:`by_shard`, or every task writes a file to every shard.
     """
@@ -58,7 +58,9 @@ def write_segment(folder: VersionedFolder, records: DataFrame) -> list[str]:
     text = F.when(F.col("framing") == _ESCAPED, F.to_json(F.struct("video_id", record))).otherwise(record)
     framed = records.select("video_id", checked.alias("bucket"), record, F.explode(framings).alias("framing"))
     writer = framed.select(*_LAYOUT, text.alias("text")).write.format("text")
-    return folder.save(writer.options(lineSep=RECORD_END, compression="none"), _LAYOUT)
+    # With one file per task and shard, a ragged file and its escaped copy have the same name and records.
+    options = {"lineSep": RECORD_END, "compression": "none", "maxRecordsPerFile": 0}
+    return folder.save(writer.options(**options), _LAYOUT, by_file=True)
 
 
 def write_shards(
@@ -87,20 +89,24 @@ def _framed(parts: Sequence[str], *framings: str) -> list[str]:
     return [part for part in parts if part.split("/")[1].removeprefix("framing=") in framings]
 
 
-def load_written(folder: VersionedFolder, buckets: Iterable[int] | None = None) -> DataFrame:
-    """The records of an open folder, each with the ``segment`` that orders it among the writes."""
-    spark = folder.spark
-    parts = folder.parts if buckets is None else folder.parts_in(buckets)
-    text = spark.read.format("text").option("lineSep", RECORD_END)
-    json = spark.read.format("json").options(lineSep=RECORD_END, encoding="UTF-8", mode="FAILFAST")
-    plain = folder.load(text, _TEXT_SCHEMA, _framed(parts, _PLAIN))
-    ragged = folder.load(json, _ESCAPED_SCHEMA, _framed(parts, _ESCAPED))
+def load_files(folder: VersionedFolder, files: Sequence[str]) -> DataFrame:
+    """The ``video_id``, ``bucket`` and ``record`` of these files, each with the ``_file`` it was read from."""
+    text = folder.spark.read.format("text").option("lineSep", RECORD_END)
+    json = folder.spark.read.format("json").options(lineSep=RECORD_END, encoding="UTF-8", mode="FAILFAST")
+    plain = folder.load(text, _TEXT_SCHEMA, _framed(files, _PLAIN))
+    ragged = folder.load(json, _ESCAPED_SCHEMA, _framed(files, _ESCAPED))
     return plain.select(record_video_id("record").alias("video_id"), "*").unionByName(ragged)
 
 
+def files_without(folder: VersionedFolder, files: Sequence[str]) -> list[str]:
+    """The folder's files other than these, and other than the ragged files whose copies these are."""
+    gone = {*files, *(file.replace(f"framing={_ESCAPED}", f"framing={_RAGGED}") for file in files)}
+    return [file for file in folder.parts if file not in gone]
+
+
 def load_records(folder: VersionedFolder, buckets: Iterable[int] | None = None) -> DataFrame:
     """The records of an open folder: ``video_id``, ``bucket`` and ``record``. No shuffle."""
-    return load_written(folder, buckets).drop(SEGMENT)
+    return load_files(folder, folder.parts if buckets is None else folder.parts_in(buckets)).drop(FILE)
 
 
 def read_shards(spark: SparkSession, path: str, buckets: Iterable[int] | None = None) -> DataFrame:

@@ -7,9 +7,16 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from reelrank.sources.versions import SEGMENT, SaveMode, VersionedFolder, WriteId, arranged_by, partition_value
+from reelrank.sources.versions import (
+    FILE,
+    SaveMode,
+    VersionedFolder,
+    WriteId,
+    arranged_by,
+    partition_value,
+    version_of_file,
+)
 
 # Small writes are folded into one when this many have piled up, which keeps reads short.
 MAX_PIECES = 16
@@ -111,12 +118,12 @@ def upsert_rows(rows: DataFrame, path: str, key: str, write_id: WriteId | None =
         _commit_rows(folder, base, _last_written(folder, changes, key))
 
 
-def _load(folder: VersionedFolder, parts: Sequence[str], *extra: StructField) -> DataFrame:
-    return folder.load(folder.spark.read.format("parquet"), StructType([*folder.schema, *extra]), parts)
+def _load(folder: VersionedFolder, parts: Sequence[str]) -> DataFrame:
+    return folder.load(folder.spark.read.format("parquet"), folder.schema, parts).drop(FILE)
 
 
 def _last_written(folder: VersionedFolder, parts: Sequence[str], key: str) -> DataFrame:
-    rows = _load(folder, parts, StructField(SEGMENT, StringType()))
+    rows = folder.load(folder.spark.read.format("parquet"), folder.schema, parts)
     # One aggregate per column, so that a reader of few columns scans only those.
-    newest = (F.max_by(name, SEGMENT).alias(name) for name in folder.schema.names if name != key)
-    return rows.groupBy(key).agg(*newest).select(*folder.schema.names)
+    newest = (F.max_by(name, "_version").alias(name) for name in folder.schema.names if name != key)
+    return rows.withColumn("_version", version_of_file()).groupBy(key).agg(*newest).select(*folder.schema.names)

@@ -2,8 +2,8 @@
 
 Spark's ``overwrite`` mode deletes the old data before it writes the new, and its ``append`` mode can
 leave half a job behind. Here every write goes to a new ``segment=...`` subfolder, and a small file in
-``_commits`` then lists the *parts* (partition folders) that make up the content. Readers follow the
-newest list, so they see the folder before a job or after it, never in between.
+``_commits`` then lists the *parts* (partition folders or files) that make up the content. Readers
+follow the newest list, so they see the folder before a job or after it, never in between.
 
 One job may write to a folder at a time.
 """
@@ -14,7 +14,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import Any, Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,8 @@ from reelrank.session import tuned
 from reelrank.sources.files import Location
 
 SaveMode = Literal["errorifexists", "append", "replace"]
-SEGMENT = "segment"
+FILE = "_file"
+_SEGMENT = "segment=v"
 
 # A small partitioned write spends its time creating files, so it is worth spreading over all cores.
 _MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
@@ -53,7 +54,12 @@ def _segment_of(part: str) -> str:
 
 def partition_value(part: str) -> str:
     """The innermost partition value of a part, such as a day or a shard."""
-    return part.rpartition("=")[2]
+    return part.rpartition("=")[2].partition("/")[0]
+
+
+def version_of_file() -> Column:
+    """The version that wrote a loaded row, taken from the path of its ``_file`` within the folder."""
+    return F.substring(FILE, len(_SEGMENT) + 1, 10).cast("long")
 
 
 def arranged_by(rows: DataFrame, column: str) -> DataFrame:
@@ -119,19 +125,19 @@ class VersionedFolder:
 
     def new_segment(self) -> str:
         """The path for the next write. Segment names sort in the order of their commits."""
-        return self.root.new_folder(f"{SEGMENT}=v{self.version + 1:010d}-").uri
+        return self.root.new_folder(f"{_SEGMENT}{self.version + 1:010d}-").uri
 
-    def parts_of(self, segment: str, partition_columns: Sequence[str] = ()) -> list[str]:
-        """The parts that a finished write has left in a segment."""
-        name = segment.rpartition("/")[2]
-        return self.root.find("/".join([name, *(f"{column}=*" for column in partition_columns)]))
+    def parts_of(self, segment: str, *levels: str) -> list[str]:
+        """What a finished write has left in a segment, given a glob pattern for each level below it."""
+        return self.root.find("/".join([segment.rpartition("/")[2], *levels]))
 
-    def save(self, writer: DataFrameWriter, partition_columns: Sequence[str] = ()) -> list[str]:
+    def save(self, writer: DataFrameWriter, partition_columns: Sequence[str] = (), by_file: bool = False) -> list[str]:
         """Write a new segment and return its parts, which stay invisible until they are committed."""
         segment = self.new_segment()
         with tuned(self.spark, _MANY_WRITERS if partition_columns else {}):
             writer.partitionBy(*partition_columns).save(segment)
-        return self.parts_of(segment, partition_columns)
+        levels = [f"{column}=*" for column in partition_columns] + (["part-*"] if by_file else [])
+        return self.parts_of(segment, *levels)
 
     def commit(self, parts: list[str], write_id: WriteId | None = None) -> None:
         """Make ``parts`` the folder's content. Fails if another job has committed in the meantime."""
@@ -148,24 +154,26 @@ class VersionedFolder:
         self._adopt(self.version + 1, content)
 
     def load(self, reader: DataFrameReader, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        """Read parts in one scan. ``schema`` includes the partition columns that are wanted."""
+        """Read parts in one scan: the columns of ``schema``, partition columns too, and each row's ``_file``."""
         if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).select(*nulls, F.lit(None).cast("string").alias(FILE)).limit(0)
         paths = [f"{self.root.uri}/{part}" for part in parts]
         with tuned(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            return reader.schema(schema).option("basePath", self.root.uri).load(paths).select(*schema.names)
+            rows = reader.schema(schema).option("basePath", self.root.uri).load(paths)
+        file = F.concat(F.lit(_SEGMENT), F.substring_index("_metadata.file_path", f"/{_SEGMENT}", -1))
+        return rows.select(*schema.names, file.alias(FILE))
 
     def retired(self) -> list[str]:
-        """The subfolders that are no longer content: replaced ones and those of abandoned jobs.
+        """The paths that are no longer content: replaced ones and those of abandoned jobs.
 
         Segments newer than the last commit are not listed, since a job may still finish them.
         """
-        first_open = f"{SEGMENT}=v{self.version + 1:010d}"
+        first_open = f"{_SEGMENT}{self.version + 1:010d}"
         in_use = set(map(_segment_of, self.parts))
-        unused = [name for name in self.root.find(f"{SEGMENT}=v*") if name not in in_use and name < first_open]
+        unused = [name for name in self.root.find(f"{_SEGMENT}*") if name not in in_use and name < first_open]
         depth = self.parts[0].count("/") if self.parts else 0
-        stored = self.root.find(f"{SEGMENT}=v*" + "/*=*" * depth)
+        stored = self.root.find(f"{_SEGMENT}*" + "/[^_.]*" * depth)
         replaced = {part for part in stored if _segment_of(part) in in_use} - set(self.parts)
         return [f"{self.root.uri}/{name}" for name in sorted([*unused, *replaced])]
 

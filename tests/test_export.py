@@ -133,7 +133,7 @@ def test_instalments_of_another_run_day_are_not_reused(spark, videos, folder):
     assert_same_rows(read_shards(spark, folder), video_records(videos, RUN_DAY))
 
 
-def test_an_update_rewrites_only_shards_with_outdated_records(spark, folder):
+def test_an_update_replaces_only_files_with_outdated_records(spark, folder):
     stays, neighbour = video("stays", 30), video("neighbour", 300, video_title="two\n\nparts")
     videos = frame(spark, [stays, neighbour, video("moves", 300), video("goes", 150)])
     changes = [
@@ -145,16 +145,30 @@ def test_an_update_rewrites_only_shards_with_outdated_records(spark, folder):
     export_data(videos, folder, RUN_DAY)
     untouched = VersionedFolder(spark, folder).parts_in([190])
 
-    assert update_export(videos, feed, folder, RUN_DAY) == [100, 150]
+    assert update_export(videos, feed, folder, RUN_DAY) == 2
     merged = frame(spark, [stays, neighbour, changes[0], changes[2]])
     assert_same_rows(read_shards(spark, folder), video_records(merged, RUN_DAY))
     assert set(untouched) < set(VersionedFolder(spark, folder).parts)
 
     files = text_files(folder)
-    assert update_export(videos, feed, folder, RUN_DAY) == []
+    assert update_export(videos, feed, folder, RUN_DAY) == 0
     assert text_files(folder) == files
 
 
+def test_an_update_leaves_the_other_files_of_a_shard_and_no_stale_ragged_record(spark, folder):
+    rows = [video("a"), video("b", video_title="stale\n\ntitle"), video("c", video_title="two\n\nparts")]
+    export_data(frame(spark, [video("earlier")]), folder, RUN_DAY)
+    earlier_files = text_files(folder)
+    export_data(frame(spark, rows), folder, RUN_DAY, mode="append")
+    feed = frame(spark, [update(1, "b", ago(days=1))], "video_updates")
+
+    assert update_export(frame(spark, rows), feed, folder, RUN_DAY) == 1
+    expected = video_records(frame(spark, [video("earlier"), rows[0], video("b"), rows[2]]), RUN_DAY)
+    assert_same_rows(read_shards(spark, folder), expected)
+    assert earlier_files.items() < text_files(folder).items()
+    assert sorted(text_files(folder).values()) == sorted(f"{row.record}\n\n".encode() for row in expected.collect())
+
+
 def test_lost_doubled_changed_and_stray_records_are_noticed(spark):
     same, lost, doubled, changed, stray = (video("a", age) for age in (30, 60, 90, 120, 150))
     sides = [same, lost, doubled, changed], [stray, doubled, changed | {"video_text": ""}, doubled, same]
