@@ -53,13 +53,13 @@ def export_data(
         raise ValueError(f"instalments must be at least 1, got {instalments}")
     if stop_after is not None and not run_id:
         raise ValueError("a run needs a run id to be resumed after a pause")
+    as_of = as_of or today()
     folder = VersionedFolder(videos.sparkSession, path)
-    write_id = WriteId(f"export:{run_id}") if run_id else None
+    write_id = WriteId(f"export:{run_id}:{as_of}:{seed}") if run_id else None
     if folder.has_written(write_id):
         return True
     parts = list(folder.parts_kept_by(mode))
 
-    as_of = as_of or today()
     settings = {"run_day": str(as_of), "seed": seed, "instalments": instalments, "after": folder.version}
     entries = RunLog(folder.root, run_id or f"{as_of}-{uuid.uuid4().hex[:8]}")
     earlier = entries.entries(run_log.PROGRESSED)

@@ -21,7 +21,8 @@ def lookup_join(
 
     The lookup is measured, and broadcast if it is small. Otherwise each hot key's facts are dealt over
     several lanes by the column ``spread_by``, and only that key's lookup rows are copied to each lane.
-    ``how`` may be any join type that does not keep unmatched lookup rows.
+    ``how`` may be any join type that does not keep unmatched lookup rows. Both sides may be read twice,
+    so checkpoint one that is costly to compute.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)

@@ -43,7 +43,7 @@ def _pairable_lists(videos: DataFrame) -> DataFrame:
     """
     uses = checkpointed(videos.select("video_id", F.explode(list_entries("video_tags")).alias("tag")))
     counts = uses.groupBy("tag").agg(F.count("*").alias("videos")).where(F.col("videos") >= MIN_SHARED_VIDEOS)
-    return _as_lists(lookup_join(uses, counts, "tag", "video_id"))
+    return _as_lists(lookup_join(uses, checkpointed(counts), "tag", "video_id"))
 
 
 def _as_lists(uses: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def export_append(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -
 def export_restart(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Stop an export halfway, start it again, and count the records that each video ends up with."""
     videos, folder = inputs.videos(spark, data_dir), scratch_folder(spark, "export")
-    run = {"as_of": run_day, "mode": "append", "run_id": f"nightly-{run_day}", "instalments": 2}
+    run = {"as_of": run_day, "mode": "append", "run_id": "nightly", "instalments": 2}
     jobs.export_data(videos, folder, **run, stop_after=1)
     jobs.export_data(videos, folder, **run)
     found = _sizes(read_shards(spark, folder)).groupBy("video_id")

@@ -10,10 +10,13 @@ _KNOWN_READINGS = """(
 )"""
 
 _NEXT_READINGS = f"""(
+    WITH firsts AS (
+        SELECT * FROM video_stats WHERE ts_stats_update IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY video_id, ts_stats_update ORDER BY reading_id) = 1
+    )
     SELECT update_id, video_title, ts_video_published, r.*
-    FROM {_CHANGES} u JOIN video_stats r ON r.video_id = u.video_id
-     AND r.ts_stats_update BETWEEN ts_data_update AND ts_data_update + INTERVAL 24 HOURS
-    QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY r.ts_stats_update, reading_id) = 1
+    FROM {_CHANGES} u ASOF JOIN firsts r ON r.video_id = u.video_id AND ts_data_update <= r.ts_stats_update
+    WHERE r.ts_stats_update <= ts_data_update + INTERVAL 24 HOURS
 )"""
 
 STREAM_EXPORT_UPDATES = f"SELECT update_id, video_id, bucket, body, rank_tags FROM {rendered(_CHANGES)}"

@@ -14,6 +14,7 @@ from reelrank.operators.merging import effective_changes, is_deletion, is_usable
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
 from reelrank.sources.schemas import EXPORT_COLUMNS, VIDEO_COLUMNS, conform
+from reelrank.sources.scratch import checkpointed
 from reelrank.sources.shards import append_shards, read_shards
 from reelrank.sources.tables import read_last_write, read_table, table_exists, upsert_rows, write_table
 from reelrank.sources.versions import WriteId
@@ -48,7 +49,7 @@ def export_updates(
 def read_exported_updates(spark: SparkSession, path: str, journal_path: str) -> DataFrame:
     """The records that :func:`export_updates` has put into the shards, each with its ``update_id``."""
     digest = F.md5("record").alias("digest")
-    in_shards = read_shards(spark, path).distinct().select(digest, "video_id", "bucket", "record")
+    in_shards = checkpointed(read_shards(spark, path).distinct().select(digest, "video_id", "bucket", "record"))
     messages = read_table(spark, journal_path).select(digest, "update_id")
     return lookup_join(messages, in_shards, "digest", "update_id").drop("digest")
 

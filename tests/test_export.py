@@ -133,6 +133,12 @@ def test_instalments_of_another_run_day_are_not_reused(spark, videos, folder):
     assert_same_rows(read_shards(spark, folder), video_records(videos, RUN_DAY))
 
 
+def test_a_run_id_can_be_used_again_on_the_next_day(spark, videos, folder):
+    for day in (RUN_DAY - timedelta(days=1), RUN_DAY):
+        export_data(videos, folder, day, mode="replace", run_id="nightly")
+    assert_same_rows(read_shards(spark, folder), video_records(videos, RUN_DAY))
+
+
 def test_an_update_replaces_only_files_with_outdated_records(spark, folder):
     stays, neighbour = video("stays", 30), video("neighbour", 300, video_title="two\n\nparts")
     videos = frame(spark, [stays, neighbour, video("moves", 300), video("goes", 150)])
