@@ -17,6 +17,7 @@ from reelrank.tasks import local_components
 DAMPING = 0.85
 _HOPS_PER_CHECKPOINT = 5
 _EDGES_PER_TASK = 2_000_000
+_EDGES_OF_LAST_TASK = 100_000
 
 
 def video_links(videos: DataFrame) -> DataFrame:
@@ -93,12 +94,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
     Each task merges what its own edges connect, every node joins the lowest root it was offered, and
     the graph shrinks to the edges between roots. "Lowest" is by a hash that changes with each level,
     so even a single long chain shrinks by a constant factor per level. No task holds much more than
-    ``edges_per_task`` edges, however large a component or a hub is.
+    ``edges_per_task`` edges, however large a component or a hub is, and one task finishes alone only
+    what has been counted and found small.
     """
     edges = checkpointed(edges.toDF("left", "right"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     levels = []
-    while (tasks := ceil(edges.count() / edges_per_task)) > 1:
+    while (remaining := edges.count()) > min(edges_per_task, _EDGES_OF_LAST_TASK):
         level = len(levels)
+        tasks = max(ceil(remaining / edges_per_task), min(cores, ceil(remaining / _EDGES_OF_LAST_TASK)))
         offers = staged(_merge_within_tasks(edges.repartitionByRange(tasks, "right", "left"), level))
         lowest = F.min_by("root", F.xxhash64("root", F.lit(level)))
         parents = staged(offers.groupBy("node").agg(lowest.alias("parent")))
