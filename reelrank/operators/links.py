@@ -3,21 +3,18 @@
 from __future__ import annotations
 
 from functools import reduce
-from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.text import linked_ids
+from reelrank.operators.components import connected_components
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ordering import best_video_id
-from reelrank.sources.scratch import checkpointed, staged
-from reelrank.tasks import local_components
+from reelrank.sources.scratch import checkpointed
 
 DAMPING = 0.85
 _HOPS_PER_CHECKPOINT = 5
-_EDGES_PER_TASK = 2_000_000
-_EDGES_OF_LAST_TASK = 100_000
 
 
 def video_links(videos: DataFrame) -> DataFrame:
@@ -88,50 +85,9 @@ def _base_amounts(flow_totals: dict[int, float], video_count: int, iterations: i
     return bases
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
-    """Give each ``node`` of a two-column edge list a ``root`` that it shares with exactly its component.
-
-    Each task merges what its own edges connect, every node joins the lowest root it was offered, and
-    the graph shrinks to the edges between roots. "Lowest" is by a hash that changes with each level,
-    so even a single long chain shrinks by a constant factor per level. No task holds much more than
-    ``edges_per_task`` edges, however large a component or a hub is, and one task finishes alone only
-    what has been counted and found small.
-    """
-    edges = checkpointed(edges.toDF("left", "right"))
-    cores = edges.sparkSession.sparkContext.defaultParallelism
-    levels = []
-    while (remaining := edges.count()) > min(edges_per_task, _EDGES_OF_LAST_TASK):
-        level = len(levels)
-        tasks = max(ceil(remaining / edges_per_task), min(cores, ceil(remaining / _EDGES_OF_LAST_TASK)))
-        offers = staged(_merge_within_tasks(edges.repartitionByRange(tasks, "right", "left"), level))
-        lowest = F.min_by("root", F.xxhash64("root", F.lit(level)))
-        parents = staged(offers.groupBy("node").agg(lowest.alias("parent")))
-        levels.append(parents)
-        edges = staged(_edges_between_parents(offers, parents))
-
-    roots = checkpointed(_merge_within_tasks(edges.repartition(1), len(levels)))
-    for parents in reversed(levels):
-        above = lookup_join(parents, roots.withColumnRenamed("node", "parent"), "parent", "node", "left")
-        roots = staged(above.select("node", F.coalesce("root", "parent").alias("root")))
-    return roots
-
-
-def _merge_within_tasks(edges: DataFrame, level: int) -> DataFrame:
-    priorities = {f"{end}_priority": F.xxhash64(end, F.lit(level)) for end in ("left", "right")}
-    return edges.withColumns(priorities).mapInArrow(local_components, "node string, root string")
-
-
-def _edges_between_parents(offers: DataFrame, parents: DataFrame) -> DataFrame:
-    ties = offers.where(F.col("node") != F.col("root"))
-    half = ties.join(parents, "node").select("root", F.col("parent").alias("other"))
-    lifted = lookup_join(half, parents.withColumnRenamed("node", "root"), "root", "other")
-    edges = lifted.select(F.least("parent", "other").alias("left"), F.greatest("parent", "other").alias("right"))
-    return edges.where(F.col("left") != F.col("right")).distinct()
-
-
-def linked_groups(scored: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+def linked_groups(scored: DataFrame) -> DataFrame:
     """Each video's group of mutually reachable videos: its smallest id, its size and its best video."""
-    roots = connected_components(video_links(scored), edges_per_task).withColumnRenamed("node", "video_id")
+    roots = connected_components(video_links(scored)).withColumnRenamed("node", "video_id")
     groups = checkpointed(
         roots.join(scored.select("video_id", "score"), "video_id")
         .groupBy("root")

@@ -43,6 +43,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
         statuses = self._fs.globStatus(self._child(pattern)) or []

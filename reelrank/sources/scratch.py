@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,12 +49,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove_if_own()
 
 
-def staged(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute rows once into Parquet, so that later plans prune their columns and know their size."""
+def staged(
+    rows: DataFrame, reader: SparkSession | None = None, options: Mapping[str, str] | None = None, lasting: bool = False
+) -> DataFrame:
+    """Compute rows once into Parquet, so that later plans prune their columns and know their size.
+
+    A ``lasting`` result outlives the :func:`scratch_scope` that it was computed in.
+    """
     spark = reader or rows.sparkSession
-    scope = _scope.get()
+    scope = None if lasting else _scope.get()
     path = f"{scope.uri if scope else scratch_folder(spark, 'stage')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: two helpers for ``mapInArrow``.
+"""The Python that the catalogue jobs run on executors, as helpers for Arrow batches.
 
 The module imports nothing from the package and travels with the task, so executors do not need the
 package installed.
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 
@@ -44,27 +45,37 @@ def copy_into_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"copied": [batch.num_rows]})
 
 
-def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each ``node`` of one task's edges a ``root``: the node of least priority that they tie it to.
+def link_to_roots(edges: pa.Table) -> pa.Table:
+    """Replace the edges that visit one ``home`` by one edge per node, which leads towards its ``root``.
 
-    Edges have the columns ``left``, ``right``, ``left_priority`` and ``right_priority``.
+    Each end of an edge, ``left`` and ``right``, comes with its ``_priority`` and ``_home``. The home is
+    ``settled`` if every edge that it shares with another home already ends at the root.
     """
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
     ends = pa.chunked_array(edges["left"].chunks + edges["right"].chunks).combine_chunks().dictionary_encode()
     codes = ends.indices.to_numpy()
-    priority = np.empty(len(ends.dictionary), np.int64)
+    priority, home = np.empty((2, len(ends.dictionary)), np.int64)
     priority[codes] = np.concatenate([edges["left_priority"], edges["right_priority"]])
-    by_priority = np.argsort(priority, kind="stable")
-    nodes = ends.dictionary.take(by_priority)
+    home[codes] = np.concatenate([edges["left_home"], edges["right_home"]])
+    ranking = pa.table({"priority": priority, "node": ends.dictionary})
+    by_priority = pc.sort_indices(ranking, [("priority", "ascending"), ("node", "ascending")]).to_numpy()
+    nodes, home = ends.dictionary.take(by_priority), home[by_priority]
     left, right = np.split(np.argsort(by_priority)[codes], 2)
 
     root = np.arange(len(nodes))
-    while (left != right).any():
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while not np.array_equal(root, root[root]):
             root = root[root]
-        left, right = root[left], root[right]
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+
+    _, first, party = np.unique(home * len(nodes) + root, return_index=True, return_inverse=True)
+    spokesman = first[party]
+    settled = ((home[left] == home[right]) | (np.minimum(left, right) == root[left])).all()
+    return pa.table(
+        {
+            "left": nodes,
+            "right": nodes.take(np.where(spokesman == np.arange(len(nodes)), root, spokesman)),
+            "root": nodes.take(root),
+            "at_home": home == edges["home"][0].as_py(),
+            "settled": np.full(len(nodes), settled),
+        }
+    )

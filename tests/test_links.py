@@ -5,7 +5,8 @@ import random
 import pyarrow as pa
 import pytest
 
-from reelrank.operators.links import connected_components, link_authority
+from reelrank.operators.components import connected_components
+from reelrank.operators.links import link_authority
 from tests.building import frame, video
 from tests.comparing import by_key
 
