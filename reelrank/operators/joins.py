@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.sketches import frequent_items, ready_to_sketch
+from reelrank.operators.sketches import frequent_items, sketch_lane
 from reelrank.session import shuffle_width
 from reelrank.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 100
 _MAX_HOT_KEYS = 2_000
+MAX_LISTED_KEYS = 2_000
 
 
 def lookup_join(
@@ -35,6 +36,19 @@ def lookup_join(
     return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [key, "_lane"], how).drop("_lane")
 
 
+def listed_keys(rows: DataFrame, key: str) -> list | None:
+    """The distinct keys, if they are few enough to be written into a filter."""
+    found = rows.select(key).dropna().distinct().take(MAX_LISTED_KEYS + 1)
+    return sorted(row[0] for row in found) if len(found) <= MAX_LISTED_KEYS else None
+
+
+def rows_with_keys(facts: DataFrame, wanted: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """The facts whose ``key`` occurs in ``wanted``. A few keys reach the scan as a filter; more are joined."""
+    if (keys := listed_keys(wanted, key)) is not None:
+        return facts.where(F.col(key).isin(keys))
+    return lookup_join(facts, wanted.select(key).distinct(), key, spread_by, "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, rather than trust an estimate, and tell whether every executor can hold them."""
     size = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
@@ -46,8 +60,9 @@ def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
 
     A sketch finds them in one pass without shuffling the keys. Its errors affect only the balance.
     """
-    keys = ready_to_sketch(facts.select(key))
-    summary = keys.agg(frequent_items(key, _MAX_HOT_KEYS, 4 * _MAX_HOT_KEYS).alias("top"), F.count("*").alias("rows"))
-    lanes = F.ceil(F.col("count") / F.col("rows") * shuffle_width(facts.sparkSession))
-    shares = summary.select("rows", F.inline("top")).select(F.col("item").alias(key), lanes.alias("_lanes"))
+    top = frequent_items(key, _MAX_HOT_KEYS, 4 * _MAX_HOT_KEYS).alias("top")
+    summaries = checkpointed(facts.select(key, sketch_lane()).groupBy("_lane").agg(top, F.count("*").alias("rows")))
+    rows = summaries.agg(F.sum("rows")).first()[0] or 1
+    lanes = F.ceil(F.sum("count") / rows * shuffle_width(facts.sparkSession)).alias("_lanes")
+    shares = summaries.select(F.inline("top")).groupBy(F.col("item").alias(key)).agg(lanes)
     return checkpointed(shares.where(F.col("_lanes") > 1))

@@ -15,7 +15,7 @@ from reelrank.functions.ranking import is_untitled
 from reelrank.functions.records import RAW_FIELDS
 from reelrank.functions.text import contains_any, grouped_digits
 from reelrank.operators.ranking import counters
-from reelrank.operators.sketches import distinct_sketch, ready_to_sketch, sketch_size
+from reelrank.operators.sketches import distinct_sketch, sketch_lane, sketch_size
 
 # The widths of the name and the number in a line of the size report.
 _NAME_WIDTH, _NUMBER_WIDTH = 15, 16
@@ -50,8 +50,9 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def table_key_estimates(tables: Mapping[str, DataFrame], key: str = "video_id") -> DataFrame:
     """Each table's estimated number of distinct keys. Only sketches are shuffled, never the keys."""
-    sources = {name: ready_to_sketch(table) for name, table in tables.items()}
-    estimates = _per_table(sources, sketch_size(distinct_sketch(key)).alias("keys_estimate"))
+    sketch = distinct_sketch(key).alias("sketch")
+    lanes = {name: table.select(key, sketch_lane()).groupBy("_lane").agg(sketch) for name, table in tables.items()}
+    estimates = _per_table(lanes, sketch_size(F.hll_union_agg("sketch")).alias("keys_estimate"))
     return estimates.withColumn("keys_text", grouped_digits("keys_estimate"))
 
 

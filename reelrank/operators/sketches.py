@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import utc_day
-from reelrank.functions.ranking import SHARD_COUNT, rank_tier
+from reelrank.functions.ranking import SHARD_COUNT, quotient, rank_tier
 from reelrank.functions.text import list_entries, video_terms
 from reelrank.session import tuned
 from reelrank.sources.scratch import checkpointed
@@ -15,11 +15,11 @@ ALL_TIERS = -1
 
 # 2**15 registers give a standard error of about 0.6% in 32 KB.
 _DISTINCT_SKETCH_BITS = 15
-# A quantile is off by at most 1/10,000 of the rows.
-_QUANTILE_ACCURACY = 10_000
-# A frequent-items sketch this large errs by less than 0.00011 of all occurrences.
-_TRACKED_TAGS = 24_000
-_MAX_PARTIAL_SKETCHES = 8_192
+# Tags are hashed into lanes, each with a frequent-items sketch that errs by less than 0.007 of the lane's
+# occurrences, which is about 0.00006 of all.
+_TAG_LANES = 127
+_TAGS_PER_LANE = 384
+_TASKS_PER_LANE = 1_024
 _DAYS_PER_WEEK = 7
 
 
@@ -40,17 +40,26 @@ def frequent_items(column: str, k: int, tracked: int) -> Column:
     return F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked))
 
 
-def ready_to_sketch(rows: DataFrame) -> DataFrame:
-    """Bound the number of partial sketches, since a single task merges all those of a group."""
-    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+def sketch_lane() -> Column:
+    """``_lane``: merging sketches by this first spares any one task those of a million others."""
+    return F.floor(F.spark_partition_id() / _TASKS_PER_LANE).alias("_lane")
 
 
 def score_cutpoints(scored: DataFrame, shards: int = SHARD_COUNT) -> DataFrame:
-    """The ``cut_score`` at each ``cut`` that would split the videos into equally large shards."""
-    shares = F.lit([cut / shards for cut in range(1, shards)])
-    cuts = ready_to_sketch(scored).agg(F.percentile_approx("score", shares, _QUANTILE_ACCURACY).alias("cuts"))
-    listed = cuts.select(F.posexplode("cuts").alias("position", "cut_score"))
-    return listed.select((F.col("position") + 1).alias("cut"), "cut_score")
+    """The ``cut_score`` at each ``cut`` that would split the videos into equally large shards.
+
+    The sketch here is the histogram of scores. Their range is fixed by the 32 bits of a counter.
+    """
+    histogram = checkpointed(scored.groupBy("score").count())
+    videos = histogram.agg(F.sum("count")).first()[0] or 1
+    so_far = F.sum("count").over(Window.orderBy("score"))
+    spans = histogram.select(
+        F.col("score").alias("cut_score"),
+        (quotient((so_far - F.col("count")) * shards, F.lit(videos)) + 1).cast("int").alias("first"),
+        F.least(quotient(so_far * shards, F.lit(videos)), F.lit(shards - 1)).cast("int").alias("last"),
+    )
+    cuts = F.explode(F.sequence("first", "last")).alias("cut")
+    return spans.where(F.col("first") <= F.col("last")).select(cuts, "cut_score")
 
 
 def terms_per_tier(scored: DataFrame) -> DataFrame:
@@ -61,34 +70,37 @@ def terms_per_tier(scored: DataFrame) -> DataFrame:
     occurrences = scored.select(
         rank_tier(F.col("score")).alias("tier"), "video_title", "video_text", "video_tags"
     ).select("tier", F.posexplode_outer(video_terms()).alias("position", "term"))
-    tiers = ready_to_sketch(occurrences).groupBy("tier").agg(
+    lanes = occurrences.select("*", sketch_lane()).groupBy("tier", "_lane").agg(
         F.count_if(F.zeroifnull("position") == 0).alias("videos"),
         F.count("term").alias("occurrences"),
         distinct_sketch("term").alias("sketch"),
     )
-    # By default Spark keeps only 128 sketches in a task and sorts all further rows instead.
-    with tuned(scored.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": SHARD_COUNT}):
-        tiers = checkpointed(tiers)
-    overall = tiers.agg(
-        F.lit(ALL_TIERS).alias("tier"),
+    merged = (
         F.zeroifnull(F.sum("videos")).alias("videos"),
         F.zeroifnull(F.sum("occurrences")).alias("occurrences"),
         F.hll_union_agg("sketch").alias("sketch"),
     )
+    # By default Spark keeps only 128 sketches in a task and sorts all further rows instead.
+    with tuned(scored.sparkSession, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": SHARD_COUNT}):
+        tiers = checkpointed(lanes.groupBy("tier").agg(*merged))
+    overall = tiers.agg(F.lit(ALL_TIERS).alias("tier"), *merged)
     return tiers.unionByName(overall).withColumn("terms_estimate", sketch_size("sketch")).drop("sketch")
 
 
-def top_tags(videos: DataFrame, k: int = 100, tracked: int = _TRACKED_TAGS) -> DataFrame:
-    """The ``k`` most used tags by a frequent-items sketch: ``place``, ``tag`` and ``videos_estimate``.
+def top_tags(videos: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most used tags by frequent-items sketches: ``place``, ``tag`` and ``videos_estimate``.
 
-    The sketch reports only tags that stand out from its error. If fewer than ``k`` do, the tags are
-    counted exactly instead, so the list is never short.
+    A sketch reports only tags that stand out from its error. So that the list is not short where none does,
+    each lane also names one tag that it has seen at all. Any such tag is as good as another, within the error.
     """
     tags = videos.select(F.explode(list_entries("video_tags")).alias("item"))
-    top = checkpointed(ready_to_sketch(tags).agg(frequent_items("item", k, tracked).alias("top")))
-    if top.select(F.array_size("top")).first()[0] < k:
-        counted = tags.groupBy("item").count().orderBy(F.desc("count"), "item").limit(k)
-        top = counted.agg(F.collect_list(F.struct("item", "count")).alias("top"))
+    lanes = tags.groupBy(F.pmod(F.xxhash64("item"), F.lit(max(_TAG_LANES, k)))).agg(
+        frequent_items("item", k, max(_TAGS_PER_LANE, k)).alias("frequent"),
+        F.struct(F.min("item").alias("item"), F.lit(1).cast("long").alias("count")).alias("witness"),
+    )
+    named = lanes.select(F.inline(F.concat("frequent", F.array("witness"))))
+    best = named.groupBy("item").agg(F.max("count").alias("count")).orderBy(F.desc("count"), "item").limit(k)
+    top = best.agg(F.collect_list(F.struct("item", "count")).alias("top"))
     ordered = F.sort_array(F.transform("top", lambda tag: F.struct(-tag["count"], tag.alias("tag"))))
     return top.select(F.posexplode(ordered).alias("position", "entry")).select(
         (F.col("position") + 1).alias("place"),
@@ -99,10 +111,10 @@ def top_tags(videos: DataFrame, k: int = 100, tracked: int = _TRACKED_TAGS) -> D
 
 def polling_coverage(readings: DataFrame) -> DataFrame:
     """The estimated number of videos read on each day and in the week that ends with it."""
-    usable = ready_to_sketch(readings.dropna(subset=["video_id", "ts_stats_update"]))
-    daily = usable.groupBy(utc_day("ts_stats_update").alias("day")).agg(
-        distinct_sketch("video_id").alias("sketch")
-    )
+    usable = readings.dropna(subset=["video_id", "ts_stats_update"])
+    polls = usable.select("video_id", utc_day("ts_stats_update").alias("day"), sketch_lane())
+    lanes = polls.groupBy("day", "_lane").agg(distinct_sketch("video_id").alias("sketch"))
+    daily = lanes.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
     offered = daily.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(_DAYS_PER_WEEK - 1))))
     same_day = F.col("days_later") == 0
     weekly = offered.groupBy(F.date_add("day", F.col("days_later")).alias("stats_day")).agg(

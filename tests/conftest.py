@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from pathlib import Path
 
 import pytest
@@ -48,11 +49,31 @@ def as_if_large(configure, monkeypatch):
     """Make small inputs take the paths of large ones: many partitions and no optional broadcasts."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose_repeatedly():
+        pause = 0.02
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            pause *= 1.25
+
+    thread = threading.Thread(target=lose_repeatedly)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic catalogue of a few thousand videos."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,7 +1,5 @@
 """Results stay right when shuffle output vanishes in the middle of a job, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from reelrank.plans.registry import QUERIES
@@ -9,23 +7,6 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.test_queries_against_sql import STATEMENTS
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose_repeatedly():
-        pause = 0.02
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            pause *= 1.25
-
-    thread = threading.Thread(target=lose_repeatedly)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     "name", ["export_data", "balanced_rank_shards", "rank_within_channel", "daily_view_gains", "stream_feed_counts"]
 )
