@@ -207,7 +207,7 @@ def _shared_entries(similarity: Similarity, block: Block, totals: np.ndarray) ->
     wholes, deletions = totals
     equal = wholes[:n_segments] - 1
     nearly_equal = deletions[:n_segments] + np.bincount(index.segment_of_deletion, wholes[n_segments:], n_segments)
-    free_units = np.bincount(listing, (equal == 0).astype(int) + (nearly_equal == 0))
+    free_units = np.bincount(listing, (equal == 0) * (1 + (nearly_equal == 0)))
     needed_units = similarity.max_difference(index.sizes) + 1
     may_link = free_units < needed_units[index.doc_of_listing]
 
@@ -290,7 +290,7 @@ def _allocate(priced: DataFrame) -> DataFrame:
         F.struct(F.when(whole, 1).otherwise(2).alias("unit"), F.lit(True).alias("wanted"), F.col("other_wholes").alias("cost")),
         F.struct(F.lit(2).alias("unit"), F.lit(False).alias("wanted"), F.when(whole, F.col("other_deletions")).alias("cost")),
     )
-    costly = priced.where(F.col("segment") != _GUEST).select("*", F.inline(looks)).where(F.col("cost") > 0)
+    costly = priced.where(F.col("segment") != _GUEST).select("*", F.inline(looks)).where(F.isnotnull("cost"))
     # A second unit is of no use without the first, so it is never the cheaper one. Windows span one document.
     in_unit = Window.partitionBy("node", "segment", "unit")
     up_to_unit = Window.partitionBy("node", "segment").orderBy("unit")
