@@ -30,6 +30,8 @@ MIN_LIKENESS = math.log(0.8)
 _TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\p{L}\p{M}\p{N}\s]++"
 # The trusted multinomial is mixed with this share of the raw one, so no single feature condemns a text.
 _RAW_SHARE = 0.02
+# Added to both counts of a bucket, so that features too rare to judge stay near zero.
+_PRIOR_COUNT = 5
 # Weights are whole thousandths, so that a sum does not depend on the order of its terms.
 _SCALE = 1000
 
@@ -38,7 +40,7 @@ _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
     """The documents labelled with ``quality`` 1: all of them, or the ``max_trusted`` whose ids hash lowest."""
-    ids = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    ids = labels.where(F.col("quality") == 1).select("doc_id").dropna().distinct()
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
@@ -60,7 +62,8 @@ def likeness_weights(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS)
 
     def weight(raw_count: int, trusted_count: int) -> int:
         expected = raw_count * trusted_total / raw_total
-        return round(_SCALE * math.log(_RAW_SHARE + (1 - _RAW_SHARE) * (trusted_count + 1) / (expected + 1)))
+        ratio = (trusted_count + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)
+        return round(_SCALE * math.log(_RAW_SHARE + (1 - _RAW_SHARE) * ratio))
 
     return list(map(weight, *counts))
 
