@@ -108,36 +108,29 @@ def _paths(words: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(words, window)[offsets]
 
 
-def later_leaves(paths: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Build the tree of some suffixes, and mark each leaf of a full-depth node but the one at the least place.
+def split_leaves(paths: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Build the tree of some suffixes. Returns those that are the earliest under their node, and the later ones.
 
     The tree is held as its leaves in order. Neighbours part at their lowest common ancestor, so the leaves
-    of a deep node are a run of neighbours that do not part at all.
+    of a node at full depth are a run of neighbours that do not part at all.
     """
-    labels = np.ascontiguousarray(paths).view(f"S{paths.shape[1] * paths.itemsize}").ravel()
-    leaves = np.argsort(labels)
-    labels = labels[leaves]
-    node = np.cumsum(np.append(True, labels[1:] != labels[:-1])[: len(leaves)])
-    is_deep = np.bincount(node)[node] > 1
-    leaves, node = leaves[is_deep], node[is_deep]
-    by_place = np.lexsort((*places[leaves].T[::-1], node))
-    later = np.zeros(len(paths), bool)
-    later[leaves[by_place][1:][node[1:] == node[:-1]]] = True
-    return later
-
-
-def _fold(paths: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the suffixes that are the earliest of their kind, and of those that repeat one."""
     # A repeated row puts the same leaf into the tree twice, which is no repeat in the text.
-    in_order = np.lexsort(places.T[::-1])
-    distinct = in_order[np.append(True, np.diff(places[in_order], axis=0).any(axis=1))[: len(places)]]
-    later = later_leaves(paths[distinct], np.arange(len(distinct))[:, None])
-    return distinct[~later], distinct[later]
+    by_place = np.lexsort(places.T[::-1])
+    by_place = by_place[_differs_from_previous(places[by_place])]
+    paths = paths[by_place]
+    leaves = np.argsort(paths.view(f"S{paths.shape[1] * paths.itemsize}").ravel(), kind="stable")
+    opens_node = np.empty(len(leaves), bool)
+    opens_node[leaves] = _differs_from_previous(paths[leaves])
+    return by_place[opens_node], by_place[~opens_node]
+
+
+def _differs_from_previous(rows: np.ndarray) -> np.ndarray:
+    return np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]
 
 
 def _by_document(places: np.ndarray) -> pa.RecordBatch:
     """Places that are in order, as one list of starts for each document."""
-    firsts = np.flatnonzero(np.append(True, np.diff(places[:, :2], axis=0).any(axis=1))[: len(places)])
+    firsts = np.flatnonzero(_differs_from_previous(places[:, :2]))
     starts = pa.ListArray.from_arrays(np.append(firsts, len(places)), places[:, 2].astype(np.int32))
     return pa.record_batch({"id": places[firsts, 0], "mark": places[firsts, 1], "starts": starts})
 
@@ -150,7 +143,7 @@ def _sieve_block(window: int, block: Block, totals: np.ndarray) -> pa.Table:
     doc, start, offset = (values[totals[0] > 1] for values in _deep_suffixes(window, block))
     places = np.column_stack([*(block.keys.field(name).to_numpy()[doc] for name in ("id", "mark")), start])
     codes = pa.array(block.words).dictionary_encode().indices.to_numpy()
-    earliest, later = _fold(_paths(codes, offset, window), places)
+    earliest, later = split_leaves(_paths(codes, offset, window), places)
 
     earliest.sort()
     needed = covered(len(block.words), offset[earliest], offset[earliest] + window)
@@ -237,7 +230,7 @@ def _search_subtrees(suffixes: DataFrame, routes: dict[int, np.ndarray], window:
             arrived = [np.frombuffer(decompress(packet), np.int64) for packet in batch["suffixes"].to_pylist()]
             leaves = np.concatenate([leaves.ravel(), *arrived]).reshape(-1, window + _PLACE)
             del arrived
-            earliest, later = _fold(leaves[:, :window], leaves[:, window:])
+            earliest, later = split_leaves(leaves[:, :window], leaves[:, window:])
             yield _by_document(leaves[later, window:])
             leaves = leaves[earliest]
 
