@@ -1,22 +1,19 @@
-"""Related videos: alike in theme, tied by a distinctive word, tag or topic, and well ranked.
+"""Related videos: alike in their words, tags and topics, and well ranked.
 
-Themes are learned by spherical k-means over TF-IDF vectors. Within a theme, video B suits video A by
+Video B suits video A by
 
-    affinity(A, B) = rarity(the rarest feature that they share) * appeal(B)
+    affinity(A, B) = cosine of their TF-IDF vectors * (1 + RANK_BONUS * B's tier / top tier)
 
-where B's appeal rises with its rank and falls with its number of features, so that a video which
-mentions everything is not related to everything. The theme itself counts as a shared feature.
+Comparing all pairs is out of the question, so candidates are proposed and only they are scored. Each
+feature has a few *leaders*: the holders that gain most from sharing it. A video hears the leaders of its
+rarest features, and of its MinHash bands, which lead to near copies even where all words are common. Those
+proposed most strongly are then scored on everything that they share with it.
 
-Taking the rarest shared feature, and not a sum over all of them, makes the best ``k`` computable
-exactly without pairing videos. If B is among A's best through some feature, fewer than ``k`` other
-holders of that feature have more appeal, so B is one of the feature's ``k + 1`` *leaders*. Looking at
-the leaders of A's features thus gives the same result as looking at every video.
+Weights are whole numbers and ties go by id, so the result does not depend on how the table is partitioned.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,112 +21,115 @@ from reelrank.functions.ranking import TOP_TIER, is_untitled, rank_tier
 from reelrank.functions.text import list_entries, video_terms
 from reelrank.operators.joins import lookup_join
 from reelrank.operators.ordering import top_per_group
-from reelrank.sources.scratch import checkpointed, staged
+from reelrank.session import shuffle_width
+from reelrank.sources.scratch import staged
 
-# Every video has this feature. Its rarity is 0, so it only fills the lists of very small themes.
-CATALOGUE = "catalogue:"
+RANK_BONUS = 0.5
 
-_HASHED_FEATURES = 1 << 15
-_MIN_VIDEOS_PER_THEME = 50
-_THEME_ITERATIONS = 8
-# Added to the number of features, so that saying almost nothing is no advantage.
-_LENGTH_OFFSET = 10
+# A *code* is a feature's weight, in 64ths of its IDF, above 48 bits of its hash. Codes sort by rarity.
+_HASH_BITS = 48
+_WEIGHT_STEPS = 64
+# Every video has this code. It weighs nothing, and only fills the lists of videos like no other.
+_CATALOGUE = 0
+_BANDS, _HASHES_PER_BAND = 3, 3
 
 
 def video_features() -> Column:
-    """A video's distinct terms, whole tags and topics, and the feature that all videos have."""
+    """The hashes of a video's distinct terms, whole tags and topics."""
+    kinds = {
+        "term": F.array_distinct(video_terms()),
+        "tag": list_entries(F.concat_ws(",", "video_tags")),
+        "topic": list_entries(F.concat_ws(",", "topics", "topics_relevant")),
+    }
+
+    def hashed(kind: str) -> Column:
+        return F.transform(kinds[kind], lambda entry: _short_hash(F.lit(kind), entry))
+
+    return F.concat(*map(hashed, kinds))
+
+
+def related_videos(
+    scored: DataFrame, k: int = 10, rarest: int = 32, per_feature: int = 16, shortlist: int = 30
+) -> DataFrame:
+    """Per ``video_id`` and ``place`` up to ``k``: ``related_video_id``, its ``score``, ``similarity`` and ``affinity``.
+
+    A video hears so many leaders ``per_feature`` of its ``rarest`` features, and its ``shortlist`` best proposals
+    are scored in full. Untitled videos are never suggested.
+    """
+    profiles = staged(_profiles(scored))
+    offers = profiles.where("titled").select("video_id", "appeal", F.explode(F.concat("codes", "bands")).alias("code"))
+    leading = top_per_group(offers, ["code"], [F.desc("appeal"), "video_id"], max(per_feature, k + 1))
+    leader = F.struct(F.col("video_id").alias("related_video_id"), "appeal")
+    leaders = staged(leading.groupBy("code").agg(F.collect_list(leader).alias("leaders")))
+
+    # From here on a video has a bounded number of rows, so plain windows are safe.
+    def best(rows: DataFrame, count: int, merit: Column) -> DataFrame:
+        order = Window.partitionBy("video_id").orderBy(merit.desc(), F.desc("appeal"), "related_video_id")
+        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
+
+    heard = profiles.select("video_id", F.explode(F.concat(F.slice("codes", 1, rarest), "bands")).alias("code"))
+    proposals = (
+        lookup_join(heard, leaders, "code", "video_id")
+        .repartition(shuffle_width(scored.sparkSession), "video_id")
+        .select("video_id", "code", F.inline("leaders"))
+        .where(F.col("video_id") != F.col("related_video_id"))
+        .groupBy("video_id", "related_video_id", "appeal")
+        .agg(F.sum(_squared_weight(F.col("code"))).alias("weight"))
+    )
+    candidates = best(proposals, max(shortlist, k), F.col("weight") * F.col("appeal")).drop("weight", "place")
 
-    def marked(mark: str, *lists: str) -> Column:
-        return F.transform(list_entries(F.concat_ws(",", *lists)), lambda entry: F.concat(F.lit(mark), entry))
+    others = profiles.selectExpr("video_id AS related_video_id", "score", "codes AS its_codes", "norm AS its_norm")
+    paired = lookup_join(candidates, others, "related_video_id", "video_id").join(
+        profiles.select("video_id", "codes", "norm"), "video_id"
+    )
+    shared = F.array_intersect("codes", "its_codes")
+    product = F.aggregate(shared, F.lit(0).cast("long"), lambda total, code: total + _squared_weight(code))
+    measured = paired.withColumn("product", product / F.col("norm")).select(
+        *("video_id", "related_video_id", "score", "appeal"),
+        (F.col("product") / F.col("its_norm")).alias("similarity"),
+        (F.col("product") * F.col("appeal")).alias("affinity"),
+    )
+    return best(measured, k, F.col("affinity")).select(
+        "video_id", "place", "related_video_id", "score", "similarity", "affinity"
+    )
 
-    tags, topics = marked("tag:", "video_tags"), marked("topic:", "topics", "topics_relevant")
-    return F.concat(F.array_distinct(video_terms()), tags, topics, F.lit([CATALOGUE]))
 
+def _short_hash(*values: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*values), 64 - _HASH_BITS)
 
-def learn_themes(described: DataFrame, max_themes: int = 32, seed: int = 0) -> DataFrame:
-    """Add a ``theme`` to rows with ``features``. The model's size is fixed, whatever the vocabulary."""
-    hashing = HashingTF(inputCol="features", outputCol="_present", numFeatures=_HASHED_FEATURES, binary=True)
-    hashed = checkpointed(hashing.transform(described))
-    themes = min(max_themes, hashed.count() // _MIN_VIDEOS_PER_THEME)
-    if themes < 2:
-        return hashed.select(*described.columns, F.lit(0).alias("theme"))
 
-    # Cosine distance is undefined for a zero vector, so even the feature of all videos keeps some weight.
-    weights = IDF(inputCol="_present").fit(hashed).idf + 1e-6
-    vectors = ElementwiseProduct(scalingVec=weights, inputCol="_present", outputCol="_vector").transform(hashed)
-    kmeans = KMeans(featuresCol="_vector", predictionCol="theme", distanceMeasure="cosine", initMode="random")
-    model = kmeans.setK(themes).setMaxIter(_THEME_ITERATIONS).setSeed(seed).fit(vectors)
-    return checkpointed(model.transform(vectors).select(*described.columns, "theme"))
+def _squared_weight(code: Column) -> Column:
+    return F.shiftright(code, _HASH_BITS) * F.shiftright(code, _HASH_BITS)
 
 
-def related_videos(scored: DataFrame, k: int = 10, max_themes: int = 32, seed: int = 0) -> DataFrame:
-    """Learn the themes and list each video's ``k`` best matches. Untitled videos are never suggested."""
-    described = scored.select(
-        "video_id", "score", (~is_untitled("video_title")).alias("titled"), video_features().alias("features")
-    )
-    return best_matches(learn_themes(described, max_themes, seed), k)
-
-
-def best_matches(themed: DataFrame, k: int = 10) -> DataFrame:
-    """Per ``video_id`` and ``place``: ``related_video_id``, its ``score``, the ``shared`` feature, ``affinity``."""
-    holdings = _holdings(themed)
-    leaders = staged(_leaders(holdings, themed.count(), k))
-
-    # A feature with a full set of leaders guarantees its holders an affinity. Features that cannot
-    # reach a video's best guarantee are dropped before their leaders are fetched.
-    bounds = leaders.select("key", "best", "floor")
-    bounded = lookup_join(holdings.select("video_id", "key"), bounds, "key", "video_id")
-    guaranteed = bounded.withColumn("needed", F.zeroifnull(F.max("floor").over(Window.partitionBy("video_id"))))
-    promising = checkpointed(guaranteed.where(F.col("best") >= F.col("needed")).select("video_id", "key"))
-
-    offered = F.col("offers.related_video_id")
-    best_others = F.slice(F.array_remove(F.array_distinct(offered), F.col("video_id")), 1, k)
-    first_offer = F.get("offers", F.array_position(offered, F.col("chosen")).cast("int") - 1)
-    return (
-        lookup_join(promising, leaders.select("key", "offers"), "key", "video_id")
-        .groupBy("video_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers"))
-        .select("*", F.posexplode(best_others).alias("position", "chosen"))
-        .select("video_id", (F.col("position") + 1).alias("place"), first_offer.alias("offer"))
-        .select(
-            "video_id",
-            "place",
-            "offer.related_video_id",
-            "offer.score",
-            "offer.shared",
-            F.abs("offer.minus_affinity").alias("affinity"),
-        )
-    )
+def _profiles(scored: DataFrame) -> DataFrame:
+    """Each video's shared ``codes``, rarest first, its ``bands``, the ``norm`` of its vector and its ``appeal``."""
+    titled = (~is_untitled("video_title")).alias("titled")
+    described = staged(scored.select("video_id", "score", titled, video_features().alias("features")))
+    videos = described.count()
 
+    def code_of(feature: Column, holders: Column) -> Column:
+        return F.shiftleft(F.round(F.log(videos / holders) * _WEIGHT_STEPS).cast("long"), _HASH_BITS) + feature
 
-def _holdings(themed: DataFrame) -> DataFrame:
-    """One row per video and ``feature``, with a ``key`` that stands for the feature within the theme."""
-    appeal = (1 + rank_tier(F.col("score")) / TOP_TIER) / F.sqrt(F.array_size("features") + _LENGTH_OFFSET)
-    features = F.array_append("features", F.concat(F.lit("theme:"), "theme"))
-    appealing = themed.withColumn("appeal", F.when(F.col("titled"), appeal))
-    held = appealing.select("video_id", "score", "appeal", "theme", F.explode(features).alias("feature"))
-    return held.withColumn("key", F.xxhash64("feature", F.when(F.col("feature") != CATALOGUE, F.col("theme"))))
-
-
-def _leaders(holdings: DataFrame, video_count: int, k: int) -> DataFrame:
-    """Per key: its leaders as ``offers``, their ``best`` affinity and, if they are ``k + 1``, the ``floor``."""
-    shared = holdings.groupBy("feature").count().where(F.col("count") > 1)
-    rarities = shared.select("feature", F.pow(F.log(video_count / F.col("count")), 2).alias("rarity"))
-    leading = top_per_group(holdings.where(F.isnotnull("appeal")), ["key"], [F.desc("appeal"), "video_id"], k + 1)
-    affinity = F.col("rarity") * F.col("appeal")
-    best_first = F.struct(
-        (-affinity).alias("minus_affinity"),
-        (-F.col("appeal")).alias("minus_appeal"),
-        F.col("video_id").alias("related_video_id"),
-        "score",
-        F.col("feature").alias("shared"),
-    )
-    return (
-        leading.join(rarities.hint("merge"), "feature")
-        .groupBy("key", "feature")
+    holdings = described.select("video_id", "score", "titled", F.explode_outer("features").alias("feature"))
+    shared = staged(holdings.groupBy("feature").agg(F.count("feature").alias("holders")).where(F.col("holders") > 1))
+    code = code_of(F.col("feature"), F.coalesce("holders", F.lit(1)))
+    gathered = (
+        lookup_join(holdings, shared, "feature", "video_id", "left")
+        .repartition(shuffle_width(scored.sparkSession), "video_id")
+        .groupBy("video_id", "score", "titled")
         .agg(
-            F.collect_list(best_first).alias("offers"),
-            F.max(affinity).alias("best"),
-            F.when(F.count("*") > k, F.min(affinity)).alias("floor"),
+            F.sort_array(F.collect_list(F.when(F.isnotnull("holders"), code)), asc=False).alias("codes"),
+            F.sqrt(F.greatest(F.sum(_squared_weight(code)), F.lit(1))).alias("norm"),
         )
     )
+
+    def least_hash(seed: int) -> Column:
+        return F.array_min(F.transform("codes", lambda each: F.xxhash64(each, F.lit(seed))))
+
+    bands = (
+        code_of(_short_hash(*map(least_hash, range(first, first + _HASHES_PER_BAND))), F.lit(1))
+        for first in range(0, _BANDS * _HASHES_PER_BAND, _HASHES_PER_BAND)
+    )
+    appeal = (1 + RANK_BONUS * rank_tier(F.col("score")) / TOP_TIER) / F.col("norm")
+    return gathered.withColumns({"bands": F.array(*bands, F.lit(_CATALOGUE)), "appeal": appeal})

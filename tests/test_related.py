@@ -1,52 +1,72 @@
-"""Related videos and related tags equal what comparing every pair would give."""
+"""Related videos and related tags against comparing every pair."""
 
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 from statistics import mean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import tag_partners
 from reelrank.operators.ranking import with_score
-from reelrank.operators.related import CATALOGUE, best_matches, video_features
+from reelrank.operators.related import related_videos, video_features
 from reelrank.plans import search, search_sql, signals
 from reelrank.sources.scan import load_table
 from tests.building import RUN_DAY, frame, video, write_tables
 from tests.comparing import as_tuples, assert_same_rows, by_key, run_sql
 
 
-def matches_by_comparing_all(videos):
-    features = {row.video_id: {*row.features, f"theme:{row.theme}"} for row in videos}
-    holders = Counter(feature for held in features.values() for feature in held)
-    for a in sorted(videos):
-        offers = []
-        for b in videos:
-            if b.titled and b is not a:
-                shared = features[a.video_id] & features[b.video_id] if a.theme == b.theme else {CATALOGUE}
-                rarity = math.log(len(videos) / min(holders[feature] for feature in shared)) ** 2
-                tier = 0 if b.score < 10 else min(b.score, 191)
-                appeal = (1 + tier / 191) / math.sqrt(len(b.features) + 10)
-                offers.append((-rarity * appeal, -appeal, b.video_id))
-        for place, (negated, _, related) in enumerate(sorted(offers)[:10], 1):
-            yield a.video_id, place, related, pytest.approx(-negated)
-
-
-@pytest.mark.parametrize("large", [False, True])
-def test_leaders_give_the_same_matches_as_comparing_all_videos(spark, awkward_dir, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
-    # Three themes, one of them too small to fill a list.
-    theme = F.least(F.pmod(F.xxhash64("video_id"), 60), 1 + F.pmod(F.hash("video_id"), 2))
-    themed = with_score(load_table(spark, awkward_dir, "videos"), RUN_DAY).select(
-        "video_id",
-        "score",
-        (F.col("video_title") != "").alias("titled"),
-        video_features().alias("features"),
-        theme.alias("theme"),
-    )
-    found = best_matches(themed).select("video_id", "place", "related_video_id", "affinity")
-    assert as_tuples(found) == list(matches_by_comparing_all(themed.collect()))
+@pytest.fixture(scope="module")
+def sample_matches(spark, sample_dir):
+    return signals.related_videos(spark, sample_dir).collect()
+
+
+def test_scores_and_recall_against_comparing_all_videos(spark, sample_dir, sample_matches):
+    scored = with_score(load_table(spark, sample_dir, "videos"), RUN_DAY)
+    videos = scored.select("video_id", "score", "video_title", video_features().alias("features")).collect()
+    holders = defaultdict(list)
+    for number, row in enumerate(videos):
+        for feature in row.features:
+            holders[feature].append(number)
+    cosines = np.zeros((len(videos), len(videos)))
+    for numbers in holders.values():
+        cosines[np.ix_(numbers, numbers)] += math.log(len(videos) / len(numbers)) ** 2
+    norms = np.sqrt(np.maximum(cosines.diagonal(), 1e-9))
+    cosines /= np.outer(norms, norms)
+    np.fill_diagonal(cosines, 0)
+    boosts = [bool(row.video_title) * (1 + (0 if row.score < 10 else min(row.score, 191)) / 191) for row in videos]
+    affinities = cosines * boosts
+
+    numbers = {row.video_id: number for number, row in enumerate(videos)}
+    listed = np.zeros(cosines.shape, bool)
+    for row in sample_matches:
+        pair = numbers[row.video_id], numbers[row.related_video_id]
+        listed[pair] = True
+        assert abs(row.similarity - cosines[pair]) < 0.005 and abs(row.affinity - affinities[pair]) < 0.01
+
+    def recall(merits, count):
+        best = np.argsort(-merits, axis=1)[:, :count]
+        return np.take_along_axis(listed, best, axis=1)[np.take_along_axis(merits, best, axis=1) > 0].mean()
+
+    assert recall(cosines * np.sign(boosts), 1) > 0.8
+    assert recall(affinities, 10) > 0.8
+
+
+def test_partitioning_and_size_change_nothing(spark, awkward_dir, request):
+    scored = with_score(load_table(spark, awkward_dir, "videos"), RUN_DAY)
+    plain = as_tuples(related_videos(scored.coalesce(1)))
+    request.getfixturevalue("as_if_large")
+    assert as_tuples(related_videos(scored.repartition(5))) == plain
+
+
+def test_a_badly_ranked_near_copy_is_listed_although_all_its_words_are_common(spark):
+    draw, words = random.Random(3), [f"w{number}" for number in range(60)]
+    rows = [video(str(number), 30, video_text=" ".join(draw.sample(words, 15))) for number in range(400)]
+    rows += [video(name, 900, video_text=" ".join(words[:count])) for name, count in (("original", 15), ("copy", 16))]
+    found = related_videos(with_score(frame(spark, rows), RUN_DAY)).where("video_id = 'original'")
+    assert "copy" in by_key(found, "related_video_id", "place")
 
 
 def test_every_video_gets_ten_other_titled_videos(spark, data_dir):
@@ -56,11 +76,11 @@ def test_every_video_gets_ten_other_titled_videos(spark, data_dir):
     assert len({(key, related) for key, _, related, *_ in rows if related != key and titles[related]}) == len(rows)
 
 
-def test_related_videos_are_well_ranked_and_share_a_category_that_the_model_never_saw(spark, sample_dir):
+def test_related_videos_are_well_ranked_and_share_a_category_that_the_model_never_saw(spark, sample_dir, sample_matches):
     videos = with_score(load_table(spark, sample_dir, "videos"), RUN_DAY)
     category = by_key(videos.where("video_category_id != ''"), "video_id", "video_category_id")
     by_chance = sum((size / len(category)) ** 2 for size in Counter(category.values()).values())
-    rows = signals.related_videos(spark, sample_dir).collect()
+    rows = sample_matches
     pairs = [(category.get(row.video_id), category.get(row.related_video_id)) for row in rows]
     assert mean(a == b for a, b in pairs if a and b) > 4 * by_chance
     assert mean(row.score < 10 for row in rows) < videos.where("score < 10").count() / videos.count() / 2
