@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.categories import (
+    FEATURES,
     category_accuracy,
     is_training_video,
     predict_categories,
@@ -20,14 +21,14 @@ from reelrank.sources.versions import VersionedFolder
 log = logging.getLogger(__name__)
 
 
-def learn_categories(videos: DataFrame, path: str, published_before: date) -> float | None:
+def learn_categories(videos: DataFrame, path: str, published_before: date, features: int = FEATURES) -> float | None:
     """Train on the older videos, save the ``model`` and write ``predictions`` for all other videos.
 
     Returns and logs the accuracy on those of them that have a category, which the model never saw.
     """
     spark = videos.sparkSession
     training = is_training_video(published_before)
-    model = train_category_model(videos.where(training))
+    model = train_category_model(videos.where(training), features)
     if model is not None:
         folder = VersionedFolder(spark, f"{path}/model")
         segment = folder.new_segment()

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import day_start
 from reelrank.functions.text import video_terms
 
-_MAX_FEATURES = 1 << 16
-# One weight per category and feature; with very many categories there are fewer features.
-_MAX_WEIGHTS = 1 << 22
-_MAX_CATEGORIES = 1 << 16
+FEATURES = 1 << 16
+# The model has one weight per category and feature, and every executor holds all of it.
+_MAX_WEIGHTS = 1 << 25
 
 
 def has_category() -> Column:
@@ -32,17 +31,16 @@ def is_training_video(published_before: date) -> Column:
     return has_category() & (F.col("ts_video_published") < day_start(published_before)).eqNullSafe(True)
 
 
-def train_category_model(training: DataFrame) -> PipelineModel | None:
-    """Fit a model on videos that have a category, or return ``None`` if there are none."""
+def train_category_model(training: DataFrame, features: int = FEATURES) -> PipelineModel | None:
+    """Fit a model with so many hashed ``features`` on videos that have a category; ``None`` if there are none."""
     # Commonest first: that category wins ties, as for a video without any known word.
     by_size = training.groupBy("video_category_id").count().orderBy(F.desc("count"), "video_category_id")
-    categories = [row[0] for row in by_size.take(_MAX_CATEGORIES + 1)]
+    categories = [row[0] for row in by_size.take(_MAX_WEIGHTS // features + 1)]
     if not categories:
         return None
-    if len(categories) > _MAX_CATEGORIES:
-        raise ValueError(f"video_category_id has over {_MAX_CATEGORIES} values; that is no set of categories")
+    if len(categories) * features > _MAX_WEIGHTS:
+        raise ValueError(f"{len(categories)} categories or more need fewer features than {features}")
 
-    features = min(_MAX_FEATURES, _MAX_WEIGHTS // len(categories))
     hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=features, binary=True)
     numbering = StringIndexerModel.from_labels(categories, inputCol="video_category_id", outputCol="label")
     examples = training.select("video_category_id", video_terms().alias("_terms"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,12 +13,9 @@ from reelrank.operators.regression import has_all_counters
 from reelrank.sources.schemas import RANKED_COUNTERS
 from reelrank.sources.scratch import checkpointed
 
-log = logging.getLogger(__name__)
-
 Point = Sequence[float]
 
 _AXES = ("views", "likes", "dislikes")
-_MAX_ITERATIONS = 100
 
 
 def engagement_clusters(videos: DataFrame, segments: int = 8, tolerance: float = 0.02) -> DataFrame:
@@ -57,17 +53,17 @@ def _settle(
     """The centres whose nearest points form the final segments, and the means of those points."""
     groups = _summarize(points, _nearest(centres))
     allowed_moves = tolerance * sum(group.size for group in groups)
-    for iteration in range(_MAX_ITERATIONS + 1):
+    visited = []
+    # Every iteration lowers the sum of squared distances, so only rounding could lead back to earlier centres.
+    while centres not in visited:
+        visited.append(centres)
         centres, means = [centres[group.label] for group in groups], [group.mean for group in groups]
-        if iteration == _MAX_ITERATIONS:
-            log.warning("the segments had not settled after %d iterations", iteration)
-            break
         spares = _spare_centres(points, centres, segments - len(centres))
         groups = _summarize(points, _nearest(means + spares), _nearest(centres))
         if not spares and sum(group.moved for group in groups) <= allowed_moves:
-            break
+            return centres, means
         centres = means + spares
-    return centres, means
+    raise ArithmeticError(f"the segments go round in a circle without settling to within {tolerance}")
 
 
 def _squared_distances(centres: list[Point]) -> Column:
