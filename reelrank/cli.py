@@ -8,15 +8,16 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import Any, get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.functions.dates import today
-from reelrank.jobs import catalogue, categories, export, history, records, search_index, upkeep
+from reelrank.jobs import catalogue, categories, export, history, nightly, records, search_index, upkeep
 from reelrank.operators import audit, profiling, search, selection
+from reelrank.operators.categories import FEATURES
 from reelrank.operators.records import indexer_view, video_records
 from reelrank.plans.registry import QUERIES
 from reelrank.session import build_session
@@ -24,7 +25,6 @@ from reelrank.sources import delivery
 from reelrank.sources.run_log import read_run_log
 from reelrank.sources.scan import open_source
 from reelrank.sources.schemas import VIDEO_STATS, VIDEO_UPDATES, VIDEOS, conform
-from reelrank.sources.scratch import scratch_folder
 from reelrank.sources.shards import read_shards
 from reelrank.sources.tables import read_table
 from reelrank.sources.versions import NotCommittedError, SaveMode, VersionedFolder
@@ -41,6 +41,11 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--source": {"help": "path or name of the input table; a connector may need only options"},
@@ -54,6 +59,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--index": {"help": "folder of a search index"},
     "--data": {"help": "folder of <table>.parquet files"},
     "--output": {"help": "folder to write to"},
+    "--table": {"help": "folder for the merged video table"},
     "--rejects": {"help": "folder for the table of rows that are set aside"},
     "--journal": {"help": "folder for the table that ties records to their messages"},
     "--checkpoint": {"help": "shared folder for the stream's progress"},
@@ -62,6 +68,10 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--first-day": {**_DAY, "help": "first run day"},
     "--last-day": {**_DAY, "help": "last run day"},
     "--published-before": {**_DAY, "help": "train on videos published before this day"},
+    "--at": {"type": _moment, "help": "ISO 8601 time, in UTC unless it names a zone"},
+    "--features": {"type": int, "default": FEATURES, "help": "number of hashed terms in the model"},
+    "--typed": {"help": "what has been typed into the search box"},
+    "--reload-videos": {"action": "store_true", "help": "read the video table again, to take in new videos"},
     "--seed": {"type": int, "default": 0, "help": "seed of the scatter over the end shards"},
     "--run-id": {"help": "name under which the run can be resumed and is never applied twice"},
     "--instalments": {"type": int, "default": 1, "help": "number of separately resumable parts"},
@@ -129,38 +139,47 @@ def _export_safe(spark: SparkSession, args: Namespace) -> None:
     export.export_with_quarantine(videos, args.output, args.rejects, args.run_day, args.seed, args.mode)
 
 
-@_command("update-export", "--updates --export --run-day", f"{_SOURCE} --seed")
+@_command("update-export", "--updates --export", f"{_SOURCE} --run-day")
 def _update_export(spark: SparkSession, args: Namespace) -> None:
-    """Apply the change feed to an export."""
+    """Apply the change feed to an export, with the settings that it was made with."""
     feed = open_source(spark, path=args.updates)
-    replaced = upkeep.update_export(_source(spark, args), feed, args.export, args.run_day, args.seed)
+    replaced = upkeep.update_export(_source(spark, args), feed, args.export, args.run_day)
     print(f"replaced {replaced} files")
 
 
-@_command("compact-export", "folder")
+@_command("compact-export", "folder", "--journal")
 def _compact_export(spark: SparkSession, args: Namespace) -> None:
     """Shrink an export that grew by appending to the newest record of each video."""
-    upkeep.compact_export(spark, args.folder)
+    upkeep.compact_export(spark, args.folder, args.journal)
 
 
-@_command("verify-export", "--export --run-day", f"{_SOURCE} --seed")
+@_command("verify-export", "--export", f"{_SOURCE} --run-day")
 def _verify_export(spark: SparkSession, args: Namespace) -> None:
     """Fail unless an export holds exactly the records of the source."""
-    expected = video_records(conform(_source(spark, args)), args.run_day, args.seed)
+    folder = VersionedFolder.committed(spark, args.export)
+    videos = export.selected_videos(_source(spark, args), selection.Selection.stored_in(folder.settings))
+    expected = video_records(videos, *upkeep.ranking_of(folder, args.run_day))
     compared = audit.compare_shards(expected, read_shards(spark, args.export))
     if damaged := sorted(row.bucket for row in compared.where("NOT intact").collect()):
         raise ValueError(f"these shards differ from the source: {damaged}")
     print("all shards are intact")
 
 
-@_command("publish", "--output", f"--export {_SOURCE} --run-day --seed --prefix")
+@_command("publish", "--output", f"--export {_SOURCE} --run-day --seed --prefix --mode --run-id")
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Write one flat file per shard, from a finished export or straight from the source."""
-    shards = args.export
-    if shards is None:
-        shards = scratch_folder(spark, "export")
-        export.export_data(_source(spark, args), shards, args.run_day, args.seed)
-    return delivery.publish_shards(spark, shards, args.output, args.prefix).orderBy("bucket")
+    """Write, extend or replace one flat file per shard, from a finished export or straight from the source."""
+    how = args.prefix, args.mode, args.run_id
+    if args.export:
+        return delivery.publish_shards(spark, args.export, args.output, *how)
+    return nightly.publish_videos(_source(spark, args), args.output, args.run_day, args.seed, *how)
+
+
+@_command("nightly", "--table --output", f"{_SOURCE} --updates --readings --run-day --seed --mode")
+def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the feeds into the video table and deliver it as flat files."""
+    feeds = (open_source(spark, path=path) if path else None for path in (args.updates, args.readings))
+    how = args.run_day or today(), args.seed, args.mode
+    return nightly.deliver_night(_source(spark, args), *feeds, args.table, args.output, *how)
 
 
 @_command("read-published", "folder", "--prefix")
@@ -266,6 +285,30 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     history.backfill_scores(_source(spark, args), polled, args.output, args.first_day, args.last_day)
 
 
+@_command("history", "--updates --output", _SOURCE)
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Write every version of each video with the time span in which it held."""
+    history.write_history(_source(spark, args), open_source(spark, path=args.updates), args.output)
+
+
+@_command("as-of", "folder --at")
+def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the video table from a history as it stood at a moment."""
+    return history.read_catalogue_at(spark, args.folder, args.at)
+
+
+@_command("completions", "--output", f"{_SOURCE} --run-day")
+def _completions(spark: SparkSession, args: Namespace) -> None:
+    """Build the type-ahead table of the search box."""
+    search_index.build_completions(_source(spark, args), args.output, args.run_day)
+
+
+@_command("complete", "folder --typed")
+def _complete(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up what has been typed in a type-ahead table."""
+    return search_index.complete(spark, args.folder, args.typed)
+
+
 @_command("index", "--output", f"{_SOURCE} --run-day --seed")
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Build the inverted index."""
@@ -277,14 +320,14 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run saved searches against an index."""
     postings, searches = search_index.read_postings(spark, args.index), open_source(spark, path=args.searches)
     if args.order == "rank":
-        return search.search_by_rank(postings, searches)
-    return search.search_by_relevance(postings, searches, search_index.indexed_videos(spark, args.index))
+        return search.search_index_by_rank(postings, searches)
+    return search.search_index_by_relevance(postings, searches, *search_index.index_size(spark, args.index))
 
 
-@_command("learn-categories", "--output --published-before", _SOURCE)
+@_command("learn-categories", "--output --published-before", f"{_SOURCE} --features")
 def _learn_categories(spark: SparkSession, args: Namespace) -> None:
     """Train and save the category model, and predict the videos that it did not see."""
-    accuracy = categories.learn_categories(_source(spark, args), args.output, args.published_before)
+    accuracy = categories.learn_categories(_source(spark, args), args.output, args.published_before, args.features)
     print(f"accuracy on held-out videos: {accuracy}")
 
 
@@ -311,11 +354,12 @@ def _stream_counts(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return _once_written(read_table, spark, args.output)
 
 
-@_command("stream-scores", "--readings --output --checkpoint --run-day", f"{_SOURCE} {_STREAM}")
+@_command("stream-scores", "--readings --output --checkpoint --run-day", f"{_SOURCE} {_STREAM} --reload-videos")
 def _stream_scores(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Keep each polled video's current and peak score."""
     videos, feed = _source(spark, args), read_feed(spark, args.readings, VIDEO_STATS, args.batch_bytes)
-    readings.track_scores(videos, feed, args.output, args.checkpoint, args.run_day, args.every).awaitTermination()
+    folders = args.output, args.checkpoint
+    readings.track_scores(videos, feed, *folders, args.run_day, args.every, args.reload_videos).awaitTermination()
     return _once_written(read_table, spark, args.output)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.dates import today
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
-from reelrank.operators.selection import EXPORTED, family_safe, with_export_status
+from reelrank.operators.selection import EXPORTED, SAFETY_COLUMNS, Selection, export_status
 from reelrank.sources import run_log
 from reelrank.sources.run_log import RunLog
 from reelrank.sources.schemas import EXPORT_COLUMNS, conform
@@ -22,8 +22,6 @@ from reelrank.sources.versions import SaveMode, VersionedFolder, WriteId
 
 log = logging.getLogger(__name__)
 
-_SAFETY_COLUMNS = ("safe_restricted", "safe_alcohol", "safe_blocked")
-
 
 def export_data(
     videos: DataFrame,
@@ -32,6 +30,7 @@ def export_data(
     seed: int = 0,
     mode: SaveMode = "errorifexists",
     *,
+    selection: Selection = Selection(),
     run_id: str | None = None,
     instalments: int = 1,
     stop_after: int | None = None,
@@ -39,7 +38,8 @@ def export_data(
     """Write exactly one record per video to the shard of its rank. Returns whether the run is finished.
 
     The source is checked before anything is written, and readers see none of the run until all of it
-    is there. An existing export is extended or replaced only if ``mode`` says so.
+    is there. An existing export is extended or replaced only if ``mode`` says so. It remembers its
+    run day, seed and ``selection``, and refuses to be extended with another selection.
 
     A run with a ``run_id`` can be started again with the same arguments: once finished it does
     nothing, and otherwise it keeps the ``instalments`` that it had completed. Each instalment scans
@@ -48,7 +48,7 @@ def export_data(
     """
     source_schema = videos.schema
     log.info("exporting a table with the schema\n%s", source_schema.treeString())
-    videos = conform(videos)
+    videos = selected_videos(videos, selection)
     if instalments < 1:
         raise ValueError(f"instalments must be at least 1, got {instalments}")
     if stop_after is not None and not run_id:
@@ -59,8 +59,12 @@ def export_data(
     if folder.has_written(write_id):
         return True
     parts = list(folder.parts_kept_by(mode))
+    if mode == "append" and folder.version and (stored := Selection.stored_in(folder.settings)) != selection:
+        raise ValueError(f"{path} was exported with {stored}, not with {selection}")
+    made_with = {"run_day": str(as_of), "seed": seed, **selection._asdict()}
+    folder.settings = folder.settings | made_with if mode == "append" else made_with
 
-    settings = {"run_day": str(as_of), "seed": seed, "instalments": instalments, "after": folder.version}
+    settings = made_with | {"instalments": instalments, "after": folder.version}
     entries = RunLog(folder.root, run_id or f"{as_of}-{uuid.uuid4().hex[:8]}")
     earlier = entries.entries(run_log.PROGRESSED)
     done = {entry["instalment"]: entry["parts"] for entry in earlier if entry["settings"] == settings}
@@ -80,12 +84,18 @@ def export_data(
         raise
     entries.note(run_log.FINISHED)
     if mode == "replace":
-        folder.remove_own_dropped()
+        folder.clear_dropped()
         if retired := folder.retired():
-            log.warning("replaced, no longer read and safe to delete: %s", ", ".join(retired))
+            log.warning("no longer read, but still stored: %s", ", ".join(retired))
     return True
 
 
+def selected_videos(videos: DataFrame, selection: Selection) -> DataFrame:
+    """The export's columns of the videos that it may hold, after a check of the schema."""
+    needed = EXPORT_COLUMNS if selection.region is None else EXPORT_COLUMNS + SAFETY_COLUMNS
+    return conform(videos, needed).where(selection.admits()).select(*EXPORT_COLUMNS)
+
+
 def _instalment(videos: DataFrame, number: int, instalments: int) -> DataFrame:
     """Videos are dealt by id and not by rank, so none is lost or doubled if it changes between attempts."""
     return videos if instalments == 1 else videos.where(F.pmod(F.xxhash64("video_id"), instalments) == number)
@@ -100,8 +110,7 @@ def export_for_region(
     mode: SaveMode = "errorifexists",
 ) -> None:
     """Export only the videos that are family-safe and not blocked in ``region``."""
-    checked = conform(videos, EXPORT_COLUMNS + _SAFETY_COLUMNS)
-    export_data(family_safe(checked, region), path, as_of, seed, mode)
+    export_data(videos, path, as_of, seed, mode, selection=Selection(region))
 
 
 def export_with_quarantine(
@@ -113,7 +122,6 @@ def export_with_quarantine(
     mode: SaveMode = "errorifexists",
 ) -> None:
     """Export the videos whose records split and route safely; table the others with their ``status``."""
-    conform(videos)
-    judged = with_export_status(videos)
-    export_data(judged.where(F.col("status") == EXPORTED), path, as_of, seed, mode)
+    export_data(videos, path, as_of, seed, mode, selection=Selection(safe_records=True))
+    judged = videos.withColumn("status", export_status())
     write_table(judged.where(F.col("status") != EXPORTED).hint("rebalance"), quarantine_path, mode)

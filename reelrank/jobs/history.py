@@ -1,13 +1,17 @@
-"""The table of past scores, one partition per run day."""
+"""The past of the catalogue: its scores by run day, and all versions of its videos."""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators.readings import past_scores
-from reelrank.sources.tables import replace_partitions
+from reelrank.operators.versions import video_versions, videos_as_of
+from reelrank.sources.schemas import VIDEO_COLUMNS, conform
+from reelrank.sources.scratch import scratch_scope
+from reelrank.sources.tables import read_table, replace_partitions, write_table
+from reelrank.sources.versions import VersionedFolder
 
 
 def backfill_scores(videos: DataFrame, readings: DataFrame, path: str, first_day: date, last_day: date) -> None:
@@ -16,3 +20,15 @@ def backfill_scores(videos: DataFrame, readings: DataFrame, path: str, first_day
         raise ValueError(f"the last day, {last_day}, lies before the first, {first_day}")
     days = [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]
     replace_partitions(past_scores(videos, readings, first_day, last_day), path, "run_day", days)
+    VersionedFolder(videos.sparkSession, path).clear_dropped()
+
+
+def write_history(videos: DataFrame, updates: DataFrame, path: str) -> None:
+    """Write every version of every video, in place of any earlier history."""
+    with scratch_scope(videos.sparkSession):
+        write_table(video_versions(conform(videos, VIDEO_COLUMNS), updates), path, "replace")
+
+
+def read_catalogue_at(spark: SparkSession, path: str, moment: datetime) -> DataFrame:
+    """The video table as it stood at a moment, from a written history."""
+    return videos_as_of(read_table(spark, path), moment)

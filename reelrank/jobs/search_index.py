@@ -1,4 +1,7 @@
-"""The stored inverted index: ``postings`` by rank shard, the term ``dictionary`` and a ``summary``."""
+"""The stored inverted index: ``postings`` by rank shard, the term ``dictionary`` and a ``summary``.
+
+The type-ahead table of the search box is stored on its own.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +9,12 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelrank.functions.dates import today
 from reelrank.operators.profiling import count_all
-from reelrank.operators.ranking import rank_videos
-from reelrank.operators.search import build_postings, term_dictionary
+from reelrank.operators.ranking import rank_videos, with_score
+from reelrank.operators.search import build_postings, tag_completions, term_dictionary, total_length
 from reelrank.sources.schemas import conform
 from reelrank.sources.shards import by_shard
 from reelrank.sources.tables import read_table, write_table
@@ -25,7 +30,8 @@ def build_index(videos: DataFrame, path: str, as_of: date | None = None, seed: i
     by_term = postings.sortWithinPartitions("bucket", "term")
     write_table(by_term, f"{path}/postings", "replace", partition_by="bucket", arranged=True)
     write_table(term_dictionary(read_postings(videos.sparkSession, path)), f"{path}/dictionary", "replace")
-    write_table(count_all(videos), f"{path}/summary", "replace")
+    all_terms = F.lit(total_length(read_dictionary(videos.sparkSession, path))).cast("bigint")
+    write_table(count_all(videos).withColumn("all_terms", all_terms), f"{path}/summary", "replace")
 
 
 def read_postings(spark: SparkSession, path: str, buckets: Iterable[int] | None = None) -> DataFrame:
@@ -37,6 +43,16 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, f"{path}/dictionary")
 
 
-def indexed_videos(spark: SparkSession, path: str) -> int:
-    """How many videos were indexed, those without any term included."""
-    return read_table(spark, f"{path}/summary").first().total_rows
+def index_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """How many videos were indexed, those without any term included, and how many term occurrences."""
+    return tuple(read_table(spark, f"{path}/summary").first())
+
+
+def build_completions(videos: DataFrame, path: str, as_of: date | None = None) -> None:
+    """Write the type-ahead table in the order of what is typed, so that a lookup reads one small part of it."""
+    write_table(tag_completions(with_score(conform(videos), as_of or today())).orderBy("typed", "place"), path, "replace")
+
+
+def complete(spark: SparkSession, path: str, typed: str) -> DataFrame:
+    """The tags that complete what has been typed, in any case, best first."""
+    return read_table(spark, path).where(F.col("typed") == F.lower(F.lit(typed))).orderBy("place")

@@ -7,37 +7,65 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators.joins import fits_broadcast
+from reelrank.operators.joins import fits_broadcast, lookup_join
 from reelrank.operators.merging import effective_changes, is_deletion
 from reelrank.operators.ordering import latest_per_key
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
+from reelrank.operators.selection import Selection
 from reelrank.sources.scratch import scratch_scope, staged
 from reelrank.sources.shards import by_shard, files_without, load_files, write_segment
+from reelrank.sources.tables import read_table
 from reelrank.sources.versions import FILE, VersionedFolder, version_of_file
 
 
-def compact_export(spark: SparkSession, path: str) -> None:
+def compact_export(spark: SparkSession, path: str, journal_path: str | None = None) -> None:
     """Shrink an export that grew by appending to one record per video, from the latest write that has it.
 
-    Records carry no time, so among those of one write the choice is arbitrary, though repeatable.
+    Records carry no time, so among those of one write the choice is arbitrary, though repeatable. A stream
+    folds its writes together; for such an export give its journal, and the greatest message wins.
     """
     folder = VersionedFolder.committed(spark, path)
+    if folder.settings.get("folded") and not journal_path:
+        raise ValueError(f"a stream has folded the files of {path}; its journal must tell which records are newest")
     records = load_files(folder, folder.parts).withColumn("version", version_of_file()).drop(FILE)
-    newest = latest_per_key(records, ["video_id"], ["version", F.xxhash64("record")])
-    folder.commit(write_segment(folder, by_shard(newest)))
-    folder.remove_own_dropped()
+    order = ["version", F.xxhash64("record")]
+    with scratch_scope(spark):
+        if journal_path:
+            digest = F.md5("record").alias("digest")
+            messages = staged(read_table(spark, journal_path).groupBy(digest).agg(F.max("update_id").alias("message")))
+            records = lookup_join(records.select("*", digest), messages, "digest", "version", "left")
+            order.insert(0, "message")
+        folder.commit(write_segment(folder, by_shard(latest_per_key(records, ["video_id"], order))))
+    folder.clear_dropped()
 
 
-def update_export(videos: DataFrame, updates: DataFrame, path: str, as_of: date, seed: int = 0) -> int:
+def ranking_of(folder: VersionedFolder, as_of: date | None = None, seed: int | None = None) -> tuple[date, int]:
+    """The run day and the seed that an export was ranked with. Fails if other ones are asked for."""
+    asked = {"run_day": as_of and str(as_of), "seed": seed}
+    used = {name: folder.settings.get(name, value) for name, value in asked.items()}
+    for name, value in asked.items():
+        if value not in (None, used[name]):
+            raise ValueError(f"{folder.root.uri} has the {name} {used[name]}; export it again to change that to {value}")
+    if used["run_day"] is None:
+        raise ValueError(f"{folder.root.uri} does not know its run day; give one")
+    return date.fromisoformat(used["run_day"]), used["seed"] or 0
+
+
+def update_export(
+    videos: DataFrame, updates: DataFrame, path: str, as_of: date | None = None, seed: int | None = None
+) -> int:
     """Bring the export of ``videos`` up to date with a change feed. Returns the number of files replaced.
 
-    Only changed videos are ranked and rendered. A file is replaced only if it holds an outdated
-    record, and its other records are copied as text. Applying the same feed again writes nothing.
+    Only changed videos are ranked and rendered, with the export's own run day and seed. One that its
+    selection does not admit is taken out. A file is replaced only if it holds an outdated record, and its
+    other records are copied as text. Applying the same feed again writes nothing.
     """
     folder = VersionedFolder.committed(videos.sparkSession, path)
-    rendered = render_records(rank_videos(effective_changes(videos, updates), as_of, seed), "is_deleted")
-    wanted = rendered.select("video_id", "bucket", F.when(~is_deletion(), F.col("record")).alias("record"))
+    belongs = ~is_deletion() & Selection.stored_in(folder.settings).admits()
+    changes = effective_changes(videos, updates).withColumn("belongs", belongs)
+    rendered = render_records(rank_videos(changes, *ranking_of(folder, as_of, seed)), "belongs")
+    wanted = rendered.select("video_id", "bucket", F.when(F.col("belongs"), F.col("record")).alias("record"))
     with scratch_scope(folder.spark):
         outdated = staged(_outdated(load_files(folder, folder.parts), staged(wanted)))
         holders = [row[0] for row in outdated.select(F.explode_outer("held_in")).distinct().collect()]
@@ -45,7 +73,7 @@ def update_export(videos: DataFrame, updates: DataFrame, path: str, as_of: date,
         if holders:
             written = write_segment(folder, _brought_up_to_date(load_files(folder, files).drop(FILE), outdated))
             folder.commit(files_without(folder, files) + written)
-            folder.remove_own_dropped()
+            folder.clear_dropped()
     return len(files)
 
 

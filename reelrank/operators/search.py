@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions.evaluation import computed_once
 from reelrank.functions.ranking import has_period_tag
-from reelrank.functions.text import terms, video_terms
-from reelrank.operators.joins import lookup_join
+from reelrank.functions.text import list_entries, terms, video_terms
+from reelrank.operators.joins import fits_broadcast, listed_keys, lookup_join
 from reelrank.operators.ordering import best_video_id, top_per_group
 from reelrank.sources.scratch import checkpointed
 
@@ -51,59 +52,131 @@ def term_dictionary(postings: DataFrame) -> DataFrame:
     )
 
 
+def total_length(postings: DataFrame) -> int:
+    """The number of term occurrences in all videos."""
+    return postings.agg(F.zeroifnull(F.sum("occurrences"))).first()[0]
+
+
 def _search_terms(searches: DataFrame) -> DataFrame:
-    """One row per search and distinct term, with the search's filter and its number of terms."""
+    """One row per search and distinct ``term``, with the search's ``filter`` and all the terms it has ``wanted``."""
     split = searches.select(
-        "search_id", F.lower("period_tag").alias("filter"), F.array_distinct(terms("query_text")).alias("terms")
+        "search_id", F.lower("period_tag").alias("filter"), F.array_distinct(terms("query_text")).alias("wanted")
     )
-    return split.select("search_id", "filter", F.array_size("terms").alias("wanted"), F.explode("terms").alias("term"))
+    return split.select("*", F.explode("wanted").alias("term"))
 
 
 def _passes_filter() -> Column:
     return F.isnull("filter") | has_period_tag("period_tags", F.col("filter"))
 
 
-def search_by_rank(postings: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
-    """For each search, the ``k`` best-ranked videos with all of its terms, and the total ``matches``."""
-    hits = lookup_join(postings, _search_terms(searches), "term", "video_id").where(_passes_filter())
-    found = hits.groupBy("search_id", "video_id", "absolute_rank", "wanted").count()
-    matches = checkpointed(found.where(F.col("count") == F.col("wanted")).drop("count", "wanted"))
+def _searched_postings(postings: DataFrame, search_terms: DataFrame) -> DataFrame:
+    """If the searched terms are few, they reach the scan of a stored index, which is sorted by term."""
+    searched = listed_keys(search_terms, "term")
+    return postings if searched is None else postings.where(F.col("term").isin(searched))
+
+
+def _searched_in_rows(ranked: DataFrame, search_terms: DataFrame) -> DataFrame | None:
+    """Each video with its ``length`` and the searched terms that it ``holds``; None if the searches are too many."""
+    if (searched := listed_keys(search_terms, "term")) is None or not fits_broadcast(search_terms):
+        return None
+    split = ranked.select("video_id", "absolute_rank", "period_tags", computed_once(video_terms()).alias("terms"))
+    holds = F.filter("terms", lambda term: term.isin(searched))
+    return split.select("*", F.array_size("terms").alias("length"), computed_once(holds).alias("holds")).drop("terms")
+
+
+def _best_by_rank(matches: DataFrame, k: int) -> DataFrame:
+    matches = checkpointed(matches.select("search_id", "video_id", "absolute_rank"))
     best = top_per_group(matches, ["search_id"], [F.desc("absolute_rank"), "video_id"], k)
     totals = matches.groupBy("search_id").agg(F.count("*").alias("matches"))
     return best.join(totals, "search_id").select("search_id", "place", "video_id", "absolute_rank", "matches")
 
 
-def search_by_relevance(postings: DataFrame, searches: DataFrame, video_count: int, k: int = 10) -> DataFrame:
-    """For each search, the ``k`` videos of highest BM25 ``relevance`` among those with any of its terms.
+def search_videos_by_rank(ranked: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
+    """For each search, the ``k`` best-ranked videos with all of its terms, and the total ``matches``.
 
-    ``video_count`` includes videos without terms. The postings are read once: that pass keeps those
-    of searched terms, and each video's first posting for the mean text length.
+    Searches that are measured to be few are broadcast and matched within each video's row, so that only
+    partial best-of lists and counts are shuffled. Any number of them can go through postings instead.
     """
     search_terms = _search_terms(searches)
-    searched = search_terms.select("term", F.lit(True).alias("searched")).distinct()
-    flagged = lookup_join(postings, searched, "term", "video_id", "left")
-    first = F.col("ordinal") == 0
-    kept = checkpointed(
-        flagged.where(F.col("searched") | first).select(
-            "term", "video_id", "period_tags", "occurrences", "length", "searched", first.alias("first")
-        )
-    )
-    total_length = kept.where("first").agg(F.sum("length")).first()[0]
-    mean_length = total_length / video_count if total_length else 1.0
-
-    hits = kept.where("searched")
-    holders, repeats = F.col("count"), F.col("occurrences")
-    rarity = F.log(1 + (video_count - holders + 0.5) / (holders + 0.5))
-    rarities = hits.groupBy("term").count().select("term", rarity.alias("rarity"))
-    weighted = checkpointed(search_terms.join(rarities, "term"))
-    saturation = (_K1 + 1) * repeats / (repeats + _K1 * (1 - _B + _B * F.col("length") / mean_length))
-    candidates = (
-        lookup_join(hits, weighted, "term", "video_id")
-        .where(_passes_filter())
-        .groupBy("search_id", "video_id")
-        .agg(F.sum(F.col("rarity") * saturation).alias("relevance"))
-    )
+    if (videos := _searched_in_rows(ranked, search_terms)) is None:
+        return search_index_by_rank(build_postings(ranked), searches, k)
+    by_first_term = F.broadcast(search_terms.where(F.col("term") == F.get("wanted", 0)))
+    met = videos.withColumn("term", F.explode(F.array_distinct("holds"))).join(by_first_term, "term")
+    return _best_by_rank(met.where((F.array_size(F.array_except("wanted", "holds")) == 0) & _passes_filter()), k)
+
+
+def search_index_by_rank(postings: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
+    """As :func:`search_videos_by_rank`, from postings."""
+    search_terms = _search_terms(searches).withColumn("wanted", F.array_size("wanted"))
+    hits = lookup_join(_searched_postings(postings, search_terms), search_terms, "term", "video_id")
+    found = hits.where(_passes_filter()).groupBy("search_id", "video_id", "absolute_rank", "wanted").count()
+    return _best_by_rank(found.where(F.col("count") == F.col("wanted")), k)
+
+
+def _rarities(hits: DataFrame, video_count: int) -> DataFrame:
+    holders = F.count("*")
+    return hits.groupBy("term").agg(F.log(1 + (video_count - holders + 0.5) / (holders + 0.5)).alias("rarity"))
+
+
+def _saturation(repeats: Column, video_count: int, all_terms: int) -> Column:
+    mean_length = all_terms / video_count if all_terms else 1.0
+    return (_K1 + 1) * repeats / (repeats + _K1 * (1 - _B + _B * F.col("length") / mean_length))
+
+
+def _best_by_relevance(candidates: DataFrame, k: int) -> DataFrame:
     # Rounding keeps the order of equal sums independent of the order of addition.
-    rounded = candidates.withColumn("millionths", F.floor(F.col("relevance") * 1e6 + 0.5))
+    millionths = F.floor(F.col("relevance") * 1e6 + 0.5).alias("millionths")
+    rounded = candidates.select("search_id", "video_id", "relevance", millionths)
     best = top_per_group(rounded, ["search_id"], [F.desc("millionths"), "video_id"], k)
     return best.select("search_id", "place", "video_id", "relevance")
+
+
+def search_videos_by_relevance(ranked: DataFrame, searches: DataFrame, k: int = 10) -> DataFrame:
+    """For each search, the ``k`` videos of highest BM25 ``relevance`` among those with any of its terms.
+
+    Few searches are scored within each video's row, as in :func:`search_videos_by_rank`.
+    """
+    search_terms = _search_terms(searches)
+    if (videos := _searched_in_rows(ranked, search_terms)) is None:
+        postings = build_postings(ranked)
+        return search_index_by_relevance(postings, searches, ranked.count(), total_length(postings), k)
+    videos = checkpointed(videos.drop("absolute_rank"))
+    sizes = videos.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    hits = videos.withColumn("term", F.explode(F.array_distinct("holds")))
+
+    rated = search_terms.join(_rarities(hits, sizes[0]), "term").groupBy("search_id", "filter")
+    rated = rated.agg(F.sort_array(F.collect_list(F.struct("term", "rarity"))).alias("wanted"))
+    met = hits.join(F.broadcast(rated.withColumn("term", F.explode("wanted.term"))), "term")
+    # A video meets a search once for each term they share, and is scored at the first.
+    met = met.where((F.col("term") == F.get(F.array_intersect("wanted.term", "holds"), 0)) & _passes_filter())
+    repeats = F.transform("wanted.term", lambda term: F.array_size("holds") - F.array_size(F.array_remove("holds", term)))
+    parts = F.zip_with("wanted.rarity", repeats, lambda rarity, count: rarity * _saturation(count, *sizes))
+    relevance = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+    return _best_by_relevance(met.withColumn("relevance", relevance), k)
+
+
+def search_index_by_relevance(
+    postings: DataFrame, searches: DataFrame, video_count: int, all_terms: int, k: int = 10
+) -> DataFrame:
+    """As :func:`search_videos_by_relevance`, from postings, the number of all videos and their :func:`total_length`."""
+    search_terms = _search_terms(searches).drop("wanted")
+    hits = _searched_postings(postings, search_terms).select("term", "video_id", "period_tags", "occurrences", "length")
+    hits = checkpointed(lookup_join(hits, search_terms.select("term").distinct(), "term", "video_id", "left_semi"))
+    rated = checkpointed(search_terms.join(_rarities(hits, video_count), "term"))
+    relevance = F.sum(F.col("rarity") * _saturation(F.col("occurrences"), video_count, all_terms)).alias("relevance")
+    met = lookup_join(hits, rated, "term", "video_id").where(_passes_filter())
+    return _best_by_relevance(met.groupBy("search_id", "video_id").agg(relevance), k)
+
+
+def tag_completions(scored: DataFrame, k: int = 10) -> DataFrame:
+    """For each ``typed`` beginning of a tag, its ``k`` most used tags by ``place``, and how many ``completions`` it has.
+
+    Tags are counted before they are cut into beginnings, so that work follows the distinct tags only.
+    """
+    uses = scored.select("score", F.explode(list_entries("video_tags")).alias("tag"))
+    tags = checkpointed(uses.groupBy("tag").agg(F.count("*").alias("videos"), F.max("score").alias("best_score")))
+    cut = tags.withColumn("typed", F.explode(F.sequence(F.lit(1), F.length("tag"))))
+    cut = cut.withColumn("typed", F.left("tag", "typed"))
+    best = top_per_group(cut, ["typed"], [F.desc("videos"), F.desc("best_score"), "tag"], k)
+    totals = cut.groupBy("typed").agg(F.count("*").alias("completions"))
+    return best.join(totals.hint("merge"), "typed").select("typed", "place", "tag", "videos", "best_score", "completions")

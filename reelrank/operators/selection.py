@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.records import RAW_FIELDS, TAG_LINE_START
@@ -10,6 +13,7 @@ from reelrank.functions.text import contains_any, lists_region
 
 VIEW_NAME = "video"
 EXPORTED = "exported"
+SAFETY_COLUMNS = ("safe_restricted", "safe_alcohol", "safe_blocked")
 
 # The columns of a preview: id and title, then the descriptive ones in table order.
 _PREVIEW = f"""
@@ -41,17 +45,32 @@ def preview_sql(videos: DataFrame, n: int = 100) -> DataFrame:
     return query_videos(videos, _PREVIEW, n=n)
 
 
-def family_safe(videos: DataFrame, region: str) -> DataFrame:
-    """Leave out videos that are for adults, show alcohol or are blocked in ``region``."""
-    flagged = F.col("safe_restricted").eqNullSafe(True) | F.col("safe_alcohol").eqNullSafe(True)
-    return videos.where(~flagged & ~lists_region("safe_blocked", region))
-
-
-def with_export_status(videos: DataFrame) -> DataFrame:
-    """Add ``status``: ``exported``, or why the indexer could not split or route the video's record."""
-    status = (
+def export_status() -> Column:
+    """``exported``, or why the indexer could not split or route the video's record."""
+    return (
         F.when(contains_any(RAW_FIELDS, "\n", "\r"), "line_break")
         .when(contains_any(RAW_FIELDS, TAG_LINE_START), "routing_text")
         .otherwise(EXPORTED)
     )
-    return videos.withColumn("status", status)
+
+
+class Selection(NamedTuple):
+    """Which videos an export may hold. The export stores it, and every later job that adds videos keeps to it.
+
+    A ``region`` leaves out videos that are for adults, show alcohol or are blocked there. ``safe_records``
+    leaves out those whose record the indexer could not split or route.
+    """
+
+    region: str | None = None
+    safe_records: bool = False
+
+    @classmethod
+    def stored_in(cls, settings: Mapping[str, Any]) -> Selection:
+        return cls(**{name: settings[name] for name in cls._fields if name in settings})
+
+    def admits(self) -> Column:
+        admitted = export_status() == EXPORTED if self.safe_records else F.lit(True)
+        if self.region is None:
+            return admitted
+        flagged = F.col("safe_restricted").eqNullSafe(True) | F.col("safe_alcohol").eqNullSafe(True)
+        return admitted & ~flagged & ~lists_region("safe_blocked", self.region)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.records import NUMBER_FIELDS
 from reelrank.jobs import catalogue as jobs
+from reelrank.jobs.history import write_history
 from reelrank.operators import profiling, selection
 from reelrank.operators.dump import LOADED
 from reelrank.operators.ranking import with_score
@@ -86,6 +87,15 @@ def merge_latest_stats(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     return after.join(before, "video_id").select("video_id", *COUNTERS, "ts_stats_update", "old_score", "score")
 
 
+def video_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each video and list them with the time spans in which they held."""
+    folder = scratch_folder(spark, "history")
+    write_history(inputs.videos(spark, data_dir), inputs.updates(spark, data_dir), folder)
+    return read_table(spark, folder).select(
+        "video_id", "version", "update_id", "valid_from", "valid_to", "etag", "video_title", "stats_views"
+    )
+
+
 def load_video_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the untyped dump and tell what became of every line."""
     folder = scratch_folder(spark, "dump")

@@ -127,3 +127,18 @@ SNAPSHOT_VIDEOS = """
         CAST(sum(strlen(concat(video_title, video_text, video_tags))) AS BIGINT) AS text_bytes
     FROM videos GROUP BY publish_month
 """
+
+VIDEO_HISTORY = """
+    WITH states AS (
+        SELECT * FROM (
+            SELECT * FROM videos
+            UNION ALL BY NAME SELECT * FROM video_updates WHERE video_id IS NOT NULL AND ts_data_update IS NOT NULL
+        ) QUALIFY row_number() OVER (PARTITION BY video_id, ts_data_update ORDER BY update_id DESC NULLS LAST) = 1
+    ), spans AS (
+        SELECT *, lead(ts_data_update) OVER (PARTITION BY video_id ORDER BY ts_data_update NULLS FIRST) AS valid_to
+        FROM states
+    )
+    SELECT video_id, row_number() OVER (PARTITION BY video_id ORDER BY ts_data_update NULLS FIRST) AS version,
+        update_id, ts_data_update AS valid_from, valid_to, etag, video_title, stats_views
+    FROM spans WHERE is_deleted IS NOT TRUE
+"""

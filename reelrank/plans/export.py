@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import rank_tier
 from reelrank.functions.records import rank_tags, record_body, record_bytes
 from reelrank.jobs import export as jobs
+from reelrank.jobs.nightly import deliver_night, publish_videos
 from reelrank.jobs.upkeep import compact_export, update_export
 from reelrank.operators.audit import compare_shards
 from reelrank.operators.distribution import shard_contents, tier_contents
@@ -121,13 +122,36 @@ def export_with_quarantine(spark: SparkSession, data_dir: str, run_day: date = R
     return exported.unionByName(quarantined, allowMissingColumns=True)
 
 
+def _per_tier(column: str) -> Column:
+    return F.sum(column).over(Window.partitionBy(rank_tier(F.col("bucket")))).alias(f"tier_{column}")
+
+
+def _whole_files(files: DataFrame) -> DataFrame:
+    """The listing of files that hold nothing but what one delivery added."""
+    files = files.select("bucket", "file_name", F.col("added_records").alias("records"), "bytes")
+    return files.select("*", _per_tier("records"), _per_tier("bytes"))
+
+
 def publish_shards(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Deliver the export as one flat file per shard and list the files, with the totals of their tiers."""
-    folder = scratch_folder(spark, "export")
-    jobs.export_data(inputs.videos(spark, data_dir), f"{folder}/shards", run_day)
-    files = delivery.publish_shards(spark, f"{folder}/shards", f"{folder}/published")
-    tier = Window.partitionBy(rank_tier(F.col("bucket")))
-    return files.withColumns({"tier_records": F.sum("records").over(tier), "tier_bytes": F.sum("bytes").over(tier)})
+    return _whole_files(publish_videos(inputs.videos(spark, data_dir), scratch_folder(spark, "delivery"), run_day))
+
+
+def publish_append(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Add the day's records to the flat files of the day before, and list by how much each has grown."""
+    videos, folder = inputs.videos(spark, data_dir), scratch_folder(spark, "delivery")
+    publish_videos(videos, folder, run_day - _ONE_DAY)
+    files = publish_videos(videos, folder, run_day, mode="append")
+    return files.select("*", *map(_per_tier, ("bytes", "added_records", "added_bytes")))
+
+
+def nightly_delivery(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Merge both feeds, replace the flat files of the night before, and list the new files beside the old sizes."""
+    videos, folder = inputs.videos(spark, data_dir), scratch_folder(spark, "delivery")
+    before = publish_videos(videos, f"{folder}/published", run_day - _ONE_DAY)
+    feeds = inputs.updates(spark, data_dir), inputs.readings(spark, data_dir)
+    files = deliver_night(videos, *feeds, f"{folder}/videos", f"{folder}/published", run_day, mode="replace")
+    return _whole_files(files).join(before.select("bucket", _per_tier("bytes").alias("old_tier_bytes")), "bucket")
 
 
 def read_published_shards(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

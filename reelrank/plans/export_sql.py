@@ -45,15 +45,44 @@ EXPORT_WITH_QUARANTINE = f"""
     FROM {_JUDGED}
 """
 
-PUBLISH_SHARDS = f"""
+
+def _files(records: str) -> str:
+    """A subquery: the flat files that hold these rendered records."""
+    return f"""(
     WITH files AS (
         SELECT CAST(n AS INTEGER) AS bucket, count(record) AS records,
             CAST(coalesce(sum(record_bytes + 2), 0) AS BIGINT) AS bytes
-        FROM range(201) shards(n) LEFT JOIN {rendered()} r ON r.bucket = n GROUP BY n
+        FROM range(201) shards(n) LEFT JOIN {records} r ON r.bucket = n GROUP BY n
     )
     SELECT bucket, 'video_' || bucket || '.dat' AS file_name, records, bytes,
         CAST(sum(records) OVER tier AS BIGINT) AS tier_records, CAST(sum(bytes) OVER tier AS BIGINT) AS tier_bytes
     FROM files WINDOW tier AS (PARTITION BY greatest(9, least(bucket, 191)))
+    )"""
+
+
+_EARLIER_FILES = _files(rendered(run_day="DATE '2016-12-26'"))
+
+_READ_COUNTERS = ", ".join(
+    f"""coalesce((
+        SELECT arg_max(r.{name}, (r.ts_stats_update, reading_id)) FROM video_stats r
+        WHERE r.video_id = m.video_id AND r.ts_stats_update > coalesce(m.ts_stats_update, '-infinity')
+    ), m.{name}) AS {name}"""
+    for name in ("stats_dislikes", "stats_likes", "stats_views")
+)
+
+PUBLISH_SHARDS = f"SELECT * FROM {_files(rendered())}"
+
+PUBLISH_APPEND = f"""
+    SELECT bucket, added.file_name, earlier.bytes + added.bytes AS bytes, added.records AS added_records,
+        added.bytes AS added_bytes, earlier.tier_bytes + added.tier_bytes AS tier_bytes,
+        added.tier_records AS tier_added_records, added.tier_bytes AS tier_added_bytes
+    FROM {_files(rendered())} added JOIN {_EARLIER_FILES} earlier USING (bucket)
+"""
+
+NIGHTLY_DELIVERY = f"""
+    SELECT tonight.*, earlier.tier_bytes AS old_tier_bytes
+    FROM {_files(rendered(f"(SELECT * REPLACE ({_READ_COUNTERS}) FROM {MERGED_VIDEOS} m)"))} tonight
+    JOIN {_EARLIER_FILES} earlier USING (bucket)
 """
 
 READ_PUBLISHED_SHARDS = f"""

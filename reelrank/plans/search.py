@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.jobs.search_index import build_index, read_dictionary
+from reelrank.jobs.search_index import build_completions, build_index, read_dictionary
 from reelrank.operators import browsing, search, sketches, tag_partners
 from reelrank.operators.ranking import rank_videos, with_score
 from reelrank.plans import inputs
 from reelrank.plans.inputs import RUN_DAY
 from reelrank.sources.scratch import scratch_folder
+from reelrank.sources.tables import read_table
 
 
 def build_search_index(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
@@ -21,19 +22,25 @@ def build_search_index(spark: SparkSession, data_dir: str, run_day: date = RUN_D
     return read_dictionary(spark, folder)
 
 
-def _postings(spark: SparkSession, data_dir: str, run_day: date) -> DataFrame:
-    return search.build_postings(rank_videos(inputs.videos_for_text_work(spark, data_dir), run_day))
+def _ranked(spark: SparkSession, data_dir: str, run_day: date) -> DataFrame:
+    return rank_videos(inputs.videos_for_text_work(spark, data_dir), run_day)
 
 
 def search_by_rank(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The ten best-ranked videos that match each saved search in full."""
-    return search.search_by_rank(_postings(spark, data_dir, run_day), inputs.searches(spark, data_dir))
+    return search.search_videos_by_rank(_ranked(spark, data_dir, run_day), inputs.searches(spark, data_dir))
 
 
 def search_by_relevance(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """The ten videos whose text is most relevant to each saved search."""
-    postings, searches = _postings(spark, data_dir, run_day), inputs.searches(spark, data_dir)
-    return search.search_by_relevance(postings, searches, inputs.videos(spark, data_dir).count())
+    return search.search_videos_by_relevance(_ranked(spark, data_dir, run_day), inputs.searches(spark, data_dir))
+
+
+def search_completions(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Write the type-ahead table: the ten most used tags that complete each beginning of a tag."""
+    folder = scratch_folder(spark, "completions")
+    build_completions(inputs.videos(spark, data_dir), folder, run_day)
+    return read_table(spark, folder)
 
 
 def top_videos_per_period(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:

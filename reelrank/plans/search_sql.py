@@ -102,3 +102,16 @@ RELATED_TAGS = f"""
         partner, shared_videos, similarity
     FROM partners QUALIFY place <= 5
 """
+
+SEARCH_COMPLETIONS = f"""
+    WITH tags AS (
+        SELECT tag, count(*) AS videos, max(score) AS best_score
+        FROM {TAG_USES} JOIN {ranked()} USING (video_id) GROUP BY tag
+    ), beginnings AS (
+        SELECT *, left(tag, n) AS typed FROM (SELECT *, unnest(generate_series(1, length(tag))) AS n FROM tags)
+    )
+    SELECT typed,
+        CAST(row_number() OVER (PARTITION BY typed ORDER BY videos DESC, best_score DESC, tag) AS INTEGER) AS place,
+        tag, videos, best_score, count(*) OVER (PARTITION BY typed) AS completions
+    FROM beginnings QUALIFY place <= 10
+"""

@@ -1,114 +1,238 @@
-"""The flat files that the indexer loads: exactly one per shard, ``video_0.dat`` to ``video_200.dat``."""
+"""The flat files that the indexer loads: exactly one per shard, ``video_0.dat`` to ``video_200.dat``.
+
+A delivery first builds its content in a staging folder and checks the sizes. It then records a *plan* in
+``_deliveries``, puts the content in place, and records that it is *finished*. Every step after the plan can
+be repeated, so whoever finds a plan without its finish completes it. The files may be read exactly while
+the newest plan is finished.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import Any, get_args
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import SHARD_COUNT
 from reelrank.functions.records import RECORD_END
 from reelrank.sources.files import Location
-from reelrank.sources.shards import load_records, shard_files
-from reelrank.sources.versions import VersionedFolder
+from reelrank.sources.shards import load_records, ragged_records, shard_files
+from reelrank.sources.versions import ARCHIVE, NotCommittedError, SaveMode, VersionedFolder
 from reelrank.tasks import copy_into_place
 
 DEFAULT_PREFIX = "video_"
 _SUFFIX = ".dat"
+_LOG = "_deliveries"
+_COPY_TASK_BYTES = 256 << 20
+
+Plan = dict[str, Any]
 
 
 def file_names(prefix: str = DEFAULT_PREFIX) -> list[str]:
     return [f"{prefix}{bucket}{_SUFFIX}" for bucket in range(SHARD_COUNT)]
 
 
-def publish_shards(spark: SparkSession, path: str, target: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Join the export in ``path`` into one file per shard in ``target``, empty shards included.
+def publish_shards(
+    spark: SparkSession,
+    path: str,
+    target: str,
+    prefix: str = DEFAULT_PREFIX,
+    mode: SaveMode = "errorifexists",
+    run_id: str | None = None,
+) -> DataFrame:
+    """Deliver the export in ``path`` as one file per shard in ``target``, empty shards included.
+
+    Earlier files, whoever wrote them, are touched only if ``mode`` says so. ``append`` adds to their ends and
+    reads none of them. ``replace`` keeps them in the subfolder ``_replaced``, from where they can be restored.
 
-    The files are built in a staging folder and get their names only when all are complete. An earlier
-    delivery is never overwritten. Returns ``bucket``, ``file_name``, ``records`` and ``bytes``.
+    A stopped delivery is completed by calling again. With a ``run_id``, so is a finished one: it is not
+    applied twice. Returns ``bucket``, ``file_name``, the file's ``bytes``, ``added_records`` and ``added_bytes``.
     """
+    if mode not in get_args(SaveMode):
+        raise ValueError(f"mode must be one of {get_args(SaveMode)}, got {mode!r}")
     export = VersionedFolder.committed(spark, path)
     folder = Location(spark, target)
-    names = file_names(prefix)
-    if set(names) & set(folder.find("*")):
-        raise FileExistsError(f"{target} already holds shard files; publish to a new folder")
+    files = shard_files(export)
+    request = {"mode": mode, "prefix": prefix, "run_id": run_id, "added_bytes": _per_shard(files, F.sum("length"))}
+
+    plans = (folder / _LOG).find("*-plan.json")
+    if stopped := _unfinished_plan(folder):
+        _carry_out(stopped, folder)
+        if mode != "replace" and request.items() <= stopped.items():
+            return _listing(spark, stopped)
+    for name in reversed(plans if run_id else []):
+        if (plan := (folder / _LOG / name).read_json())["run_id"] == run_id and plan["prefix"] == prefix:
+            return _listing(spark, plan)
+
+    present = folder.file_sizes()
+    if mode == "errorifexists" and present.keys() & file_names(prefix):
+        raise FileExistsError(f"{target} already holds shard files; ask to append or to replace")
+    if mode == "append" and not (folder.mounted_path or folder.can_concatenate):
+        raise ValueError(f"the store of {target} cannot append to files; append to the export and replace instead")
 
     staging = folder.new_folder("_staging-")
     staging.make()
     try:
-        assemble = _assemble_in_place if staging.mounted_path else _assemble_in_store
-        staging.move_files(dict(zip(assemble(export, staging), names, strict=True)), folder)
-    finally:
+        if staging.mounted_path:
+            counts = _assemble_in_place(export, files, staging)
+        else:
+            counts = _assemble_in_store(export, staging)
+        _check_sizes(staging, list(map(str, range(SHARD_COUNT))), request["added_bytes"])
+    except BaseException:
         staging.remove_if_own()
-    return _describe(export, folder, prefix)
-
-
-def _assemble_in_place(export: VersionedFolder, staging: Location) -> list[str]:
-    """Copy every part file to its own byte range of its shard's file.
+        raise
+    plan = request | {
+        "number": f"{len(plans) + 1:08d}",
+        "staging": staging.name,
+        "added_records": counts,
+        "kept_bytes": [present.get(name, 0) if mode == "append" else 0 for name in file_names(prefix)],
+    }
+    (folder / _LOG).add_json(f"{plan['number']}-plan.json", plan)
+    _carry_out(plan, folder)
+    return _listing(spark, plan)
+
+
+def _unfinished_plan(folder: Location) -> Plan | None:
+    log = folder / _LOG
+    for newest in log.find("*-plan.json")[-1:]:
+        if not (log / newest.replace("plan", "finished")).exists():
+            return (log / newest).read_json()
+    return None
+
+
+def _carry_out(plan: Plan, folder: Location) -> None:
+    staging, names = folder / plan["staging"], file_names(plan["prefix"])
+    waiting = {source: names[int(source)] for source in staging.file_sizes() if source.isdigit()}
+    if plan["mode"] != "append":
+        folder.set_aside(folder.file_sizes().keys() & waiting.values(), f"{ARCHIVE}/{plan['number']}")
+        staging.move_files(waiting, folder)
+    elif folder.mounted_path:
+        _append_in_place(plan, staging, folder)
+    else:
+        _append_in_store(plan, waiting, folder)
+    _check_sizes(folder, names, _final_sizes(plan))
+    (folder / _LOG).add_json(f"{plan['number']}-finished.json", {})
+    staging.remove_if_own()
+
+
+def _final_sizes(plan: Plan) -> list[int]:
+    return [kept + added for kept, added in zip(plan["kept_bytes"], plan["added_bytes"], strict=True)]
+
+
+def _check_sizes(folder: Location, names: list[str], sizes: list[int]) -> None:
+    """This also notices executors that wrote to a disk of their own instead of a shared mount."""
+    found = folder.file_sizes()
+    for name, size in zip(names, sizes, strict=True):
+        if found.get(name) != size:
+            raise OSError(f"{folder.uri}/{name} should have {size} bytes, but has {found.get(name, 'gone missing')}")
+
+
+def _per_shard(rows: DataFrame, total: Column) -> list[int]:
+    found = dict(rows.groupBy("bucket").agg(total).collect())
+    return [found.get(bucket) or 0 for bucket in range(SHARD_COUNT)]
+
+
+def _copy(pieces: DataFrame) -> DataFrame:
+    """Copy each ``source`` file of ``length`` bytes into its ``target`` at ``offset``, a large one in many tasks."""
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(_COPY_TASK_BYTES).cast("long"))
+    ranges = pieces.withColumn("start", F.explode(starts))
+    ranges = ranges.withColumn("length", F.least(F.col("length") - F.col("start"), F.lit(_COPY_TASK_BYTES)))
+    spread = ranges.repartition(pieces.sparkSession.sparkContext.defaultParallelism, "target", "offset", "start")
+    return spread.mapInArrow(copy_into_place, "bucket int, records long")
+
+
+def _assemble_in_place(export: VersionedFolder, files: DataFrame, staging: Location) -> list[int]:
+    """Copy every part file to its own byte range of its shard's file, and count the records on the way.
 
     The ranges follow from the file sizes alone, so many tasks fill a hot shard at once, no record is
     shuffled, and a retried task writes the same bytes to the same place.
     """
-    spark = export.spark
-    shards = spark.range(SHARD_COUNT, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
+    shards = export.spark.range(SHARD_COUNT, numPartitions=1).select(F.col("id").cast("int").alias("bucket"))
     earlier = Window.partitionBy("bucket").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = (
-        shard_files(export)
-        .unionByName(shards, allowMissingColumns=True)
-        .select(
-            F.col("path").alias("source"),
-            F.concat(F.lit(f"{staging.mounted_path}/"), "bucket").alias("target"),
-            F.zeroifnull(F.sum("length").over(earlier)).alias("offset"),
-        )
+    pieces = files.unionByName(shards, allowMissingColumns=True).select(
+        "bucket",
+        "is_plain",
+        F.col("path").alias("source"),
+        F.zeroifnull("length").alias("length"),
+        F.concat(F.lit(f"{staging.mounted_path}/"), "bucket").alias("target"),
+        F.zeroifnull(F.sum("length").over(earlier)).alias("offset"),
     )
-    spread = pieces.repartition(spark.sparkContext.defaultParallelism, "target", "offset")
-    spread.mapInArrow(copy_into_place, "copied long").write.format("noop").mode("append").save()
-    return [str(bucket) for bucket in range(SHARD_COUNT)]
+    counted = _copy(pieces).unionByName(ragged_records(export).select("bucket", F.lit(1).alias("records")))
+    return _per_shard(counted, F.sum("records"))
 
 
-def _assemble_in_store(export: VersionedFolder, staging: Location) -> list[str]:
+def _assemble_in_store(export: VersionedFolder, staging: Location) -> list[int]:
     """For stores that allow a file only one writer: write pieces in parallel and have the store join them.
 
     Where it cannot, each shard has to stream through a single task.
     """
     records = load_records(export).select("bucket", "record")
-    if not staging.can_concatenate:
-        records = records.repartitionById(SHARD_COUNT, "bucket")
-    records.write.partitionBy("bucket").text(f"{staging.uri}/pieces", lineSep=RECORD_END, compression="none")
-    files = []
+    arranged = records if staging.can_concatenate else records.repartitionById(SHARD_COUNT, "bucket")
+    arranged.write.partitionBy("bucket").text(f"{staging.uri}/pieces", lineSep=RECORD_END, compression="none")
     for bucket in range(SHARD_COUNT):
         pieces = staging.find(f"pieces/bucket={bucket}/part-*")
-        if len(pieces) == 1:
-            files.append(pieces[0])
-        else:
-            files.append(f"pieces/bucket={bucket}/whole")
-            staging.concatenate(files[-1], pieces)
-    return files
-
-
-def _named_shards(spark: SparkSession, prefix: str) -> DataFrame:
-    bucket = F.col("id").cast("int")
-    name = F.concat(F.lit(prefix), bucket, F.lit(_SUFFIX))
-    return spark.range(SHARD_COUNT, numPartitions=1).select(bucket.alias("bucket"), name.alias("file_name"))
-
-
-def _describe(export: VersionedFolder, folder: Location, prefix: str) -> DataFrame:
-    spark = export.spark
-    counts = load_records(export).groupBy("bucket").agg(F.count("*").alias("records"))
-    files = spark.read.format("binaryFile").load(folder.uri)
-    sizes = files.select("_metadata.file_name", F.col("length").alias("bytes"))
-    listing = _named_shards(spark, prefix).join(counts, "bucket", "left").join(sizes, "file_name", "left")
-    return listing.select("bucket", "file_name", "records", "bytes").fillna(0)
+        whole = pieces[0] if len(pieces) == 1 else f"pieces/bucket={bucket}/whole"
+        if len(pieces) != 1:
+            staging.concatenate(whole, pieces)
+        staging.move_files({whole: str(bucket)}, staging)
+    return _per_shard(records, F.count("*"))
+
+
+def _append_in_place(plan: Plan, staging: Location, folder: Location) -> None:
+    """The plan fixes where the new bytes go, so doing this twice changes nothing."""
+    pieces = {
+        "bucket": pa.array(range(SHARD_COUNT), pa.int32()),
+        "is_plain": [False] * SHARD_COUNT,
+        "source": [f"{staging.uri}/{bucket}" for bucket in range(SHARD_COUNT)],
+        "length": plan["added_bytes"],
+        "target": [f"{folder.mounted_path}/{name}" for name in file_names(plan["prefix"])],
+        "offset": plan["kept_bytes"],
+    }
+    _copy(folder.spark.createDataFrame(pa.table(pieces))).write.format("noop").mode("append").save()
+
+
+def _append_in_store(plan: Plan, waiting: dict[str, str], folder: Location) -> None:
+    """Have the store join each file and its addition, which must lie in one folder, into a new file."""
+    staging, names = folder / plan["staging"], file_names(plan["prefix"])
+    additions = {name: f"{staging.name}-added-{name}" for name in names}
+    staging.move_files({source: additions[name] for source, name in waiting.items()}, folder)
+    sizes = folder.file_sizes()
+    for name, size in zip(names, _final_sizes(plan), strict=True):
+        if sizes.get(name) != size:
+            joined = f"{staging.name}-joined-{name}"
+            if sizes.get(joined) != size:
+                folder.concatenate(joined, [piece for piece in (name, additions[name]) if sizes.get(piece)])
+            folder.set_aside([name], f"{ARCHIVE}/{plan['number']}")
+            folder.move_files({joined: name}, folder)
+    folder.move_files({name: name for name in folder.file_sizes().keys() & additions.values()}, staging)
+
+
+def _listing(spark: SparkSession, plan: Plan) -> DataFrame:
+    columns = {
+        "bucket": pa.array(range(SHARD_COUNT), pa.int32()),
+        "file_name": file_names(plan["prefix"]),
+        "bytes": _final_sizes(plan),
+        "added_records": plan["added_records"],
+        "added_bytes": plan["added_bytes"],
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def read_published(spark: SparkSession, path: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Split the flat files at blank lines, as the indexer does: ``bucket`` and ``record``.
 
-    Fails if any shard's file is missing. Large files are read by many tasks.
+    Fails if a delivery is unfinished or any shard's file is missing. Large files are read by many tasks.
     """
     folder = Location(spark, path)
-    present = set(folder.find("*"))
+    if _unfinished_plan(folder):
+        raise NotCommittedError(f"the last delivery to {path} is unfinished")
+    present = folder.file_sizes()
     if missing := [name for name in file_names(prefix) if name not in present]:
         raise FileNotFoundError(f"{path} lacks {len(missing)} of its shard files, first {missing[0]}")
     text = spark.read.schema("record string").text(folder.uri, lineSep=RECORD_END)
-    records = text.select("record", "_metadata.file_name")
-    return records.join(F.broadcast(_named_shards(spark, prefix)), "file_name").select("bucket", "record")
+    bucket = F.col("id").cast("int")
+    names = spark.range(SHARD_COUNT, numPartitions=1).select(
+        bucket.alias("bucket"), F.concat(F.lit(prefix), bucket, F.lit(_SUFFIX)).alias("file_name")
+    )
+    return text.select("record", "_metadata.file_name").join(F.broadcast(names), "file_name").select("bucket", "record")

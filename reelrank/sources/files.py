@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import Any
 
@@ -43,9 +43,18 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
+        """The bytes of this file, or of everything in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def file_sizes(self) -> dict[str, int]:
+        """The length of each entry of this folder by its name; none if there is no such folder."""
+        statuses = self._fs.listStatus(self._path) if self.exists() else []
+        return {status.getPath().getName(): status.getLen() for status in statuses}
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
@@ -78,13 +87,25 @@ class Location:
             if not self._fs.rename(self._child(old_name), destination):
                 raise OSError(f"could not rename {self.uri}/{old_name} to {target.uri}/{new_name}")
 
+    def set_aside(self, names: Iterable[str], archive: str) -> None:
+        """Take replaced paths of this folder out of the way of readers.
+
+        What this process made is deleted. Anything else is kept intact in the subfolder ``archive``.
+        """
+        for name in names:
+            path = self / name
+            path.remove_if_own()
+            if path.exists():
+                self._fs.mkdirs(self._child(f"{archive}/{name}").getParent())
+                self.move_files({name: f"{archive}/{name}"}, self)
+
     @property
     def can_concatenate(self) -> bool:
         """Whether the file system joins files itself, as HDFS does without copying them."""
         return self._fs.hasPathCapability(self._path, "fs.capability.paths.concat")
 
     def concatenate(self, name: str, pieces: Sequence[str]) -> None:
-        """Make the new file ``name`` out of files that lie beside it; without any, make it empty."""
+        """Add files that lie beside it to the end of the file ``name``, which is made if it is missing."""
         self._fs.createNewFile(self._child(name))
         if pieces:
             paths = self.spark.sparkContext._gateway.new_array(self._make_path, len(pieces))

@@ -3,7 +3,7 @@
 A shard is every file under ``segment=*/framing={plain,ragged}/bucket=<n>`` that the folder's newest
 commit lists. Titles and tags are exported raw, so a few *ragged* records hold blank lines themselves
 and cannot be told apart by splitting. They get files of their own, and a JSON copy under
-``framing=escaped`` lets :func:`read_shards` return them exactly.
+``segment=*/_escaped``, which other readers skip, lets :func:`read_shards` return them exactly.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from reelrank.functions.ranking import LAST_SHARD
 from reelrank.functions.records import RECORD_END, record_video_id
 from reelrank.sources.versions import FILE, SaveMode, VersionedFolder, WriteId, arranged_by
 
-_PLAIN, _RAGGED, _ESCAPED = "plain", "ragged", "escaped"
+_PLAIN, _RAGGED, _ESCAPED = "plain", "ragged", "_escaped"
+# Files below this size are worth rewriting to have fewer of them.
+_SMALL_FILE_BYTES = 32 << 20
 _LAYOUT = ("framing", "bucket")
 _TEXT_SCHEMA = StructType().add("bucket", "integer").add("record", "string")
-_ESCAPED_SCHEMA = StructType([*_TEXT_SCHEMA]).add("video_id", "string")
+_ESCAPED_SCHEMA = StructType().add("video_id", "string").add("record", "string")
 _FILE_SCHEMA = (
     StructType()
     .add("path", "string")
@@ -60,7 +62,10 @@ def write_segment(folder: VersionedFolder, records: DataFrame) -> list[str]:
     writer = framed.select(*_LAYOUT, text.alias("text")).write.format("text")
     # With one file per task and shard, a ragged file and its escaped copy have the same name and records.
     options = {"lineSep": RECORD_END, "compression": "none", "maxRecordsPerFile": 0}
-    return folder.save(writer.options(**options), _LAYOUT, by_file=True)
+    parts = folder.save(writer.options(**options), _LAYOUT, by_file=True)
+    for segment in {part.partition("/")[0] for part in _framed(parts, _ESCAPED)}:
+        folder.root.move_files({f"{segment}/framing={_ESCAPED}": f"{segment}/{_ESCAPED}"}, folder.root)
+    return [part.replace(f"framing={_ESCAPED}", _ESCAPED) for part in parts]
 
 
 def write_shards(
@@ -70,9 +75,11 @@ def write_shards(
     folder = VersionedFolder(records.sparkSession, path)
     if folder.has_written(write_id):
         return
+    if mode == "replace":
+        folder.settings = {}
     folder.commit(folder.parts_kept_by(mode) + write_segment(folder, by_shard(records)), write_id)
     if mode == "replace":
-        folder.remove_own_dropped()
+        folder.clear_dropped()
 
 
 def append_shards(records: DataFrame, path: str, write_id: WriteId | None = None) -> None:
@@ -93,14 +100,16 @@ def load_files(folder: VersionedFolder, files: Sequence[str]) -> DataFrame:
     """The ``video_id``, ``bucket`` and ``record`` of these files, each with the ``_file`` it was read from."""
     text = folder.spark.read.format("text").option("lineSep", RECORD_END)
     json = folder.spark.read.format("json").options(lineSep=RECORD_END, encoding="UTF-8", mode="FAILFAST")
+    json = json.option("recursiveFileLookup", True)
     plain = folder.load(text, _TEXT_SCHEMA, _framed(files, _PLAIN))
     ragged = folder.load(json, _ESCAPED_SCHEMA, _framed(files, _ESCAPED))
+    ragged = ragged.withColumn("bucket", F.regexp_extract(FILE, r"bucket=(\d+)", 1).cast("int"))
     return plain.select(record_video_id("record").alias("video_id"), "*").unionByName(ragged)
 
 
 def files_without(folder: VersionedFolder, files: Sequence[str]) -> list[str]:
     """The folder's files other than these, and other than the ragged files whose copies these are."""
-    gone = {*files, *(file.replace(f"framing={_ESCAPED}", f"framing={_RAGGED}") for file in files)}
+    gone = {*files, *(file.replace(_ESCAPED, f"framing={_RAGGED}") for file in files)}
     return [file for file in folder.parts if file not in gone]
 
 
@@ -114,8 +123,23 @@ def read_shards(spark: SparkSession, path: str, buckets: Iterable[int] | None =
     return load_records(VersionedFolder.committed(spark, path), buckets)
 
 
+def ragged_records(folder: VersionedFolder) -> DataFrame:
+    """The few records that cannot be counted by their blank lines."""
+    return load_files(folder, _framed(folder.parts, _ESCAPED))
+
+
 def shard_files(folder: VersionedFolder) -> DataFrame:
-    """The ``path``, ``length`` and ``bucket`` of every file of the shards, without opening any."""
+    """The ``path``, ``length``, ``bucket``, ``is_plain`` and ``_file`` of every shard file, without opening any."""
     reader = folder.spark.read.format("binaryFile")
     files = folder.load(reader, _FILE_SCHEMA, _framed(folder.parts, _PLAIN, _RAGGED))
-    return files.select("path", "length", "bucket")
+    return files.select("path", "length", "bucket", F.col(FILE).contains(f"/framing={_PLAIN}/").alias("is_plain"), FILE)
+
+
+def fold_small_files(spark: SparkSession, path: str) -> None:
+    """Rewrite all small files of the shards into few. Records no longer tell afterwards which write they came from."""
+    folder = VersionedFolder.committed(spark, path)
+    small = shard_files(folder).where(F.col("length") < _SMALL_FILE_BYTES).select(FILE).collect()
+    files = [row[0].replace(f"framing={_RAGGED}", _ESCAPED) for row in small]
+    written = write_segment(folder, by_shard(load_files(folder, files).drop(FILE)))
+    folder.settings |= {"folded": True}
+    folder.commit(files_without(folder, files) + written)

@@ -31,25 +31,30 @@ def _commit_rows(
 ) -> None:
     if kept and rows.schema.simpleString() != folder.schema.simpleString():
         raise ValueError(f"{rows.schema.simpleString()} does not fit {folder.schema.simpleString()}")
-    # Cleaning up one write late gives readers of a table that changes often the time to finish.
-    folder.remove_own_dropped()
     written = folder.save(rows.write.format("parquet"), [partition_by] if partition_by else [])
     folder.schema = rows.schema
     folder.commit(kept + written, write_id)
 
 
+def _arranged(rows: DataFrame, column: str, sort_by: str | None) -> DataFrame:
+    rows = arranged_by(rows, column)
+    return rows.sortWithinPartitions(column, sort_by) if sort_by else rows
+
+
 def write_table(
     rows: DataFrame,
     path: str,
     mode: SaveMode = "errorifexists",
     *,
     partition_by: str | None = None,
+    sort_by: str | None = None,
     arranged: bool = False,
     write_id: WriteId | None = None,
 ) -> None:
     """Write a table. ``rows`` may be computed from the very table that they replace.
 
-    Rows are shuffled by ``partition_by`` unless they are ``arranged`` so already.
+    Rows are shuffled by ``partition_by`` unless they are ``arranged`` so already. Within the files of a
+    partition they are in the order of ``sort_by``, which lets a lookup skip most of each.
     """
     folder = VersionedFolder(rows.sparkSession, path)
     if folder.has_written(write_id):
@@ -57,10 +62,10 @@ def write_table(
     if folder.upsert_key and (mode == "append" or partition_by):
         raise ValueError(f"{path} is kept by upserts; it takes no appends and no partitions")
     if partition_by and not arranged:
-        rows = arranged_by(rows, partition_by)
+        rows = _arranged(rows, partition_by, sort_by)
     _commit_rows(folder, folder.parts_kept_by(mode), rows, partition_by, write_id)
     if mode == "replace":
-        folder.remove_own_dropped()
+        folder.clear_dropped()
 
 
 def replace_partitions(
@@ -72,11 +77,34 @@ def replace_partitions(
         _commit_rows(folder, folder.parts_outside(values), arranged_by(rows, column), column, write_id)
 
 
-def fold_partitions(spark: SparkSession, path: str, column: str) -> None:
-    """Rewrite the partitions that many small appends have fragmented."""
-    pieces = Counter(map(partition_value, VersionedFolder.committed(spark, path).parts))
-    if fragmented := [value for value, count in pieces.items() if count >= MAX_PIECES]:
-        replace_partitions(read_table(spark, path, fragmented), path, column, fragmented)
+def fold_partitions(spark: SparkSession, path: str, column: str, sort_by: str | None = None) -> None:
+    """Rewrite the small pieces of the partitions that many appends have fragmented."""
+    folder = VersionedFolder.committed(spark, path)
+    counts = Counter(map(partition_value, folder.parts))
+    fragmented = (folder.parts_in([value]) for value, count in counts.items() if count >= MAX_PIECES)
+    if small := [part for parts in fragmented for part in _small_tail(folder, parts)]:
+        kept = [part for part in folder.parts if part not in small]
+        _commit_rows(folder, kept, _arranged(_load(folder, small), column, sort_by), column)
+
+
+def fold_appends(spark: SparkSession, path: str) -> None:
+    """Rewrite the small pieces of a table without partitions, if many appends have piled up."""
+    folder = VersionedFolder.committed(spark, path)
+    if len(folder.parts) >= MAX_PIECES:
+        small = _small_tail(folder, folder.parts)
+        _commit_rows(folder, folder.parts[: -len(small)], _load(folder, small).hint("rebalance"))
+
+
+def _small_tail(folder: VersionedFolder, parts: list[str]) -> list[str]:
+    """The newest parts, back to one that is more than twice as large as all after it; two at least.
+
+    So a row is rewritten only a logarithmic number of times.
+    """
+    sizes = [(folder.root / part).size() for part in parts]
+    first = len(parts) - 2
+    while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    return parts[first:]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -103,8 +131,8 @@ def read_last_write(spark: SparkSession, path: str) -> DataFrame:
 def upsert_rows(rows: DataFrame, path: str, key: str, write_id: WriteId | None = None) -> None:
     """Add or replace rows by ``key``, at a cost that follows the rows and not the table.
 
-    ``rows`` hold each key once and none that is null. The first write is the table's base and is
-    never rewritten; later ones lie beside it, and :func:`read_table` lays them over it.
+    ``rows`` hold each key once and none that is null. The first write is the table's base. Later ones
+    lie beside it, and :func:`read_table` lays them over it until they are large enough to be folded in.
     """
     folder = VersionedFolder(rows.sparkSession, path)
     if folder.has_written(write_id):
@@ -113,9 +141,10 @@ def upsert_rows(rows: DataFrame, path: str, key: str, write_id: WriteId | None =
         raise ValueError(f"{path} was not created by upserts on {key}")
     folder.upsert_key = key
     _commit_rows(folder, folder.parts, rows, write_id=write_id)
-    base, changes = folder.parts[:1], folder.parts[1:]
-    if len(changes) >= MAX_PIECES:
-        _commit_rows(folder, base, _last_written(folder, changes, key))
+    if len(folder.parts) > MAX_PIECES:
+        small = _small_tail(folder, folder.parts)
+        folded = read_table(folder.spark, path) if small == folder.parts else _last_written(folder, small, key)
+        _commit_rows(folder, folder.parts[: -len(small)], folded)
 
 
 def _load(folder: VersionedFolder, parts: Sequence[str]) -> DataFrame:

@@ -23,6 +23,8 @@ from reelrank.sources.files import Location
 
 SaveMode = Literal["errorifexists", "append", "replace"]
 FILE = "_file"
+# Replaced files of earlier processes are kept here. Spark and Hadoop readers skip a name that begins with "_".
+ARCHIVE = "_replaced"
 _SEGMENT = "segment=v"
 
 # A small partitioned write spends its time creating files, so it is worth spreading over all cores.
@@ -82,6 +84,8 @@ class VersionedFolder:
         self.parts: list[str] = commit.get("parts", [])
         self.schema = StructType.fromJson(commit["schema"]) if commit.get("schema") else None
         self.upsert_key: str | None = commit.get("upsert_key")
+        # What the content was made with, for later jobs that must keep to it.
+        self.settings: dict[str, Any] = commit.get("settings", {})
         self._dropped: list[str] = commit.get("dropped", [])
         self._writes: dict[str, int] = commit.get("writes", {})
 
@@ -141,6 +145,8 @@ class VersionedFolder:
 
     def commit(self, parts: list[str], write_id: WriteId | None = None) -> None:
         """Make ``parts`` the folder's content. Fails if another job has committed in the meantime."""
+        # Cleaning up one write late gives readers time to finish, and catches up after a crash.
+        self.clear_dropped()
         in_use = set(map(_segment_of, parts))
         dropped = {part if _segment_of(part) in in_use else _segment_of(part) for part in set(self.parts) - set(parts)}
         content = {
@@ -148,6 +154,7 @@ class VersionedFolder:
             "dropped": sorted(dropped),
             "schema": self.schema.jsonValue() if self.schema else None,
             "upsert_key": self.upsert_key,
+            "settings": self.settings,
             "writes": self._writes | dict([write_id] if write_id else []),
         }
         self._commits.add_json(_commit_name(self.version + 1), content)
@@ -175,9 +182,10 @@ class VersionedFolder:
         depth = self.parts[0].count("/") if self.parts else 0
         stored = self.root.find(f"{_SEGMENT}*" + "/[^_.]*" * depth)
         replaced = {part for part in stored if _segment_of(part) in in_use} - set(self.parts)
-        return [f"{self.root.uri}/{name}" for name in sorted([*unused, *replaced])]
+        archived = self.root.find(f"{ARCHIVE}/*")
+        return [f"{self.root.uri}/{name}" for name in sorted([*archived, *unused, *replaced])]
 
-    def remove_own_dropped(self) -> None:
-        """Delete what the newest commit dropped, as far as this process wrote it. Older files stay."""
-        for name in self._dropped:
-            (self.root / name).remove_if_own()
+    def clear_dropped(self) -> None:
+        """Take away what the newest commit dropped: delete it if this process wrote it, and else archive it."""
+        self.root.set_aside(self._dropped, f"{ARCHIVE}/{self.version:010d}")
+        self._dropped = []

@@ -16,7 +16,7 @@ from reelrank.sources.files import Location
 from reelrank.sources.scratch import scratch_scope, staged
 from reelrank.sources.versions import WriteId
 
-_DEDUPLICATION_LANES = 64
+_SETTINGS_FILE = "_settings.json"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State without a watermark outgrows the heap, so it is kept on disk and checkpointed as changes.
 _STATE_ON_DISK = {
@@ -31,14 +31,29 @@ def read_feed(spark: SparkSession, inbox: str, schema: StructType, max_batch_byt
     return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(inbox)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each message on once, however much later it is delivered again.
+def seed_feed(rows: DataFrame, checkpoint: str, again: bool = False) -> DataFrame:
+    """A stream that delivers a table once, to start a job's state with, so that no batch has to scan the table.
 
-    Streaming deduplication does not combine before its shuffle. Copies are therefore thinned out in
-    lanes first, so that a message repeated without end does not flood one task.
+    The table is read on the job's first start, and on a later one only if asked ``again``. Each row tells the
+    number of its ``seeding``.
     """
-    laned = stream.withColumn("_lane", F.spark_partition_id() % _DEDUPLICATION_LANES)
-    return laned.dropDuplicates([key, "_lane"]).drop("_lane").dropDuplicates([key])
+    seeds = Location(rows.sparkSession, checkpoint) / "seeds"
+    done = len(seeds.find("[0-9]*"))
+    rows = rows.withColumn("seeding", F.lit(done))
+    if again or not done:
+        draft = seeds.new_folder("_draft-")
+        rows.write.parquet(draft.uri)
+        seeds.move_files({draft.name: str(done)}, seeds)
+    return read_feed(rows.sparkSession, f"{seeds.uri}/[0-9]*", rows.schema)
+
+
+def pin_settings(spark: SparkSession, path: str, **settings: object) -> None:
+    """Record beside its output what a job first starts with, and refuse to mix in results of other settings."""
+    folder = Location(spark, path)
+    if not (folder / _SETTINGS_FILE).exists():
+        folder.add_json(_SETTINGS_FILE, settings)
+    elif (pinned := (folder / _SETTINGS_FILE).read_json()) != settings:
+        raise ValueError(f"this stream runs with {pinned}; for {settings}, give it a new checkpoint and output")
 
 
 def start_job(

@@ -14,27 +14,45 @@ from reelrank.operators.ordering import top_per_group
 from reelrank.operators.ranking import counters, rankable_age, video_period_tags, video_score
 from reelrank.operators.readings import READING_ORDER, is_view_reading
 from reelrank.sources.schemas import RANKED_COUNTERS
-from reelrank.sources.tables import read_table, replace_partitions, table_exists, upsert_rows, write_table
+from reelrank.sources.tables import (
+    fold_appends,
+    fold_partitions,
+    read_table,
+    replace_partitions,
+    upsert_rows,
+    write_table,
+)
 from reelrank.sources.versions import WriteId
-from reelrank.streaming.feeds import start_job
+from reelrank.streaming.feeds import pin_settings, seed_feed, start_job
 
 
 def track_scores(
-    videos: DataFrame, readings: DataFrame, path: str, checkpoint: str, as_of: date, every: str | None = None
+    videos: DataFrame,
+    readings: DataFrame,
+    path: str,
+    checkpoint: str,
+    as_of: date,
+    every: str | None = None,
+    reload_videos: bool = False,
 ) -> StreamingQuery:
     """Keep each polled video's current and peak score in the table ``path``.
 
-    The counters' part of a score does not depend on the video. The state is therefore one row per
-    video, combined before the shuffle, and only changed rows of it meet the video table.
+    The state is one small row per video: its age, its newest reading and its best counters. So a batch costs
+    what it holds. ``videos`` is read at the first start, and again with ``reload_videos``, which adds and
+    rescores the videos that it now has. A restart for another ``as_of`` is refused.
     """
-    ages = videos.select("video_id", rankable_age(as_of).alias("age"))
+    pin_settings(videos.sparkSession, path, run_day=str(as_of))
+    ages = seed_feed(videos.select("video_id", rankable_age(as_of).alias("age")), checkpoint, reload_videos)
+    polls = readings.dropna(subset=["video_id", "ts_stats_update"]).select(
+        "video_id",
+        F.struct(*READING_ORDER, *RANKED_COUNTERS).alias("newest"),
+        engagement_points(*counters()).alias("peak_points"),
+    )
     state = (
-        readings.dropna(subset=["video_id", "ts_stats_update"])
+        polls.unionByName(ages.select("video_id", F.struct("seeding", "age").alias("video")), allowMissingColumns=True)
         .groupBy("video_id")
-        .agg(
-            F.max(F.struct(*READING_ORDER, *RANKED_COUNTERS)).alias("newest"),
-            F.max(engagement_points(*counters())).alias("peak_points"),
-        )
+        .agg(*(F.max(name).alias(name) for name in ("video", "newest", "peak_points")))
+        .where(F.isnotnull("video") & F.isnotnull("newest"))
     )
     age = F.col("age")
     scores = [
@@ -44,7 +62,7 @@ def track_scores(
     ]
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        known = batch.select("video_id", "newest.*", "peak_points").join(ages, "video_id")
+        known = batch.select("video_id", "newest.*", "peak_points", "video.age")
         upsert_rows(known.select("video_id", "reading_id", "ts_stats_update", *scores), path, "video_id", write_id)
 
     return start_job(state, write, checkpoint, every)
@@ -56,8 +74,8 @@ def track_trending(
     """Keep each day's ``k`` fastest-growing videos; read them with :func:`read_trending`.
 
     Three tables lie under ``path``: ``late`` holds the readings received over a day after they were
-    taken, ``spans`` each video's first and last reading per day, and ``top`` the result. A batch reads
-    and replaces only the days that it has readings for, so finished days cost nothing.
+    taken, ``spans`` each video's first and last reading per day and batch, and ``top`` the result. A batch
+    adds only its own spans, and ranks only the days that it has readings for, so finished days cost nothing.
     """
     spark = readings.sparkSession
     spans_path = f"{path}/spans"
@@ -65,18 +83,20 @@ def track_trending(
     reading = F.struct(*READING_ORDER, "stats_views")
     gain = F.col("last.stats_views") - F.col("first.stats_views")
 
+    def widest(spans: DataFrame) -> DataFrame:
+        return spans.groupBy("video_id", "stats_day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
     def write(batch: DataFrame, write_id: WriteId) -> None:
         write_table(batch.where(too_late), f"{path}/late", "append", write_id=write_id)
+        fold_appends(spark, f"{path}/late")
         spans = batch.where(~too_late).select(
             "video_id", utc_day("ts_stats_update").alias("stats_day"), reading.alias("first"), reading.alias("last")
         )
         days = [row[0] for row in spans.select(F.col("stats_day").cast("string")).distinct().collect()]
-        if table_exists(spark, spans_path):
-            spans = spans.unionByName(read_table(spark, spans_path, days))
-        widened = spans.groupBy("video_id", "stats_day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        replace_partitions(widened, spans_path, "stats_day", days, write_id)
+        write_table(widest(spans), spans_path, "append", partition_by="stats_day", write_id=write_id)
+        fold_partitions(spark, spans_path, "stats_day")
 
-        gains = read_table(spark, spans_path, days).select("stats_day", "video_id", gain.alias("gain"))
+        gains = widest(read_table(spark, spans_path, days)).select("stats_day", "video_id", gain.alias("gain"))
         top = top_per_group(gains.where(F.col("gain") > 0), ["stats_day"], [F.desc("gain"), "video_id"], k)
         replace_partitions(top, f"{path}/top", "stats_day", days, write_id)
 

@@ -2,30 +2,35 @@
 
 Spark's stream-to-stream join does not fit. As an outer join it needs a watermark, which drops late
 rows, and it pairs every update of a hot video with every one of its readings in a single task.
-Instead both feeds are journaled by event day, and each batch redoes an as-of join for just the
-videos and days that it touches.
+Instead each feed has a journal by event day, and an update is journaled with its best reading so far.
+An update that is already there can then be improved only by the batch's own readings. Stored readings
+are looked up just for new updates, by their videos and the hours that follow them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank.functions.dates import utc_day
-from reelrank.operators.joins import lookup_join
+from reelrank.functions.dates import MICROS_PER_DAY, utc_day
+from reelrank.operators.joins import rows_with_keys
 from reelrank.operators.merging import is_deletion, is_usable_update
 from reelrank.operators.ranking import rankable_age, video_score
 from reelrank.operators.readings import READING_ORDER, first_reading_after
 from reelrank.sources.schemas import RANKED_COUNTERS
-from reelrank.sources.tables import fold_partitions, read_table, upsert_rows, write_table
+from reelrank.sources.scratch import staged
+from reelrank.sources.tables import fold_partitions, read_table, table_exists, write_table
 from reelrank.sources.versions import WriteId
-from reelrank.streaming.feeds import start_job
+from reelrank.streaming.feeds import pin_settings, start_job
 
-_UPDATE_COLUMNS = ("update_id", "video_id", "ts_data_update", "age", "score")
+_UPDATE_COLUMNS = ("update_id", "video_id", "ts_data_update", "age", "score", "epoch_day")
+_READING_COLUMNS = ("video_id", *READING_ORDER, *RANKED_COUNTERS, "epoch_day")
+# With updates of more days than this, a filter on their hours would cost more to plan than it saves.
+_MAX_TIME_RANGES = 64
 
 
 def rescore_updates(
@@ -33,46 +38,70 @@ def rescore_updates(
 ) -> StreamingQuery:
     """Keep each update's own score beside its score under the first reading within 24 hours after it.
 
-    The tables ``events`` and ``scores`` lie under ``path``; read the latter with :func:`read_rescored`.
+    The journals ``updates`` and ``readings`` lie under ``path``; read the result with :func:`read_rescored`.
+    A restart for another ``as_of`` is refused.
     """
     spark = updates.sparkSession
-    events_path = f"{path}/events"
-    message = F.coalesce("update_id", "reading_id")
-    new_score = F.when(F.isnotnull("reading_id"), video_score(F.col("age"))).alias("new_score")
+    pin_settings(spark, path, run_day=str(as_of))
+    updates_path, readings_path = f"{path}/updates", f"{path}/readings"
+    time = F.unix_micros("ts_data_update")
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        write_table(batch.distinct(), events_path, "append", partition_by="epoch_day", write_id=write_id)
-        fold_partitions(spark, events_path, "epoch_day")
-        days = {row[0] for row in batch.select("epoch_day").distinct().collect()}
-        # A reading can serve updates of the day before, and an update can take a reading of the next.
-        update_days = _widened(days, -1)
-        nearby = read_table(spark, events_path, _widened(update_days, +1))
-        events = lookup_join(nearby, batch.select("video_id").distinct(), "video_id", message, "left_semi")
-        pending = events.where(F.isnotnull("update_id") & F.col("epoch_day").isin(update_days))
-        polled = events.where(F.isnotnull("reading_id"))
-        matched = first_reading_after(pending.select(*_UPDATE_COLUMNS).distinct(), polled)
-        scores = matched.select("*", "reading.*").select("update_id", "video_id", "reading_id", "score", new_score)
-        upsert_rows(scores, f"{path}/scores", "update_id", write_id)
+        new = batch.where(F.isnotnull("update_id")).select(*_UPDATE_COLUMNS)
+        polled = batch.where(F.isnotnull("reading_id")).select(*_READING_COLUMNS)
+        days = batch.groupBy("epoch_day").agg(F.count("reading_id"), F.min(time), F.max(time)).collect()
+        asking, offered = new.withColumn("is_new", F.lit(True)), polled
+
+        if table_exists(spark, updates_path):
+            # A reading can serve updates of the day before, and an update can take a reading of the next.
+            served = {day - before for day, polls, _, _ in days if polls for before in (0, 1)}
+            known = rows_with_keys(read_table(spark, updates_path, served), polled, "video_id", "update_id")
+            asking = asking.unionByName(known.withColumnRenamed("reading", "held"), allowMissingColumns=True)
+            spans = {day: (first, last + MICROS_PER_DAY) for day, _, first, last in days if first is not None}
+            stored = read_table(spark, readings_path, {day + after for day in spans for after in (0, 1)})
+            stored = stored.where(_within(list(spans.values())))
+            offered = offered.unionByName(rows_with_keys(stored, new, "video_id", "reading_id"))
+        else:
+            asking = asking.unionByName(polled.limit(0).select(_reading().alias("held")), allowMissingColumns=True)
+
+        asking = asking.groupBy(*_UPDATE_COLUMNS).agg(F.min("held").alias("held"), F.max("is_new").alias("is_new"))
+        matched = first_reading_after(staged(asking), staged(offered))
+        found, held = F.col("reading"), F.col("held")
+        is_news = F.when(F.isnull(held), F.col("is_new") | F.isnotnull(found)).otherwise(found < held)
+        journals = {readings_path: polled, updates_path: staged(matched.where(is_news).drop("held", "is_new"))}
+        for journal, rows in journals.items():
+            write_table(rows, journal, "append", partition_by="epoch_day", sort_by="video_id", write_id=write_id)
+        for journal in journals:
+            fold_partitions(spark, journal, "epoch_day", sort_by="video_id")
 
     return start_job(_events(updates, readings, as_of), write, checkpoint, every)
 
 
+def _reading() -> Column:
+    return F.struct(*READING_ORDER, *RANKED_COUNTERS)
+
+
+def _within(spans: list[tuple[int, int]]) -> Column:
+    if len(spans) > _MAX_TIME_RANGES:
+        return F.lit(True)
+    tests = (F.col("ts_stats_update").between(*(F.timestamp_micros(F.lit(end)) for end in span)) for span in spans)
+    return reduce(lambda either, test: either | test, tests, F.lit(False))
+
+
 def _events(updates: DataFrame, readings: DataFrame, as_of: date) -> DataFrame:
     """Both feeds as one stream of narrow rows, each with the day of its event time."""
     changes = (
         updates.where(is_usable_update() & ~is_deletion())
-        .withColumn("age", rankable_age(as_of))
+        .withColumns({"age": rankable_age(as_of), "epoch_day": F.unix_date(utc_day("ts_data_update"))})
         .withColumn("score", video_score(F.col("age")))
-        .select(*_UPDATE_COLUMNS)
     )
-    polls = readings.dropna(subset=["video_id", "ts_stats_update"]).select("video_id", *READING_ORDER, *RANKED_COUNTERS)
-    day = F.unix_date(utc_day(F.coalesce("ts_data_update", "ts_stats_update")))
-    return changes.unionByName(polls, allowMissingColumns=True).withColumn("epoch_day", day)
-
-
-def _widened(days: Iterable[int], step: int) -> set[int]:
-    return {day + offset for day in days for offset in (0, step)}
+    polls = readings.dropna(subset=["video_id", "ts_stats_update"])
+    polls = polls.withColumn("epoch_day", F.unix_date(utc_day("ts_stats_update")))
+    return changes.select(*_UPDATE_COLUMNS).unionByName(polls.select(*_READING_COLUMNS), allowMissingColumns=True)
 
 
 def read_rescored(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, f"{path}/scores")
+    """One row per update: ``update_id``, ``video_id``, ``reading_id``, ``score`` and ``new_score``."""
+    best = read_table(spark, f"{path}/updates").groupBy(*_UPDATE_COLUMNS).agg(F.min("reading").alias("reading"))
+    new_score = F.when(F.isnotnull("reading_id"), video_score(F.col("age"))).alias("new_score")
+    return best.select("*", "reading.*").select("update_id", "video_id", "reading_id", "score", new_score)

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.functions.dates import MICROS_PER_HOUR, micros_between, utc_hour
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.merging import effective_changes, is_deletion, is_usable_update
+from reelrank.operators.merging import is_deletion, is_usable_update
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
+from reelrank.operators.selection import SAFETY_COLUMNS, Selection
 from reelrank.sources.schemas import EXPORT_COLUMNS, VIDEO_COLUMNS, conform
 from reelrank.sources.scratch import checkpointed
-from reelrank.sources.shards import append_shards, read_shards
-from reelrank.sources.tables import read_last_write, read_table, table_exists, upsert_rows, write_table
-from reelrank.sources.versions import WriteId
-from reelrank.streaming.feeds import first_deliveries, start_job
+from reelrank.sources.shards import append_shards, fold_small_files, read_shards
+from reelrank.sources.tables import fold_appends, read_last_write, read_table, table_exists, upsert_rows, write_table
+from reelrank.sources.versions import VersionedFolder, WriteId
+from reelrank.streaming.feeds import pin_settings, seed_feed, start_job
+
+BATCHES_PER_FOLD = 16
 
 
 def export_updates(
@@ -33,25 +36,48 @@ def export_updates(
     """Append one record per message to the shards in ``path``; deletions and repeats add nothing.
 
     A record does not name its message, so the table in ``journal_path`` keeps the two together.
-    Without ``as_of``, each batch is ranked for the day on which it runs.
+    Without ``as_of``, each batch is ranked for the day on which it runs. Videos that the export's
+    selection does not admit are left out. Small files are folded as they pile up.
     """
     spark = updates.sparkSession
-    changed = updates.where(F.isnotnull("video_id") & ~is_deletion()).select("update_id", *EXPORT_COLUMNS)
+    changed = updates.where(F.isnotnull("video_id") & ~is_deletion())
 
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        records = render_records(rank_videos(batch, as_of, seed), "update_id")
+        admitted = batch.where(Selection.stored_in(VersionedFolder(spark, path).settings).admits())
+        records = render_records(rank_videos(admitted, as_of, seed), "update_id")
         write_table(records, journal_path, "append", write_id=write_id)
         append_shards(read_last_write(spark, journal_path), path, write_id)
+        fold_appends(spark, journal_path)
+        if (write_id.sequence + 1) % BATCHES_PER_FOLD == 0:
+            fold_small_files(spark, path)
 
-    return start_job(first_deliveries(changed, "update_id"), write, checkpoint, every)
+    messages = changed.select("update_id", *EXPORT_COLUMNS, *SAFETY_COLUMNS).dropDuplicates(["update_id"])
+    return start_job(messages, write, checkpoint, every)
 
 
 def read_exported_updates(spark: SparkSession, path: str, journal_path: str) -> DataFrame:
-    """The records that :func:`export_updates` has put into the shards, each with its ``update_id``."""
-    digest = F.md5("record").alias("digest")
-    in_shards = checkpointed(read_shards(spark, path).distinct().select(digest, "video_id", "bucket", "record"))
+    """One row for each record in the shards, with the ``update_id`` of its message.
+
+    A record without a message, such as a doubled one, has a null ``update_id``. A message whose record is
+    missing from the shards shows up as a further row with a null ``record``.
+    """
+    digest = F.md5(F.concat_ws(" ", "bucket", "video_id", "record")).alias("digest")
+    content = F.struct("video_id", "bucket", "record")
     messages = read_table(spark, journal_path).select(digest, "update_id")
-    return lookup_join(messages, in_shards, "digest", "update_id").drop("digest")
+    held = read_shards(spark, path).groupBy(digest).agg(F.first(content).alias("content"), F.count("*").alias("copies"))
+    sent = messages.groupBy("digest").agg(F.count("*").alias("messages"))
+    balance = checkpointed(held.join(sent, "digest", "full").fillna(0))
+
+    copies, surplus = F.col("copies"), F.col("copies") - F.col("messages")
+    matched = lookup_join(messages, balance, "digest", "update_id")
+    has_copy = F.row_number().over(Window.partitionBy("digest").orderBy("update_id")) <= copies
+    extra = balance.where(surplus > 0).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), surplus)))
+    return (
+        matched.where(surplus >= 0)
+        .unionByName(matched.where(surplus < 0).withColumn("content", F.when(has_copy, F.col("content"))))
+        .unionByName(extra, allowMissingColumns=True)
+        .select("update_id", "content.*")
+    )
 
 
 def upsert_videos(
@@ -60,9 +86,11 @@ def upsert_videos(
     """Keep a ranked copy of ``videos`` in ``path`` current; read it with :func:`read_live_videos`.
 
     A deleted video stays behind as a marker with the time of its deletion, so that an older message
-    which arrives later cannot bring it back.
+    which arrives later cannot bring it back. The state holds the time of every stored row and the newest
+    message of every changed video, so a batch reads no table. A restart for another ``as_of`` is refused.
     """
     spark = videos.sparkSession
+    pin_settings(spark, path, run_day=str(as_of))
 
     def ranked(rows: DataFrame) -> DataFrame:
         return rank_videos(rows, as_of).select(*VIDEO_COLUMNS, "update_id", "is_deleted", "score", "period_tags")
@@ -71,11 +99,22 @@ def upsert_videos(
         origin = {"update_id": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
         upsert_rows(ranked(conform(videos, VIDEO_COLUMNS).withColumns(origin)), path, "video_id")
 
+    # A stored row has no message number, and so loses to a message of the same time.
+    version = F.struct("ts_data_update", "update_id").alias("version")
+    message = F.struct(*VIDEO_COLUMNS, "update_id", is_deletion().alias("is_deleted")).alias("message")
+    stored = seed_feed(read_table(spark, path).select("video_id", version), checkpoint)
+    newest = (
+        updates.where(is_usable_update())
+        .select("video_id", version, message)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("video_id")
+        .agg(F.max_by("message", "version").alias("message"))
+    )
+
     def write(batch: DataFrame, write_id: WriteId) -> None:
-        changes = effective_changes(read_table(spark, path), batch)
-        upsert_rows(ranked(changes), path, "video_id", write_id)
+        upsert_rows(ranked(batch), path, "video_id", write_id)
 
-    return start_job(updates, write, checkpoint, every)
+    return start_job(newest.where(F.isnotnull("message")).select("message.*"), write, checkpoint, every)
 
 
 def read_live_videos(spark: SparkSession, path: str) -> DataFrame:
@@ -98,7 +137,7 @@ def count_feed(updates: DataFrame, path: str, checkpoint: str, every: str | None
     deliveries = updates.select(hour, F.lit(True).alias("deliveries"))
     messages = updates.select("update_id", hour, *(test.alias(name) for name, test in kinds.items()))
     hourly = (
-        deliveries.unionByName(first_deliveries(messages, "update_id"), allowMissingColumns=True)
+        deliveries.unionByName(messages.dropDuplicates(["update_id"]), allowMissingColumns=True)
         .groupBy("hour_start")
         .agg(*(F.count_if(name).alias(name) for name in ("deliveries", *kinds)))
     )

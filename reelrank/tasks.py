@@ -7,7 +7,6 @@ package installed.
 from __future__ import annotations
 
 import os
-import shutil
 import sys
 from collections.abc import Iterator
 
@@ -30,19 +29,32 @@ def _open_source(uri: str) -> pa.NativeFile:
 
 
 def copy_into_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy each ``source`` file into ``target`` at ``offset``; without a source, only create the target."""
+    """Copy ``length`` bytes from ``start`` of each ``source`` to the same place after ``offset`` in ``target``.
+
+    The target is made even if there is nothing to copy. Where a piece ``is_plain``, its ``records`` are counted.
+    """
     for batch in batches:
-        for piece in batch.to_pylist():
-            # Opened without truncating, since other tasks are filling the rest of the file.
-            with os.fdopen(os.open(piece["target"], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
-                if piece["source"] is None:
-                    continue
-                target.seek(piece["offset"])
-                with _open_source(piece["source"]) as source:
-                    shutil.copyfileobj(source, target, min(source.size(), _COPY_BUFFER_BYTES))
-                target.flush()
-                os.fsync(target.fileno())
-        yield pa.record_batch({"copied": [batch.num_rows]})
+        records = [_copy_range(piece) * bool(piece["is_plain"]) for piece in batch.to_pylist()]
+        yield pa.record_batch({"bucket": batch["bucket"], "records": pa.array(records, pa.int64())})
+
+
+def _copy_range(piece: dict) -> int:
+    """Returns the number of blank lines that end within the range."""
+    blank_lines, end = 0, piece["start"] + piece["length"]
+    # Opened without truncating, since other tasks are filling the rest of the file.
+    with os.fdopen(os.open(piece["target"], os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
+        if piece["length"]:
+            target.seek(piece["offset"] + piece["start"])
+            with _open_source(piece["source"]) as source:
+                before = source.read_at(1, piece["start"] - 1) if piece["start"] else b""
+                for start in range(piece["start"], end, _COPY_BUFFER_BYTES):
+                    data = source.read_at(min(_COPY_BUFFER_BYTES, end - start), start)
+                    target.write(data)
+                    blank_lines += data.count(b"\n\n") + (before + data[:1] == b"\n\n")
+                    before = data[-1:]
+            target.flush()
+            os.fsync(target.fileno())
+    return blank_lines
 
 
 def link_to_roots(edges: pa.Table) -> pa.Table:

@@ -14,10 +14,9 @@ from reelrank.jobs.records import compact_records, shard_text_records
 from reelrank.jobs.upkeep import update_export
 from reelrank.operators.audit import compare_shards
 from reelrank.operators.records import video_records
-from reelrank.sources.delivery import file_names, publish_shards, read_published
-from reelrank.sources.files import Location
+from reelrank.operators.selection import Selection
+from reelrank.sources import files
 from reelrank.sources.run_log import read_run_log
-from reelrank.sources.scan import load_table
 from reelrank.sources.schemas import SchemaError
 from reelrank.sources.shards import read_shards, write_shards
 from reelrank.sources.tables import read_table
@@ -38,7 +37,7 @@ def videos(spark):
 
 def text_files(folder):
     parts = Path(folder).glob("segment=*/framing=*/bucket=*/part-*")
-    return {part: part.read_bytes() for part in parts if "framing=escaped" not in part.parts}
+    return {part: part.read_bytes() for part in parts}
 
 
 def test_a_shard_holds_utf8_records_each_followed_by_a_blank_line(spark, folder):
@@ -156,9 +155,9 @@ def test_an_update_replaces_only_files_with_outdated_records(spark, folder):
     assert_same_rows(read_shards(spark, folder), video_records(merged, RUN_DAY))
     assert set(untouched) < set(VersionedFolder(spark, folder).parts)
 
-    files = text_files(folder)
+    updated = text_files(folder)
     assert update_export(videos, feed, folder, RUN_DAY) == 0
-    assert text_files(folder) == files
+    assert text_files(folder) == updated
 
 
 def test_an_update_leaves_the_other_files_of_a_shard_and_no_stale_ragged_record(spark, folder):
@@ -208,47 +207,36 @@ def test_text_records_that_cannot_be_written_are_set_aside(spark, folder, tmp_pa
     assert by_key(rejects, "record_id", "record_text").items() <= texts.items()
 
 
-@pytest.fixture(params=["mounted", "concatenating", "one writer per file"])
-def any_store(request, spark, monkeypatch):
-    """Let the local file system stand in for each kind of store."""
-    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-    raw = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-    settings = raw if request.param == "concatenating" else {}
-    if request.param != "mounted":
-        monkeypatch.setattr(Location, "mounted_path", None)
-    for name, value in settings.items():
-        hadoop.set(name, value)
-    assert Location(spark, ".").can_concatenate == bool(settings)
-    yield
-    for name in settings:
-        hadoop.unset(name)
-
-
-def test_flat_files_hold_exactly_their_shards(spark, awkward_dir, folder, tmp_path, any_store):
-    videos, target = load_table(spark, awkward_dir, "videos"), tmp_path / "for the indexer"
-    for _ in range(2):
+def test_a_refresh_hides_an_earlier_process_from_plain_readers_and_deletes_nothing(spark, folder, monkeypatch):
+    export_data(frame(spark, [video("old"), video("ragged", video_title="a\n\nb")]), folder, RUN_DAY)
+    old_files, note = text_files(folder), Path(folder, "_notes.txt")
+    note.write_text("not ours")
+    monkeypatch.setattr(files, "_own_folders", set())
+    new = frame(spark, [video("new", video_title="c\n\nd")])
+    export_data(new, folder, RUN_DAY, mode="replace")
+
+    [seen] = spark.read.text(folder, wholetext=True).collect()
+    assert seen.value == f"{video_records(new, RUN_DAY).first().record}\n\n"
+    [archive] = Path(folder, "_replaced").iterdir()
+    assert sorted(text_files(archive).values()) == sorted(old_files.values())
+    assert note.read_text() == "not ours"
+
+
+@pytest.mark.parametrize(
+    ("selection", "offence"),
+    [(Selection(region="XA"), {"safe_blocked": "[XA]"}), (Selection(safe_records=True), {"video_title": "a\nb"})],
+)
+def test_an_update_keeps_to_the_settings_of_the_export(spark, folder, selection, offence):
+    videos = frame(spark, [video("turns bad"), video("turns good", **offence)])
+    changes = [update(1, "turns bad", ago(days=1), **offence), update(2, "comes bad", ago(days=1), **offence)]
+    changes += [update(3 + number, name, ago(days=1), age=900) for number, name in enumerate(["turns good", *"abcd"])]
+    feed = frame(spark, changes, "video_updates")
+    export_data(videos, folder, RUN_DAY, seed=5, selection=selection)
+
+    update_export(videos, feed, folder)
+    assert_same_rows(read_shards(spark, folder), video_records(frame(spark, changes[2:]), RUN_DAY, 5))
+    for other in ({"as_of": RUN_DAY + timedelta(days=1)}, {"seed": 0}):
+        with pytest.raises(ValueError, match="export it again"):
+            update_export(videos, feed, folder, **other)
+    with pytest.raises(ValueError, match="was exported with"):
         export_data(videos, folder, RUN_DAY, mode="append")
-    listing = publish_shards(spark, folder, str(target)).collect()
-
-    assert sorted(file.name for file in target.iterdir() if file.suffix != ".crc") == sorted(file_names())
-    records = as_tuples(video_records(videos, RUN_DAY))
-    for bucket, name, count, size in listing:
-        expected = [f"{record}\n\n".encode() for _, shard, record in records if shard == bucket] * 2
-        content = (target / name).read_bytes()
-        assert (name, count, size) == (f"video_{bucket}.dat", len(expected), len(content))
-        for record in sorted(expected, key=len, reverse=True):
-            assert record in content
-            content = content.replace(record, b"", 1)
-        assert content == b""
-
-
-def test_a_delivery_is_complete_and_is_never_overwritten(spark, folder, tmp_path):
-    target = tmp_path / "flat"
-    export_data(frame(spark, []), folder, RUN_DAY)
-    publish_shards(spark, folder, str(target))
-    assert [file.stat().st_size for file in target.iterdir()] == [0] * 201
-    with pytest.raises(FileExistsError):
-        publish_shards(spark, folder, str(target))
-    (target / "video_17.dat").unlink()
-    with pytest.raises(FileNotFoundError, match="video_17.dat"):
-        read_published(spark, str(target))

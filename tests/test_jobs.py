@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelrank.jobs.catalogue import load_dump, merge_stats, merge_updates, snapshot_videos
 from reelrank.jobs.history import backfill_scores
-from reelrank.jobs.search_index import build_index, indexed_videos, read_postings
+from reelrank.jobs.search_index import build_index, index_size, read_postings
 from reelrank.sources.scan import load_table
 from reelrank.sources.tables import read_table
 from tests.building import RUN_DAY, ago, frame, reading, video
@@ -63,4 +63,4 @@ def test_postings_are_readable_by_rank_shard(spark, tmp_path):
     build_index(frame(spark, rows), str(tmp_path), RUN_DAY)
     shard = read_postings(spark, str(tmp_path), [100])
     assert as_tuples(shard.select("term", "video_id", "occurrences")) == [("fox", "a", 1), ("red", "a", 2)]
-    assert indexed_videos(spark, str(tmp_path)) == 3
+    assert index_size(spark, str(tmp_path)) == (3, 4)

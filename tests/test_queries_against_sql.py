@@ -24,6 +24,7 @@ SKEW_SENSITIVE = [
     "stale_rank_queue",
     "stream_rescore_updates",
     "top_videos_per_period",
+    "video_history",
 ]
 
 

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from reelrank.jobs.search_index import build_index, index_size, read_postings
+from reelrank.operators import search
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
 from reelrank.operators.search import build_postings
@@ -12,6 +14,7 @@ from reelrank.sources.scan import load_table
 from reelrank.sources.schemas import EXPORT_COLUMNS
 from reelrank.sources.shards import by_shard
 from tests.building import RUN_DAY
+from tests.comparing import assert_same_rows
 
 # The JVM does not compile a method of more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
@@ -77,3 +80,27 @@ def test_the_title_filter_reaches_the_scan(spark, sample_dir, explain):
 @pytest.mark.parametrize("name", ["top_videos_per_period", "sample_per_tier"])
 def test_best_of_lists_are_cut_before_they_are_shuffled(spark, sample_dir, explain, name):
     assert re.search(r"WindowGroupLimit .*_lane.*Partial", explain(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("name", ["search_by_rank", "search_by_relevance"])
+def test_searches_are_matched_within_rows(spark, sample_dir, explain, monkeypatch, name):
+    monkeypatch.setattr(search, "checkpointed", lambda rows: rows)
+    assert not re.search(r"hashpartitioning\(search_id#\w+, video_id", explain(QUERIES[name](spark, sample_dir)))
+
+
+@pytest.mark.parametrize("order", ["rank", "relevance"])
+def test_searched_terms_reach_the_scan_of_a_stored_index(spark, awkward_dir, tmp_path, explain, monkeypatch, order):
+    monkeypatch.setattr(search, "checkpointed", lambda rows: rows)
+    build_index(load_table(spark, awkward_dir, "videos"), str(tmp_path), RUN_DAY)
+    inputs = read_postings(spark, str(tmp_path)), load_table(spark, awkward_dir, "saved_searches")
+    sizes = index_size(spark, str(tmp_path)) if order == "relevance" else ()
+    found = getattr(search, f"search_index_by_{order}")(*inputs, *sizes)
+    scans = [line for line in explain(found).splitlines() if "FileScan" in line and "postings" in line]
+    assert scans and all(re.search(r"PushedFilters: \[.*In\(term", scan) for scan in scans)
+    assert_same_rows(found, QUERIES[f"search_by_{order}"](spark, awkward_dir))
+
+
+def test_top_tags_are_sketched_in_one_scan_and_never_shuffled_one_by_one(spark, sample_dir, explain):
+    plan = explain(QUERIES["approx_top_tags"](spark, sample_dir))
+    assert plan.count("FileScan") == 1
+    assert "partial_approx_top_k" in plan.rpartition("Exchange")[2]

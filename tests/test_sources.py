@@ -7,6 +7,8 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader
+from pyspark.sql.types import StructType
 
 from reelrank.sources.files import Location
 from reelrank.sources.scan import scan_videos, spread_if_small
@@ -93,3 +95,25 @@ def test_a_scope_removes_its_intermediate_results(spark):
 def test_a_folder_from_elsewhere_is_never_removed(spark, tmp_path):
     Location(spark, str(tmp_path)).remove_if_own()
     assert tmp_path.exists()
+
+
+def test_a_connector_that_is_addressed_only_by_options(spark):
+    columns = [VIDEOS[name] for name in EXPORT_COLUMNS]
+
+    class Reader(DataSourceReader):
+        def __init__(self, name):
+            self.name = name
+
+        def read(self, partition):
+            yield (self.name, *[None] * (len(columns) - 1))
+
+    class Keyspace(DataSource):
+        def schema(self):
+            return StructType(columns)
+
+        def reader(self, schema):
+            return Reader(f"{self.options['keyspace']}.{self.options['table']}")
+
+    spark.dataSource.register(Keyspace)
+    videos = scan_videos(spark, "Keyspace", keyspace="catalogue", table="videos")
+    assert [row.video_id for row in videos.collect()] == ["catalogue.videos"]

@@ -3,22 +3,31 @@
 import random
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from reelrank.jobs.export import export_data
+from reelrank.jobs.export import export_data, export_for_region
+from reelrank.jobs.upkeep import compact_export
+from reelrank.operators.records import video_records
 from reelrank.plans import streams, streams_sql
 from reelrank.plans.registry import QUERIES
 from reelrank.sources.schemas import VIDEO_STATS, VIDEO_UPDATES
-from reelrank.sources.shards import read_shards
+from reelrank.sources.shards import append_shards, read_shards, refresh_shards
 from reelrank.sources.tables import read_table, table_exists
 from reelrank.sources.versions import VersionedFolder
 from reelrank.streaming.feeds import read_feed
-from reelrank.streaming.readings import read_late_readings, read_trending, track_trending
+from reelrank.streaming.readings import read_late_readings, read_trending, track_scores, track_trending
 from reelrank.streaming.rescoring import read_rescored, rescore_updates
-from reelrank.streaming.updates import count_feed, export_updates, read_live_videos, upsert_videos
+from reelrank.streaming.updates import (
+    count_feed,
+    export_updates,
+    read_exported_updates,
+    read_live_videos,
+    upsert_videos,
+)
 from tests.building import RUN_DAY, ago, arrow_table, frame, reading, update, video
 from tests.comparing import as_tuples, assert_same_rows, by_key, run_sql
 
@@ -98,6 +107,64 @@ def test_each_message_is_appended_to_an_existing_export_exactly_once(spark, chan
     assert as_tuples(read_shards(spark, output).select("video_id")) == [("a",), ("a",), ("old",)]
 
 
+def test_doubled_and_lost_records_show_in_what_is_read_back(spark, changes, output, checkpoint):
+    def read_back():
+        return as_tuples(read_exported_updates(spark, output, f"{output}-journal").select("update_id", "video_id"))
+
+    changes.deliver(update(1, "a", None), update(2, "a", None), update(3, "b", None))
+    export_updates(changes.stream, output, f"{output}-journal", checkpoint, RUN_DAY).awaitTermination()
+    assert read_back() == [(1, "a"), (2, "a"), (3, "b")]
+    append_shards(video_records(frame(spark, [video("a")]), RUN_DAY), output)
+    assert read_back() == [(None, "a"), (1, "a"), (2, "a"), (3, "b")]
+    refresh_shards(video_records(frame(spark, [video("a")]), RUN_DAY), output)
+    assert read_back() == [(1, "a"), (2, None), (3, None)]
+
+
+def test_files_and_listed_parts_stay_bounded_over_fifty_batches(spark, changes, output, checkpoint):
+    journal = f"{output}-journal"
+    export_for_region(frame(spark, []), output, "XA", RUN_DAY)
+    for number in range(50):
+        title = f"take\n\n{number}" if number % 10 == 3 else f"take {number}"
+        changes.deliver(update(number, "a", None, video_title=title), update(100 + number, "b", None, safe_alcohol=True))
+    one_by_one = spark.readStream.schema(VIDEO_UPDATES).option("maxFilesPerTrigger", 1).parquet(str(changes.folder))
+    export_updates(one_by_one, output, journal, checkpoint, RUN_DAY).awaitTermination()
+
+    for path in (output, journal):
+        assert len(VersionedFolder(spark, path).parts) <= 16
+        assert len(list(Path(path).rglob("part-*"))) <= 32
+    found = read_exported_updates(spark, output, journal)
+    assert as_tuples(found.select("update_id", "video_id")) == [(number, "a") for number in range(50)]
+    with pytest.raises(ValueError, match="journal"):
+        compact_export(spark, output)
+    compact_export(spark, output, journal)
+    [newest] = read_shards(spark, output).collect()
+    assert "video_title=take 49\n" in newest.record
+
+
+def test_live_scores_read_the_videos_once_and_keep_to_their_run_day(spark, polls, output, checkpoint):
+    videos = frame(spark, [video("a")])
+    unreadable = videos.where("raise_error('the table was scanned again') IS NULL")
+    steps = [
+        (videos, False, 1000, {"a": 101}),
+        (unreadable, False, 2000, {"a": 102}),
+        (frame(spark, [video("a"), video("new", 30)]), True, 3000, {"a": 103, "new": 193}),
+    ]
+    for table, reload_videos, views, expected in steps:
+        polls.deliver(*(reading(views + n, name, ago(days=1), views) for n, name in enumerate(["a", "new"])))
+        track_scores(table, polls.stream, output, checkpoint, RUN_DAY, reload_videos=reload_videos).awaitTermination()
+        assert by_key(read_table(spark, output), "video_id", "score") == expected
+    with pytest.raises(ValueError, match="this stream runs with"):
+        track_scores(videos, polls.stream, output, checkpoint, RUN_DAY + timedelta(days=1))
+
+
+def test_a_small_batch_does_not_rewrite_its_day(spark, polls, output, checkpoint):
+    for first, count in ((0, 500), (1000, 10)):
+        polls.deliver(*(reading(first + n, f"v{n}", ago(hours=5), first) for n in range(count)))
+        track_trending(polls.stream, output, checkpoint).awaitTermination()
+    assert sorted(pq.read_metadata(file).num_rows for file in Path(output, "spans").rglob("part-*")) == [10, 500]
+    assert read_trending(spark, output).count() == 10
+
+
 def test_an_older_message_does_not_bring_back_a_deleted_video(spark, changes, output, checkpoint):
     videos = frame(spark, [video("a"), video("b")])
     steps = [
@@ -110,6 +177,8 @@ def test_an_older_message_does_not_bring_back_a_deleted_video(spark, changes, ou
         changes.deliver(message)
         upsert_videos(videos, changes.stream, output, checkpoint, RUN_DAY).awaitTermination()
         assert by_key(read_live_videos(spark, output), "video_id", "update_id") == expected
+    with pytest.raises(ValueError, match="this stream runs with"):
+        upsert_videos(videos, changes.stream, output, checkpoint, RUN_DAY + timedelta(days=1))
 
 
 def test_only_readings_over_a_day_late_go_to_the_side_output(spark, polls, output, checkpoint):

@@ -92,7 +92,8 @@ def test_files_of_an_earlier_process_are_retired_but_not_deleted(spark, rows, pa
     monkeypatch.setattr(files, "_own_folders", set())
     write_table(rows((2, "b")), path, "replace")
     [retired] = VersionedFolder(spark, path).retired()
-    assert as_tuples(spark.read.parquet(retired)) == [(1, "a")]
+    assert as_tuples(spark.read.parquet(retired).drop("segment")) == [(1, "a")]
+    assert as_tuples(spark.read.parquet(path).drop("segment")) == [(2, "b")]
     assert as_tuples(read_table(spark, path)) == [(2, "b")]
 
 
