@@ -10,6 +10,8 @@ from reelrank.session import shuffle_width
 from reelrank.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
+# A broadcast is built in the submitting JVM, several times over, so it may take only this part of that heap.
+_HEAP_SHARE = 1 / 32
 _ROW_OVERHEAD_BYTES = 100
 _MAX_HOT_KEYS = 2_000
 MAX_LISTED_KEYS = 2_000
@@ -52,7 +54,8 @@ def rows_with_keys(facts: DataFrame, wanted: DataFrame, key: str, spread_by: Col
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, rather than trust an estimate, and tell whether every executor can hold them."""
     size = F.octet_length(F.struct(*rows.columns).cast("string")) + _ROW_OVERHEAD_BYTES
-    return rows.agg(F.zeroifnull(F.sum(size))).first()[0] <= MAX_BROADCAST_BYTES
+    heap = rows.sparkSession.sparkContext._jvm.Runtime.getRuntime().maxMemory()
+    return rows.agg(F.zeroifnull(F.sum(size))).first()[0] <= min(MAX_BROADCAST_BYTES, heap * _HEAP_SHARE)
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
