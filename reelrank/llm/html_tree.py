@@ -26,11 +26,13 @@ _ENDED_BY |= {"tr": {"tr"}, "p": _BLOCKS}
 # The tags, roles and words of class names by which a page marks what surrounds its content.
 _FURNITURE_TAGS = frozenset("aside button dialog footer label menu nav search select svg template".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu modal nav navbar
+    navigation newsletter notice pager pagination popup promo related replies reply share sharing side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# A header with one of these words in its names belongs to the article and not to the page.
+_ARTICLE_WORDS = frozenset("article content entry post section story".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
@@ -38,6 +40,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z0-9])|[A-Z]+(?![A-Za-z0-9])|[A-Za-z0-9]+")
+# Names such as "has-comments" or "tag-social" describe what an element comes with, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -117,7 +121,7 @@ class _TreeBuilder:
     def open(self, tag: str, attributes: str) -> None:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))}
         is_hidden = "hidden" in values or bool("style" in values and _INVISIBLE.search(values["style"]))
         is_furniture = tag in _FURNITURE_TAGS or is_hidden
         is_suspect = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
@@ -127,7 +131,8 @@ class _TreeBuilder:
             while tag in _ENDED_BY.get(self.block.tag, ()):
                 self.close(self.block.tag)
             is_article = tag == "article" or values.get("itemprop") == "articleBody"
-            is_page_header = (tag == "header" or "header" in names.split()) and not self.block.in_article
+            is_header = tag == "header" or "header" in words
+            is_page_header = is_header and not self.block.in_article and words.isdisjoint(_ARTICLE_WORDS)
             self.block = Node(
                 tag,
                 self.block,
@@ -166,7 +171,7 @@ class _TreeBuilder:
 
 
 def _settle_furniture(nodes: list[Node]) -> None:
-    """A suspect is furniture unless it wraps the page, as ``<div class="with-sidebar">`` or a form can."""
+    """A suspect is furniture unless it wraps the page, as ``<div class="sidebar-layout">`` or a form can."""
     prose = Counter()
     holds_main = {node for node in nodes if node.tag == "main"}
     for node in reversed(nodes[1:]):

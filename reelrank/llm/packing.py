@@ -73,7 +73,7 @@ def cut_pieces(
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")).mapInArrow(cut, _PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -142,7 +142,8 @@ def _dominant_set(length: int, free: Counter[int], lengths: list[int], capacity:
 
     def shortest(count: int, above: int = 0) -> list[int]:
         longer = islice(lengths, bisect_right(lengths, above), None)
-        return list(islice((each for other in longer for each in repeat(other, free[other] - (other == length))), count))
+        pieces = (each for other in longer for each in repeat(other, free[other] - (other == length)))
+        return list(islice(pieces, count))
 
     def longest(limit: int, *taken: int) -> int:
         fitting = (lengths[index] for index in reversed(range(bisect_right(lengths, limit))))

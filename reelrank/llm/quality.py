@@ -123,7 +123,8 @@ def _measures(text: Column, words: Column) -> Column:
 
 def _window_hashes(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda word, n: F.xxhash64(word, *(F.get(words, n + k) for k in range(1, REPEAT_WINDOW))))
+    others = range(1, REPEAT_WINDOW)
+    return F.transform(firsts, lambda word, n: F.xxhash64(word, *(F.get(words, n + step) for step in others)))
 
 
 def _words_in_repeats(windows: Column) -> Column:

@@ -90,6 +90,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_layout(_documents(spark, data_dir))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training string with the spans of its assistant texts."""
+    return format_conversations(load_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss text that can be read back from the result."""
     return read_back(format_conversations(turns), in_order=True)

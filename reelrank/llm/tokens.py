@@ -48,7 +48,7 @@ class Encoder:
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         self._by_word = (
-            (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+            splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
             and not settings["normalizer"]
             and not any(settings["model"].get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
             and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)

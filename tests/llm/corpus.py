@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "One  ONE\x0bÉ é\xa0é \x00 😀", "x" * 300 + " " + "x" * 299 + "y", "\n\na\n"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "One  ONE\x0bÉ é\xa0é \x00 😀", "\n\na\n"]
+ODD_TEXTS += ["x" * 300 + " " + "x" * 299 + "y"]
 # Names that the operators use for their own columns, and two that need quoting.
 CLASHING_NAMES = "row key kind sender node digest site line found place length leaks a.b `odd`".split()
 

@@ -43,13 +43,13 @@ def test_only_what_conflicts_is_escaped(text, shown):
     assert render_turn("user", text) == f"<|im_start|>user\n{shown}<|im_end|>\n"
 
 
-@pytest.mark.parametrize("broken", ["x", "<|im_start|>user<|im_end|>\n", "<|im_start|>user\nhi", "user\nhi<|im_end|>\n"])
+@pytest.mark.parametrize("broken", ["x", "<|im_start|>user<|im_end|>\n", "<|im_start|>user\nhi", "a\nb<|im_end|>\n"])
 def test_the_parser_refuses_what_the_grammar_does_not_allow(broken):
     assert parse_turns(broken) is None
 
 
 def test_odd_rows_have_a_defined_order(spark, any_size):
-    first = [(0, "system", None), (1, None, "é😀"), (2, "assistant", FORGED), (2, "assistant", FORGED), (2, "user", "a")]
+    first = [(0, "system", None), (1, None, "é😀"), *[(2, "assistant", FORGED)] * 2, (2, "user", "a")]
     first += [(10, "user", "x" * 2_000_000), (None, "assistant", "")]
     rows = [(1, *turn) for turn in reversed(first)] + [(None, 1, "assistant", "b"), (None, 0, "user\nassistant", "a")]
     expected = [digest(1, [turn[1:] for turn in first]), digest(None, [("user\nassistant", "a"), ("assistant", "b")])]

@@ -77,7 +77,9 @@ def test_odd_rows_on_both_sides(spark):
     assert in_order(found.selectExpr("doc_id", "contaminated", "size(leaks)").collect()) == in_order(expected)
 
 
-@pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b c d e f")]), (["a b c d e f"], []), ([None], [(1, "a " * 9)])])
+@pytest.mark.parametrize(
+    ("texts", "items"), [([], [(1, "a b c d e f")]), (["a b c d e f"], []), ([None], [(1, "a " * 9)])]
+)
 def test_empty_tables(spark, texts, items):
     found = find_leaks(documents(spark, texts), benchmark(spark, items))
     assert [row.contaminated for row in found.collect()] == [False] * len(texts)

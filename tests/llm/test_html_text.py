@@ -19,11 +19,13 @@ TITLE, ONE, TWO, THREE, NOTICE, COMMENT = (WRITER.text(count) for count in (6, 7
 ARTICLE = f"<h1>{TITLE}</h1><p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">section {n}</a>' for n in range(8)) + "</ul>"
 COMMENTS = "".join(f'<div><a href="/u">reader</a><p>{COMMENT}</p></div>' for _ in range(6))
+FRAGMENTS = "<p>,</p>,<div>,</div>,<li>,<td>,<tr>,<a href>,</a>,<nav>,<h1>,<svg>,x,<,&".split(",")
 
 LAYOUTS = {
     "semantic tags": f"<header><h1>Site</h1>{NOTICE}</header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>"
     f'<section id="comments"><article>{COMMENTS}</article></section></main><aside>{ONE}</aside><footer>{NOTICE}',
-    "class names": f'<div class="page with-sidebar"><div class="mainMenu">{LINKS}</div><div class="post">{ARTICLE}'
+    "class names": f'<div class="page sidebar-layout"><div class="mainMenu">{LINKS}</div>'
+    f'<div class="site-header">{NOTICE}</div><div class="post has-comments">{ARTICLE}'
     f'<div class="ad-slot">{NOTICE}</div></div><div class="comment_list">{COMMENTS}</div></div>',
     "no names at all": f"<div>{LINKS}</div><div>{NOTICE}</div><div><div>{ARTICLE}<div>{LINKS}</div></div>"
     f'<div><p>{NOTICE}</p>{LINKS}</div></div><div>{TWO} <a href="/t">terms of use</a></div>',
@@ -67,7 +69,7 @@ def test_time_is_linear_however_deep_or_broken_the_page(piece):
     assert time.process_time() - started < 10
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <tr> <a\thref> </a> <nav> <h1> <svg> x < &".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))

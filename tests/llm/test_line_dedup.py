@@ -7,7 +7,8 @@ from tests.llm.corpus import documents, in_order
 
 
 def cleaned(docs, **settings):
-    return in_order(remove_boilerplate(docs, **settings).select("doc_id", "text", "n_lines", "n_removed_lines").collect())
+    rows = remove_boilerplate(docs, **settings)
+    return in_order(rows.select("doc_id", "text", "n_lines", "n_removed_lines").collect())
 
 
 def test_a_line_goes_only_where_its_share_exceeds_the_ratio(spark, any_size):

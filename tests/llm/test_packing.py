@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_TEXTS, Writer, documents
 
 CAPACITY = 30
 LENGTHS = st.lists(st.integers(1, CAPACITY) | st.integers(7, 16), max_size=10)
-FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", " ", "　", "\x85", "\x1f", "the", "'s", "'", "42", ".", "é", "😀", "日"]
+FRAGMENTS = [*" \n\t\xa0\u2003\u3000\x85\x1f'.é😀日", "  ", "the", "'s", "42"]
 
 
 @cache
@@ -85,7 +85,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark, any_size):
     texts = [writer.text(writer.randrange(60)) for _ in range(300)] + ODD_TEXTS + [writer.text(20_000)]
     texts += [" a" * count for count in (62, 63, 64, 127, 128)]
     placed = place_pieces(cut_pieces(documents(spark, texts), capacity=capacity), capacity)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(placed).collect()}
+    assembled = assemble_sequences(placed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
 
     found = defaultdict(list)
     for piece in sorted(placed.drop("ids").collect()):

@@ -1,14 +1,14 @@
 """The corpus queries against their SQL, and the pipeline stage by stage."""
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from reelrank.llm import queries, queries_sql
+from reelrank.llm.__main__ import main
 from reelrank.sources.scan import load_table
-from tests.comparing import assert_same_rows, by_key
+from tests.comparing import assert_same_rows, by_key, run_sql
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, Writer, documents_table, with_clashes
 
 STATEMENTS = {
@@ -20,9 +20,7 @@ STATEMENTS = {
 
 
 def assert_matches_sql(spark, folder, query):
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM read_parquet('{folder}/documents.parquet')")
-        expected = connection.sql(STATEMENTS[query]).to_arrow_table()
+    expected = run_sql(folder, STATEMENTS[query])
     assert_same_rows(query(spark, folder).select(expected.column_names), expected)
 
 
@@ -35,6 +33,11 @@ def test_lost_shuffle_output_changes_nothing(spark, sample_dir, losing_shuffle_o
     assert_matches_sql(spark, sample_dir, queries.substring_dedup)
 
 
+def test_the_command_line_saves_a_query(spark, sample_dir, tmp_path):
+    main(["page_texts", "--data", sample_dir, "--output", str(tmp_path / "texts")], spark)
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == load_table(spark, sample_dir, "pages").count()
+
+
 def write_corpus(folder, rows, trusted, items):
     pq.write_table(documents_table(rows), folder / "documents.parquet")
     labels = {"doc_id": pa.array(trusted, pa.int64()), "quality": pa.array([1] * len(trusted), pa.int32())}
