@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.dates import publish_month
 from reelrank.operators.dump import LOADED, validate_dump
 from reelrank.operators.merging import apply_changes, effective_changes, is_usable_update, merge_latest_stats
+from reelrank.operators.ranking import with_score
 from reelrank.sources.schemas import VIDEO_COLUMNS, conform
 from reelrank.sources.scratch import scratch_scope, staged
 from reelrank.sources.tables import write_table
@@ -27,9 +30,15 @@ def merge_updates(videos: DataFrame, updates: DataFrame, path: str, rejects_path
         write_table(apply_changes(videos, staged(effective_changes(videos, updates))), path, "replace")
 
 
-def merge_stats(videos: DataFrame, readings: DataFrame, path: str) -> None:
-    """Write the video table with the newest counter readings applied."""
-    write_table(merge_latest_stats(conform(videos, VIDEO_COLUMNS), readings), path, "replace")
+def merge_stats(videos: DataFrame, readings: DataFrame, path: str, scored_on: date | None = None) -> None:
+    """Write the video table with the newest counter readings applied.
+
+    With ``scored_on``, each row also keeps the ``old_score`` that its former counters gave on that day.
+    """
+    videos = conform(videos, VIDEO_COLUMNS)
+    if scored_on:
+        videos = with_score(videos, scored_on, "old_score")
+    write_table(merge_latest_stats(videos, readings), path, "replace")
 
 
 def load_dump(lines: DataFrame, path: str, quarantine_path: str, mode: SaveMode = "errorifexists") -> None:

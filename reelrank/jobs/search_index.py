@@ -50,7 +50,8 @@ def index_size(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def build_completions(videos: DataFrame, path: str, as_of: date | None = None) -> None:
     """Write the type-ahead table in the order of what is typed, so that a lookup reads one small part of it."""
-    write_table(tag_completions(with_score(conform(videos), as_of or today())).orderBy("typed", "place"), path, "replace")
+    completions = tag_completions(with_score(conform(videos), as_of or today()))
+    write_table(completions.orderBy("typed", "place"), path, "replace")
 
 
 def complete(spark: SparkSession, path: str, typed: str) -> DataFrame:

@@ -46,7 +46,7 @@ def ranking_of(folder: VersionedFolder, as_of: date | None = None, seed: int | N
     used = {name: folder.settings.get(name, value) for name, value in asked.items()}
     for name, value in asked.items():
         if value not in (None, used[name]):
-            raise ValueError(f"{folder.root.uri} has the {name} {used[name]}; export it again to change that to {value}")
+            raise ValueError(f"{folder.root.uri} has the {name} {used[name]}; export it again for {value}")
     if used["run_day"] is None:
         raise ValueError(f"{folder.root.uri} does not know its run day; give one")
     return date.fromisoformat(used["run_day"]), used["seed"] or 0

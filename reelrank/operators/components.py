@@ -32,8 +32,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
     homes = max(edges.sparkSession.sparkContext.defaultParallelism, ceil(2 * size.get["edges"] / edges_per_task))
     priorities = {f"{end}_priority": F.xxhash64(end) for end in ("left", "right")}
     places = {f"{end}_home": F.pmod(F.xxhash64(end), F.lit(homes)) for end in ("left", "right")}
+    both_homes = F.array_distinct(F.array(*places))
     while True:
-        visits = edges.withColumns(priorities | places).withColumn("home", F.explode(F.array_distinct(F.array(*places))))
+        visits = edges.withColumns(priorities | places).withColumn("home", F.explode(both_homes))
         stars = visits.groupBy("home").applyInArrow(link_to_roots, schema)
         progress = Observation()
         stars = staged(stars.observe(progress, F.count_if(~F.col("settled")).alias("unsettled")))

@@ -149,7 +149,7 @@ def search_videos_by_relevance(ranked: DataFrame, searches: DataFrame, k: int =
     met = hits.join(F.broadcast(rated.withColumn("term", F.explode("wanted.term"))), "term")
     # A video meets a search once for each term they share, and is scored at the first.
     met = met.where((F.col("term") == F.get(F.array_intersect("wanted.term", "holds"), 0)) & _passes_filter())
-    repeats = F.transform("wanted.term", lambda term: F.array_size("holds") - F.array_size(F.array_remove("holds", term)))
+    repeats = F.transform("wanted.term", lambda term: F.size("holds") - F.size(F.array_remove("holds", term)))
     parts = F.zip_with("wanted.rarity", repeats, lambda rarity, count: rarity * _saturation(count, *sizes))
     relevance = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
     return _best_by_relevance(met.withColumn("relevance", relevance), k)
@@ -169,7 +169,7 @@ def search_index_by_relevance(
 
 
 def tag_completions(scored: DataFrame, k: int = 10) -> DataFrame:
-    """For each ``typed`` beginning of a tag, its ``k`` most used tags by ``place``, and how many ``completions`` it has.
+    """For each ``typed`` beginning of a tag, its ``k`` most used tags by ``place``, and its total ``completions``.
 
     Tags are counted before they are cut into beginnings, so that work follows the distinct tags only.
     """
@@ -179,4 +179,5 @@ def tag_completions(scored: DataFrame, k: int = 10) -> DataFrame:
     cut = cut.withColumn("typed", F.left("tag", "typed"))
     best = top_per_group(cut, ["typed"], [F.desc("videos"), F.desc("best_score"), "tag"], k)
     totals = cut.groupBy("typed").agg(F.count("*").alias("completions"))
-    return best.join(totals.hint("merge"), "typed").select("typed", "place", "tag", "videos", "best_score", "completions")
+    listed = best.join(totals.hint("merge"), "typed")
+    return listed.select("typed", "place", "tag", "videos", "best_score", "completions")

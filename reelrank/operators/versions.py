@@ -27,7 +27,8 @@ def video_versions(videos: DataFrame, updates: DataFrame) -> DataFrame:
     states = latest_per_key(states, ["video_id", "ts_data_update"], ["update_id"])
     ended = carry_forward(states, "video_id", [F.desc_nulls_last("ts_data_update")], "ts_data_update")
     earliness = F.coalesce(-F.unix_micros("ts_data_update"), F.lit(_BEFORE_ALL_TIME))
-    numbered = place_in_group(ended.where(~is_deletion()).withColumn("earliness", earliness), "video_id", "earliness", [])
+    lived = ended.where(~is_deletion()).withColumn("earliness", earliness)
+    numbered = place_in_group(lived, "video_id", "earliness", [])
     spans = staged(numbered.selectExpr("video_id", "update_id", "place AS version", "carried AS valid_to"))
 
     from_table = videos.join(spans.where(F.isnull("update_id")), "video_id")

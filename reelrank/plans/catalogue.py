@@ -81,10 +81,9 @@ def merge_video_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_latest_stats(spark: SparkSession, data_dir: str, run_day: date = RUN_DAY) -> DataFrame:
     """Each video's counters after merging the newest readings, with its score before and after."""
     videos, folder = inputs.videos(spark, data_dir), scratch_folder(spark, "merge")
-    jobs.merge_stats(videos, inputs.readings(spark, data_dir), folder)
-    before = with_score(videos, run_day, "old_score").select("video_id", "old_score")
-    after = with_score(read_table(spark, folder), run_day)
-    return after.join(before, "video_id").select("video_id", *COUNTERS, "ts_stats_update", "old_score", "score")
+    jobs.merge_stats(videos, inputs.readings(spark, data_dir), folder, run_day)
+    merged = with_score(read_table(spark, folder), run_day)
+    return merged.select("video_id", *COUNTERS, "ts_stats_update", "old_score", "score")
 
 
 def video_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,7 +135,7 @@ def _per_shard(rows: DataFrame, total: Column) -> list[int]:
 
 def _copy(pieces: DataFrame) -> DataFrame:
     """Copy each ``source`` file of ``length`` bytes into its ``target`` at ``offset``, a large one in many tasks."""
-    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(_COPY_TASK_BYTES).cast("long"))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(_COPY_TASK_BYTES))
     ranges = pieces.withColumn("start", F.explode(starts))
     ranges = ranges.withColumn("length", F.least(F.col("length") - F.col("start"), F.lit(_COPY_TASK_BYTES)))
     spread = ranges.repartition(pieces.sparkSession.sparkContext.defaultParallelism, "target", "offset", "start")

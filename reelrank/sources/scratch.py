@@ -23,20 +23,23 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not runs_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelrank-")
+        folder = _until_exit(Location(spark, f"file:{tempfile.gettempdir()}").new_folder("reelrank-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty, shared folder that is removed when the application ends."""
-    folder = Location(spark, _shared_folder(spark)).new_folder(f"reelrank-{purpose}-")
+def _until_exit(folder: Location) -> str:
     folder.make()
     folder.remove_if_own(at_exit=True)
     return folder.uri
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty, shared folder that is removed when the application ends."""
+    return _until_exit(Location(spark, _shared_folder(spark)).new_folder(f"reelrank-{purpose}-"))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results of a block when it ends, so that a stream does not pile them up."""

@@ -13,7 +13,10 @@ from tests.comparing import by_key
 def run(spark, tmp_path, capsys):
     """Run a command line in which ``~`` stands for a folder with tables, and return what it printed."""
     tables = {
-        "videos": [video("a", video_title="red fox", video_category_id="1"), video("b", video_title=None)],
+        "videos": [
+            video("a", video_title="red fox", video_tags="[wild life]", video_category_id="1"),
+            video("b", video_title=None),
+        ],
         "video_updates": [update(1, "c", ago(days=2))],
         "video_stats": [reading(1, "a", ago(hours=30), 1000), reading(2, "a", ago(hours=29), 5000)],
         "video_dump": [{"line_id": 1, "video_id": "a"}],
@@ -55,6 +58,21 @@ def test_from_export_to_flat_files(spark, run, tmp_path):
     assert "red fox" in run("read-published ~/flat")
 
 
+def test_later_nights_replace_and_extend_a_delivery(run):
+    night = f"nightly {VIDEOS} {UPDATES} {READINGS} {DAY} --table ~/merged --output ~/flat"
+    run(f"publish {VIDEOS} {DAY} --output ~/flat --mode append")
+    assert "already holds shard files" in run(night, status=1)
+    run(f"{night} --mode replace")
+    assert "5000|" in run("read-published ~/flat")
+
+
+def test_looking_up_a_history_and_completions(run):
+    run(f"history {VIDEOS} {UPDATES} --output ~/history")
+    assert ["  c|" in run(f"as-of ~/history --at {at}") for at in ("2016-12-24T23:59", "2016-12-25")] == [False, True]
+    run(f"completions {VIDEOS} --output ~/completions")
+    assert "wild life" in run("complete ~/completions --typed Wi")
+
+
 def test_table_sizes_are_aligned(run):
     assert run("table-sizes videos=~/videos.parquet a_rather_long_name=~/shard_records.parquet").splitlines() == [
         "  videos                         2",

@@ -145,7 +145,8 @@ def test_a_finished_append_is_repeated_only_under_another_run_id(spark, videos,
 def test_a_night_applies_both_feeds_and_can_be_run_again_on_its_own_table(spark, tmp_path, target):
     table, stored = str(tmp_path / "videos"), frame(spark, [video("stays", 30), video("goes", 150)])
     changes = [update(1, "goes", ago(days=2), is_deleted=True), update(2, "comes", ago(days=2))]
-    feeds = frame(spark, changes, "video_updates"), frame(spark, [reading(1, "comes", ago(days=1), 7000)], "video_stats")
+    polls = [reading(1, "comes", ago(days=1), 7000)]
+    feeds = frame(spark, changes, "video_updates"), frame(spark, polls, "video_stats")
     merged = frame(spark, [video("stays", 30), changes[1] | {"stats_views": 7000, "ts_stats_update": ago(days=1)}])
 
     deliver_night(stored, None, None, table, str(target), RUN_DAY - timedelta(days=1))

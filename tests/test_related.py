@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import tag_partners
 from reelrank.operators.ranking import with_score
-from reelrank.operators.related import related_videos, video_features
+from reelrank.operators.related import RANK_BONUS, related_videos, video_features
 from reelrank.plans import search, search_sql, signals
 from reelrank.sources.scan import load_table
 from tests.building import RUN_DAY, frame, video, write_tables
@@ -36,7 +36,8 @@ def test_scores_and_recall_against_comparing_all_videos(spark, sample_dir, sampl
     norms = np.sqrt(np.maximum(cosines.diagonal(), 1e-9))
     cosines /= np.outer(norms, norms)
     np.fill_diagonal(cosines, 0)
-    boosts = [bool(row.video_title) * (1 + (0 if row.score < 10 else min(row.score, 191)) / 191) for row in videos]
+    tiers = np.array([0 if row.score < 10 else min(row.score, 191) for row in videos])
+    boosts = (1 + RANK_BONUS * tiers / 191) * [bool(row.video_title) for row in videos]
     affinities = cosines * boosts
 
     numbers = {row.video_id: number for number, row in enumerate(videos)}
@@ -76,7 +77,7 @@ def test_every_video_gets_ten_other_titled_videos(spark, data_dir):
     assert len({(key, related) for key, _, related, *_ in rows if related != key and titles[related]}) == len(rows)
 
 
-def test_related_videos_are_well_ranked_and_share_a_category_that_the_model_never_saw(spark, sample_dir, sample_matches):
+def test_related_videos_are_well_ranked_and_share_a_category_that_was_never_seen(spark, sample_dir, sample_matches):
     videos = with_score(load_table(spark, sample_dir, "videos"), RUN_DAY)
     category = by_key(videos.where("video_category_id != ''"), "video_id", "video_category_id")
     by_chance = sum((size / len(category)) ** 2 for size in Counter(category.values()).values())

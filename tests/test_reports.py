@@ -62,7 +62,8 @@ def test_audit_shard_records(report):
         record(3, "gone", rank=201),
         record(4, "a") | {"record_text": "video_id=a"},
     ]
-    assert report("audit_shard_records", videos=[video("a")], shard_records=records) == [(EARLIER_RUN, 4, 1, 1, 1, 1, 1)]
+    found = report("audit_shard_records", videos=[video("a")], shard_records=records)
+    assert found == [(EARLIER_RUN, 4, 1, 1, 1, 1, 1)]
 
 
 def test_reconcile_export(report):
@@ -89,7 +90,7 @@ def test_tag_popularity_and_completions(report):
 
 
 def test_daily_view_gains(report):
-    polls = [(1, ago(days=5), 10), (1, ago(days=5), 10), (2, ago(days=5), 30), (3, ago(days=2), 25), (4, ago(hours=30), 70)]
+    polls = [(1, ago(days=5), 10)] * 2 + [(2, ago(days=5), 30), (3, ago(days=2), 25), (4, ago(hours=30), 70)]
     polls = [reading(number, "a", at, views) for number, at, views in [*polls, (5, ago(hours=29), -1)]]
     assert report("daily_view_gains", video_stats=polls) == [
         ("a", date(2016, 12, 22), 2, 30, None, None, 0),
@@ -137,7 +138,8 @@ def test_stale_rank_queue(report):
 def test_rank_aging_changes(report):
     year, month = "up1year up3years", "up1year up3years up1month"
     videos = [video("month", 30), video("point", 302), video("same", 300), video("top", 2), video("undated", None)]
-    assert report("rank_aging_changes", videos=videos) == [("month", 190, 190, month, year), ("point", 100, 99, year, year)]
+    found = report("rank_aging_changes", videos=videos)
+    assert found == [("month", 190, 190, month, year), ("point", 100, 99, year, year)]
 
 
 def test_search_by_relevance(report):

@@ -125,7 +125,8 @@ def test_files_and_listed_parts_stay_bounded_over_fifty_batches(spark, changes,
     export_for_region(frame(spark, []), output, "XA", RUN_DAY)
     for number in range(50):
         title = f"take\n\n{number}" if number % 10 == 3 else f"take {number}"
-        changes.deliver(update(number, "a", None, video_title=title), update(100 + number, "b", None, safe_alcohol=True))
+        unsafe = update(100 + number, "b", None, safe_alcohol=True)
+        changes.deliver(update(number, "a", None, video_title=title), unsafe)
     one_by_one = spark.readStream.schema(VIDEO_UPDATES).option("maxFilesPerTrigger", 1).parquet(str(changes.folder))
     export_updates(one_by_one, output, journal, checkpoint, RUN_DAY).awaitTermination()
 
