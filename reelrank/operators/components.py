@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelrank.sources.scratch import staged
@@ -21,8 +21,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
     from step to step, so even one long chain takes logarithmically many. The steps end when all homes
     agree on the root of every edge they share.
 
-    Nodes reach a root through one spokesman per home, so a hub or a giant component loads all homes
-    evenly. Loops and edges with a null end are ignored.
+    Nodes reach a root through one spokesman per home, so a giant component loads all homes evenly. So does a
+    hub, because the edges are first turned into such stars in tasks chosen at random.
+    Loops and edges with a null end are ignored.
     """
     node_type = edges.schema[0].dataType.simpleString()
     schema = f"left {node_type}, right {node_type}, root {node_type}, at_home boolean, settled boolean"
@@ -33,11 +34,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK
     priorities = {f"{end}_priority": F.xxhash64(end) for end in ("left", "right")}
     places = {f"{end}_home": F.pmod(F.xxhash64(end), F.lit(homes)) for end in ("left", "right")}
     both_homes = F.array_distinct(F.array(*places))
+
+    def into_stars(links: DataFrame, home: Column) -> DataFrame:
+        visits = links.withColumns(priorities | places).withColumn("home", home)
+        return visits.groupBy("home").applyInArrow(link_to_roots, schema)
+
+    stars = into_stars(edges, F.pmod(F.xxhash64("left", "right", F.spark_partition_id()), F.lit(homes)))
     while True:
-        visits = edges.withColumns(priorities | places).withColumn("home", F.explode(both_homes))
-        stars = visits.groupBy("home").applyInArrow(link_to_roots, schema)
         progress = Observation()
+        stars = into_stars(stars.where(F.col("left") != F.col("right")).select("left", "right"), F.explode(both_homes))
         stars = staged(stars.observe(progress, F.count_if(~F.col("settled")).alias("unsettled")))
         if not progress.get["unsettled"]:
             return stars.where("at_home").select(F.col("left").alias("node"), "root")
-        edges = stars.where(F.col("left") != F.col("right")).select("left", "right")

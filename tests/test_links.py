@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from reelrank.operators import components
 from reelrank.operators.components import connected_components
 from reelrank.operators.links import link_authority
 from tests.building import frame, video
@@ -45,3 +46,16 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark, edges_per_task
     for node, root in by_key(roots, "node", "root").items():
         found.setdefault(root, set()).add(node)
     assert set(map(frozenset, found.values())) == set(map(frozenset, [chain, star, *couples]))
+
+
+def test_no_task_gets_all_the_edges_of_a_hub(spark, monkeypatch):
+    link_to_roots = components.link_to_roots
+
+    def refuse_large(edges: pa.Table) -> pa.Table:
+        if edges.num_rows > 8_000:
+            raise MemoryError(f"{edges.num_rows} edges in one task")
+        return link_to_roots(edges)
+
+    monkeypatch.setattr(components, "link_to_roots", refuse_large)
+    roots = connected_components(spark.range(40_000).selectExpr("id", "-1L AS hub"), edges_per_task=4_000)
+    assert [size for _, size in roots.groupBy("root").count().collect()] == [40_001]
