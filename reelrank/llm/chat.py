@@ -20,7 +20,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,12 +31,14 @@ from reelrank.llm.words import text_slices
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 LOSS_ROLE = "assistant"
 PART_CHARS = 1 << 20
+SECTION_TURNS = 1_000
 
 _CONTROL = re.compile(r"<\|(?=\w++\|>)")
 _REFERENCE = re.compile(r"&#(124|10|38);")
 _BATCH_CHARS = 4 << 20
 
-_PARTS = "conv_id long, part int, n_turns int, formatted string, loss_spans array<struct<start: int, end: int>>"
+_SPANS = "array<struct<start: int, end: int>>"
+_PARTS = f"conv_id long, section long, part int, n_turns int, formatted string, loss_spans {_SPANS}"
 _DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
@@ -73,13 +75,18 @@ def _escape(field: str, level: int) -> str:
     return _CONTROL.sub("<&#124;", field) if level else field
 
 
+def section_of_turn() -> Column:
+    """0 for the first thousand turn numbers, and so on. Turns without a number are in the last section."""
+    return F.coalesce(F.call_function("div", F.col("turn").cast("long"), F.lit(SECTION_TURNS)), F.lit(2**63 - 1))
+
+
 def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``formatted`` strings with their ``loss_spans``.
 
-    A span is the range of code points that holds one assistant text. A conversation is one row, ``part`` 0,
-    unless it exceeds ``part_chars``; then it continues in further parts, each of ``n_turns`` whole turns. Turns
-    are rendered and checked where they are read, and only streamed into parts after one shuffle, so no
-    conversation is ever held in memory. A conversation's parts are adjacent rows, in order.
+    A span is the range of code points that holds one assistant text. An ordinary conversation is one row. A huge
+    one is spread over tasks by the ``section`` of its turn numbers, and a section that exceeds ``part_chars``
+    continues in a further ``part``. Every row has ``n_turns`` whole turns, and in the order of these two
+    numbers the rows join into the whole conversation.
 
     A null role or text is empty. Rows without a turn number come last, ties are ordered by their rendering,
     and repeated rows are all kept. Rows without an id form one conversation. Other columns are ignored, and an
@@ -87,14 +94,14 @@ def format_conversations(turns: DataFrame, part_chars: int = PART_CHARS) -> Data
     """
     fields = (text_or_empty(name).alias(name) for name in ("role", "text"))
     rows = turns.select(*(F.col(name).cast("long").alias(name) for name in ("conv_id", "turn")), *fields)
-    rendered = rows.mapInArrow(_render, "conv_id long, turn long, text string")
-    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "text")
+    rendered = rows.mapInArrow(_render, "conv_id long, turn long, text string").withColumn("section", section_of_turn())
+    key = ("conv_id", "section")
+    ordered = rendered.repartition(*key).sortWithinPartitions(*key, F.asc_nulls_last("turn"), "text")
     schema = to_arrow_schema(StructType.fromDDL(_PARTS))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_rows(text_slices(batches)), itemgetter("conv_id"))
-        parts = chain.from_iterable(_parts(conv_id, own, part_chars) for conv_id, own in conversations)
-        return _batches(parts, schema)
+        sections = groupby(_rows(text_slices(batches)), lambda row: {name: row[name] for name in key})
+        return _batches((section | part for section, own in sections for part in _parts(own, part_chars)), schema)
 
     return ordered.mapInArrow(assemble, _PARTS)
 
@@ -104,11 +111,12 @@ def read_back(parts: DataFrame, in_order: bool = False) -> DataFrame:
 
     Per conversation: ``n_turns``; ``turns_sha256`` over role, line break, text, line break of each parsed turn;
     ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss spans; and ``formatted_chars``.
-    ``in_order`` saves a shuffle for rows that come straight from :func:`format_conversations`.
+    ``in_order`` saves a shuffle for conversations of one section, straight from :func:`format_conversations`.
+    SHA-256 cannot be split, so a conversation streams through one task here, a part at a time.
     """
-    parts = parts.select("conv_id", "part", "formatted", "loss_spans")
+    parts = parts.select("conv_id", "section", "part", "formatted", "loss_spans")
     if not in_order:
-        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
     schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,15 +132,15 @@ def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"conv_id": batch["conv_id"], "turn": batch["turn"], "text": texts})
 
 
-def _parts(conv_id: int | None, turns: Iterable[dict], part_chars: int) -> Iterator[dict]:
+def _parts(turns: Iterable[dict], part_chars: int) -> Iterator[dict]:
     loss_header = f"{TURN_START}{LOSS_ROLE}\n"
     part, texts, spans, size = 0, [], [], 0
     for text in chain(map(itemgetter("text"), turns), [None]):
         if texts and (text is None or size + len(text) > part_chars):
             formatted = "".join(texts)
             if parse_turns(formatted) != [turn for each in texts for turn in parse_turns(each)]:
-                raise ValueError(f"conversation {conv_id} does not parse back to its turns")
-            yield {"conv_id": conv_id, "part": part, "n_turns": len(texts), "formatted": formatted, "loss_spans": spans}
+                raise ValueError(f"the turns that begin with {texts[0][:80]!r} do not parse back when joined")
+            yield {"part": part, "n_turns": len(texts), "formatted": formatted, "loss_spans": spans}
             part, texts, spans, size = part + 1, [], [], 0
         if text is not None:
             if text.startswith(loss_header):

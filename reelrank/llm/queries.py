@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.chat import format_conversations, read_back
+from reelrank.llm.chat import format_conversations, read_back, section_of_turn
 from reelrank.llm.decontamination import find_leaks
 from reelrank.llm.frames import spread, text_or_empty
 from reelrank.llm.html_text import extract_main_text
@@ -16,6 +16,7 @@ from reelrank.llm.packing import cut_pieces, place_pieces
 from reelrank.llm.quality import judge_documents, likeness_weights, trusted_documents
 from reelrank.llm.sharding import assign_shards, balance_slots, number_within_shards
 from reelrank.llm.substring_dedup import remove_repeats
+from reelrank.operators.joins import lookup_join
 from reelrank.sources.scan import load_table
 from reelrank.sources.scratch import scratch_folder
 
@@ -97,7 +98,10 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the loss text that can be read back from the result."""
-    return read_back(format_conversations(turns), in_order=True)
+    keyed = turns.select("conv_id", "turn", "role", "text", F.xxhash64("conv_id").alias("key"))
+    huge = keyed.where(section_of_turn() != 0).select("key").distinct()
+    whole, split = (lookup_join(keyed, huge, "key", "turn", how) for how in ("left_anti", "left_semi"))
+    return read_back(format_conversations(whole), in_order=True).unionByName(read_back(format_conversations(split)))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,7 @@ def test_odd_rows_have_a_defined_order(spark, any_size):
 def test_a_very_long_conversation_comes_in_parts_that_can_be_stored_in_any_order(spark):
     turns = [(("user", "assistant")[number % 2], f"{number} {FORGED}") for number in range(3000)]
     parts = format_conversations(turns_frame(spark, [(7, n, *turn) for n, turn in enumerate(turns)]), part_chars=2000)
+    assert {row.section for row in parts.collect()} == {0, 1, 2}
     assert max(len(row.formatted) for row in parts.collect()) <= 2000
     assert in_order(read_back(parts.repartition(5)).collect()) == [digest(7, turns)]
 
