@@ -5,7 +5,8 @@ A set of size ``n`` differs from any similar set in at most ``d = n * (1 - t) /
 indexed under its subset in every segment, and under that subset with any one shingle deleted. A set can then
 spend one *unit* on a segment to find the sets equal to it there, and a second to find those one shingle
 away. By the pigeonhole principle any ``d + 1`` units find all its partners, so it buys the cheapest: those
-with the shortest lists. What they find is verified on the texts themselves.
+with the shortest lists. A pair that they find must pass a bitmap filter (Sandes, Teodoro and Melo, 2017),
+which never stops a true one, and is then verified on the texts themselves.
 
 Groups of copies stay linear. Equal texts are one node. Sets with ``d + 1`` free units have no partner and
 never leave their block. For components, each set is first tried against just one central neighbour; after
@@ -29,11 +30,13 @@ from reelrank.llm.frames import WORD, stage, text_or_empty, unpack_row, whole_ro
 from reelrank.llm.words import LOWER_CASE_SPELLING, mix, positions_in, starts_of, text_slices, window_hashes
 from reelrank.operators.components import connected_components
 from reelrank.operators.joins import lookup_join
+from reelrank.session import shuffle_width
 from reelrank.sources.scratch import scratch_scope
 
-_ROWS_PER_LANE = 500
-_ENTRY = "signature: long, segment: int, whole: boolean"
-_SETS = f"node long, size long, spare long, centrality double, entries array<struct<{_ENTRY}>>"
+_ROWS_PER_LANE = 2_000
+_BITMAP_WORDS = 16
+_ENTRY = "signature: long, segment: int, deletions: array<long>"
+_SETS = f"node long, size long, spare long, centrality double, bitmap array<long>, entries array<struct<{_ENTRY}>>"
 _GUEST = -1
 
 
@@ -154,6 +157,7 @@ def _entries(sets: DataFrame) -> DataFrame:
 class _Index(NamedTuple):
     """A block's part of the index. A *listing* is a set in one band: its own, or as a guest the one below."""
 
+    shingles: np.ndarray
     sizes: np.ndarray
     doc_of_listing: np.ndarray
     segments_of_listing: np.ndarray
@@ -191,7 +195,7 @@ def _index(similarity: Similarity, block: Block) -> _Index:
     listing, number = positions_in(segments)
     sums = mix(((band[listing] + 1 << 32) + number).view(np.uint64))
     np.add.at(sums, segment, shingles)
-    return _Index(sizes, doc, segments, np.append(sums, sums[segment] - shingles), segment)
+    return _Index(shingles[: sizes.sum()], sizes, doc, segments, np.append(sums, sums[segment] - shingles), segment)
 
 
 def _signatures(similarity: Similarity, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -211,17 +215,16 @@ def _shared_entries(similarity: Similarity, block: Block, totals: np.ndarray) ->
     needed_units = similarity.max_difference(index.sizes) + 1
     may_link = free_units < needed_units[index.doc_of_listing]
 
-    segment = np.append(np.arange(n_segments), index.segment_of_deletion)
-    matches = np.append(equal + deletions[:n_segments], wholes[n_segments:]) > 0
-    kept = np.flatnonzero(matches & may_link[listing][segment])
-    doc = index.doc_of_listing[listing[segment[kept]]]
-    kept = kept[np.argsort(doc, kind="stable")]
+    is_kept = (equal + nearly_equal > 0) & may_link[listing]
+    found = np.flatnonzero(is_kept[index.segment_of_deletion] & (wholes[n_segments:] > 0))
+    signatures = index.signatures.view(np.int64)
+    entry_of_deletion = (np.cumsum(is_kept) - 1)[index.segment_of_deletion[found]]
     entries = {
-        "signature": index.signatures[kept].view(np.int64),
-        "segment": np.where(listing < n_docs, number, _GUEST)[segment[kept]].astype(np.int32),
-        "whole": kept < n_segments,
+        "signature": signatures[:n_segments][is_kept],
+        "segment": np.where(listing < n_docs, number, _GUEST)[is_kept].astype(np.int32),
+        "deletions": _gathered(pa.array(signatures[n_segments + found]), entry_of_deletion, is_kept.sum()),
     }
-    borders = np.append(0, np.cumsum(np.bincount(doc, minlength=n_docs)))
+    doc = index.doc_of_listing[listing[is_kept]]
     is_filled = np.bincount(index.segment_of_deletion, minlength=n_segments) > 0
     popularity = np.bincount(listing, np.log1p(equal) * is_filled) / np.bincount(listing, is_filled)
     return pa.table(
@@ -230,14 +233,29 @@ def _shared_entries(similarity: Similarity, block: Block, totals: np.ndarray) ->
             "size": index.sizes,
             "spare": 2 * index.segments_of_listing[:n_docs] - needed_units,
             "centrality": popularity[:n_docs],
-            "entries": pa.ListArray.from_arrays(borders, pa.record_batch(entries).to_struct_array()),
+            "bitmap": _bitmaps(index, np.bincount(doc, minlength=n_docs) > 0),
+            "entries": _gathered(pa.record_batch(entries).to_struct_array(), doc, n_docs),
         }
     )
 
 
+def _gathered(values: pa.Array, owner: np.ndarray, owners: int) -> pa.ListArray:
+    borders = np.append(0, np.cumsum(np.bincount(owner, minlength=owners)))
+    return pa.ListArray.from_arrays(borders, values.take(np.argsort(owner, kind="stable")))
+
+
+def _bitmaps(index: _Index, wanted: np.ndarray) -> pa.ListArray:
+    """Each shingle flips one bit. So two sets differ in at least as many shingles as their bitmaps do in bits."""
+    shingles = index.shingles[np.repeat(wanted, index.sizes)].view(np.int64)
+    bitmaps = np.zeros(wanted.sum() * _BITMAP_WORDS, np.int64)
+    word = positions_in(index.sizes[wanted])[0] * _BITMAP_WORDS + (shingles >> 6) % _BITMAP_WORDS
+    np.bitwise_xor.at(bitmaps, word, 1 << (shingles & 63))
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted)) * _BITMAP_WORDS, bitmaps)
+
+
 def _central_neighbours(entries: DataFrame) -> DataFrame:
     """One pair per node. Each list nominates its most central set, and a node takes the one nominated most."""
-    wholes = entries.where("whole").select("signature", "node", "centrality")
+    wholes = entries.select("signature", "node", "centrality")
     lists = wholes.groupBy("signature").agg(F.max(F.struct("centrality", "node")).alias("best"), F.count("*").alias("n"))
     nominees = stage(lists.where(F.col("n") > 1).select("signature", "best.centrality", F.col("best.node").alias("right")))
     votes = lookup_join(wholes.drop("centrality"), nominees, "signature", "node").where(F.col("node") != F.col("right"))
@@ -246,63 +264,108 @@ def _central_neighbours(entries: DataFrame) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of nodes with different roots that the cheapest units of the smaller one lead to.
+    """The distinct pairs of nodes with different roots that the cheapest units of the smaller one lead to."""
+    lists = stage(_priced_lists(entries))
+    priced = stage(lookup_join(entries, lists.drop("deletions"), "signature", "node"))
+    probes = stage(_allocate(priced))
+
+    keys = F.concat(F.array(_key("signature", "whole")), F.transform("deletions", lambda less: _key(less, "deleted")))
+    offered = lists.select("signature", F.explode(keys).alias("key"))
+    probed = stage(lookup_join(offered, probes.select("key").distinct(), "key", "signature", "left_semi"))
+    members = lookup_join(priced, probed, "signature", "node").select(probes.columns)
+    return _meet(probes, stage(members), similarity)
+
+
+def _key(signature: Column | str, side: str) -> Column:
+    """Where the sets meet that have a subset ``whole``, or have it once a shingle is ``deleted``."""
+    return F.xxhash64(signature, F.lit(side))
+
 
-    In each list, the root with the most entries is the *major* one. Its entries meet only the others.
+def _priced_lists(entries: DataFrame) -> DataFrame:
+    """For each subset, the ``cost`` of either unit: the other sets that have it, and those one shingle away.
+
+    Its ``major`` root is the one with the most holders. These pay the ``major_cost``, which leaves out their own.
+    Subsets through which no two roots can meet are dropped.
     """
-    shares = entries.groupBy("signature", "root").agg(F.count("*").alias("rows"), F.count_if("whole").alias("wholes"))
-    lists = shares.groupBy("signature").agg(
-        F.sum("rows").alias("rows"), F.sum("wholes").alias("wholes"), F.max(F.struct("rows", "wholes", "root")).alias("major")
+    deletions = F.first("deletions").alias("deletions")
+    shares = entries.groupBy("signature", "root").agg(F.count("*").alias("rows"), deletions)
+    major = F.max(F.struct("rows", "root"))
+    totals = F.sum("rows").alias("rows"), major["root"].alias("major"), major["rows"].alias("major_rows")
+    lists = stage(shares.groupBy("signature").agg(*totals, deletions))
+
+    summary = F.struct("signature", "rows", "major", "major_rows")
+    larger = lists.select(summary.alias("one"), F.explode("deletions").alias("signature"))
+    edges = lookup_join(larger, lists.select("signature", summary.alias("other")), "signature", "one.signature")
+    turned = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
+    own_rows = F.when(F.col("one.major") == F.col("other.major"), F.col("other.major_rows")).otherwise(0)
+    nearby = (
+        edges.select(F.inline(F.array(F.struct("one", "other"), turned)))
+        .groupBy("one.signature")
+        .agg(F.sum("other.rows").alias("near"), F.sum(F.col("other.rows") - own_rows).alias("near_others"))
     )
-    mixed = lookup_join(entries, stage(lists.where(F.col("rows") > F.col("major.rows"))), "signature", "node")
-    is_major = F.col("root") == F.col("major.root")
-    others = F.col("rows") - F.when(is_major, F.col("major.rows")).otherwise(1)
-    wholes = F.col("wholes") - F.when(is_major, F.col("major.wholes")).otherwise(F.col("whole").cast("int"))
-    priced = mixed.select(
-        *("signature", "node", "root", "size", "spare", "segment", "whole"),
-        is_major.alias("is_major"),
-        wholes.alias("other_wholes"),
-        (others - wholes).alias("other_deletions"),
-        F.ceil(F.col("rows") / _ROWS_PER_LANE).alias("lanes"),
+    priced = lists.join(nearby, "signature", "left").select(
+        *("signature", "deletions", "major"),
+        F.array(F.col("rows") - 1, F.zeroifnull("near")).alias("cost"),
+        F.array(F.col("rows") - F.col("major_rows"), F.zeroifnull("near_others")).alias("major_cost"),
     )
-    priced = stage(priced)
+    return priced.where(F.array_max("major_cost") > 0)
 
-    # A long list is split into lanes. Its major side is dealt over them, and the other side goes to each.
-    one_lane = F.array(F.pmod(F.xxhash64("node"), "lanes"))
-    all_lanes = F.sequence(F.lit(0).cast("long"), F.col("lanes") - 1)
-    by_major = F.col("by_major")
-    meeting = ["signature", "whole", "by_major", "lane"]
-    probes = _allocate(priced).withColumn("lane", F.explode(F.when(by_major, one_lane).otherwise(all_lanes)))
-    members = priced.withColumn("by_major", F.explode(F.when(F.col("is_major"), F.lit([False])).otherwise(F.lit([False, True]))))
-    members = members.withColumn("lane", F.explode(F.when(by_major, all_lanes).otherwise(one_lane)))
 
-    owner = F.struct("size", "node", "root")
-    left, right = F.col("left"), F.col("right")
-    met = probes.select(*meeting, owner.alias("left")).join(members.select(*meeting, owner.alias("right")).hint("merge"), meeting)
-    fit = (left < right) & (left["size"] * 100 >= right["size"] * similarity.percent) & (left["root"] != right["root"])
-    return met.where(fit).select(left["node"].alias("left"), right["node"].alias("right")).distinct()
+def _allocate(priced: DataFrame) -> DataFrame:
+    """The keys that each set probes after giving up its ``spare`` dearest units. Unlisted units are free."""
+    costs = F.when(F.col("root") == F.col("major"), F.col("major_cost")).otherwise(F.col("cost"))
+    equal = F.array(_key("signature", "whole"))
+    near = F.concat(F.array(_key("signature", "deleted")), F.transform("deletions", lambda less: _key(less, "whole")))
 
+    def unit(number: int, keys: Column) -> Column:
+        # A second unit is of no use without the first, so it is never the cheaper one.
+        price = F.array_max(F.slice(costs, 1, number + 1))
+        return F.struct(price.alias("price"), F.lit(number).alias("number"), F.when(costs[number] > 0, keys).alias("keys"))
 
-def _allocate(priced: DataFrame) -> DataFrame:
-    """The lists that each set looks into after giving up its ``spare`` dearest units. Unlisted units are free."""
-    whole = F.col("whole")
-    looks = F.array(
-        F.struct(F.when(whole, 1).otherwise(2).alias("unit"), F.lit(True).alias("wanted"), F.col("other_wholes").alias("cost")),
-        F.struct(F.lit(2).alias("unit"), F.lit(False).alias("wanted"), F.when(whole, F.col("other_deletions")).alias("cost")),
-    )
-    costly = priced.where(F.col("segment") != _GUEST).select("*", F.inline(looks)).where(F.isnotnull("cost"))
-    # A second unit is of no use without the first, so it is never the cheaper one. Windows span one document.
-    in_unit = Window.partitionBy("node", "segment", "unit")
-    up_to_unit = Window.partitionBy("node", "segment").orderBy("unit")
-    dearest_first = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("unit"), "segment")
-    return (
-        costly.repartition("node")
-        .withColumn("cost", F.sum("cost").over(in_unit))
-        .withColumn("cost", F.max("cost").over(up_to_unit))
-        .withColumn("rank", F.dense_rank().over(dearest_first))
-        .where(F.col("rank") > F.col("spare"))
-        .select("signature", "node", "root", "size", "lanes", F.col("wanted").alias("whole"), F.col("is_major").alias("by_major"))
+    own = priced.where(F.col("segment") != _GUEST).groupBy("node", "root", "size", "spare", "bitmap")
+    units = own.agg(F.sort_array(F.flatten(F.collect_list(F.array(unit(0, equal), unit(1, near))))).alias("units"))
+    bought = F.slice("units.keys", 1, F.greatest(F.size("units") - F.col("spare"), F.lit(0)).cast("int"))
+    return units.select(F.explode(F.flatten(F.array_compact(bought))).alias("key"), "size", "node", "root", "bitmap")
+
+
+def _meet(probes: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Test the probes of each key against its members, in tiles of bounded size, and keep the pairs that may link.
+
+    Probes of the key's commonest root are tested only against the members of other roots.
+    """
+    is_probe = F.col("is_probe")
+    both = probes.withColumn("is_probe", F.lit(True)).unionByName(members.withColumn("is_probe", F.lit(False)))
+    shares = both.groupBy("key", "root").agg(F.count_if(is_probe).alias("probes"), F.count_if(~is_probe).alias("members"))
+    lanes = (F.ceil(F.sum(side) / _ROWS_PER_LANE).alias(f"{side}_lanes") for side in ("probes", "members"))
+    commonest = F.max(F.struct(F.col("probes") + F.col("members"), "root"))["root"].alias("commonest")
+    grids = stage(shares.groupBy("key").agg(*lanes, commonest).where(F.col("members_lanes") > 0))
+
+    def tiled(rows: DataFrame, own: str, other: str, of_commonest: Column) -> DataFrame:
+        return (
+            lookup_join(rows, grids, "key", "node")
+            .withColumn("of_commonest", F.explode(of_commonest))
+            .select(
+                *("key", "of_commonest"),
+                F.pmod(F.xxhash64("node"), f"{own}_lanes").alias(f"{own}_lane"),
+                F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_lanes") - 1)).alias(f"{other}_lane"),
+                F.struct("size", "node", "root", "bitmap").alias(own),
+            )
+        )
+
+    is_commonest = F.col("root") == F.col("commonest")
+    asking = tiled(probes, "probes", "members", F.array(is_commonest))
+    answering = tiled(members, "members", "probes", F.array_distinct(F.array(F.lit(False), ~is_commonest)))
+    met = asking.join(answering.hint("merge"), ["key", "of_commonest", "probes_lane", "members_lane"])
+
+    left, right, percent = F.col("probes"), F.col("members"), similarity.percent
+    flipped = sum(F.bit_count(left["bitmap"][n].bitwiseXOR(right["bitmap"][n])) for n in range(_BITMAP_WORDS))
+    may_link = (
+        (left["root"] != right["root"])
+        & (left < right)
+        & (100 * left["size"] >= percent * right["size"])
+        & ((100 + percent) * flipped <= (100 - percent) * (left["size"] + right["size"]))
     )
+    return met.where(may_link).select(left["node"].alias("left"), right["node"].alias("right")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -310,6 +373,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     pairs = stage(pairs)
     needed = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
     texts = stage(lookup_join(texts.select("node", "row.doc_id", "row.text"), needed, "node", "node", "left_semi"))
+    pairs = pairs.repartition(shuffle_width(pairs.sparkSession))
     for side, other in (("left", "right"), ("right", "left")):
         pairs = lookup_join(pairs, texts.toDF(side, f"{side}_id", f"{side}_text"), side, other)
 
