@@ -22,14 +22,19 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, where one key may own any share of the rows, to ``lookup``, where none does.
 
-    The lookup is measured, and broadcast if it is small. Otherwise each hot key's facts are dealt over
-    several lanes by the column ``spread_by``, and only that key's lookup rows are copied to each lane.
+    The lookup is measured, and broadcast if it is small. Otherwise this is a :func:`salted_join`.
     ``how`` may be any join type that does not keep unmatched lookup rows. Both sides may be read twice,
     so checkpoint one that is costly to compute.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
+    return salted_join(facts, lookup, key, spread_by, how)
 
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Deal each hot key's facts over lanes by ``spread_by``, and copy only that key's lookup rows to each lane."""
     hot_keys = F.broadcast(_hot_keys(facts, key))
     lanes = F.coalesce("_lanes", F.lit(1))
     dealt = facts.join(hot_keys, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
