@@ -134,13 +134,12 @@ def _search(rows: DataFrame, index: LatentIndex, items: list[_Item], evidence: E
 def _weigh_evidence(item: _Item, around: list[int], evidence: Evidence) -> tuple[float, bool] | None:
     """The overlap and whether the answer is there, if that amounts to a leak."""
     common = longest_common_subsequence(item.words, around)
-    if common < min(evidence.min_words, len(item.words)):
+    overlap, run = common / len(item.words), min(evidence.verbatim_words, len(item.words))
+    is_verbatim = common >= run and _share_run(item.words, around, run)
+    if not is_verbatim and (common < evidence.min_words or overlap < evidence.overlap_with_answer):
         return None
-    overlap, has_answer = common / len(item.words), _share_run(item.answer, around, len(item.answer))
-    in_order = common >= evidence.min_words and overlap >= (evidence.overlap_with_answer if has_answer else evidence.overlap)
-    if in_order or _share_run(item.words, around, min(evidence.verbatim_words, len(item.words))):
-        return overlap, has_answer
-    return None
+    has_answer = _share_run(item.answer, around, len(item.answer))
+    return (overlap, has_answer) if is_verbatim or has_answer or overlap >= evidence.overlap else None
 
 
 def longest_common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:

@@ -4,6 +4,8 @@ Passages are half-overlapping stretches of words, as TF-IDF vectors over hashed
 spanned by the leading right singular vectors of the passages of the queries and of a corpus sample. They
 come from a randomised SVD (Halko, Martinsson and Tropp, 2011) in which Spark computes every product with
 the passage matrix. A term that no query has adds to no cosine, so it counts only towards lengths.
+
+The latent cosine is an estimate. For the few pairs that it passes, the true one is worked out as well.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ _FEATURES = 1 << 20
 _PADDING = 0
 _OVERSAMPLING, _POWER_STEPS = 16, 1
 _CHUNK = 512
+_PAIRS_AT_ONCE = 1 << 16
 _SLAB_VALUES, _TASKS_PER_LANE = 1 << 16, 256
 
 # ASCII letters and digits and all other scripts make up terms; so does not the punctuation of these blocks.
@@ -56,6 +59,9 @@ class LatentIndex(NamedTuple):
     norms: np.ndarray
     query: np.ndarray
     start: np.ndarray
+    # Those passages as a sparse matrix of unit rows: the sorted places of its entries, and their values.
+    places: np.ndarray
+    values: np.ndarray
 
 
 class _Passages(NamedTuple):
@@ -144,7 +150,9 @@ def build_index(queries: pa.Array, statistics: CorpusStatistics, rank: int = RAN
     latent = _project(passages, term_of_feature, term_vectors) / norms[:, None]
     # Truncation shortens a vector. This scale makes up for that: a passage has cosine 1 with itself.
     directions = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-9)
-    return LatentIndex(idf, term_of_feature, term_vectors, directions, norms, passages.text, passages.start)
+    passage, feature, count = passages.term_counts()
+    entries = passage * _FEATURES + feature, count * idf[feature] / norms[passage]
+    return LatentIndex(idf, term_of_feature, term_vectors, directions, norms, passages.text, passages.start, *entries)
 
 
 def find_candidates(index: LatentIndex, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -152,19 +160,30 @@ def find_candidates(index: LatentIndex, words: np.ndarray, lengths: np.ndarray)
     passages = _passages(words, lengths)
     norms = passages.norms(index.idf)[:, None]
     latent = _project(passages, index.term_of_feature, index.term_vectors) / norms
+    features = passages.features()
     found = [np.empty((0, 3), np.int64)]
     for first in range(0, len(index.norms), _CHUNK):
         cosines = latent @ index.directions[first : first + _CHUNK].T
-        query_norms = index.norms[first : first + _CHUNK]
-        near = np.flatnonzero(cosines >= MIN_COSINE_SHARE * np.minimum(query_norms.min() / norms, 1))
-        passage, other = np.divmod(near, len(query_norms))
-        passes = cosines.ravel()[near] >= MIN_COSINE_SHARE * np.minimum(query_norms[other] / norms[passage, 0], 1)
-        passage, other = passage[passes], other[passes] + first
-        begin = passages.start[passage] - index.start[other]
-        found.append(np.column_stack([passages.text[passage], index.query[other], begin]))
+        near = np.flatnonzero(cosines >= MIN_COSINE_SHARE * np.minimum(index.norms.min() / norms, 1))
+        for pairs in np.array_split(near, len(near) // _PAIRS_AT_ONCE + 1):
+            passage, other = pairs // cosines.shape[1], pairs % cosines.shape[1] + first
+            needed = MIN_COSINE_SHARE * np.minimum(index.norms[other] / norms[passage, 0], 1)
+            passage, other, needed = (values[cosines.ravel()[pairs] >= needed] for values in (passage, other, needed))
+            confirmed = _products(index, features[passage], other) >= needed * norms[passage, 0]
+            begin = passages.start[passage] - index.start[other]
+            found.append(np.column_stack([passages.text[passage], index.query[other], begin])[confirmed])
     return np.unique(np.vstack(found), axis=0)
 
 
+def _products(index: LatentIndex, features: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The exact product of each passage, given as a row of features, with one passage of a query."""
+    pair, word = np.nonzero(index.term_of_feature[features])
+    feature = features[pair, word]
+    wanted = others[pair] * _FEATURES + feature
+    entry = np.minimum(np.searchsorted(index.places, wanted), len(index.places) - 1)
+    return np.bincount(pair, (index.places[entry] == wanted) * index.values[entry] * index.idf[feature], len(others))
+
+
 def _project(passages: _Passages, term_of_feature: np.ndarray, term_vectors: np.ndarray) -> np.ndarray:
     """The sum of the term vectors of each passage. Each half is added up once, for both its passages."""
     rows = np.sort(term_of_feature[passages.halves], axis=1)
