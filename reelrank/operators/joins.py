@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.sketches import frequent_items, sketch_lane
 from reelrank.session import shuffle_width
-from reelrank.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 64 << 20
 # A broadcast is built in the submitting JVM, several times over, so it may take only this part of that heap.
@@ -35,10 +36,13 @@ def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Deal each hot key's facts over lanes by ``spread_by``, and copy only that key's lookup rows to each lane."""
-    hot_keys = F.broadcast(_hot_keys(facts, key))
-    lanes = F.coalesce("_lanes", F.lit(1))
-    dealt = facts.join(hot_keys, key, "left").withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
-    copied = lookup.join(hot_keys, key, "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    lanes = F.lit(1).cast("long")
+    if (hot_keys := _hot_keys(facts, key)).num_rows:
+        hot_keys = F.broadcast(facts.sparkSession.createDataFrame(hot_keys))
+        facts, lookup = (side.join(hot_keys, key, "left") for side in (facts, lookup))
+        lanes = F.coalesce("_lanes", lanes)
+    dealt = facts.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
+    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # Spark's size estimates ignore how many rows an explode makes, so left alone it might broadcast those.
     return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [key, "_lane"], how).drop("_lane")
 
@@ -63,14 +67,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(F.zeroifnull(F.sum(size))).first()[0] <= min(MAX_BROADCAST_BYTES, heap * _HEAP_SHARE)
 
 
-def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+def _hot_keys(facts: DataFrame, key: str) -> pa.Table:
     """The keys that would overfill a shuffle partition, and how many they would fill.
 
     A sketch finds them in one pass without shuffling the keys. Its errors affect only the balance.
     """
     top = frequent_items(key, _MAX_HOT_KEYS, 4 * _MAX_HOT_KEYS).alias("top")
-    summaries = checkpointed(facts.select(key, sketch_lane()).groupBy("_lane").agg(top, F.count("*").alias("rows")))
-    rows = summaries.agg(F.sum("rows")).first()[0] or 1
-    lanes = F.ceil(F.sum("count") / rows * shuffle_width(facts.sparkSession)).alias("_lanes")
-    shares = summaries.select(F.inline("top")).groupBy(F.col("item").alias(key)).agg(lanes)
-    return checkpointed(shares.where(F.col("_lanes") > 1))
+    summaries = facts.select(key, sketch_lane()).dropna().groupBy("_lane").agg(top, F.count("*").alias("count"))
+    # The null item stands for all rows, and so comes first.
+    counts = summaries.select(F.inline(F.concat("top", F.array(F.struct(F.lit(None).alias("item"), "count")))))
+    totals = counts.groupBy("item").agg(F.sum("count").alias("rows"))
+    found = totals.orderBy(F.isnotnull("item"), F.desc("rows")).limit(_MAX_HOT_KEYS + 1).toArrow()
+    rows = found["rows"].to_numpy()
+    lanes = np.ceil(rows[1:] / rows[:1] * shuffle_width(facts.sparkSession)).astype(np.int64)
+    return pa.table({key: found["item"][1:], "_lanes": lanes}).filter(lanes > 1)
