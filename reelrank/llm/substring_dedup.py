@@ -45,17 +45,17 @@ GROUP_SUFFIXES = 100_000
 _MAX_CELLS = 1 << 21
 # Groups are built in waves that each shuffle at most this many words per word of the corpus.
 _WAVE_LOAD = 1.5
+# Repeats return to their documents in lanes, each for about this many words of the corpus.
+_LANE_WORDS = 2_000_000
 _LENGTHEN = -1
 _LAST_ID = 2**63 - 1
 
 # A suffix is a row of 64-bit numbers: its words, then its place: document id, hash of the text, first word.
 _PLACE = 3
-_REPEATS = "id long, mark long, starts array<int>"
-_SIEVED = (
-    "n_suffixes long, words binary, offsets binary, places binary,"
-    "repeats array<struct<id: long, mark: long, starts: array<int>>>"
-)
-_RESULT = "doc_id long, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>, text string"
+_REPEATS = "lane long, places binary"
+_SIEVED = "n_suffixes long, words binary, offsets binary, places binary, repeats array<struct<lane: long, places: binary>>"
+_SPANS = "array<struct<start: int, end: int>>"
+_RESULT = f"doc_id long, n_words long, n_removed long, removed_spans {_SPANS}, text string"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20, group_suffixes: int = GROUP_SUFFIXES) -> DataFrame:
@@ -79,13 +79,14 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_suffixes: int = GROU
         blocks = word_blocks(docs, key, F.col("text"), EXACT_SPELLING)
         n_words = blocks.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
         sieve = tally(blocks, partial(_fingerprints, window), n_words, sieve_bits(n_words))
-        sieved = stage(map_with_totals(blocks, [sieve], partial(_sieve_block, window), _SIEVED))
+        lanes = n_words // _LANE_WORDS + 1
+        sieved = stage(map_with_totals(blocks, [sieve], partial(_sieve_block, window, lanes), _SIEVED))
 
         n_suffixes = sieved.agg(F.zeroifnull(F.sum("n_suffixes"))).first()[0]
         suffixes = sieved.select("words", "offsets", "places")
         routes = _partition_by_prefix(suffixes, n_suffixes, window, group_suffixes)
         waves = ceil(n_suffixes * window / (_WAVE_LOAD * max(n_words, 1)))
-        found = [sieved.select(F.inline("repeats")), *_search_subtrees(suffixes, routes, window, waves)]
+        found = [sieved.select(F.inline("repeats")), *_search_subtrees(suffixes, routes, window, waves, lanes)]
         spans = stage(_maximal_spans(reduce(DataFrame.unionByName, found), window), lasting=True)
 
     keyed = docs.select(doc_id.alias("doc_id"), "text", F.concat_ws(":", key["id"], key["mark"]).alias("key"))
@@ -128,14 +129,27 @@ def _differs_from_previous(rows: np.ndarray) -> np.ndarray:
     return np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]
 
 
-def _by_document(places: np.ndarray) -> pa.RecordBatch:
-    """Places that are in order, as one list of starts for each document."""
-    firsts = np.flatnonzero(_differs_from_previous(places[:, :2]))
-    starts = pa.ListArray.from_arrays(np.append(firsts, len(places)), places[:, 2].astype(np.int32))
-    return pa.record_batch({"id": places[firsts, 0], "mark": places[firsts, 1], "starts": starts})
+def _runs_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label with the numbers of the elements that have it, in their order."""
+    order = np.argsort(labels, kind="stable")
+    for start, end in pairwise([*np.flatnonzero(np.diff(labels[order], prepend=-1)), len(labels)]):
+        yield int(labels[order[start]]), order[start:end]
+
+
+def _pack_places(places: np.ndarray) -> bytes:
+    return pack(places.T.view(np.uint64))
+
+
+def _unpack_places(packed: bytes) -> np.ndarray:
+    return unpack(packed).reshape(_PLACE, -1).T
+
+
+def _by_lane(places: np.ndarray, lanes: int) -> pa.RecordBatch:
+    packets = [{"lane": lane, "places": _pack_places(places[own])} for lane, own in _runs_of((places[:, 0] ^ places[:, 1]) % lanes)]
+    return pa.RecordBatch.from_pylist(packets, pa.schema({"lane": pa.int64(), "places": pa.binary()}))
 
 
-def _sieve_block(window: int, block: Block, totals: np.ndarray) -> pa.Table:
+def _sieve_block(window: int, lanes: int, block: Block, totals: np.ndarray) -> pa.Table:
     """Settle the repeats within a block, and keep the words of the suffixes that may repeat elsewhere.
 
     So a passage leaves a block only once, however many of the documents hold it.
@@ -147,7 +161,7 @@ def _sieve_block(window: int, block: Block, totals: np.ndarray) -> pa.Table:
 
     earliest.sort()
     needed = covered(len(block.words), offset[earliest], offset[earliest] + window)
-    repeats = _by_document(places[later]).to_struct_array()
+    repeats = _by_lane(places[later], lanes).to_struct_array()
     return pa.table(
         {
             "n_suffixes": [len(earliest)],
@@ -206,7 +220,9 @@ def _count_cells(
     yield pa.record_batch({"cell": np.flatnonzero(sizes), "suffixes": sizes[sizes > 0]})
 
 
-def _search_subtrees(suffixes: DataFrame, routes: dict[int, np.ndarray], window: int, waves: int) -> list[DataFrame]:
+def _search_subtrees(
+    suffixes: DataFrame, routes: dict[int, np.ndarray], window: int, waves: int, lanes: int
+) -> list[DataFrame]:
     """The repeats that the trees of each wave find."""
     shared_routes = suffixes.sparkSession.sparkContext.broadcast(routes)
 
@@ -231,7 +247,7 @@ def _search_subtrees(suffixes: DataFrame, routes: dict[int, np.ndarray], window:
             leaves = np.concatenate([leaves.ravel(), *arrived]).reshape(-1, window + _PLACE)
             del arrived
             earliest, later = split_leaves(leaves[:, :window], leaves[:, window:])
-            yield _by_document(leaves[later, window:])
+            yield _by_lane(leaves[later, window:], lanes)
             leaves = leaves[earliest]
 
     sent = (suffixes.mapInArrow(partial(send, wave), "group long, suffixes binary") for wave in range(waves))
@@ -239,13 +255,19 @@ def _search_subtrees(suffixes: DataFrame, routes: dict[int, np.ndarray], window:
 
 
 def _maximal_spans(repeats: DataFrame, window: int) -> DataFrame:
-    """Join each document's repeats where they overlap or touch. A list is never longer than its document."""
-    starts = F.col("starts")
-    opens = F.filter(starts, lambda start, n: F.coalesce(start - F.get(starts, n - 1) > window, F.lit(True)))
-    closes = F.filter(starts, lambda start, n: F.coalesce(F.get(starts, n + 1) - start > window, F.lit(True)))
-    spans = F.zip_with(opens, closes, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end")))
-    gathered = repeats.groupBy("id", "mark").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-    return gathered.select(F.concat_ws(":", "id", "mark").alias("key"), spans.alias("spans"))
+    """Join each document's repeats where they overlap or touch."""
+
+    def join_up(packets: pa.Table) -> pa.Table:
+        places = np.vstack([_unpack_places(packed) for packed in packets["places"].to_pylist()])
+        places = places[np.lexsort(places.T[::-1])]
+        opens_document, starts = _differs_from_previous(places[:, :2]), places[:, 2].astype(np.int32)
+        opens = opens_document | (np.diff(starts, prepend=0) > window)
+        spans = pa.StructArray.from_arrays([starts[opens], starts[np.roll(opens, -1)] + window], ["start", "end"])
+        borders = np.append(np.flatnonzero(opens_document[opens]), len(spans))
+        return pa.table([*places[opens_document, :2].T, pa.ListArray.from_arrays(borders, spans)], ["id", "mark", "spans"])
+
+    joined = repeats.groupBy("lane").applyInArrow(join_up, f"id long, mark long, spans {_SPANS}")
+    return joined.select(F.concat_ws(":", "id", "mark").alias("key"), "spans")
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
