@@ -39,7 +39,9 @@ _MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_word
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED) -> DataFrame:
-    """The documents labelled with ``quality`` 1: all of them, or the ``max_trusted`` whose ids hash lowest."""
+    """The documents labelled with ``quality`` 1 and not as ``toxic``: the ``max_trusted`` whose ids hash lowest."""
+    if "toxic" in labels.columns:
+        labels = labels.where(~F.col("toxic").eqNullSafe(1))
     ids = labels.where(F.col("quality") == 1).select("doc_id").dropna().distinct()
     chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     return docs.join(F.broadcast(chosen), "doc_id", "left_semi")

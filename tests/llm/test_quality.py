@@ -62,8 +62,8 @@ def test_nothing_to_compare_with_condemns_nothing(spark):
 
 @pytest.mark.parametrize(("bound", "expected"), [(2, 2), (10, 3)])
 def test_the_trusted_set_is_bounded_and_ignores_odd_labels(spark, bound, expected):
-    labels = [(0, 1), (0, 1), (1, 1), (2, 1), (3, 0), (4, None), (None, 1)]
-    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 0), (3, 0, 0), (4, None, 0), (5, 1, 1), (None, 1, 0)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
     assert trusted_documents(documents(spark, ["a"] * 6), labels, bound).count() == expected
 
 
