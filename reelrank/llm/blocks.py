@@ -31,7 +31,7 @@ BLOCK_WORDS = 500_000
 KEYS_PER_TASK = 1_000_000
 FAN_OUT = 512
 
-_REQUESTS = "sender long, bucket long, keys binary, counts binary"
+_REQUESTS = "sender long, bucket long, buckets long, keys binary, counts binary"
 _REPLIES = "sender long, bucket long, counts binary, distinct_keys long"
 
 
@@ -47,6 +47,7 @@ class Block(NamedTuple):
 # For each occurrence in a block: its key, a 64-bit hash, and the counter that it adds to: 0, 1 or UNCOUNTED.
 Occurrences = Callable[[Block], tuple[np.ndarray, np.ndarray | int]]
 UNCOUNTED = 2
+_Answer = Callable[[pa.Table], pa.Table]
 
 
 class Tally(NamedTuple):
@@ -59,7 +60,11 @@ def pack(numbers: np.ndarray) -> bytes:
     """Compress numbers that are not negative, with bytes of equal significance side by side."""
     numbers = np.ascontiguousarray(numbers, "<u8").ravel()
     width = max(ceil(int(numbers.max(initial=0)).bit_length() / 8), 1)
-    return bytes([width]) + zstandard.compress(numbers.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
+    stream = zstandard.ZstdCompressor(1).compressobj(width * len(numbers))
+    # Ending a block after each plane gives that plane an entropy code of its own.
+    planes = numbers.view(np.uint8).reshape(-1, 8).T[:width]
+    coded = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([bytes([width]), *coded, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -87,7 +92,8 @@ def word_blocks(docs: DataFrame, key: Column, text: Column, spelling: bytes, kin
         yield from map(_block_row, waiting.values())
 
     keys = f"keys array<{rows.schema['key'].dataType.simpleString()}>"
-    schema = f"kind long, n_docs long, n_words long, {keys}, lengths binary, vocabulary binary, codes binary"
+    sizes = "n_docs long, n_words long, n_distinct long"
+    schema = f"kind long, {sizes}, {keys}, lengths binary, vocabulary binary, codes binary"
     return stage(rows.mapInArrow(encode, schema).withColumn("sender", F.monotonically_increasing_id()))
 
 
@@ -102,6 +108,7 @@ def _block_row(pieces: Sequence[Block]) -> pa.RecordBatch:
             "kind": [pieces[0].kind],
             "n_docs": [len(keys)],
             "n_words": [len(codes)],
+            "n_distinct": [len(by_frequency)],
             "keys": pa.ListArray.from_arrays([0, len(keys)], keys),
             "lengths": [pack(np.concatenate([piece.lengths for piece in pieces]))],
             "vocabulary": [words.dictionary.to_numpy()[by_frequency].tobytes()],
@@ -123,6 +130,16 @@ def sieve_bits(keys: int) -> int:
 
 def tally(blocks: DataFrame, occurrences: Occurrences, expected_keys: int, key_bits: int = 64) -> Tally:
     """Count the keys of all blocks in two counters. Keys that agree in their first ``key_bits`` count as one."""
+    return _exchange(blocks, occurrences, expected_keys, key_bits, _add_up)
+
+
+def number_words(blocks: DataFrame) -> Tally:
+    """A tally that answers, in its first counter, with a number of its own for each word; small if that is frequent."""
+    words = blocks.agg(F.zeroifnull(F.sum("n_distinct"))).first()[0]
+    return _exchange(blocks, lambda block: (block.words, 0), words, 64, _number)
+
+
+def _exchange(blocks: DataFrame, occurrences: Occurrences, expected_keys: int, key_bits: int, answer: _Answer) -> Tally:
     cores = blocks.sparkSession.sparkContext.defaultParallelism
     tasks = max(ceil(expected_keys / KEYS_PER_TASK), min(cores, FAN_OUT))
     buckets = min(tasks, FAN_OUT)
@@ -135,14 +152,14 @@ def tally(blocks: DataFrame, occurrences: Occurrences, expected_keys: int, key_b
                 counts = np.bincount(places + np.int64(counter) * len(keys), minlength=3 * len(keys))
                 yield from _requests(sender, keys, counts.reshape(3, -1)[:2], key_bits, buckets).to_batches()
 
-    replies = _replies(blocks.mapInArrow(ask, _REQUESTS), key_bits, buckets, tasks)
+    replies = _replies(blocks.mapInArrow(ask, _REQUESTS), answer, key_bits, buckets, tasks)
     return Tally(occurrences, key_bits, replies)
 
 
-def _replies(requests: DataFrame, key_bits: int, buckets: int, tasks: int) -> DataFrame:
+def _replies(requests: DataFrame, answer: _Answer, key_bits: int, buckets: int, tasks: int) -> DataFrame:
     """Answer requests that are sorted into ``buckets`` key ranges, using at least ``tasks`` groups."""
     if buckets >= tasks:
-        return stage(requests.groupBy("bucket").applyInArrow(_add_up, _REPLIES))
+        return stage(requests.groupBy("bucket").applyInArrow(answer, _REPLIES))
 
     lanes = ceil(tasks / buckets)
     finer = buckets * min(lanes, FAN_OUT)
@@ -155,7 +172,7 @@ def _replies(requests: DataFrame, key_bits: int, buckets: int, tasks: int) -> Da
     def pass_back(packets: pa.Table, answers: pa.Table) -> pa.Table:
         return _answer(packets, _totals(answers), _merge(packets)[2], pc.sum(answers["distinct_keys"]).as_py())
 
-    answers = _replies(relayed.groupBy("relay").applyInArrow(pass_on, _REQUESTS), key_bits, finer, tasks)
+    answers = _replies(relayed.groupBy("relay").applyInArrow(pass_on, _REQUESTS), answer, key_bits, finer, tasks)
     return stage(relayed.groupBy("relay").cogroup(answers.groupBy("sender")).applyInArrow(pass_back, _REPLIES))
 
 
@@ -167,6 +184,7 @@ def _requests(sender: int, keys: np.ndarray, counts: np.ndarray, key_bits: int,
         {
             "sender": np.full(len(ranges), sender),
             "bucket": bucket[firsts],
+            "buckets": np.full(len(ranges), buckets),
             "keys": pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in ranges], pa.binary()),
             "counts": pa.array([pack(counts[:, a:b]) for a, b in ranges], pa.binary()),
         }
@@ -187,6 +205,14 @@ def _add_up(packets: pa.Table) -> pa.Table:
     return _answer(packets, totals, places, int(totals.any(axis=0).sum()))
 
 
+def _number(packets: pa.Table) -> pa.Table:
+    keys, totals, places = _merge(packets)
+    numbers = np.zeros_like(totals)
+    bucket, buckets = (packets[name][0].as_py() for name in ("bucket", "buckets"))
+    numbers[0, np.argsort(-totals[0], kind="stable")] = bucket + buckets * np.arange(len(keys))
+    return _answer(packets, numbers, places, len(keys))
+
+
 def _answer(packets: pa.Table, totals: np.ndarray, places: list[np.ndarray], distinct_keys: int) -> pa.Table:
     return pa.table(
         {

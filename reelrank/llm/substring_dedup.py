@@ -8,7 +8,7 @@ the original and the others go. Overlapping repeats join into the maximal repeat
 Two things keep this affordable. Nothing below that depth changes the outcome, so suffixes are cut off
 there. And most suffixes branch off far higher: a lossy sieve of short fingerprints, which can pass a
 unique suffix but never stops a repeated one, keeps those out of the trees. The trees compare the words
-themselves, as 64-bit hashes.
+themselves, which travel as corpus-wide numbers.
 """
 
 from __future__ import annotations
@@ -21,16 +21,16 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.blocks import Block, map_with_totals, pack, sieve_bits, tally, unpack, word_blocks
+from reelrank.llm.blocks import Block, map_with_totals, number_words, pack, sieve_bits, tally, unpack, word_blocks
 from reelrank.llm.frames import stage, text_or_empty
 from reelrank.llm.words import (
     EXACT_SPELLING,
     covered,
     find_words,
+    mix,
     positions_in,
     starts_of,
     text_slices,
@@ -50,8 +50,9 @@ _LANE_WORDS = 2_000_000
 _LENGTHEN = -1
 _LAST_ID = 2**63 - 1
 
-# A suffix is a row of 64-bit numbers: its words, then its place: document id, hash of the text, first word.
+# A suffix is its path of words and its place: the document id, a hash of the text, and the first word.
 _PLACE = 3
+_SUFFIXES = "group long, paths binary, places binary"
 _REPEATS = "lane long, places binary"
 _SIEVED = "n_suffixes long, words binary, offsets binary, places binary, repeats array<struct<lane: long, places: binary>>"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -80,7 +81,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_suffixes: int = GROU
         n_words = blocks.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
         sieve = tally(blocks, partial(_fingerprints, window), n_words, sieve_bits(n_words))
         lanes = n_words // _LANE_WORDS + 1
-        sieved = stage(map_with_totals(blocks, [sieve], partial(_sieve_block, window, lanes), _SIEVED))
+        tallies = [sieve, number_words(blocks)]
+        sieved = stage(map_with_totals(blocks, tallies, partial(_sieve_block, window, lanes), _SIEVED))
 
         n_suffixes = sieved.agg(F.zeroifnull(F.sum("n_suffixes"))).first()[0]
         suffixes = sieved.select("words", "offsets", "places")
@@ -103,6 +105,10 @@ def _fingerprints(window: int, block: Block) -> tuple[np.ndarray, int]:
     return window_hashes(block.words, window)[_deep_suffixes(window, block)[2]], 0
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
 def _paths(words: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     if not len(offsets):
         return np.empty((0, window), words.dtype)
@@ -149,15 +155,14 @@ def _by_lane(places: np.ndarray, lanes: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(packets, pa.schema({"lane": pa.int64(), "places": pa.binary()}))
 
 
-def _sieve_block(window: int, lanes: int, block: Block, totals: np.ndarray) -> pa.Table:
+def _sieve_block(window: int, lanes: int, block: Block, totals: np.ndarray, numbers: np.ndarray) -> pa.Table:
     """Settle the repeats within a block, and keep the words of the suffixes that may repeat elsewhere.
 
     So a passage leaves a block only once, however many of the documents hold it.
     """
     doc, start, offset = (values[totals[0] > 1] for values in _deep_suffixes(window, block))
     places = np.column_stack([*(block.keys.field(name).to_numpy()[doc] for name in ("id", "mark")), start])
-    codes = pa.array(block.words).dictionary_encode().indices.to_numpy()
-    earliest, later = split_leaves(_paths(codes, offset, window), places)
+    earliest, later = split_leaves(_paths(_narrowed(numbers[0]), offset, window), places)
 
     earliest.sort()
     needed = covered(len(block.words), offset[earliest], offset[earliest] + window)
@@ -165,9 +170,9 @@ def _sieve_block(window: int, lanes: int, block: Block, totals: np.ndarray) -> p
     return pa.table(
         {
             "n_suffixes": [len(earliest)],
-            "words": [block.words[needed].tobytes()],
+            "words": [pack(numbers[0][needed])],
             "offsets": [pack(np.diff(np.cumsum(needed)[offset[earliest]] - 1, prepend=0))],
-            "places": [pack(np.diff(places[earliest], axis=0, prepend=0).T.view(np.uint64))],
+            "places": [_pack_places(places[earliest])],
             "repeats": pa.ListArray.from_arrays([0, len(repeats)], repeats),
         }
     )
@@ -176,12 +181,11 @@ def _sieve_block(window: int, lanes: int, block: Block, totals: np.ndarray) -> p
 def _stored_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
         for words, offsets, places in zip(*batch.columns, strict=True):
-            steps = unpack(places.as_py()).reshape(_PLACE, -1)
-            yield np.frombuffer(words.as_py(), np.uint64), np.cumsum(unpack(offsets.as_py())), steps.cumsum(axis=1).T
+            yield unpack(words.as_py()), np.cumsum(unpack(offsets.as_py())), _unpack_places(places.as_py())
 
 
 def _cells(words: np.ndarray, offsets: np.ndarray, length: int, cells: int) -> np.ndarray:
-    return (window_hashes(words, length)[offsets] % np.uint64(cells)).astype(np.int64)
+    return (window_hashes(mix(words.view(np.uint64)), length)[offsets] % np.uint64(cells)).astype(np.int64)
 
 
 def _groups(routes: dict[int, np.ndarray], words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -227,30 +231,27 @@ def _search_subtrees(
     shared_routes = suffixes.sparkSession.sparkContext.broadcast(routes)
 
     def send(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor(1).compress
         for words, offsets, places in _stored_suffixes(batches):
-            group = _groups(shared_routes.value, words, offsets)
-            due = np.flatnonzero(group % waves == wave)
-            due = due[np.argsort(group[due], kind="stable")]
-            firsts = np.flatnonzero(np.diff(group[due], prepend=-1))
-            members = (due[start:end] for start, end in pairwise([*firsts, len(due)]))
-            rows = (np.hstack([_paths(words.view(np.int64), offsets[own], window), places[own]]) for own in members)
-            packets = pa.array([compress(part.tobytes()) for part in rows], pa.binary())
-            yield pa.record_batch({"group": group[due[firsts]], "suffixes": packets})
+            packets = [
+                {"group": group, "paths": pack(_paths(words, offsets[own], window)), "places": _pack_places(places[own])}
+                for group, own in _runs_of(_groups(shared_routes.value, words, offsets))
+                if group % waves == wave
+            ]
+            if packets:
+                yield pa.RecordBatch.from_pylist(packets)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decompress = zstandard.ZstdDecompressor().decompress
-        leaves = np.empty((0, window + _PLACE), np.int64)
+        paths, places = np.empty((0, window), np.uint8), np.empty((0, _PLACE), np.int64)
         # Only a prefix of full length can overfill a group. Its node is pruned to one leaf as the others arrive.
-        for batch in text_slices(batches, "suffixes", 16 << 20):
-            arrived = [np.frombuffer(decompress(packet), np.int64) for packet in batch["suffixes"].to_pylist()]
-            leaves = np.concatenate([leaves.ravel(), *arrived]).reshape(-1, window + _PLACE)
-            del arrived
-            earliest, later = split_leaves(leaves[:, :window], leaves[:, window:])
-            yield _by_lane(leaves[later, window:], lanes)
-            leaves = leaves[earliest]
-
-    sent = (suffixes.mapInArrow(partial(send, wave), "group long, suffixes binary") for wave in range(waves))
+        for batch in text_slices(batches, "paths", 8 << 20):
+            arrived = (_narrowed(unpack(packed)).reshape(-1, window) for packed in batch["paths"].to_pylist())
+            paths = np.vstack([paths, *arrived])
+            places = np.vstack([places, *map(_unpack_places, batch["places"].to_pylist())])
+            earliest, later = split_leaves(paths, places)
+            yield _by_lane(places[later], lanes)
+            paths, places = paths[earliest], places[earliest]
+
+    sent = (suffixes.mapInArrow(partial(send, wave), _SUFFIXES) for wave in range(waves))
     return [stage(packets.groupBy("group").applyInArrow(search, _REPEATS)) for packets in sent]
 
 
