@@ -29,8 +29,7 @@ from reelrank.llm.blocks import Block, map_with_totals, sieve_bits, tally, word_
 from reelrank.llm.frames import WORD, stage, text_or_empty, unpack_row, whole_row
 from reelrank.llm.words import LOWER_CASE_SPELLING, mix, positions_in, starts_of, text_slices, window_hashes
 from reelrank.operators.components import connected_components
-from reelrank.operators.joins import lookup_join
-from reelrank.session import shuffle_width
+from reelrank.operators.joins import lookup_join, salted_join
 from reelrank.sources.scratch import scratch_scope
 
 _ROWS_PER_LANE = 2_000
@@ -101,8 +100,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     with scratch_scope(docs.sparkSession):
         texts = stage(_distinct_texts(docs.select("doc_id", "text")))
-        entries = _entries(_indexed_sets(texts, similarity)).withColumn("root", F.col("node"))
-        links = _verified(_candidates(entries, similarity), texts, similarity)
+        sets = _indexed_sets(texts, similarity).withColumn("root", F.col("node"))
+        links = _verified(_candidates(sets, similarity), texts, similarity)
         ends = F.least("left_id", "right_id").alias("doc_id"), F.greatest("left_id", "right_id").alias("other_id")
         return stage(links.select(*ends, "shared", "union"), lasting=True)
 
@@ -124,7 +123,8 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
 
 def _leaders(texts: DataFrame, roots: DataFrame) -> DataFrame:
     """For each linked node, the ``leader`` of its component: the node with the least id."""
-    members = stage(texts.select("node", F.struct(*_id_order("row.doc_id"), "digest", "node").alias("key")).join(roots, "node"))
+    key = F.struct(*_id_order("row.doc_id"), "digest", "node").alias("key")
+    members = stage(texts.select("node", key).join(roots, "node"))
     return lookup_join(members, members.groupBy("root").agg(F.min("key").alias("leader")), "root", "node")
 
 
@@ -134,7 +134,7 @@ def _components(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     entries = _entries(sets)
     roots = connected_components(_verified(_central_neighbours(entries), texts, similarity).select("left", "right"))
 
-    rooted = _entries(lookup_join(sets.where(F.size("entries") > 0), roots, "node", "node", "left"))
+    rooted = stage(sets.where(F.size("entries") > 0).join(roots, "node", "left"))
     candidates = _candidates(rooted.withColumn("root", F.coalesce("root", "node")), similarity)
     bridges = stage(_verified(candidates, texts, similarity).select("left", "right"))
     return sets, roots if bridges.isEmpty() else connected_components(bridges.union(roots))
@@ -255,24 +255,27 @@ def _bitmaps(index: _Index, wanted: np.ndarray) -> pa.ListArray:
 
 def _central_neighbours(entries: DataFrame) -> DataFrame:
     """One pair per node. Each list nominates its most central set, and a node takes the one nominated most."""
-    wholes = entries.select("signature", "node", "centrality")
-    lists = wholes.groupBy("signature").agg(F.max(F.struct("centrality", "node")).alias("best"), F.count("*").alias("n"))
-    nominees = stage(lists.where(F.col("n") > 1).select("signature", "best.centrality", F.col("best.node").alias("right")))
-    votes = lookup_join(wholes.drop("centrality"), nominees, "signature", "node").where(F.col("node") != F.col("right"))
+    best = F.max(F.struct("centrality", "node")).alias("best")
+    lists = entries.groupBy("signature").agg(best, F.count("*").alias("n"))
+    nominees = stage(lists.where(F.col("n") > 1).selectExpr("signature", "best.centrality", "best.node AS right"))
+    votes = salted_join(entries.select("signature", "node"), nominees, "signature", "node")
+    votes = votes.where(F.col("node") != F.col("right"))
     votes = votes.groupBy(F.col("node").alias("left"), "right", "centrality").count()
     return votes.groupBy("left").agg(F.max(F.struct("count", "centrality", "right"))["right"].alias("right"))
 
 
-def _candidates(entries: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of nodes with different roots that the cheapest units of the smaller one lead to."""
+    entries = _entries(sets)
     lists = stage(_priced_lists(entries))
-    priced = stage(lookup_join(entries, lists.drop("deletions"), "signature", "node"))
+    priced = salted_join(entries.select("signature", "node", "segment"), lists, "signature", "node")
+    priced = stage(priced.join(sets.drop("entries").hint("merge"), "node"))
     probes = stage(_allocate(priced))
 
     keys = F.concat(F.array(_key("signature", "whole")), F.transform("deletions", lambda less: _key(less, "deleted")))
     offered = lists.select("signature", F.explode(keys).alias("key"))
     probed = stage(lookup_join(offered, probes.select("key").distinct(), "key", "signature", "left_semi"))
-    members = lookup_join(priced, probed, "signature", "node").select(probes.columns)
+    members = salted_join(priced, probed, "signature", "node").select(probes.columns)
     return _meet(probes, stage(members), similarity)
 
 
@@ -295,7 +298,7 @@ def _priced_lists(entries: DataFrame) -> DataFrame:
 
     summary = F.struct("signature", "rows", "major", "major_rows")
     larger = lists.select(summary.alias("one"), F.explode("deletions").alias("signature"))
-    edges = lookup_join(larger, lists.select("signature", summary.alias("other")), "signature", "one.signature")
+    edges = salted_join(larger, lists.select("signature", summary.alias("other")), "signature", "one.signature")
     turned = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
     own_rows = F.when(F.col("one.major") == F.col("other.major"), F.col("other.major_rows")).otherwise(0)
     nearby = (
@@ -319,8 +322,8 @@ def _allocate(priced: DataFrame) -> DataFrame:
 
     def unit(number: int, keys: Column) -> Column:
         # A second unit is of no use without the first, so it is never the cheaper one.
-        price = F.array_max(F.slice(costs, 1, number + 1))
-        return F.struct(price.alias("price"), F.lit(number).alias("number"), F.when(costs[number] > 0, keys).alias("keys"))
+        price = F.array_max(F.slice(costs, 1, number + 1)).alias("price")
+        return F.struct(price, F.lit(number).alias("number"), F.when(costs[number] > 0, keys).alias("keys"))
 
     own = priced.where(F.col("segment") != _GUEST).groupBy("node", "root", "size", "spare", "bitmap")
     units = own.agg(F.sort_array(F.flatten(F.collect_list(F.array(unit(0, equal), unit(1, near))))).alias("units"))
@@ -335,7 +338,8 @@ def _meet(probes: DataFrame, members: DataFrame, similarity: Similarity) -> Data
     """
     is_probe = F.col("is_probe")
     both = probes.withColumn("is_probe", F.lit(True)).unionByName(members.withColumn("is_probe", F.lit(False)))
-    shares = both.groupBy("key", "root").agg(F.count_if(is_probe).alias("probes"), F.count_if(~is_probe).alias("members"))
+    sides = F.count_if(is_probe).alias("probes"), F.count_if(~is_probe).alias("members")
+    shares = both.groupBy("key", "root").agg(*sides)
     lanes = (F.ceil(F.sum(side) / _ROWS_PER_LANE).alias(f"{side}_lanes") for side in ("probes", "members"))
     commonest = F.max(F.struct(F.col("probes") + F.col("members"), "root"))["root"].alias("commonest")
     grids = stage(shares.groupBy("key").agg(*lanes, commonest).where(F.col("members_lanes") > 0))
@@ -373,9 +377,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     pairs = stage(pairs)
     needed = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
     texts = stage(lookup_join(texts.select("node", "row.doc_id", "row.text"), needed, "node", "node", "left_semi"))
-    pairs = pairs.repartition(shuffle_width(pairs.sparkSession))
-    for side, other in (("left", "right"), ("right", "left")):
-        pairs = lookup_join(pairs, texts.toDF(side, f"{side}_id", f"{side}_text"), side, other)
+    # Either end can be a node that a whole crowd is compared with.
+    pairs = stage(salted_join(pairs, texts.toDF("left", "left_id", "left_text"), "left", "right"))
+    pairs = salted_join(pairs, texts.toDF("right", "right_id", "right_text"), "right", "left")
 
     def shingles(text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()
@@ -384,7 +388,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "right_text"):
             shared, union = [], []
-            for both in zip(*(batch[name].cast(pa.binary()).to_pylist() for name in ("left_text", "right_text")), strict=True):
+            sides = (batch[name].cast(pa.binary()).to_pylist() for name in ("left_text", "right_text"))
+            for both in zip(*sides, strict=True):
                 left, right = map(shingles, both)
                 shared.append(len(left & right))
                 union.append(len(left) + len(right) - shared[-1])
