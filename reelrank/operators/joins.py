@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +36,14 @@ def salted_join(
     facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Deal each hot key's facts over lanes by ``spread_by``, and copy only that key's lookup rows to each lane."""
-    lanes = F.lit(1).cast("long")
-    if (hot_keys := _hot_keys(facts, key)).num_rows:
-        hot_keys = F.broadcast(facts.sparkSession.createDataFrame(hot_keys))
-        facts, lookup = (side.join(hot_keys, key, "left") for side in (facts, lookup))
-        lanes = F.coalesce("_lanes", lanes)
+    lanes = F.lit(1)
+    if hot := _hot_keys(facts, key):
+        lanes_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        lanes = F.when(F.col(key).isin(*hot), F.element_at(lanes_of, F.col(key))).otherwise(1)
     dealt = facts.withColumn("_lane", F.pmod(F.xxhash64(spread_by), lanes))
     copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     # Spark's size estimates ignore how many rows an explode makes, so left alone it might broadcast those.
-    return dealt.drop("_lanes").join(copied.drop("_lanes").hint("merge"), [key, "_lane"], how).drop("_lane")
+    return dealt.join(copied.hint("merge"), [key, "_lane"], how).drop("_lane")
 
 
 def listed_keys(rows: DataFrame, key: str) -> list | None:
@@ -67,7 +66,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(F.zeroifnull(F.sum(size))).first()[0] <= min(MAX_BROADCAST_BYTES, heap * _HEAP_SHARE)
 
 
-def _hot_keys(facts: DataFrame, key: str) -> pa.Table:
+def _hot_keys(facts: DataFrame, key: str) -> dict:
     """The keys that would overfill a shuffle partition, and how many they would fill.
 
     A sketch finds them in one pass without shuffling the keys. Its errors affect only the balance.
@@ -77,7 +76,6 @@ def _hot_keys(facts: DataFrame, key: str) -> pa.Table:
     # The null item stands for all rows, and so comes first.
     counts = summaries.select(F.inline(F.concat("top", F.array(F.struct(F.lit(None).alias("item"), "count")))))
     totals = counts.groupBy("item").agg(F.sum("count").alias("rows"))
-    found = totals.orderBy(F.isnotnull("item"), F.desc("rows")).limit(_MAX_HOT_KEYS + 1).toArrow()
-    rows = found["rows"].to_numpy()
-    lanes = np.ceil(rows[1:] / rows[:1] * shuffle_width(facts.sparkSession)).astype(np.int64)
-    return pa.table({key: found["item"][1:], "_lanes": lanes}).filter(lanes > 1)
+    found = totals.orderBy(F.isnotnull("item"), F.desc("rows")).take(_MAX_HOT_KEYS + 1)
+    width = shuffle_width(facts.sparkSession)
+    return {item: ceil(rows * width / found[0].rows) for item, rows in found[1:] if rows * width > found[0].rows}
