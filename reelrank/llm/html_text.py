@@ -22,8 +22,8 @@ from reelrank.llm.words import text_slices
 
 # These make up an article but never hold one, so their sums count for the element around them.
 _PROSE_TAGS = frozenset("#text p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre figure figcaption".split())
-# How much more a sum counts in an element that is marked as an article or holds the headline.
-_MARKED_WEIGHT = 3
+# How much more a sum counts within an element that is marked as an article or is headed by the headline.
+_MARKED_WEIGHT = 6
 # The share of the greatest sum from which an unrelated element is another part of the article.
 _RIVAL_SHARE = 0.5
 
@@ -49,6 +49,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     nodes = parse_page(html)
     _weigh(nodes)
+    _mark_story(nodes)
     heart = max(reversed(nodes), key=_claim)
     if not heart.density_sum:
         return ""
@@ -66,7 +67,7 @@ def main_text(html: str) -> str:
             step = step_below.get(node.parent, node)
             if step is not node and node.density >= threshold and _continues(node, step, heart):
                 chosen.add(node)
-            elif step is not node and node.has_headline and not step.has_headline and node.tag in _PROSE_TAGS:
+            elif step is not node and node.has_headline and (node.in_article or node.tag in _PROSE_TAGS):
                 chosen.add(node)
 
     for node in nodes:
@@ -107,11 +108,25 @@ def _weigh(nodes: list[Node]) -> None:
             node.parent.density_sum += node.density_sum if node.tag in _PROSE_TAGS else node.density
 
 
+def _mark_story(nodes: list[Node]) -> None:
+    """Take the longest top heading for the headline, and the least element with more text than that for its story."""
+    node = headline = max((node for node in nodes if node.tag == "h1" and node.density), key=_own_chars, default=None)
+    while node and node.parent:
+        node.has_headline = True
+        if node.tag not in _PROSE_TAGS and _own_chars(node) > 2 * _own_chars(headline):
+            node.in_article = True
+            break
+        node = node.parent
+    for node in nodes[1:]:
+        node.in_article |= node.parent.in_article
+
+
+def _own_chars(node: Node) -> int:
+    return node.chars - node.link_chars
+
+
 def _claim(node: Node) -> float:
-    if node.tag in _PROSE_TAGS:
-        return 0.0
-    is_marked = node.parent and (node.in_article or node.has_headline)
-    return node.density_sum * (_MARKED_WEIGHT if is_marked else 1)
+    return 0.0 if node.tag in _PROSE_TAGS else node.density_sum * (_MARKED_WEIGHT if node.in_article else 1)
 
 
 def _continues(node: Node, sibling: Node, heart: Node) -> bool:
@@ -119,4 +134,4 @@ def _continues(node: Node, sibling: Node, heart: Node) -> bool:
     if node.tag in _PROSE_TAGS:
         return node.parent.parent is not None
     is_alike = (node.tag, node.classes) == (sibling.tag, sibling.classes) and (node.classes or node.tag == "section")
-    return bool(is_alike) or node.density_sum >= _RIVAL_SHARE * _claim(heart)
+    return bool(is_alike) or _claim(node) >= _RIVAL_SHARE * _claim(heart)

@@ -139,7 +139,6 @@ class _TreeBuilder:
                 classes=values.get("class", ""),
                 is_article=is_article,
                 in_article=is_article or self.block.in_article,
-                has_headline=tag == "h1",
                 is_furniture=is_furniture,
                 is_suspect=is_suspect or is_page_header,
             )
@@ -173,14 +172,12 @@ class _TreeBuilder:
 def _settle_furniture(nodes: list[Node]) -> None:
     """A suspect is furniture unless it wraps the page, as ``<div class="sidebar-layout">`` or a form can."""
     prose = Counter()
-    holds_main = {node for node in nodes if node.tag == "main"}
+    holds_main = {node for node in nodes if node.tag in ("main", "h1")}
     for node in reversed(nodes[1:]):
         if not node.is_furniture:
             prose[node.parent] += prose[node] + node.chars - node.link_chars
-            if node.has_headline or node in holds_main:
+            if node in holds_main:
                 holds_main.add(node.parent)
     for node in nodes[1:]:
         wraps_page = node in holds_main and 2 * prose[node] > prose[nodes[0]]
         node.is_furniture |= node.parent.is_furniture or node.is_suspect and not wraps_page
-    for node in reversed(nodes[1:]):
-        node.parent.has_headline |= node.has_headline and not node.is_furniture

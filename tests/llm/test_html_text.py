@@ -45,6 +45,14 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"{head}<body><!-- <p>no</p> -->{LAYOUTS[layout]}") == "\n".join([TITLE, ONE, TWO, THREE])
 
 
+@pytest.mark.parametrize("story", ["<h1>{}</h1><p>{}</p>", "<div><h1>{}</h1></div><div><div>{}</div></div>"])
+def test_a_short_story_beside_longer_text_without_a_name(story):
+    text = WRITER.text(30)
+    logo = '<div><h1><a href="/">The longest heading here is only the name of this made-up site</a></h1></div>'
+    page = f"{logo}<div><div>{story.format(TITLE, text)}</div><div><p>{THREE}</p></div></div><div>{ONE}</div>"
+    assert main_text(page) == f"{TITLE}\n{text}"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
