@@ -15,6 +15,11 @@ VIEW_NAME = "video"
 EXPORTED = "exported"
 SAFETY_COLUMNS = ("safe_restricted", "safe_alcohol", "safe_blocked")
 
+# Finding the last id first lets the scan of the wide columns skip all but a few row groups.
+_LAST_ID = f"""
+    SELECT max(video_id)
+    FROM (SELECT video_id FROM {VIEW_NAME} WHERE video_title IS NOT NULL ORDER BY video_id LIMIT :n)
+"""
 # The columns of a preview: id and title, then the descriptive ones in table order.
 _PREVIEW = f"""
     SELECT video_id, video_title,
@@ -23,7 +28,7 @@ _PREVIEW = f"""
            topics, topics_relevant, ts_video_published,
            video_category_id, video_language, video_seconds, video_tags, video_text
     FROM {VIEW_NAME}
-    WHERE video_title IS NOT NULL
+    WHERE video_title IS NOT NULL AND (video_id IS NULL OR video_id <= ({_LAST_ID}))
     ORDER BY video_id
     LIMIT :n
 """

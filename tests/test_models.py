@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from reelrank.jobs.categories import learn_categories, load_category_model, read_predictions
-from reelrank.operators.categories import predict_categories
+from reelrank.operators.categories import predict_categories, train_category_model
 from reelrank.operators.clustering import engagement_clusters
 from reelrank.operators.regression import impute_hidden_likes, learn_rank_weights
 from reelrank.plans import signals
@@ -125,3 +125,10 @@ def test_categories_with_next_to_nothing_to_learn_from(spark, tmp_path, taught):
     rows = [video("old", 400, video_title=None, video_category_id=taught), video("new", 1, video_category_id="x")]
     learn_categories(frame(spark, rows), str(tmp_path), signals.TRAINING_CUTOFF)
     assert by_key(read_predictions(spark, str(tmp_path)), "video_id", "predicted_category")["new"] == taught
+
+
+def test_the_number_of_features_is_the_one_asked_for_or_refused(spark):
+    videos = frame(spark, [video(str(number), video_category_id=str(number)) for number in range(100)])
+    assert train_category_model(videos, features=512).stages[1].numFeatures == 512
+    with pytest.raises(ValueError, match="need fewer features"):
+        train_category_model(videos, features=1 << 20)
