@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.blocks import Block, map_with_totals, number_words, pack, sieve_bits, tally, unpack, word_blocks
 from reelrank.llm.frames import stage, text_or_empty
+from reelrank.llm.routing import PACKET, by_target, from_packets, narrowed, to_packets
 from reelrank.llm.words import (
     EXACT_SPELLING,
     covered,
@@ -36,7 +37,7 @@ from reelrank.llm.words import (
     text_slices,
     window_hashes,
 )
-from reelrank.operators.joins import lookup_join
+from reelrank.operators.joins import salted_join
 from reelrank.sources.scratch import scratch_scope
 
 GROUP_SUFFIXES = 100_000
@@ -52,9 +53,7 @@ _LAST_ID = 2**63 - 1
 
 # A suffix is its path of words and its place: the document id, a hash of the text, and the first word.
 _PLACE = 3
-_SUFFIXES = "group long, paths binary, places binary"
-_REPEATS = "lane long, places binary"
-_SIEVED = "n_suffixes long, words binary, offsets binary, places binary, repeats array<struct<lane: long, places: binary>>"
+_SIEVED = f"n_suffixes long, words binary, offsets binary, places binary, repeats array<{PACKET}>"
 _SPANS = "array<struct<start: int, end: int>>"
 _RESULT = f"doc_id long, n_words long, n_removed long, removed_spans {_SPANS}, text string"
 
@@ -89,10 +88,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, group_suffixes: int = GROU
         routes = _partition_by_prefix(suffixes, n_suffixes, window, group_suffixes)
         waves = ceil(n_suffixes * window / (_WAVE_LOAD * max(n_words, 1)))
         found = [sieved.select(F.inline("repeats")), *_search_subtrees(suffixes, routes, window, waves, lanes)]
-        spans = stage(_maximal_spans(reduce(DataFrame.unionByName, found), window), lasting=True)
+        spans = stage(_maximal_spans(reduce(DataFrame.unionByName, found), window, lanes), lasting=True)
 
     keyed = docs.select(doc_id.alias("doc_id"), "text", F.concat_ws(":", key["id"], key["mark"]).alias("key"))
-    return lookup_join(keyed, spans, "key", "doc_id", "left").mapInArrow(_cut_spans, _RESULT)
+    return salted_join(keyed, spans, "key", "doc_id", "left").mapInArrow(_cut_spans, _RESULT)
 
 
 def _deep_suffixes(window: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,10 +104,6 @@ def _fingerprints(window: int, block: Block) -> tuple[np.ndarray, int]:
     return window_hashes(block.words, window)[_deep_suffixes(window, block)[2]], 0
 
 
-def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
-
-
 def _paths(words: np.ndarray, offsets: np.ndarray, window: int) -> np.ndarray:
     if not len(offsets):
         return np.empty((0, window), words.dtype)
@@ -124,7 +119,7 @@ def split_leaves(paths: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.
     # A repeated row puts the same leaf into the tree twice, which is no repeat in the text.
     by_place = np.lexsort(places.T[::-1])
     by_place = by_place[_differs_from_previous(places[by_place])]
-    paths = paths[by_place]
+    paths = np.ascontiguousarray(paths[by_place])
     leaves = np.argsort(paths.view(f"S{paths.shape[1] * paths.itemsize}").ravel(), kind="stable")
     opens_node = np.empty(len(leaves), bool)
     opens_node[leaves] = _differs_from_previous(paths[leaves])
@@ -135,24 +130,8 @@ def _differs_from_previous(rows: np.ndarray) -> np.ndarray:
     return np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]
 
 
-def _runs_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each label with the numbers of the elements that have it, in their order."""
-    order = np.argsort(labels, kind="stable")
-    for start, end in pairwise([*np.flatnonzero(np.diff(labels[order], prepend=-1)), len(labels)]):
-        yield int(labels[order[start]]), order[start:end]
-
-
-def _pack_places(places: np.ndarray) -> bytes:
-    return pack(places.T.view(np.uint64))
-
-
-def _unpack_places(packed: bytes) -> np.ndarray:
-    return unpack(packed).reshape(_PLACE, -1).T
-
-
-def _by_lane(places: np.ndarray, lanes: int) -> pa.RecordBatch:
-    packets = [{"lane": lane, "places": _pack_places(places[own])} for lane, own in _runs_of((places[:, 0] ^ places[:, 1]) % lanes)]
-    return pa.RecordBatch.from_pylist(packets, pa.schema({"lane": pa.int64(), "places": pa.binary()}))
+def _to_documents(places: np.ndarray, lanes: int) -> pa.RecordBatch:
+    return to_packets((places[:, 0] ^ places[:, 1]) % lanes, lanes, places)
 
 
 def _sieve_block(window: int, lanes: int, block: Block, totals: np.ndarray, numbers: np.ndarray) -> pa.Table:
@@ -162,17 +141,17 @@ def _sieve_block(window: int, lanes: int, block: Block, totals: np.ndarray, numb
     """
     doc, start, offset = (values[totals[0] > 1] for values in _deep_suffixes(window, block))
     places = np.column_stack([*(block.keys.field(name).to_numpy()[doc] for name in ("id", "mark")), start])
-    earliest, later = split_leaves(_paths(_narrowed(numbers[0]), offset, window), places)
+    earliest, later = split_leaves(_paths(narrowed(numbers[0]), offset, window), places)
 
     earliest.sort()
     needed = covered(len(block.words), offset[earliest], offset[earliest] + window)
-    repeats = _by_lane(places[later], lanes).to_struct_array()
+    repeats = _to_documents(places[later], lanes).to_struct_array()
     return pa.table(
         {
             "n_suffixes": [len(earliest)],
             "words": [pack(numbers[0][needed])],
             "offsets": [pack(np.diff(np.cumsum(needed)[offset[earliest]] - 1, prepend=0))],
-            "places": [_pack_places(places[earliest])],
+            "places": [pack(places[earliest].T)],
             "repeats": pa.ListArray.from_arrays([0, len(repeats)], repeats),
         }
     )
@@ -180,8 +159,9 @@ def _sieve_block(window: int, lanes: int, block: Block, totals: np.ndarray, numb
 
 def _stored_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for words, offsets, places in zip(*batch.columns, strict=True):
-            yield unpack(words.as_py()), np.cumsum(unpack(offsets.as_py())), _unpack_places(places.as_py())
+        for row in zip(*batch.columns, strict=True):
+            words, steps, places = (unpack(packed.as_py()) for packed in row)
+            yield words, np.cumsum(steps), places.reshape(_PLACE, -1).T
 
 
 def _cells(words: np.ndarray, offsets: np.ndarray, length: int, cells: int) -> np.ndarray:
@@ -229,45 +209,40 @@ def _search_subtrees(
 ) -> list[DataFrame]:
     """The repeats that the trees of each wave find."""
     shared_routes = suffixes.sparkSession.sparkContext.broadcast(routes)
+    targets = max((int(route.max()) for route in routes.values()), default=0) // max(waves, 1) + 1
 
     def send(wave: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, offsets, places in _stored_suffixes(batches):
-            packets = [
-                {"group": group, "paths": pack(_paths(words, offsets[own], window)), "places": _pack_places(places[own])}
-                for group, own in _runs_of(_groups(shared_routes.value, words, offsets))
-                if group % waves == wave
-            ]
-            if packets:
-                yield pa.RecordBatch.from_pylist(packets)
+            target, turn = np.divmod(_groups(shared_routes.value, words, offsets), waves)
+            due = turn == wave
+            yield to_packets(target[due], targets, _paths(narrowed(words), offsets[due], window), places[due])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paths, places = np.empty((0, window), np.uint8), np.empty((0, _PLACE), np.int64)
+        paths, places = np.empty((0, window), np.int32), np.empty((0, _PLACE), np.int64)
         # Only a prefix of full length can overfill a group. Its node is pruned to one leaf as the others arrive.
-        for batch in text_slices(batches, "paths", 8 << 20):
-            arrived = (_narrowed(unpack(packed)).reshape(-1, window) for packed in batch["paths"].to_pylist())
-            paths = np.vstack([paths, *arrived])
-            places = np.vstack([places, *map(_unpack_places, batch["places"].to_pylist())])
+        for _, more_paths, more_places in from_packets(batches):
+            paths, places = np.vstack([paths, more_paths]), np.vstack([places, more_places])
             earliest, later = split_leaves(paths, places)
-            yield _by_lane(places[later], lanes)
+            yield _to_documents(places[later], lanes)
             paths, places = paths[earliest], places[earliest]
 
-    sent = (suffixes.mapInArrow(partial(send, wave), _SUFFIXES) for wave in range(waves))
-    return [stage(packets.groupBy("group").applyInArrow(search, _REPEATS)) for packets in sent]
+    sent = (suffixes.mapInArrow(partial(send, wave), PACKET) for wave in range(waves))
+    return [stage(by_target(packets, targets).applyInArrow(search, PACKET)) for packets in sent]
 
 
-def _maximal_spans(repeats: DataFrame, window: int) -> DataFrame:
+def _maximal_spans(repeats: DataFrame, window: int, lanes: int) -> DataFrame:
     """Join each document's repeats where they overlap or touch."""
 
     def join_up(packets: pa.Table) -> pa.Table:
-        places = np.vstack([_unpack_places(packed) for packed in packets["places"].to_pylist()])
+        places = np.vstack([places for _, places in from_packets(packets.to_batches())], dtype=np.int64)
         places = places[np.lexsort(places.T[::-1])]
         opens_document, starts = _differs_from_previous(places[:, :2]), places[:, 2].astype(np.int32)
         opens = opens_document | (np.diff(starts, prepend=0) > window)
         spans = pa.StructArray.from_arrays([starts[opens], starts[np.roll(opens, -1)] + window], ["start", "end"])
-        borders = np.append(np.flatnonzero(opens_document[opens]), len(spans))
-        return pa.table([*places[opens_document, :2].T, pa.ListArray.from_arrays(borders, spans)], ["id", "mark", "spans"])
+        listed = pa.ListArray.from_arrays(np.append(np.flatnonzero(opens_document[opens]), len(spans)), spans)
+        return pa.table([*places[opens_document, :2].T, listed], ["id", "mark", "spans"])
 
-    joined = repeats.groupBy("lane").applyInArrow(join_up, f"id long, mark long, spans {_SPANS}")
+    joined = by_target(repeats, lanes).applyInArrow(join_up, f"id long, mark long, spans {_SPANS}")
     return joined.select(F.concat_ws(":", "id", "mark").alias("key"), "spans")
 
 
@@ -281,12 +256,13 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borders = np.append(0, np.cumsum(lengths))
         kept_bytes = np.frombuffer(data, np.uint8)[covered(len(data), starts[kept], ends[kept] + 1)].tobytes()
         byte_borders = np.append(0, np.cumsum((ends - starts + 1) * kept))[borders].tolist()
+        texts = [kept_bytes[start:end][:-1] for start, end in pairwise(byte_borders)]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_words": lengths,
                 "n_removed": np.diff(np.append(0, np.cumsum(~kept))[borders]),
                 "removed_spans": pa.ListArray.from_arrays(np.append(0, np.cumsum(span_counts)), spans),
-                "text": pa.array([kept_bytes[start:end][:-1] for start, end in pairwise(byte_borders)]).view(pa.string()),
+                "text": pa.array(texts).view(pa.string()),
             }
         )
