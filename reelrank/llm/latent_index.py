@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ _PADDING = 0
 _OVERSAMPLING, _POWER_STEPS = 16, 1
 _CHUNK = 512
 _PAIRS_AT_ONCE = 1 << 16
-_SLAB_VALUES, _TASKS_PER_LANE = 1 << 16, 256
+# Partial sums are merged this many slabs at a time, which is 8 MB at most.
+_SLAB_VALUES, _FAN_IN = 1 << 14, 64
 
 # ASCII letters and digits and all other scripts make up terms; so does not the punctuation of these blocks.
 _TERM_SPELLING = bytes(byte if byte > 127 or bytes([byte]).isalnum() else ord(" ") for byte in range(256))
@@ -216,26 +218,36 @@ def _add_gram_product(shared: Broadcast, total: np.ndarray, batch: pa.RecordBatc
 
 
 def _sum_over(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]) -> np.ndarray:
-    """Let each task ``add`` its texts to an array, and sum the arrays in slabs and in two levels."""
+    """Let each task ``add`` its texts to an array, and sum the arrays as compressed slabs, in three levels."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
         for batch in text_slices(batches):
             add(total, batch)
-        for first in range(0, total.size, _SLAB_VALUES):
-            if (values := total.ravel()[first : first + _SLAB_VALUES]).any():
-                yield pa.record_batch({"first": [first], "values": [values.tobytes()]})
+        slabs = {first: total.ravel()[first : first + _SLAB_VALUES] for first in range(0, total.size, _SLAB_VALUES)}
+        if filled := [{"first": first, "values": _compressed(slab)} for first, slab in slabs.items() if slab.any()]:
+            yield pa.RecordBatch.from_pylist(filled)
 
     def add_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            total += sum(np.frombuffer(values.as_buffer()) for values in batch["values"])
-        yield pa.record_batch({"first": batch["first"][:1], "values": [total.tobytes()]})
-
-    schema = "first long, values binary"
-    slabs = rows.mapInArrow(accumulate, schema).withColumn("lane", F.floor(F.spark_partition_id() / _TASKS_PER_LANE))
-    lanes = slabs.groupBy("first", "lane").applyInArrow(add_slabs, schema)
+            total += sum(_expanded(values.as_py()) for values in batch["values"])
+        lane = batch["lane"][0].as_py() // _FAN_IN
+        yield pa.record_batch({"first": batch["first"][:1], "values": [_compressed(total)], "lane": [lane]})
+
+    slabs = rows.mapInArrow(accumulate, "first long, values binary")
+    slabs = slabs.withColumn("lane", F.floor(F.spark_partition_id() / _FAN_IN))
+    for keys in (("first", "lane"), ("first", "lane"), ("first",)):
+        slabs = slabs.groupBy(*keys).applyInArrow(add_slabs, "first long, values binary, lane long")
     result = np.zeros(shape)
-    for first, values in lanes.groupBy("first").applyInArrow(add_slabs, schema).collect():
-        result.ravel()[first : first + _SLAB_VALUES] = np.frombuffer(values)
+    for first, values, _ in slabs.collect():
+        result.ravel()[first : first + _SLAB_VALUES] = _expanded(values)
     return result
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _expanded(compressed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(compressed))
