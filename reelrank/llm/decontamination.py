@@ -108,15 +108,17 @@ def _items(table: pa.Table, evidence: Evidence) -> list[_Item]:
 
 
 def _search(rows: DataFrame, index: LatentIndex, items: list[_Item], evidence: Evidence) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast((index, items))
+    # Plain tuples, because a broadcast would name its classes and so need this package on the executors.
+    shared = rows.sparkSession.sparkContext.broadcast((tuple(index), list(map(tuple, items))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, items = LatentIndex(*shared.value[0]), [_Item(*fields) for fields in shared.value[1]]
         for batch in text_slices(batches, "row.text"):
             words, lengths = terms(batch["row"].field("text"))
             firsts = starts_of(lengths)
             best: dict[tuple[int, int], tuple[float, bool]] = {}
-            for doc, number, start in find_candidates(shared.value[0], words, lengths).tolist():
-                item = shared.value[1][number]
+            for doc, number, start in find_candidates(index, words, lengths).tolist():
+                item = items[number]
                 margin = PASSAGE_WORDS + len(item.words) // 4
                 end = min(start + len(item.words) + len(item.answer) + margin, lengths[doc])
                 around = words[firsts[doc] + max(start - margin, 0) : firsts[doc] + end].tolist()
@@ -125,7 +127,7 @@ def _search(rows: DataFrame, index: LatentIndex, items: list[_Item], evidence: E
 
             leaks = batch["leaks"].to_pylist()
             for (doc, number), leak in best.items():
-                leaks[doc].append(dict(item_id=shared.value[1][number].item_id, overlap=leak[0], has_answer=leak[1]))
+                leaks[doc].append({"item_id": items[number].item_id, "overlap": leak[0], "has_answer": leak[1]})
             yield batch.set_column(1, "leaks", pa.array(leaks, batch["leaks"].type))
 
     return rows.mapInArrow(search, rows.schema)
