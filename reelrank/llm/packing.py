@@ -13,6 +13,8 @@ and offset from its number. The packing is that of the whole corpus, not of each
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
@@ -73,7 +75,18 @@ def cut_pieces(
                 }
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text").mapInArrow(cut, _PIECES)
+    def cut_and_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from cut(batches)
+        _release_memory()
+
+    return docs.select(F.col("doc_id").cast("long"), "text").toDF("doc_id", "text").mapInArrow(cut_and_tidy, _PIECES)
+
+
+def _release_memory() -> None:
+    """Spark reuses the Python process, whose allocators would hold on to the tokenizer's freed memory."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(system := ctypes.CDLL(None), "malloc_trim"):
+        system.malloc_trim(0)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
