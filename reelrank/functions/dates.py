@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = SECONDS_PER_HOUR * 1_000_000
@@ -31,6 +32,11 @@ def utc_hour(instant: Column | str) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
+def utc_minute(instant: Column | str) -> Column:
+    """The start of the minute that holds a timestamp."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / SECONDS_PER_MINUTE) * SECONDS_PER_MINUTE)
+
+
 def day_start(day: Column | date) -> Column:
     """Midnight UTC at the start of ``day``."""
     return F.timestamp_seconds(F.unix_date(F.lit(day)).cast("long") * SECONDS_PER_DAY)

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.dates import MICROS_PER_DAY, day_start, micros_between, utc_day
+from reelrank.functions.dates import MICROS_PER_DAY, day_start, micros_between, utc_day, utc_minute
 from reelrank.functions.ranking import is_untitled, rank_tier
 from reelrank.operators.ordering import carry_forward, latest_per_key, number_rows
 from reelrank.operators.ranking import rankable_age, video_score
@@ -22,23 +22,43 @@ def is_view_reading() -> Column:
 
 
 def daily_view_gains(readings: DataFrame) -> DataFrame:
-    """Per video and day: the closing total, its gain over the previous polled day, and the ``drops``."""
+    """Per video and day: the closing total, its gain over the previous polled day, and the ``drops``.
+
+    Readings are first reduced per video and minute, which spreads a heavily polled video over all tasks
+    and leaves it at most 1,440 rows a day. Only the borders between minutes are then left to compare.
+    """
+    along = Window.partitionBy("video_id").orderBy("minute")
+    before = {"day_before": F.lag("stats_day").over(along), "closing_before": F.lag("closing").over(along)}
+    minutes = _views_per_minute(readings).withColumn("stats_day", utc_day("minute")).withColumns(before)
+    opens_day = F.col("day_before") < F.col("stats_day")
+    closing = F.max_by("closing", "minute")
+    return minutes.groupBy("video_id", "stats_day").agg(
+        F.sum("readings").alias("readings"),
+        closing.alias("closing_views"),
+        (closing - F.max(F.when(opens_day, F.col("closing_before")))).alias("gain"),
+        F.max(F.when(opens_day, F.datediff("stats_day", "day_before"))).alias("gap_days"),
+        (F.sum("drops") + F.count_if(F.col("opening") < F.col("closing_before"))).alias("drops"),
+    )
+
+
+def _views_per_minute(readings: DataFrame) -> DataFrame:
+    """Per video and ``minute``: its ``readings``, their ``opening`` and ``closing`` total and the ``drops`` between."""
+    views, reading = F.col("stats_views"), F.struct(*READING_ORDER, "stats_views")
     usable = readings.where(is_view_reading()).select(
-        "video_id", F.struct(*READING_ORDER, "stats_views").alias("reading")
+        "video_id", utc_minute("ts_stats_update").alias("minute"), *READING_ORDER, views
     )
-    # Each reading gets the one before it. A repeated row is then one that follows itself, and a day
-    # needs nothing but its own readings: the first carries the close of the previous polled day.
-    paired = carry_forward(usable, "video_id", ["reading"], "reading")
-    day, previous_day = utc_day("reading.ts_stats_update"), utc_day("carried.ts_stats_update")
-    views, previous_views = F.col("reading.stats_views"), F.col("carried.stats_views")
-    opens_day = previous_day < day
-    closing = F.max("reading")["stats_views"]
-    return paired.groupBy("video_id", day.alias("stats_day")).agg(
-        F.count_if(~F.col("reading").eqNullSafe(F.col("carried"))).alias("readings"),
-        closing.alias("closing_views"),
-        (closing - F.max(F.when(opens_day, previous_views))).alias("gain"),
-        F.max(F.when(opens_day, F.datediff(day, previous_day))).alias("gap_days"),
-        F.count_if(views < previous_views).alias("drops"),
+    along = Window.partitionBy("video_id", "minute").orderBy(*READING_ORDER, views)
+    neighbours = {"previous": F.lag(reading).over(along), "next_views": F.lead(views).over(along)}
+    return (
+        usable.withColumns(neighbours)
+        .groupBy("video_id", "minute")
+        .agg(
+            # A repeated row is one that follows itself.
+            F.count_if(~reading.eqNullSafe(F.col("previous"))).alias("readings"),
+            F.max(F.when(F.isnull("previous"), views)).alias("opening"),
+            F.max(F.when(F.isnull("next_views"), views)).alias("closing"),
+            F.count_if(views < F.col("previous.stats_views")).alias("drops"),
+        )
     )
 
 

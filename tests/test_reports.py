@@ -98,6 +98,16 @@ def test_daily_view_gains(report):
     ]
 
 
+def test_daily_view_gains_counts_drops_within_and_between_minutes(report):
+    # Seconds before midnight and totals: two minutes of one day, then the first minute of the next.
+    totals = [(100, 50), (90, 40), (90, 60), (61, 55), (60, 54), (1, 70), (0, 65), (-1, 80)]
+    polls = [reading(number, "a", ago(days=1, seconds=early), views) for number, (early, views) in enumerate(totals)]
+    assert report("daily_view_gains", video_stats=polls * 2) == [
+        ("a", date(2016, 12, 25), 6, 70, None, None, 3),
+        ("a", date(2016, 12, 26), 2, 80, 10, 1, 1),
+    ]
+
+
 def test_video_quality_report(report):
     videos = [
         video("a"),
