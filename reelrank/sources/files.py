@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = frozenset("*?[]{}\\")
+_PATH_SEPARATOR = "\0"
 _own_folders: set[str] = set()
 
 
@@ -58,8 +59,13 @@ class Location:
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match a glob pattern."""
-        statuses = self._fs.globStatus(self._child(pattern)) or []
-        return sorted(status.getPath().toString().removeprefix(f"{self.uri}/") for status in statuses)
+        if not (statuses := self._fs.globStatus(self._child(pattern))):
+            return []
+        # Fetched as one text, since a loop would take several calls to the JVM for each file.
+        jvm = self.spark.sparkContext._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString(_PATH_SEPARATOR)
+        return sorted(path.removeprefix(f"{self.uri}/") for path in listing.split(_PATH_SEPARATOR))
 
     def read_json(self) -> Any:
         stream = self._fs.open(self._path)
