@@ -8,10 +8,11 @@ the newest plan is finished.
 
 from __future__ import annotations
 
+import json
 from typing import Any, get_args
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import SHARD_COUNT
@@ -165,18 +166,21 @@ def _assemble_in_place(export: VersionedFolder, files: DataFrame, staging: Locat
 def _assemble_in_store(export: VersionedFolder, staging: Location) -> list[int]:
     """For stores that allow a file only one writer: write pieces in parallel and have the store join them.
 
-    Where it cannot, each shard has to stream through a single task.
+    Where it cannot, each shard has to stream through a single task. Records are counted as they are written.
     """
     records = load_records(export).select("bucket", "record")
     arranged = records if staging.can_concatenate else records.repartitionById(SHARD_COUNT, "bucket")
-    arranged.write.partitionBy("bucket").text(f"{staging.uri}/pieces", lineSep=RECORD_END, compression="none")
+    written = Observation()
+    counts = ", ".join(f"count_if(bucket = {bucket})" for bucket in range(SHARD_COUNT))
+    counted = arranged.observe(written, F.expr(f"to_json(array({counts})) AS records"))
+    counted.write.partitionBy("bucket").text(f"{staging.uri}/pieces", lineSep=RECORD_END, compression="none")
     for bucket in range(SHARD_COUNT):
         pieces = staging.find(f"pieces/bucket={bucket}/part-*")
         whole = pieces[0] if len(pieces) == 1 else f"pieces/bucket={bucket}/whole"
         if len(pieces) != 1:
             staging.concatenate(whole, pieces)
         staging.move_files({whole: str(bucket)}, staging)
-    return _per_shard(records, F.count("*"))
+    return json.loads(written.get["records"])
 
 
 def _append_in_place(plan: Plan, staging: Location, folder: Location) -> None:
