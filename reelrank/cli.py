@@ -139,11 +139,11 @@ def _export_safe(spark: SparkSession, args: Namespace) -> None:
     export.export_with_quarantine(videos, args.output, args.rejects, args.run_day, args.seed, args.mode)
 
 
-@_command("update-export", "--updates --export", f"{_SOURCE} --run-day")
+@_command("update-export", "--updates --export", f"{_SOURCE} --run-day --rejects")
 def _update_export(spark: SparkSession, args: Namespace) -> None:
     """Apply the change feed to an export, with the settings that it was made with."""
     feed = open_source(spark, path=args.updates)
-    replaced = upkeep.update_export(_source(spark, args), feed, args.export, args.run_day)
+    replaced = upkeep.update_export(_source(spark, args), feed, args.export, args.run_day, quarantine_path=args.rejects)
     print(f"replaced {replaced} files")
 
 

@@ -12,10 +12,10 @@ from reelrank.operators.merging import effective_changes, is_deletion
 from reelrank.operators.ordering import latest_per_key
 from reelrank.operators.ranking import rank_videos
 from reelrank.operators.records import render_records
-from reelrank.operators.selection import Selection
+from reelrank.operators.selection import EXPORTED, Selection, export_status
 from reelrank.sources.scratch import scratch_scope, staged
 from reelrank.sources.shards import by_shard, files_without, load_files, write_segment
-from reelrank.sources.tables import read_table
+from reelrank.sources.tables import read_table, write_table
 from reelrank.sources.versions import FILE, VersionedFolder, version_of_file
 
 
@@ -53,20 +53,31 @@ def ranking_of(folder: VersionedFolder, as_of: date | None = None, seed: int | N
 
 
 def update_export(
-    videos: DataFrame, updates: DataFrame, path: str, as_of: date | None = None, seed: int | None = None
+    videos: DataFrame,
+    updates: DataFrame,
+    path: str,
+    as_of: date | None = None,
+    seed: int | None = None,
+    quarantine_path: str | None = None,
 ) -> int:
     """Bring the export of ``videos`` up to date with a change feed. Returns the number of files replaced.
 
     Only changed videos are ranked and rendered, with the export's own run day and seed. One that its
     selection does not admit is taken out. A file is replaced only if it holds an outdated record, and its
-    other records are copied as text. Applying the same feed again writes nothing.
+    other records are copied as text. Applying the same feed again writes no shard file.
+
+    The table in ``quarantine_path`` gains the videos that have become unsafe, and loses the mended and deleted ones.
     """
     folder = VersionedFolder.committed(videos.sparkSession, path)
-    belongs = ~is_deletion() & Selection.stored_in(folder.settings).admits()
-    changes = effective_changes(videos, updates).withColumn("belongs", belongs)
+    selection = Selection.stored_in(folder.settings)
+    changes = effective_changes(videos, updates).withColumn("belongs", ~is_deletion() & selection.admits())
     rendered = render_records(rank_videos(changes, *ranking_of(folder, as_of, seed)), "belongs")
     wanted = rendered.select("video_id", "bucket", F.when(F.col("belongs"), F.col("record")).alias("record"))
+    if quarantine_path and not selection.safe_records:
+        raise ValueError(f"{path} was exported without a quarantine")
     with scratch_scope(folder.spark):
+        if quarantine_path:
+            _update_quarantine(changes, quarantine_path)
         outdated = staged(_outdated(load_files(folder, folder.parts), staged(wanted)))
         holders = [row[0] for row in outdated.select(F.explode_outer("held_in")).distinct().collect()]
         files = [file for file in holders if file is not None]
@@ -77,6 +88,14 @@ def update_export(
     return len(files)
 
 
+def _update_quarantine(changes: DataFrame, path: str) -> None:
+    held = read_table(changes.sparkSession, path)
+    unchanged = held.join(changes.select("video_id"), "video_id", "left_anti")
+    unsafe = changes.withColumn("status", export_status()).where(~is_deletion() & (F.col("status") != EXPORTED))
+    current = unchanged.unionByName(unsafe, allowMissingColumns=True).to(held.schema.toNullable())
+    write_table(current.hint("rebalance"), path, "replace")
+
+
 def _outdated(held: DataFrame, wanted: DataFrame) -> DataFrame:
     """The ``wanted`` rows that the export does not yet agree with, and the files their videos are ``held_in``."""
     digest = F.xxhash64("record")

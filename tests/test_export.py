@@ -1,5 +1,7 @@
 """The export jobs, judged by the files that they leave."""
 
+import subprocess
+import sys
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -15,13 +17,12 @@ from reelrank.jobs.upkeep import update_export
 from reelrank.operators.audit import compare_shards
 from reelrank.operators.records import video_records
 from reelrank.operators.selection import Selection
-from reelrank.sources import files
 from reelrank.sources.run_log import read_run_log
 from reelrank.sources.schemas import SchemaError
 from reelrank.sources.shards import read_shards, write_shards
 from reelrank.sources.tables import read_table
 from reelrank.sources.versions import NotCommittedError, VersionedFolder
-from tests.building import RUN_DAY, ago, frame, update, video
+from tests.building import RUN_DAY, ago, frame, update, video, write_tables
 from tests.comparing import as_tuples, assert_same_rows, by_key
 
 
@@ -207,11 +208,12 @@ def test_text_records_that_cannot_be_written_are_set_aside(spark, folder, tmp_pa
     assert by_key(rejects, "record_id", "record_text").items() <= texts.items()
 
 
-def test_a_refresh_hides_an_earlier_process_from_plain_readers_and_deletes_nothing(spark, folder, monkeypatch):
-    export_data(frame(spark, [video("old"), video("ragged", video_title="a\n\nb")]), folder, RUN_DAY)
+def test_a_refresh_hides_an_earlier_process_from_plain_readers_and_deletes_nothing(spark, folder, tmp_path):
+    write_tables(tmp_path, videos=[video("old"), video("ragged", video_title="a\n\nb")])
+    last_night = ["export", "--source", str(tmp_path / "videos.parquet"), "--output", folder]
+    subprocess.run([sys.executable, "-m", "reelrank", *last_night], cwd=Path(__file__).parents[1], check=True)
     old_files, note = text_files(folder), Path(folder, "_notes.txt")
     note.write_text("not ours")
-    monkeypatch.setattr(files, "_own_folders", set())
     new = frame(spark, [video("new", video_title="c\n\nd")])
     export_data(new, folder, RUN_DAY, mode="replace")
 
@@ -240,3 +242,23 @@ def test_an_update_keeps_to_the_settings_of_the_export(spark, folder, selection,
             update_export(videos, feed, folder, **other)
     with pytest.raises(ValueError, match="was exported with"):
         export_data(videos, folder, RUN_DAY, mode="append")
+
+
+def test_an_update_moves_videos_into_and_out_of_the_quarantine(spark, folder, tmp_path):
+    held, unsafe = str(tmp_path / "held"), {"video_title": "a\nb"}
+    videos = frame(spark, [video("turns bad"), *(video(name, **unsafe) for name in ("mended", "deleted", "stays"))])
+    changes = [update(1, "turns bad", ago(days=1), video_title="hashtags="), update(2, "mended", ago(days=1))]
+    changes += [update(3, "deleted", ago(days=1), **unsafe) | {"is_deleted": True}]
+    feed = frame(spark, changes, "video_updates")
+    export_with_quarantine(videos, folder, held, RUN_DAY)
+
+    for _ in range(2):
+        update_export(videos, feed, folder, quarantine_path=held)
+        quarantined = read_table(spark, held)
+        assert quarantined.columns == [*videos.columns, "status"]
+        assert by_key(quarantined, "video_id", "status") == {"turns bad": "routing_text", "stays": "line_break"}
+        assert [row.video_id for row in read_shards(spark, folder).collect()] == ["mended"]
+
+    export_data(videos, folder, RUN_DAY, mode="replace")
+    with pytest.raises(ValueError, match="without a quarantine"):
+        update_export(videos, feed, folder, quarantine_path=held)
