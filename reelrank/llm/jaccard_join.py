@@ -16,7 +16,7 @@ that, list members in its own component cost nothing and are not paired with it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -95,17 +95,43 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every link between different texts: ``doc_id``, ``other_id`` and the sizes ``shared`` and ``union``.
 
-    Equal texts are represented by their least id. A group of near copies can have quadratically many links;
-    :func:`near_duplicate_classes` does not list them.
+    Equal texts are represented by their least id, and :func:`link_counts` tells who is represented by whom. A group
+    of near copies can have quadratically many links; :func:`near_duplicate_classes` does not list them.
     """
     with scratch_scope(docs.sparkSession):
-        texts = stage(_distinct_texts(docs.select("doc_id", "text")))
-        sets = _indexed_sets(texts, similarity).withColumn("root", F.col("node"))
-        links = _verified(_candidates(sets, similarity), texts, similarity)
+        links = _links(stage(_distinct_texts(docs.select("doc_id", "text"))), similarity)
         ends = F.least("left_id", "right_id").alias("doc_id"), F.greatest("left_id", "right_id").alias("other_id")
         return stage(links.select(*ends, "shared", "union"), lasting=True)
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For each row: ``doc_id``, the ``representative_id`` of its text, and ``n_links``, the other rows like it.
+
+    Copies are counted, never paired. A row without words represents itself and has no link. Null ids and
+    repeated rows count like any other row, other columns are ignored, and an empty table gives an empty result.
+    """
+    docs = docs.select("doc_id", "text")
+    rows = stage(docs.select("doc_id", _digest().alias("digest")))
+    with scratch_scope(docs.sparkSession):
+        texts = stage(_distinct_texts(docs))
+        copies = rows.groupBy("digest").agg(F.count("*").alias("copies"))
+        nodes = stage(texts.select("node", "digest", F.col("row.doc_id").alias("least_id")).join(copies, "digest"))
+        directions = F.expr("array(struct(left AS node, right AS other), struct(right AS node, left AS other))")
+        ends = stage(_links(texts, similarity).select(F.inline(directions)))
+        weighed = lookup_join(ends, nodes.selectExpr("node AS other", "copies"), "other", "node")
+        counted = nodes.join(weighed.groupBy("node").agg(F.sum("copies").alias("near_copies")), "node", "left")
+        n_links = (F.col("copies") - 1 + F.zeroifnull("near_copies")).alias("n_links")
+        counted = stage(counted.select("digest", "least_id", n_links), lasting=True)
+    return lookup_join(rows, counted, "digest", "doc_id", "left").select(
+        "doc_id", F.coalesce("least_id", "doc_id").alias("representative_id"), F.zeroifnull("n_links").alias("n_links")
+    )
+
+
+def _links(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    sets = _indexed_sets(texts, similarity).withColumn("root", F.col("node"))
+    return _verified(_candidates(sets, similarity), texts, similarity)
+
+
 def _digest() -> Column:
     return F.base64(F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 36)))
 
@@ -386,11 +412,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return set(zip(*(words[shift:] for shift in range(similarity.shingle_words)), strict=False)) or {tuple(words)}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The join delivers a text's pairs in a row, so the centre of a crowd is cut into shingles once.
+        recent_shingles = lru_cache(maxsize=2)(shingles)
         for batch in text_slices(batches, "right_text"):
             shared, union = [], []
             sides = (batch[name].cast(pa.binary()).to_pylist() for name in ("left_text", "right_text"))
             for both in zip(*sides, strict=True):
-                left, right = map(shingles, both)
+                left, right = map(recent_shingles, both)
                 shared.append(len(left & right))
                 union.append(len(left) + len(right) - shared[-1])
             ends = batch.drop_columns(["left_text", "right_text"])

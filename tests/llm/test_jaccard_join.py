@@ -1,11 +1,18 @@
 """The similarity join against comparing every pair."""
 
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from reelrank.llm import jaccard_join
-from reelrank.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_classes, similar_pairs
+from reelrank.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    link_counts,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from tests.llm.corpus import ODD_TEXTS, Writer, documents, in_order, words_of
 
 
@@ -45,6 +52,16 @@ def test_no_link_is_lost_or_invented(spark, similarity):
     assert in_order(similar_pairs(documents(spark, texts), similarity).collect()) == in_order(links(texts, similarity))
 
 
+def test_links_are_counted_for_every_copy(spark):
+    texts = borderline_texts(Writer(6))
+    texts += texts[::3] + texts[::6] + ODD_TEXTS * 2
+    counts = Counter(end for link in links(texts) for end in link[:2])
+    expected = [(n, texts.index(text) if shingles(text) else n, counts[n]) for n, text in enumerate(texts)]
+    rows = [*enumerate(texts), (None, "alone"), (900, "twice"), (900, "twice"), (None, "TWICE")]
+    expected += [(None, None, 0), (900, 900, 2), (900, 900, 2), (None, None, 2)]
+    assert in_order(link_counts(documents(spark, rows)).collect()) == in_order(expected)
+
+
 def test_components_of_chains_crowds_and_odd_rows(spark, any_size, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_ROWS_PER_LANE", 5)
     writer = Writer(7)
