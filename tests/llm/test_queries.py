@@ -1,13 +1,17 @@
 """The corpus queries against their SQL, and the pipeline stage by stage."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelrank.llm import queries, queries_sql
 from reelrank.llm.__main__ import main
+from reelrank.llm.tokens import read_tokenizer
 from reelrank.sources.scan import load_table
+from reelrank.sources.tables import read_table
 from tests.comparing import assert_same_rows, by_key, run_sql
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, Writer, documents_table, with_clashes
 
@@ -71,3 +75,30 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
 def test_the_pipeline_runs_through_when_no_document_is_kept(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, ODD_TEXTS, [], [])).collect() == []
+
+
+def test_a_stopped_training_set_is_continued_and_decodes_to_the_clean_texts(spark, tmp_path, monkeypatch):
+    writer = Writer(18)
+    clean = [writer.text(150) for _ in range(20)]
+    folder = write_corpus(tmp_path, [*clean, clean[0], None], list(range(20)), [])
+    output, stages = str(tmp_path / "training"), corpus_pipeline.STAGES
+
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *((name, stop) for name, _ in stages[2:])])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.write_training_set(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stop) for name, _ in stages[:2]), *stages[2:]])
+    report = corpus_pipeline.write_training_set(spark, folder, output)
+    assert [row.documents for row in report.collect()] == [22, 21, 21, 20, 20]
+
+    tokenizer, decoded = Tokenizer.from_str(read_tokenizer()), {}
+    for sequence in read_table(spark, f"{output}/sequences").collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), np.cumsum(sequence.lengths)[:-1])
+        decoded.update(zip(sequence.doc_ids, (tokenizer.decode(ids[:-1].tolist()) for ids in pieces), strict=True))
+    assert decoded == dict(enumerate(clean))
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError, match="was not made from"):
+        corpus_pipeline.write_training_set(spark, write_corpus(tmp_path / "other", clean, [], []), output)
