@@ -155,3 +155,20 @@ def test_a_night_applies_both_feeds_and_can_be_run_again_on_its_own_table(spark,
         assert_same_rows(read_table(spark, table), merged)
         assert contents(target) == expected_contents(merged)
     assert [run.started_at < run.ended_at for run in read_run_log(spark, str(target)).collect()] == [True] * 3
+
+
+def test_an_empty_export_is_delivered_as_empty_files(spark, tmp_path, target, any_store):
+    export_data(frame(spark, []), str(tmp_path / "shards"), RUN_DAY)
+    listing = publish_shards(spark, str(tmp_path / "shards"), str(target))
+    assert as_tuples(listing.select("bytes", "added_records").distinct()) == [(0, 0)]
+    assert contents(target) == dict.fromkeys(file_names(), b"")
+
+
+def test_files_are_found_whatever_their_names(spark, tmp_path):
+    names = ["a, b", "line\nbreak", "with space"]
+    for name in names:
+        (tmp_path / name).touch()
+    folder = Location(spark, str(tmp_path))
+    assert folder.find("*") == names
+    assert folder.find("[al]*") == names[:2]
+    assert folder.find("missing") == folder.find("missing*") == []
