@@ -4,34 +4,34 @@ Video B suits video A by
 
     affinity(A, B) = cosine of their TF-IDF vectors * (1 + RANK_BONUS * B's tier / top tier)
 
-Comparing all pairs is out of the question, so candidates are proposed and only they are scored. Each
-feature has a few *leaders*: the holders that gain most from sharing it. A video hears the leaders of its
-rarest features, and of its MinHash bands, which lead to near copies even where all words are common. Those
-proposed most strongly are then scored on everything that they share with it.
+The lists are exact. The catalogue is dealt into blocks that fit a task, however common a feature is, and
+every video searches every block. It probes all holders of its features, rarest first, until the weight that
+remains is too small to matter, and scores in full whatever could still beat the last video of its list.
+So the work grows with the number of videos times the number of blocks.
 
 Weights are whole numbers and ties go by id, so the result does not depend on how the table is partitioned.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.ranking import TOP_TIER, is_untitled, rank_tier
 from reelrank.functions.text import list_entries, video_terms
 from reelrank.operators.joins import lookup_join
-from reelrank.operators.ordering import top_per_group
+from reelrank.operators.neighbours import HASH_BITS, best_in_block
 from reelrank.session import shuffle_width
 from reelrank.sources.scratch import staged
 
 RANK_BONUS = 0.5
 
-# A *code* is a feature's weight, in 64ths of its IDF, above 48 bits of its hash. Codes sort by rarity.
-_HASH_BITS = 48
+# A feature's weight is its IDF in 64ths.
 _WEIGHT_STEPS = 64
-# Every video has this code. It weighs nothing, and only fills the lists of videos like no other.
-_CATALOGUE = 0
-_BANDS, _HASHES_PER_BAND = 3, 3
+# A block holds about this many codes. The rest of a video's row takes the room of a few.
+_BLOCK_CODES, _ROW_CODES = 1 << 21, 8
 
 
 def video_features() -> Column:
@@ -48,68 +48,58 @@ def video_features() -> Column:
     return F.concat(*map(hashed, kinds))
 
 
-def related_videos(
-    scored: DataFrame, k: int = 10, rarest: int = 32, per_feature: int = 16, shortlist: int = 30
-) -> DataFrame:
+def related_videos(scored: DataFrame, k: int = 10) -> DataFrame:
     """Per ``video_id`` and ``place`` up to ``k``: ``related_video_id``, its ``score``, ``similarity`` and ``affinity``.
 
-    A video hears so many leaders ``per_feature`` of its ``rarest`` features, and its ``shortlist`` best proposals
-    are scored in full. Untitled videos are never suggested.
+    Untitled videos are never suggested. The list of a video that is like too few others is filled up by appeal.
     """
+    spark = scored.sparkSession
     profiles = staged(_profiles(scored))
-    offers = profiles.where("titled").select("video_id", "appeal", F.explode(F.concat("codes", "bands")).alias("code"))
-    leading = top_per_group(offers, ["code"], [F.desc("appeal"), "video_id"], max(per_feature, k + 1))
-    leader = F.struct(F.col("video_id").alias("related_video_id"), "appeal")
-    leaders = staged(leading.groupBy("code").agg(F.collect_list(leader).alias("leaders")))
-
-    # From here on a video has a bounded number of rows, so plain windows are safe.
-    def best(rows: DataFrame, count: int, merit: Column) -> DataFrame:
-        order = Window.partitionBy("video_id").orderBy(merit.desc(), F.desc("appeal"), "related_video_id")
-        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
-
-    heard = profiles.select("video_id", F.explode(F.concat(F.slice("codes", 1, rarest), "bands")).alias("code"))
-    proposals = (
-        lookup_join(heard, leaders, "code", "video_id")
-        .repartition(shuffle_width(scored.sparkSession), "video_id")
-        .select("video_id", "code", F.inline("leaders"))
-        .where(F.col("video_id") != F.col("related_video_id"))
-        .groupBy("video_id", "related_video_id", "appeal")
-        .agg(F.sum(_squared_weight(F.col("code"))).alias("weight"))
+    size = profiles.agg(F.zeroifnull(F.sum(F.size("codes") + _ROW_CODES))).first()[0]
+    blocks = max(ceil(size / _BLOCK_CODES), 1)
+    # The videos that search are dealt into lanes. A *tile* is one lane with one block.
+    lanes = max(blocks, ceil(spark.sparkContext.defaultParallelism / blocks))
+
+    def own(count: int) -> Column:
+        return F.pmod(F.xxhash64("video_id"), F.lit(count))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    asking = profiles.withColumns({"asks": F.lit(True), "lane": own(lanes)}).withColumn("block", every(blocks))
+    offered = profiles.where("titled").withColumns({"asks": F.lit(False), "block": own(blocks)})
+    tasks = min(lanes * blocks, max(shuffle_width(spark), lanes))
+    tiles = (
+        asking.unionByName(offered.withColumn("lane", every(lanes)))
+        .withColumn("task", ((F.col("lane") * blocks + F.col("block")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "lane", "block")
     )
-    candidates = best(proposals, max(shortlist, k), F.col("weight") * F.col("appeal")).drop("weight", "place")
+    columns = "video_id", "video_id AS related_video_id", "score", "appeal", "norm AS similarity", "norm AS affinity"
+    matches = tiles.applyInArrow(lambda videos: best_in_block(videos, k), profiles.selectExpr(*columns).schema)
 
-    others = profiles.selectExpr("video_id AS related_video_id", "score", "codes AS its_codes", "norm AS its_norm")
-    paired = lookup_join(candidates, others, "related_video_id", "video_id").join(
-        profiles.select("video_id", "codes", "norm"), "video_id"
-    )
-    shared = F.array_intersect("codes", "its_codes")
-    product = F.aggregate(shared, F.lit(0).cast("long"), lambda total, code: total + _squared_weight(code))
-    measured = paired.withColumn("product", product / F.col("norm")).select(
-        *("video_id", "related_video_id", "score", "appeal"),
-        (F.col("product") / F.col("its_norm")).alias("similarity"),
-        (F.col("product") * F.col("appeal")).alias("affinity"),
-    )
-    return best(measured, k, F.col("affinity")).select(
-        "video_id", "place", "related_video_id", "score", "similarity", "affinity"
-    )
+    # A video has only k rows per block, so a plain window is safe.
+    order = Window.partitionBy("video_id").orderBy(F.desc("affinity"), F.desc("appeal"), "related_video_id")
+    placed = matches.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return placed.select("video_id", "place", "related_video_id", "score", "similarity", "affinity")
 
 
 def _short_hash(*values: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(*values), 64 - _HASH_BITS)
+    return F.shiftrightunsigned(F.xxhash64(*values), 64 - HASH_BITS)
 
 
 def _squared_weight(code: Column) -> Column:
-    return F.shiftright(code, _HASH_BITS) * F.shiftright(code, _HASH_BITS)
+    return F.shiftright(code, HASH_BITS) * F.shiftright(code, HASH_BITS)
 
 
 def _profiles(scored: DataFrame) -> DataFrame:
-    """Each video's shared ``codes``, rarest first, its ``bands``, the ``norm`` of its vector and its ``appeal``."""
+    """Each video's shared ``codes``, rarest first, the ``norm`` of its vector and its ``appeal``."""
     titled = (~is_untitled("video_title")).alias("titled")
     described = staged(scored.select("video_id", "score", titled, video_features().alias("features")))
     videos = described.count()
 
     def code_of(feature: Column, holders: Column) -> Column:
-        return F.shiftleft(F.round(F.log(videos / holders) * _WEIGHT_STEPS).cast("long"), _HASH_BITS) + feature
+        return F.shiftleft(F.round(F.log(videos / holders) * _WEIGHT_STEPS).cast("long"), HASH_BITS) + feature
 
     holdings = described.select("video_id", "score", "titled", F.explode_outer("features").alias("feature"))
     shared = staged(holdings.groupBy("feature").agg(F.count("feature").alias("holders")).where(F.col("holders") > 1))
@@ -123,13 +113,5 @@ def _profiles(scored: DataFrame) -> DataFrame:
             F.sqrt(F.greatest(F.sum(_squared_weight(code)), F.lit(1))).alias("norm"),
         )
     )
-
-    def least_hash(seed: int) -> Column:
-        return F.array_min(F.transform("codes", lambda each: F.xxhash64(each, F.lit(seed))))
-
-    bands = (
-        code_of(_short_hash(*map(least_hash, range(first, first + _HASHES_PER_BAND))), F.lit(1))
-        for first in range(0, _BANDS * _HASHES_PER_BAND, _HASHES_PER_BAND)
-    )
     appeal = (1 + RANK_BONUS * rank_tier(F.col("score")) / TOP_TIER) / F.col("norm")
-    return gathered.withColumns({"bands": F.array(*bands, F.lit(_CATALOGUE)), "appeal": appeal})
+    return gathered.withColumn("appeal", appeal)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import tag_partners
+from reelrank.operators import neighbours, related, tag_partners
 from reelrank.operators.ranking import with_score
 from reelrank.operators.related import RANK_BONUS, related_videos, video_features
 from reelrank.plans import search, search_sql, signals
@@ -52,7 +52,29 @@ def test_scores_and_recall_against_comparing_all_videos(spark, sample_dir, sampl
         return np.take_along_axis(listed, best, axis=1)[np.take_along_axis(merits, best, axis=1) > 0].mean()
 
     assert recall(cosines * np.sign(boosts), 1) > 0.8
-    assert recall(affinities, 10) > 0.8
+    assert recall(affinities, 10) > 0.99
+
+
+@pytest.mark.parametrize(("block_codes", "first_holders"), [(1 << 21, 2_000), (5_000, 40)])
+def test_lists_are_exact_where_every_word_has_many_holders(spark, monkeypatch, block_codes, first_holders):
+    monkeypatch.setattr(related, "_BLOCK_CODES", block_codes)
+    monkeypatch.setattr(neighbours, "_FIRST_HOLDERS", first_holders)
+    draw, words = random.Random(5), [f"w{number}" for number in range(300)]
+    shares = [1 / (number + 5) for number in range(300)]
+    texts = [" ".join(draw.choices(words, shares, k=draw.randrange(120))) for _ in range(400)]
+    rows = [video(str(n), draw.randrange(900), video_text=text) for n, text in enumerate(texts + texts[:1] * 30)]
+    scored = with_score(frame(spark, rows), RUN_DAY)
+
+    profiles, expected = related._profiles(scored).collect(), []
+    for own in profiles:
+        squares = {code: (code >> 48) ** 2 for code in own.codes}
+        merits = sorted(
+            (-sum(squares.get(code, 0) for code in it.codes) / own.norm * it.appeal, -it.appeal, it.video_id)
+            for it in profiles
+            if it is not own
+        )
+        expected += [(own.video_id, place, key, -merit) for place, (merit, _, key) in enumerate(merits[:10], 1)]
+    assert as_tuples(related_videos(scored).drop("score", "similarity")) == sorted(expected)
 
 
 def test_partitioning_and_size_change_nothing(spark, awkward_dir, request):
