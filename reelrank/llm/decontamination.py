@@ -4,6 +4,9 @@ Every passage of every document is compared with the benchmark in the latent spa
 Where the cosine is high, the words around the passage are checked against the item: by their longest
 common subsequence, which survives insertions, deletions and replaced words, and by whether the item's
 answer is there. Case and punctuation do not count. The corpus is scanned, never shuffled.
+
+No cosine is low enough to let every leak through: a few common words among rare ones hardly show in it. So
+what a leak cannot do without is also looked up exactly, and every stretch that has it is checked as well.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.anchors import AnchorIndex, Anchors
 from reelrank.llm.frames import stage, unpack_row, whole_row
 from reelrank.llm.latent_index import (
     PASSAGE_WORDS,
@@ -25,6 +29,7 @@ from reelrank.llm.latent_index import (
     LatentIndex,
     build_index,
     corpus_statistics,
+    features_of,
     find_candidates,
     terms,
 )
@@ -34,6 +39,8 @@ from reelrank.sources.scratch import scratch_scope
 # The benchmark is searched in blocks of about this size, which bounds what is collected and broadcast.
 BLOCK_BYTES = 1 << 20
 
+# A shorter answer may be anywhere, so it is not worth looking up.
+_TELLING_ANSWER_WORDS = 4
 _LEAKS = "array<struct<item_id: long, overlap: double, has_answer: boolean>>"
 
 
@@ -43,7 +50,8 @@ class Evidence(NamedTuple):
     Any of: ``overlap`` of the item's words in their order; ``overlap_with_answer`` of them and the answer;
     ``verbatim_words`` of them in a row. Words in order count only from ``min_words`` on, so a shorter item
     must be there verbatim, and one of under ``shortest_item`` words cannot be told from chance at all. An
-    item without an answer has its ``closing_words`` for one.
+    item without an answer has its ``closing_words`` for one. A stretch has room for the item and its answer,
+    and on either side for a passage and a quarter of the item.
     """
 
     overlap: float = 0.7
@@ -59,6 +67,12 @@ class _Item(NamedTuple):
     words: list[int]
     answer: list[int]
 
+    def margin(self) -> int:
+        return PASSAGE_WORDS + len(self.words) // 4
+
+    def stretch_width(self) -> int:
+        return len(self.words) + len(self.answer) + 2 * self.margin()
+
 
 def find_leaks(
     docs: DataFrame,
@@ -113,17 +127,22 @@ def _search(rows: DataFrame, index: LatentIndex, items: list[_Item], evidence: E
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, items = LatentIndex(*shared.value[0]), [_Item(*fields) for fields in shared.value[1]]
+        anchors = AnchorIndex([_anchors(item, index.idf, evidence) for item in items])
         for batch in text_slices(batches, "row.text"):
             words, lengths = terms(batch["row"].field("text"))
             firsts = starts_of(lengths)
             best: dict[tuple[int, int], tuple[float, bool]] = {}
             for doc, number, start in find_candidates(index, words, lengths).tolist():
                 item = items[number]
-                margin = PASSAGE_WORDS + len(item.words) // 4
+                margin = item.margin()
                 end = min(start + len(item.words) + len(item.answer) + margin, lengths[doc])
                 around = words[firsts[doc] + max(start - margin, 0) : firsts[doc] + end].tolist()
                 if leak := _weigh_evidence(item, around, evidence):
                     best[doc, number] = max(leak, best.get((doc, number), leak))
+            for doc, number, first, last in anchors.stretches(words, lengths):
+                text = words[firsts[doc] : firsts[doc] + lengths[doc]]
+                if leak := _strongest_leak(items[number], text, (first, last), evidence, best.get((doc, number))):
+                    best[doc, number] = leak
 
             leaks = batch["leaks"].to_pylist()
             for (doc, number), leak in best.items():
@@ -133,6 +152,40 @@ def _search(rows: DataFrame, index: LatentIndex, items: list[_Item], evidence: E
     return rows.mapInArrow(search, rows.schema)
 
 
+def _anchors(item: _Item, idf: np.ndarray, evidence: Evidence) -> Anchors:
+    """What every leak of the item has one of: a verbatim run, the start of the answer, or some of its rarest words."""
+    runs, share = [(evidence.verbatim_words, item.words)], evidence.overlap_with_answer
+    if len(item.answer) >= _TELLING_ANSWER_WORDS:
+        runs.append((_TELLING_ANSWER_WORDS, item.answer[:_TELLING_ANSWER_WORDS]))
+        share = evidence.overlap
+    needed = min(max(int(share * len(item.words)), evidence.min_words, 1), len(item.words))
+    # A leak lacks only the words that are not needed, so of any that many and ``hits`` more, it has ``hits``.
+    hits, words = ceil(needed / 3), np.array(item.words, np.uint64)
+    rarest = words[np.argsort(-idf[features_of(words)], kind="stable")[: len(words) - needed + hits]]
+    return Anchors(item.stretch_width(), runs, rarest.tolist(), hits)
+
+
+def _strongest_leak(
+    item: _Item, text: np.ndarray, starts: tuple[int, int], evidence: Evidence, best: tuple[float, bool] | None
+) -> tuple[float, bool] | None:
+    """The strongest of ``best`` and the leaks in the stretches that begin from the first to the last of ``starts``.
+
+    More words never weaken the evidence, so a range is halved only while all its words together beat the best.
+    """
+    ranges = [starts]
+    while ranges:
+        first, last = ranges.pop()
+        leak = _weigh_evidence(item, text[first : last + item.stretch_width()].tolist(), evidence)
+        if leak is None or (best is not None and leak <= best):
+            continue
+        if first == last:
+            best = leak
+        else:
+            middle = (first + last) // 2
+            ranges += [(first, middle), (middle + 1, last)]
+    return best
+
+
 def _weigh_evidence(item: _Item, around: list[int], evidence: Evidence) -> tuple[float, bool] | None:
     """The overlap and whether the answer is there, if that amounts to a leak."""
     common = longest_common_subsequence(item.words, around)

@@ -95,11 +95,16 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_words(pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION, " "), _TERM_SPELLING)
 
 
+def features_of(words: np.ndarray) -> np.ndarray:
+    """The place of each hashed term in the table of IDFs."""
+    return np.maximum(words & np.uint64(_FEATURES - 1), 1)
+
+
 def _passages(words: np.ndarray, lengths: np.ndarray) -> _Passages:
     rows = np.where(lengths > 0, np.maximum(-(-lengths // _STRIDE), 2), 0)
     halves = np.full(rows.sum() * _STRIDE, _PADDING, np.int32)
     shifts = np.repeat(starts_of(rows) * _STRIDE - starts_of(lengths), lengths)
-    halves[np.arange(len(words)) + shifts] = np.maximum(words & np.uint64(_FEATURES - 1), 1)
+    halves[np.arange(len(words)) + shifts] = features_of(words)
     text, number = positions_in(np.maximum(rows - 1, 0))
     return _Passages(halves.reshape(-1, _STRIDE), starts_of(rows)[text] + number, text, number * _STRIDE)
 

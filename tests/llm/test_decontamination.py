@@ -1,4 +1,4 @@
-"""Planted leaks are found, clean documents are left alone, and retrieval loses little against a full search."""
+"""Planted leaks are found, clean documents are left alone, and retrieval loses nothing against a full search."""
 
 import pytest
 from hypothesis import given
@@ -68,6 +68,34 @@ def test_each_kind_of_evidence(spark, monkeypatch):
     assert leaks(found) == {(doc_id, item) for doc_id, (_, held) in enumerate(cases) for item in held}
 
 
+@pytest.mark.parametrize(
+    ("kept", "gap", "answer"),
+    [
+        (range(9, 22), 0, ""),
+        ([place for place in range(40) if place % 10 < 7], 2, ""),
+        (range(0, 32, 2), 2, "yes"),
+        (range(0, 32, 2), 2, "it was the second one"),
+    ],
+    ids=["words in a row", "overlap", "overlap and a short answer", "overlap and a long answer"],
+)
+def test_the_weakest_evidence_is_found_among_rare_words_and_one_word_less_is_not(spark, kept, gap, answer):
+    # Items and leaks are made up for the test. Backwards copies make the items' words common without leaking them.
+    items = [[f"i{number}w{place}" for place in range(40)] for number in range(20)]
+
+    def planted(number, places):
+        rare = (f"r{number}x{len(places)}x{count}" for count in range(1_000))
+        words = [next(rare) for _ in range(11 * number)]
+        for place in places:
+            words += [items[number][place], *(next(rare) for _ in range(gap))]
+        return " ".join([*words, answer, *(next(rare) for _ in range(number % 3 * 90))])
+
+    texts = [planted(number, places) for places in (kept, kept[1:]) for number in range(20)]
+    texts += [" ".join(reversed(item)) for item in items] * 30
+    rows = [(number, " ".join(item), answer or None) for number, item in enumerate(items)]
+    found = find_leaks(documents(spark, texts), benchmark(spark, rows), answer="solution")
+    assert leaks(found) == {(number, number) for number in range(20)}
+
+
 def test_odd_rows_on_both_sides(spark):
     item = Writer(16).text(20)
     docs = documents(spark, [*enumerate(ODD_TEXTS), (None, item), (None, item)])
