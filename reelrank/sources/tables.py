@@ -78,33 +78,19 @@ def replace_partitions(
 
 
 def fold_partitions(spark: SparkSession, path: str, column: str, sort_by: str | None = None) -> None:
-    """Rewrite the small pieces of the partitions that many appends have fragmented."""
+    """Rewrite the partitions that many appends have fragmented."""
     folder = VersionedFolder.committed(spark, path)
     counts = Counter(map(partition_value, folder.parts))
-    fragmented = (folder.parts_in([value]) for value, count in counts.items() if count >= MAX_PIECES)
-    if small := [part for parts in fragmented for part in _small_tail(folder, parts)]:
-        kept = [part for part in folder.parts if part not in small]
-        _commit_rows(folder, kept, _arranged(_load(folder, small), column, sort_by), column)
+    if fragmented := [value for value, count in counts.items() if count >= MAX_PIECES]:
+        rows = _arranged(_load(folder, folder.parts_in(fragmented)), column, sort_by)
+        _commit_rows(folder, folder.parts_outside(fragmented), rows, column)
 
 
 def fold_appends(spark: SparkSession, path: str) -> None:
-    """Rewrite the small pieces of a table without partitions, if many appends have piled up."""
+    """Rewrite a table without partitions, if many appends have piled up."""
     folder = VersionedFolder.committed(spark, path)
     if len(folder.parts) >= MAX_PIECES:
-        small = _small_tail(folder, folder.parts)
-        _commit_rows(folder, folder.parts[: -len(small)], _load(folder, small).hint("rebalance"))
-
-
-def _small_tail(folder: VersionedFolder, parts: list[str]) -> list[str]:
-    """The newest parts, back to one that is more than twice as large as all after it; two at least.
-
-    So a row is rewritten only a logarithmic number of times.
-    """
-    sizes = [(folder.root / part).size() for part in parts]
-    first = len(parts) - 2
-    while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
-        first -= 1
-    return parts[first:]
+        _commit_rows(folder, [], _load(folder, folder.parts).hint("rebalance"))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -129,10 +115,10 @@ def read_last_write(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_rows(rows: DataFrame, path: str, key: str, write_id: WriteId | None = None) -> None:
-    """Add or replace rows by ``key``, at a cost that follows the rows and not the table.
+    """Add or replace rows by ``key``. The table is rewritten only when many upserts have piled up.
 
     ``rows`` hold each key once and none that is null. The first write is the table's base. Later ones
-    lie beside it, and :func:`read_table` lays them over it until they are large enough to be folded in.
+    lie beside it, and :func:`read_table` lays them over it until they are folded in.
     """
     folder = VersionedFolder(rows.sparkSession, path)
     if folder.has_written(write_id):
@@ -142,9 +128,7 @@ def upsert_rows(rows: DataFrame, path: str, key: str, write_id: WriteId | None =
     folder.upsert_key = key
     _commit_rows(folder, folder.parts, rows, write_id=write_id)
     if len(folder.parts) > MAX_PIECES:
-        small = _small_tail(folder, folder.parts)
-        folded = read_table(folder.spark, path) if small == folder.parts else _last_written(folder, small, key)
-        _commit_rows(folder, folder.parts[: -len(small)], folded)
+        _commit_rows(folder, [], read_table(folder.spark, path).hint("rebalance"))
 
 
 def _load(folder: VersionedFolder, parts: Sequence[str]) -> DataFrame:

@@ -87,6 +87,24 @@ def test_only_fragmented_partitions_are_folded(spark, rows, path, monkeypatch):
     assert as_tuples(read_table(spark, path)) == sorted(row for batch in appends for row in batch)
 
 
+@pytest.mark.parametrize("kind", ["appends", "partitions", "upserts"])
+def test_a_fold_leaves_one_piece_however_unequal_the_pieces_were(spark, rows, path, monkeypatch, kind):
+    monkeypatch.setattr(tables, "MAX_PIECES", 3)
+    large = spark.range(10, 20_000).selectExpr("int(id) AS key", "md5(string(id)) AS value")
+    batches = [large, *(rows((key, "small")) for key in range(3 if kind == "upserts" else 2))]
+    for batch in batches:
+        if kind == "upserts":
+            upsert_rows(batch, path, "key")
+        elif kind == "appends":
+            write_table(batch, path, "append")
+            tables.fold_appends(spark, path)
+        else:
+            write_table(batch.withColumn("day", F.lit(1)), path, "append", partition_by="day")
+            fold_partitions(spark, path, "day")
+    assert len(VersionedFolder(spark, path).parts) == 1
+    assert as_tuples(read_table(spark, path).drop("day")) == sorted(row for each in batches for row in as_tuples(each))
+
+
 def test_files_of_an_earlier_process_are_retired_but_not_deleted(spark, rows, path, monkeypatch):
     write_table(rows((1, "a")), path)
     monkeypatch.setattr(files, "_own_folders", set())
