@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
@@ -77,6 +78,38 @@ def test_lists_are_exact_where_every_word_has_many_holders(spark, monkeypatch, b
     assert as_tuples(related_videos(scored).drop("score", "similarity")) == sorted(expected)
 
 
+def wordy_videos(count):
+    draw, words = random.Random(7), [f"word{number}" for number in range(200)]
+    texts = (" ".join(draw.sample(words, draw.randrange(60))) for _ in range(count))
+    return [video(str(number), draw.randrange(900), video_text=text) for number, text in enumerate(texts)]
+
+
+def test_the_catalogue_is_not_shuffled_again_for_every_block(spark, configure, monkeypatch):
+    configure({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"})
+    monkeypatch.setattr(related, "_BLOCK_CODES", 2_500)
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    earlier = shuffle_files()
+    found = related_videos(with_score(frame(spark, wordy_videos(2_000)), RUN_DAY))
+    assert len(found.collect()) == 20_000
+    assert sum(path.stat().st_size for path in shuffle_files() - earlier) < 1_000 * 2_000
+
+
+@pytest.mark.parametrize("k", [3, 40])
+def test_waves_and_bands_change_nothing(spark, monkeypatch, k):
+    rows = wordy_videos(300)
+    scored = with_score(frame(spark, rows + rows[:20]), RUN_DAY)
+    plain = as_tuples(related_videos(scored, k))
+    monkeypatch.setattr(related, "_BLOCK_CODES", 1_500)
+    monkeypatch.setattr(related, "_BAND_BLOCKS", 4)
+    monkeypatch.setattr(related, "_WAVE_VIDEOS", 200)
+    assert len(plain) == 300 * k
+    assert as_tuples(related_videos(scored, k)) == plain
+
+
 def test_partitioning_and_size_change_nothing(spark, awkward_dir, request):
     scored = with_score(load_table(spark, awkward_dir, "videos"), RUN_DAY)
     plain = as_tuples(related_videos(scored.coalesce(1)))
