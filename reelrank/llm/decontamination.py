@@ -25,7 +25,6 @@ from reelrank.llm.frames import stage, unpack_row, whole_row
 from reelrank.llm.latent_index import (
     PASSAGE_WORDS,
     RANK,
-    SAMPLE_PASSAGES,
     LatentIndex,
     build_index,
     corpus_statistics,
@@ -80,13 +79,12 @@ def find_leaks(
     evidence: Evidence = Evidence(),
     answer: str | None = None,
     rank: int = RANK,
-    sample_passages: int = SAMPLE_PASSAGES,
 ) -> DataFrame:
     """Add ``contaminated`` and the ``leaks`` behind it: ``item_id``, the ``overlap`` with it and ``has_answer``.
 
     ``benchmark`` has ``item_id`` and ``text``, and ``answer`` may name a column with the answers. Term weights
-    come from all documents. The latent space of ``rank`` dimensions is fitted on the benchmark and on about
-    ``sample_passages`` passages of the corpus, and then every passage is searched, however long its text.
+    come from all documents. The latent space of ``rank`` dimensions is fitted on the benchmark and on all
+    passages of the corpus, and then every passage is searched, however long its text.
 
     Null and empty texts are clean, and such items match nothing. Null ids pass through, repeated documents get
     the same result and a repeated item is listed once. With an empty benchmark all is clean, and an empty table
@@ -100,7 +98,7 @@ def find_leaks(
 
     rows = docs.select(whole_row(), F.array().cast(_LEAKS).alias("leaks"))
     with scratch_scope(docs.sparkSession):
-        statistics = corpus_statistics(docs, sample_passages)
+        statistics = corpus_statistics(docs)
         for block in range(blocks):
             table = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow().sort_by("text")
             table = table.filter(terms(table["text"].combine_chunks())[1] >= evidence.shortest_item)

@@ -1,9 +1,10 @@
 """A latent semantic index of query texts, against which every passage of a corpus can be scored.
 
 Passages are half-overlapping stretches of words, as TF-IDF vectors over hashed terms. The latent space is
-spanned by the leading right singular vectors of the passages of the queries and of a corpus sample. They
-come from a randomised SVD (Halko, Martinsson and Tropp, 2011) in which Spark computes every product with
-the passage matrix. A term that no query has adds to no cosine, so it counts only towards lengths.
+spanned by the leading right singular vectors of all passages of the queries and of the corpus. They come
+from a randomised SVD in Nyström's form (Halko, Martinsson and Tropp, 2011), which needs one scan of the
+corpus, and Spark computes every product with the passage matrix. A term that no query has adds to no cosine,
+so it counts only towards lengths.
 
 The latent cosine is an estimate. For the few pairs that it passes, the true one is worked out as well.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,6 @@ from reelrank.llm.words import hash_words, positions_in, starts_of, text_slices
 
 PASSAGE_WORDS = 32
 RANK = 128
-SAMPLE_PASSAGES = 20_000
 # A candidate has at least this share of the cosine that the passage would have if it held the query's.
 MIN_COSINE_SHARE = 0.4
 
@@ -35,6 +36,8 @@ _STRIDE = PASSAGE_WORDS // 2
 _FEATURES = 1 << 20
 _PADDING = 0
 _OVERSAMPLING, _POWER_STEPS = 16, 1
+# Products are in single precision, so a direction with less than this share of the strongest one is noise.
+_NOISE = 1e-6
 _CHUNK = 512
 _PAIRS_AT_ONCE = 1 << 16
 # Partial sums are merged this many slabs at a time, which is 8 MB at most.
@@ -47,8 +50,8 @@ _PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 class CorpusStatistics(NamedTuple):
     idf: np.ndarray
-    sample: DataFrame
-    sampled_passages: int
+    texts: DataFrame
+    passages: int
 
 
 class LatentIndex(NamedTuple):
@@ -109,8 +112,8 @@ def _passages(words: np.ndarray, lengths: np.ndarray) -> _Passages:
     return _Passages(halves.reshape(-1, _STRIDE), starts_of(rows)[text] + number, text, number * _STRIDE)
 
 
-def corpus_statistics(docs: DataFrame, sample_passages: int = SAMPLE_PASSAGES) -> CorpusStatistics:
-    """Inverse passage frequencies over all documents, and documents with about ``sample_passages`` passages."""
+def corpus_statistics(docs: DataFrame) -> CorpusStatistics:
+    """Inverse passage frequencies over all documents, with their texts and the number of their passages."""
 
     def count(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         passages = _passages(*terms(batch["text"]))
@@ -118,40 +121,39 @@ def corpus_statistics(docs: DataFrame, sample_passages: int = SAMPLE_PASSAGES) -
         np.add.at(totals, features[features != _PADDING], 1.0)
         totals[_PADDING] += len(passages.text)
 
-    frequencies = _sum_over(docs.select(F.col("text").alias("text")), count, (_FEATURES,))
+    texts = docs.select(F.col("text").alias("text"))
+    frequencies = _sum_over(texts, count, (_FEATURES,))
     passages = int(frequencies[_PADDING])
     idf = (np.log((1 + passages) / (1 + frequencies)) + 1).astype(np.float32)
     idf[_PADDING] = 0
-
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(passages, 1)))
-    sample = docs.where(draw < sample_passages).select(F.col("text").alias("text"), F.lit(1.0).alias("weight"))
-    return CorpusStatistics(idf, stage(sample.hint("rebalance")), min(passages, sample_passages))
+    return CorpusStatistics(idf, texts, passages)
 
 
 def build_index(queries: pa.Array, statistics: CorpusStatistics, rank: int = RANK) -> LatentIndex:
     """Fit the latent space and place the passages of the queries in it. Every query must have a term."""
-    spark, idf = statistics.sample.sparkSession, statistics.idf
+    spark, idf = statistics.texts.sparkSession, statistics.idf
     passages = _passages(*terms(queries))
     features = np.union1d(passages.halves, [_PADDING])
     term_of_feature = np.zeros(_FEATURES, np.int32)
     term_of_feature[features] = np.arange(len(features))
 
-    # Each query weighs the same, and together they weigh as much as the sample, or they would be truncated away.
-    weights = max(statistics.sampled_passages / len(queries), 1) / np.bincount(passages.text)
-    rows = statistics.sample.unionByName(spark.createDataFrame(pa.table({"text": queries, "weight": weights})))
-    rows = stage(rows.repartition(min(spark.sparkContext.defaultParallelism, 32)))
+    # Each query weighs the same, and together they weigh as much as the corpus, or they would be truncated away.
+    weights = max(statistics.passages / len(queries), 1) / np.bincount(passages.text)
+    asked = spark.createDataFrame(pa.table({"text": queries, "weight": weights})).coalesce(1)
+    # Every task yields a dense partial sum, so their number follows the cores and not the files.
+    corpus = statistics.texts.withColumn("weight", F.lit(1.0)).coalesce(2 * spark.sparkContext.defaultParallelism)
 
-    def times_gram_matrix(matrix: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast((idf, term_of_feature, matrix.astype(np.float32)))
+    def times_gram_matrix(rows: DataFrame, matrix: np.ndarray) -> np.ndarray:
+        shared = spark.sparkContext.broadcast((idf, term_of_feature, (matrix * idf[features, None]).astype(np.float32)))
         product = _sum_over(rows, partial(_add_gram_product, shared), matrix.shape)
         shared.unpersist()
-        return product
+        return product * idf[features, None]
 
     basis = np.random.default_rng(0).standard_normal((len(features), min(rank + _OVERSAMPLING, len(features))))
     for _ in range(1 + _POWER_STEPS):
-        basis = np.linalg.qr(times_gram_matrix(basis)).Q
-    rotation = np.linalg.eigh(basis.T @ times_gram_matrix(basis)).eigenvectors[:, -rank:]
-    term_vectors = (basis @ rotation * idf[features, None]).astype(np.float32)
+        basis = np.linalg.qr(times_gram_matrix(asked, basis)).Q
+    leading = _leading_directions(basis, times_gram_matrix(corpus.unionByName(asked), basis))[:, :rank]
+    term_vectors = (leading * idf[features, None]).astype(np.float32)
 
     norms = passages.norms(idf)
     latent = _project(passages, term_of_feature, term_vectors) / norms[:, None]
@@ -207,19 +209,29 @@ def _project(passages: _Passages, term_of_feature: np.ndarray, term_vectors: np.
     return halves[passages.first_half] + halves[passages.first_half + 1]
 
 
+def _leading_directions(basis: np.ndarray, product: np.ndarray) -> np.ndarray:
+    """The eigenvectors of a Gram matrix, strongest first, from its ``product`` with an orthonormal ``basis``."""
+    shift = _NOISE * np.linalg.norm(product, 2)
+    shifted = product + shift * basis
+    strengths, rotation = np.linalg.eigh(basis.T @ shifted)
+    return np.linalg.svd(shifted @ rotation / np.sqrt(np.maximum(strengths, shift)), full_matrices=False).U
+
+
 def _add_gram_product(shared: Broadcast, total: np.ndarray, batch: pa.RecordBatch) -> None:
-    """Add ``A' A matrix``, where the rows of ``A`` are the batch's passages at unit length times their weight."""
+    """Add ``A' W A matrix``: ``A`` counts each passage's terms, and ``W`` is its weight over its squared length."""
     idf, term_of_feature, matrix = shared.value
     passages = _passages(*terms(batch["text"]))
-    scales = np.sqrt(batch["weight"].to_numpy()[passages.text]) / passages.norms(idf)
-    features = passages.features()
-    for first in range(0, len(features), _CHUNK):
-        chunk = features[first : first + _CHUNK]
-        row, place = np.nonzero(term_of_feature[chunk])
-        used, column = np.unique(term_of_feature[chunk[row, place]], return_inverse=True)
-        dense = np.zeros((len(chunk), len(used)), np.float32)
-        np.add.at(dense, (row, column), idf[chunk[row, place]] * scales[first + row])
-        total[used] += dense.T @ (dense @ matrix[used])
+    latent = _project(passages, term_of_feature, matrix)
+    latent *= (batch["weight"].to_numpy()[passages.text] / passages.norms(idf) ** 2).astype(np.float32)[:, None]
+    halves = np.zeros((len(passages.halves), matrix.shape[1]), np.float32)
+    halves[passages.first_half] = latent
+    halves[1:] += halves[:-1].copy()
+
+    held = term_of_feature[passages.halves].ravel()
+    places = np.flatnonzero(held)
+    term, half = np.divmod(np.sort(held[places] * np.int64(len(halves)) + places // _STRIDE), len(halves))
+    for first, end in pairwise([*np.flatnonzero(np.diff(term, prepend=0)).tolist(), len(term)]):
+        total[term[first]] += halves.take(half[first:end], axis=0).sum(axis=0)
 
 
 def _sum_over(rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...]) -> np.ndarray:

@@ -1,11 +1,16 @@
 """Planted leaks are found, clean documents are left alone, and retrieval loses nothing against a full search."""
 
+import random
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from reelrank.llm import decontamination
 from reelrank.llm.decontamination import find_leaks, longest_common_subsequence
+from reelrank.llm.latent_index import build_index, corpus_statistics, features_of, terms
 from reelrank.llm.queries import benchmark_leaks
 from reelrank.sources.scan import load_table
 from tests.comparing import by_key
@@ -48,6 +53,23 @@ def test_recall_against_checking_every_document_for_every_item(spark):
     assert len(found) >= 0.95 * len(expected)
 
 
+def test_the_latent_space_is_that_of_all_passages_of_a_large_corpus(spark):
+    # The texts are made up for the test. Each is one passage.
+    draw, words = random.Random(17), [f"w{number}" for number in range(12)]
+    texts = [draw.choices(words, range(1, 13), k=draw.randrange(1, 30)) for _ in range(50_000)]
+    items = [words[:5], words[3:9], words[7:]]
+    statistics = corpus_statistics(documents(spark, list(map(" ".join, texts))))
+    index = build_index(pa.array(map(" ".join, items)), statistics, rank=4)
+
+    counts = np.array([[text.count(word) for word in words] for text in texts + items])
+    idf = np.log((1 + len(texts)) / (1 + (counts[: len(texts)] > 0).sum(axis=0))) + 1
+    rows = counts * idf / np.linalg.norm(counts * idf, axis=1, keepdims=True)
+    rows[len(texts) :] *= np.sqrt(len(texts) / len(items))
+    expected = np.linalg.svd(rows, full_matrices=False).Vh[:4]
+    fitted = index.term_vectors[index.term_of_feature[features_of(terms(pa.array(words))[0])]] / idf[:, None]
+    assert np.abs(fitted @ fitted.T - expected.T @ expected).max() < 1e-3
+
+
 def test_each_kind_of_evidence(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
     writer = Writer(15)
